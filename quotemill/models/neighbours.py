@@ -128,7 +128,7 @@ def _search(series: ReturnSeries, assigned: DataFrame, count: int, slice_size: i
     ``slice_size`` of either, however crowded the cell is.
     """
     calendar = series.calendar
-    roles = F.stack(F.lit(2), F.lit(False), F.array("home"), F.lit(True), "probed")
+    roles = F.explode(F.create_map(F.lit(False), F.array("home"), F.lit(True), "probed"))
     visits = assigned.select("symbol", "days", "returns", roles.alias("seeks", "cells"))
     visits = visits.withColumn("cell", F.explode("cells")).drop("cells")
     seeks = F.col("seeks")

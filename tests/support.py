@@ -86,6 +86,17 @@ def frame(spark, table: str, rows) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), SCHEMAS[table]))
 
 
+def returns_frame(spark, series: dict[str, list]) -> DataFrame:
+    """Daily returns from one list per symbol, in which None marks a day without a return."""
+    rows = [
+        dict(symbol=symbol, close_date=day(number), log_return=float(value))
+        for symbol, values in series.items()
+        for number, value in enumerate(values)
+        if value is not None
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
+
+
 def write_tables(folder: Path, **rows_by_table) -> str:
     """Write all five input tables, empty where no rows are given."""
     folder.mkdir(exist_ok=True)

@@ -1,4 +1,4 @@
-"""All jobs that run on a folder of input tables, found by their signature."""
+"""What can be run by name: the jobs over a folder of input tables, and the live views."""
 
 import inspect
 import pkgutil
@@ -7,6 +7,26 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
+from quotemill.streaming.alerts import PriceAlerts
+from quotemill.streaming.dedup import FirstArrivals
+from quotemill.streaming.lateness import LateRouter
+from quotemill.streaming.quotes import LiveCandles, PriceBoard
+from quotemill.streaming.recorder import TopicRecorder
+from quotemill.streaming.traffic import HotSymbols, PublishBursts, SlidingBreadth
+
+# The streaming jobs that need nothing but a topic and a folder.
+LIVE_VIEWS = {
+    "alerts": PriceAlerts,
+    "board": PriceBoard,
+    "breadth": SlidingBreadth,
+    "bursts": PublishBursts,
+    "candles": LiveCandles,
+    "first-arrivals": FirstArrivals,
+    "hot-symbols": HotSymbols,
+    "lateness": LateRouter,
+    "recording": TopicRecorder,
+}
+
 _PACKAGES = ("plans", "streaming", "quality", "market", "models")
 
 

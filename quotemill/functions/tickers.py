@@ -4,7 +4,30 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quotemill.functions.jsontext import json_kind
-from quotemill.schema import COLUMN_OF_FIELD, DECIMAL_FIELDS, TICKER_COLUMNS, TICKER_FIELDS
+from quotemill.schema import (
+    COLUMN_OF_FIELD,
+    DECIMAL_FIELDS,
+    INTEGER_FIELDS,
+    TICKER_COLUMNS,
+    TICKER_FIELDS,
+)
+
+# Fourteen digits of milliseconds stay within the calendar.
+_INTEGER = r"(?:-1|0|[1-9]\d{0,13}+)"
+_WORD = r'"[-.\w]*+"'
+_KNOWN_FIELDS = ", ?".join(
+    f'"{field}": ?{_INTEGER if field in INTEGER_FIELDS else _WORD}' for field in TICKER_FIELDS
+)
+_EXTRA_FIELD = rf', ?"(?!symbol"|closeTime")\w++": ?(?:{_WORD}|{_INTEGER}|true|false|null)'
+
+
+def has_usual_layout(text: Column) -> Column:
+    """Whether ``text`` has all fields in the exchange's order, with simple values; never null.
+
+    Such a text is valid JSON with a symbol and a close time. The test costs a fraction of a parse.
+    """
+    layout = rf"\A\{{{_KNOWN_FIELDS}(?:{_EXTRA_FIELD})*+\}}\z"
+    return F.coalesce(text.rlike(layout), F.lit(False))
 
 
 def is_rising(price_change: Column) -> Column:

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.daily import daily_returns
 from quotemill.operators.graphs import connected_components
+from quotemill.operators.lookup import join_lookup
 from quotemill.operators.vectors import ReturnSeries, as_matrix, collect_series
 from quotemill.sources.tables import HISTORY
+from quotemill.workspace import materialize
 
 _MAX_BLOCK_VALUES = 2**21
 _MIN_BLOCK_SYMBOLS = 1024
@@ -75,12 +77,11 @@ def correlation_groups(
     edges = _tiles(series, block_size).applyInArrow(forest_in, "a string, b string")
     components = connected_components(edges).toDF("symbol", "group_symbol")
     sizes = components.groupBy("group_symbol").agg((F.count("*") + 1).alias("group_size"))
-    return (
-        series.table.join(components, "symbol", "left")
-        .select("symbol", F.coalesce("group_symbol", "symbol").alias("group_symbol"))
-        .join(sizes, "group_symbol", "left")
-        .select("symbol", "group_symbol", F.coalesce("group_size", F.lit(1)).alias("group_size"))
+    members = series.table.join(components, "symbol", "left").select(
+        "symbol", F.coalesce("group_symbol", "symbol").alias("group_symbol")
     )
+    sized = join_lookup(members, materialize(sizes, "group-sizes"), ["group_symbol"], "left")
+    return sized.select("symbol", "group_symbol", "group_size").fillna({"group_size": 1})
 
 
 def _tiles(series: ReturnSeries, block_size: int | None) -> GroupedData:

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from quotemill.functions.times import period_start
 from quotemill.operators.asof import asof_join
 from quotemill.operators.daily import priced
+from quotemill.operators.lookup import join_lookup
 from quotemill.schema import COMMON_CURRENCY
 from quotemill.sources.tables import HISTORY, PAIRS
+from quotemill.workspace import materialize
 
 
 def convert_prices(
@@ -24,38 +26,25 @@ def convert_prices(
     the reverse pair. A price without a rate of at most ``max_age`` stays, with nulls.
     """
     price, base, quote = F.col("last_price"), F.col("base_asset"), F.col("quote_asset")
-    observations = (
-        priced(history)
-        .groupBy("symbol", "close_time")
-        .agg(F.max(price).alias("last_price"))
-        .join(pairs, "symbol")
-    )
-    rate_pairs = pairs.where((base == currency) != (quote == currency)).select(
-        "symbol",
-        F.when(quote == currency, base).otherwise(quote).alias("quote_asset"),
-        (quote == currency).alias("is_direct"),
-    )
-    needed = rate_pairs.join(pairs.select("quote_asset").distinct(), "quote_asset", "semi")
-    rates = (
-        priced(history)
-        .join(needed, "symbol")
-        .select(
-            "quote_asset",
-            "close_time",
-            F.when(F.col("is_direct"), price).alias("direct"),
-            F.when(~F.col("is_direct"), price).alias("reverse"),
-        )
-    )
-    rate = F.when(quote == currency, 1.0).otherwise(
-        F.coalesce(F.col("direct").cast("double"), 1 / F.col("reverse").cast("double"))
-    )
-    return asof_join(observations, rates, ["quote_asset"], "close_time", max_age).select(
-        "symbol",
+    quote_assets = pairs.select(quote.alias("base_asset"), F.lit(True).alias("is_quoted")).distinct()
+    listed = materialize(pairs.drop("replaced_by").join(quote_assets, "base_asset", "left"), "pairs")
+    observations = priced(history).groupBy("symbol", "close_time").agg(F.max(price).alias("last_price"))
+    observations = materialize(join_lookup(observations, listed, ["symbol"]), "observations")
+
+    at_home = quote == currency
+    rates = observations.where(F.when(at_home, F.col("is_quoted")).otherwise(base == currency)).select(
+        F.when(at_home, base).otherwise(quote).alias("quote_asset"),
         "close_time",
-        quote,
-        price,
-        rate.alias("rate"),
-        (price * rate).alias("common_price"),
+        F.when(at_home, price).alias("direct"),
+        F.when(~at_home, price).alias("reverse"),
+    )
+    prices = observations.select("symbol", "close_time", quote, price)
+    abroad = asof_join(prices.where(~at_home), rates, ["quote_asset"], "close_time", max_age)
+    rate = F.coalesce(F.col("direct").cast("double"), 1 / F.col("reverse").cast("double"))
+    return (
+        abroad.select(*prices.columns, rate.alias("rate"))
+        .unionByName(prices.where(at_home).withColumn("rate", F.lit(1.0)))
+        .withColumn("common_price", price * F.col("rate"))
     )
 
 

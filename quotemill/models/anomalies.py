@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.numeric import clip, ratio
 from quotemill.functions.times import utc_date
+from quotemill.operators.lookup import join_lookup
 from quotemill.sources.tables import HISTORY
 from quotemill.workspace import materialize, materialize_measured
 
@@ -39,7 +40,7 @@ def score_tickers(history: DataFrame, min_tickers: int = 10) -> DataFrame:
     norms = signals.groupBy("symbol").agg(
         *(_norm(name, min_tickers).alias(f"{name}_norm") for name in _SIGNALS)
     )
-    deviations = signals.join(norms, "symbol").select(
+    deviations = join_lookup(signals, materialize(norms, "norms"), ["symbol"]).select(
         "symbol", "close_time", "last_price", *(_deviation(name) for name in _SIGNALS)
     )
     z = [F.coalesce(f"{name}_z", F.lit(0.0)) for name in _SIGNALS]

@@ -5,13 +5,14 @@ Columns that a step does not know, such as a message's offset, pass through it.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotemill.functions.jsontext import STRICT, is_json
-from quotemill.functions.tickers import is_rising, rejection_reason, ticker_json
+from quotemill.functions.tickers import has_usual_layout, is_rising, rejection_reason, ticker_json
 from quotemill.functions.times import timestamp_from_millis
 from quotemill.schema import AMOUNT, COLUMN_OF_FIELD, HISTORY_COLUMNS, TICKER_FIELDS, ticker_schema
 
@@ -48,6 +49,17 @@ def parse_tickers(
     is one complete JSON object. A plain, flawless object is parsed once. Only the rare other texts
     are validated in full and parsed a second time.
     """
+    first_try, ticker = _parsers(tuple(fields), amount)
+    return (
+        records.select("*", first_try)
+        .select("*", ticker)
+        .select(*records.columns, F.col("parsed").dropFields(_FLAW).alias("ticker"))
+    )
+
+
+@cache
+def _parsers(fields: tuple[str, ...], amount: T.DataType) -> tuple[Column, Column]:
+    """The two steps of the parse, built once instead of for every micro-batch."""
     text = F.col("json")
     schema = ticker_schema(fields, amount).add(_FLAW, T.StringType())
     first_try = F.when(
@@ -58,11 +70,7 @@ def parse_tickers(
         is_json(text), F.from_json(_made_safe(text), schema, _READ_OPTIONS)
     )
     # Filters cannot be pushed through a generator, so they do not get their own copy of the parse.
-    return (
-        records.withColumn("first_try", first_try)
-        .withColumn("parsed", F.explode(F.array(ticker)))
-        .select(*records.columns, F.col("parsed").dropFields(_FLAW).alias("ticker"))
-    )
+    return first_try.alias("first_try"), F.explode(F.array(ticker)).alias("parsed")
 
 
 def _made_safe(valid_json: Column) -> Column:
@@ -121,16 +129,24 @@ def accepted(tickers: DataFrame) -> DataFrame:
     return tickers.where(F.col("symbol").isNotNull()).drop("json", "value")
 
 
-def rejected(tickers: DataFrame, require_time: bool = False) -> DataFrame:
-    """The typed records that may not enter history, with a ``reason``.
+def rejected(records: DataFrame, require_time: bool = False) -> DataFrame:
+    """The records of a ``json`` column that may not enter history, with a ``reason``.
 
-    Tables keyed by time pass ``require_time`` to set aside the undated tickers as well.
+    Tables keyed by time pass ``require_time`` to set aside the undated tickers as well. Records in
+    the usual layout are fit for certain, so only the others are parsed.
     """
+    unusual = records.where(~has_usual_layout(F.col("json")))
+    tickers = type_tickers(unusual, ["close_time"] if require_time else [])
     unfit = F.col("symbol").isNull()
-    reason = F.when(unfit, rejection_reason(F.col("json"))).otherwise("no_close_time")
     if require_time:
         unfit |= F.col("close_time").isNull()
-    return tickers.where(unfit).withColumn("reason", reason)
+    return tickers.where(unfit).select(*records.columns, _reason().alias("reason"))
+
+
+@cache
+def _reason() -> Column:
+    no_symbol = F.col("symbol").isNull()
+    return F.when(no_symbol, rejection_reason(F.col("json"))).otherwise("no_close_time")
 
 
 def accepted_tickers(
@@ -142,5 +158,4 @@ def accepted_tickers(
 
 def unfit_messages(messages: DataFrame, require_time: bool = False) -> DataFrame:
     """The messages that may not enter history, unchanged, with a ``reason``."""
-    tickers = type_tickers(decode_messages(messages), ["close_time"] if require_time else [])
-    return rejected(tickers, require_time).select(*messages.columns, "reason")
+    return rejected(decode_messages(messages), require_time).drop("json")

@@ -36,7 +36,7 @@ class Backfill:
         """
         replayed = archive.dates(first, last)
         records = split_snapshots(archive.read(first, last).select("feed_id", "ds", "payload"))
-        self.rejected.replace(rejected(type_tickers(records, ["symbol"])), replayed)
+        self.rejected.replace(rejected(records), replayed)
         self.history.replace(accepted(type_tickers(records)), replayed)
 
         calendar = {first + timedelta(days) for days in range((last - first).days + 1)}
@@ -102,4 +102,4 @@ def backfill_missing_dates(
     spark: SparkSession, data_dir: str, first: date = START_DATE
 ) -> DataFrame:
     """The feeds and dates that a backfill from the recorded fetches leaves empty, and why."""
-    return unfillable_dates(FETCHES.read(spark, data_dir), first)
+    return unfillable_dates(FETCHES.spread(spark, data_dir), first)

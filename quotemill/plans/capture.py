@@ -17,7 +17,7 @@ from quotemill.workspace import scratch_folder
 def archive_recorded_fetches(spark: SparkSession, data_dir: str, path: str | None = None) -> Archive:
     """Land all recorded fetches in the archive at ``path``, by default a new one."""
     archive = Archive(spark, path or scratch_folder(spark, "archive"))
-    archive.land(FETCHES.read(spark, data_dir))
+    archive.land(FETCHES.spread(spark, data_dir))
     return archive
 
 
@@ -65,5 +65,5 @@ def snapshot_read(spark: SparkSession, data_dir: str, ds: date = START_DATE) ->
 def snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each feed's last response per date as a file, unchecked, and take stock of them."""
     folder = scratch_folder(spark, "responses")
-    write_response_files(last_fetches(non_empty(FETCHES.scan(spark, data_dir))), folder)
+    write_response_files(last_fetches(non_empty(FETCHES.read(spark, data_dir))), folder)
     return describe_responses(read_response_files(spark, folder))

@@ -99,7 +99,7 @@ def history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the recorded messages into stored history, so that corrections replace their rows."""
     table = KeyedHistory(spark, scratch_folder(spark, "keyed-history"))
     table.seed(HISTORY.read(spark, data_dir))
-    table.merge(MESSAGES.read(spark, data_dir), "recorded")
+    table.merge(MESSAGES.spread(spark, data_dir), "recorded")
     return table.read()
 
 

@@ -77,7 +77,7 @@ def republish_history(
 ) -> DataFrame:
     """Seed a topic from stored history without losing a digit, and return its messages."""
     topic = FolderTopic(spark, topic_path or scratch_folder(spark, "topic"))
-    topic.publish(history_messages(HISTORY.read(spark, data_dir)))
+    topic.publish(history_messages(HISTORY.spread(spark, data_dir)))
     columns = ["symbol", "close_time", "last_price", "volume"]
     messages = type_tickers(decode_messages(topic.read()), columns)
     return messages.select(*columns, F.col("json").alias("message"))

@@ -79,10 +79,10 @@ def lag_percentiles(messages: DataFrame, batch_log: DataFrame) -> DataFrame:
 def lost_message_replay(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load the tickers that earlier consumer runs lost, and return the recovered table."""
     recovery = Recovery(spark, folder or scratch_folder(spark, "recovery"))
-    recovery.run(MESSAGES.scan(spark, data_dir), BATCH_LOG.read(spark, data_dir))
+    recovery.run(MESSAGES.read(spark, data_dir), BATCH_LOG.read(spark, data_dir))
     return recovery.history.read()
 
 
 def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery counts and the median, 95th-percentile and worst delay per feed and day."""
-    return lag_percentiles(MESSAGES.scan(spark, data_dir), BATCH_LOG.read(spark, data_dir))
+    return lag_percentiles(MESSAGES.read(spark, data_dir), BATCH_LOG.read(spark, data_dir))

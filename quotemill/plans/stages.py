@@ -11,58 +11,38 @@ from quotemill.functions.tickers import object_key
 from quotemill.operators import snapshots, tickers
 from quotemill.schema import DECIMAL_FIELDS, INTEGER_FIELDS, TICKER_FIELDS
 from quotemill.sources.history import parquet_history
-from quotemill.sources.parquet import BatchTable
 from quotemill.sources.tables import FETCHES, HISTORY, MESSAGES
-from quotemill.sources.topics import RecordedTopic
 from quotemill.streaming.consumer import Consumer
-from quotemill.streaming.job import Batch, StreamJob
-from quotemill.streaming.replay import replay_through
+from quotemill.streaming.recorder import TopicRecorder
+from quotemill.streaming.replay import replay_through, stream_through
 from quotemill.workspace import scratch_folder
 
 
-class TopicRecorder(StreamJob):
-    """Stores a topic's messages untouched, in the shape of the table of recorded messages."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._messages = BatchTable(spark, f"{folder}/messages", MESSAGES.schema)
-
-    def process(self, rows: DataFrame, batch: Batch) -> None:
-        """Append the batch."""
-        self._messages.append(rows, batch.name)
-
-    def result(self) -> DataFrame:
-        """All messages received."""
-        return self._messages.read()
-
-
 def snapshot_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name under which each fetch is filed."""
     key = object_key(F.col("ds")).alias("object_key")
-    return FETCHES.scan(spark, data_dir).select("fetch_id", "feed_id", "ds", key)
+    return FETCHES.read(spark, data_dir).select("fetch_id", "feed_id", "ds", key)
 
 
 def skip_empty_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetches that brought any text."""
-    return snapshots.non_empty(FETCHES.scan(spark, data_dir))
+    return snapshots.non_empty(FETCHES.read(spark, data_dir))
 
 
 def explode_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position and JSON text of every element of every fetched array."""
-    fetches = FETCHES.read(spark, data_dir).drop("fetched_at")
+    fetches = FETCHES.spread(spark, data_dir).drop("fetched_at")
     return snapshots.split_snapshots(snapshots.valid_fetches(fetches))
 
 
 def encode_message(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored ticker as the bytes of a message."""
-    return tickers.history_messages(HISTORY.read(spark, data_dir))
+    return tickers.history_messages(HISTORY.spread(spark, data_dir))
 
 
 def topic_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages as a subscriber receives them."""
-    recorder = TopicRecorder(spark, scratch_folder(spark, "recorder"))
-    recorder.drain(RecordedTopic(spark, data_dir).subscribe())
-    return recorder.result()
+    return stream_through(TopicRecorder, spark, data_dir)
 
 
 def decode_message(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +89,7 @@ def epoch_ms_to_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def require_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """The envelope and symbol of the messages that may enter history."""
-    return tickers.accepted_tickers(MESSAGES.read(spark, data_dir), ["symbol"])
+    return tickers.accepted_tickers(MESSAGES.spread(spark, data_dir), ["symbol"])
 
 
 def microbatch_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,12 +100,12 @@ def microbatch_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new 21-column history table, filled with the stored tickers and their trend."""
     table = parquet_history(spark, scratch_folder(spark, "history"))
-    table.append(tickers.with_trend(HISTORY.read(spark, data_dir)), "stored")
+    table.append(tickers.with_trend(HISTORY.spread(spark, data_dir)), "stored")
     return table.read()
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tickers.decode_messages(MESSAGES.read(spark, data_dir)).select("msg_offset", "json")
+    return tickers.decode_messages(MESSAGES.spread(spark, data_dir)).select("msg_offset", "json")
 
 
 def _fields(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:

@@ -130,19 +130,19 @@ def listings_and_delistings(snapshots: DataFrame) -> DataFrame:
 
 def fetch_topic_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickers that were lost, or sent too often, on the way from download to topic."""
-    return reconcile(FETCHES.read(spark, data_dir), MESSAGES.read(spark, data_dir))
+    return reconcile(FETCHES.spread(spark, data_dir), MESSAGES.spread(spark, data_dir))
 
 
 def refetch_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each recorded rerun changed in the snapshot that it overwrote."""
-    return rerun_changes(FETCHES.read(spark, data_dir))
+    return rerun_changes(FETCHES.spread(spark, data_dir))
 
 
 def mislabelled_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived snapshot's true date, exposing catch-up runs that filed newer prices."""
-    return date_snapshots(current_snapshots(FETCHES.read(spark, data_dir)))
+    return date_snapshots(current_snapshots(FETCHES.spread(spark, data_dir)))
 
 
 def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings and delistings that the archived snapshots show."""
-    return listings_and_delistings(current_snapshots(FETCHES.read(spark, data_dir)))
+    return listings_and_delistings(current_snapshots(FETCHES.spread(spark, data_dir)))

@@ -74,4 +74,4 @@ def _join_runs(pieces: DataFrame, group: str, in_order: WindowSpec) -> DataFrame
 
 def stale_ticker_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of two days or more in which a feed repeated a pair without new trades."""
-    return stale_spans(MESSAGES.read(spark, data_dir))
+    return stale_spans(MESSAGES.spread(spark, data_dir))

@@ -8,43 +8,52 @@ from pyspark.sql import functions as F
 from quotemill.functions.jsontext import has_elements
 from quotemill.functions.tickers import object_key
 from quotemill.operators.snapshots import last_fetches, valid_fetches
+from quotemill.sources import files
 from quotemill.sources.parquet import PartitionedTable
 
 _SCHEMA = (
-    "feed_id bigint, ds date, fetch_id bigint, fetched_at timestamp, "
+    "feed_id bigint, ds date, bucket bigint, fetch_id bigint, fetched_at timestamp, "
     "has_elements boolean, payload string"
 )
+_CORES_PER_BUCKET = 8
 
 
 class Archive:
-    """A Parquet table partitioned by logical date, holding each payload unchanged."""
+    """A Parquet table of unchanged payloads, partitioned by logical date and by bucket of feeds.
 
-    def __init__(self, spark: SparkSession, path: str):
+    The first landing fixes the number of ``buckets``, by default to suit the cluster's size.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
-        self._table = PartitionedTable(spark, path, _SCHEMA, partition_by="ds")
+        self._buckets = buckets or max(1, spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET)
+        self._table = PartitionedTable(spark, path, _SCHEMA, "ds", "bucket")
 
-    def land(self, fetches: DataFrame) -> None:
+    def land(self, fetches: DataFrame, validated: bool = False) -> None:
         """Store each valid response unless a later one of its feed and date is known.
 
-        Only the dates being landed are rewritten, and their other feeds stay. A response that is
-        not JSON never replaces anything. Runs may be repeated and may come in any order.
+        Only the dates and buckets being landed are rewritten, and their other feeds stay. Runs may
+        be repeated and may come in any order. A response that is not JSON never replaces anything;
+        pass ``validated`` if those have been sorted out already.
         """
-        valid = valid_fetches(fetches).withColumn("has_elements", has_elements(F.col("payload")))
+        buckets = int(files.keep_first(self.spark, f"{self._table.path}/_buckets", f"{self._buckets}"))
+        valid = (fetches if validated else valid_fetches(fetches)).withColumns(
+            {
+                "bucket": F.pmod(F.xxhash64("feed_id"), F.lit(buckets)),
+                "has_elements": has_elements(F.col("payload")),
+            }
+        )
         self._table.merge(
             valid.select(self._table.schema.names),
             lambda stored, new: last_fetches(new.unionByName(stored)),
         )
 
-    def dates(self, first: date = date.min, last: date = date.max) -> list[date]:
+    def dates(self, first: date | None = None, last: date | None = None) -> list[date]:
         """The logical dates from ``first`` through ``last`` that any feed has, in order."""
         stored = map(date.fromisoformat, self._table.partitions())
-        return sorted(day for day in stored if first <= day <= last)
+        return sorted(day for day in stored if (first or day) <= day <= (last or day))
 
     def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
-        """The snapshots dated ``first`` through ``last``; other dates' files are not opened."""
-        snapshots = self._table.read()
-        if first:
-            snapshots = snapshots.where(F.col("ds") >= first)
-        if last:
-            snapshots = snapshots.where(F.col("ds") <= last)
-        return snapshots.withColumn("object_key", object_key(F.col("ds")))
+        """The snapshots dated ``first`` through ``last``; other dates' files are not even listed."""
+        snapshots = self._table.read(self.dates(first, last) if first or last else None)
+        return snapshots.drop("bucket").withColumn("object_key", object_key(F.col("ds")))

@@ -1,5 +1,6 @@
 """Small metadata operations on any file system that Spark can reach."""
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -23,10 +24,11 @@ def absolute_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything in a folder."""
+def usage(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or below ``path``, and their total size in bytes."""
     system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
 
 
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
@@ -65,3 +67,13 @@ def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
+
+
+def keep_first(spark: SparkSession, path: str, text: str) -> str:
+    """The text at ``path``, where ``text`` is stored, whole or not at all, if there is none yet."""
+    if exists(spark, path):
+        return read_text(spark, path)
+    unfinished = f"{path}.{uuid.uuid4().hex}"
+    write_text(spark, unfinished, text)
+    move(spark, unfinished, path)
+    return text

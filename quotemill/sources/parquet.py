@@ -7,7 +7,7 @@ one writer at a time.
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,66 +34,78 @@ def write_new(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 class PartitionedTable:
     """A table that is changed by rewriting only the partitions concerned.
 
-    The partition column must have few values and no nulls: a date or a fixed number of buckets.
+    Partition columns must have few values and no nulls: a date or a fixed number of buckets.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, *partition_by: str):
         self.spark = spark
         self.path = path
         self.schema = as_struct(schema)
         self.partition_by = partition_by
 
     def partitions(self) -> list[str]:
-        """The stored values of the partition column, as text."""
-        return files.partition_values(self.spark, self.path, self.partition_by)
-
-    def read(self) -> DataFrame:
-        """The stored rows; none if nothing has been written yet."""
-        if not files.exists(self.spark, self.path):
+        """The stored values of the first partition column, as text."""
+        return files.partition_values(self.spark, self.path, self.partition_by[0])
+
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """The stored rows, or only those of ``partitions``, whose folders alone are then listed."""
+        stored = set(self.partitions())
+        wanted = stored if partitions is None else stored.intersection(map(str, partitions))
+        if not wanted:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
+        folders = [self.path] if wanted == stored else map(self._folder, sorted(wanted))
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).to(self.schema)
 
     def replace(self, rows: DataFrame, partitions: Iterable[object] = ()) -> None:
-        """Make ``rows`` the content of the partitions they fall in and of all ``partitions``."""
-        named = {str(value) for value in partitions}
-        stale = named.intersection(self.partitions()) if named else named
+        """Make ``rows`` the content of the partitions they fall in.
+
+        A table with one partition column may name ``partitions`` to be emptied if they get no row.
+        """
+        stale = set(map(str, partitions)).intersection(self.partitions()) if partitions else set()
         rows = rows.select(self.schema.names)
         written = Observation()
         if stale:
-            rows = rows.observe(written, F.collect_set(self.partition_by).alias("values"))
+            rows = rows.observe(written, F.collect_set(self._label()).alias("labels"))
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.partition_by).parquet(self.path)
+        writer.partitionBy(*self.partition_by).parquet(self.path)
         if stale:
             # A dynamic overwrite passes over the partitions for which it has no row.
-            empty = no_rows(self.spark, self.schema).drop(self.partition_by)
-            for value in stale - {str(value) for value in written.get["values"]}:
-                empty.write.mode("overwrite").parquet(f"{self.path}/{self.partition_by}={value}")
+            empty = no_rows(self.spark, self.schema).drop(*self.partition_by)
+            for value in stale.difference(written.get["labels"]):
+                empty.write.mode("overwrite").parquet(self._folder(value))
 
     def merge(
         self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Rewrite the partitions that ``updates`` touch as ``combine(stored rows, updates)``."""
-        if not files.exists(self.spark, self.path):
-            self._replace_balanced(combine(no_rows(self.spark, self.schema), updates))
+        if not self.partitions():
+            self.replace(self.balanced(combine(no_rows(self.spark, self.schema), updates)))
             return
         with cached(updates):
-            touched = updates.agg(F.collect_set(self.partition_by)).first()[0]
-            if touched:
-                stored = self.read().where(F.col(self.partition_by).isin(touched))
-                self._replace_balanced(combine(stored, updates))
+            if touched := updates.agg(F.collect_set(self._label())).first()[0]:
+                stored = self.read(label.partition("/")[0] for label in touched)
+                combined = combine(stored.where(self._label().isin(touched)), updates)
+                self.replace(self.balanced(combined))
 
     def upsert(self, updates: DataFrame, keys: Sequence[str]) -> None:
         """Store ``updates`` in place of the rows with the same non-null ``keys``.
 
-        The partition column must follow from the keys.
+        The partition columns must follow from the keys.
         """
         self.merge(
             updates, lambda stored, new: stored.join(new, list(keys), "anti").unionByName(new)
         )
 
-    def _replace_balanced(self, rows: DataFrame) -> None:
-        # Rebalancing gathers small partitions into few files and splits large ones over tasks.
-        self.replace(rows.hint("rebalance", self.partition_by))
+    def balanced(self, rows: DataFrame) -> DataFrame:
+        """``rows`` shuffled so that a small partition gets one file and a large one many tasks."""
+        return rows.hint("rebalance", *self.partition_by)
+
+    def _label(self) -> Column:
+        return F.concat_ws("/", *(F.col(name).cast("string") for name in self.partition_by))
+
+    def _folder(self, value: str) -> str:
+        return f"{self.path}/{self.partition_by[0]}={value}"
 
 
 class BatchTable:

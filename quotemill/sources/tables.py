@@ -14,47 +14,45 @@ _BATCH_BYTES_PER_CORE = 2**30
 
 @dataclass(frozen=True)
 class InputTable:
-    """A named table with a fixed schema.
-
-    Tables of JSON text name a unique ``spread_by`` column: parsing costs far more than reading, so
-    a table too small to give every core a split is dealt out first. Large ones are not shuffled.
-    """
+    """A named table with a fixed schema, and the columns that (nearly) tell its rows apart."""
 
     name: str
     schema: StructType | str
-    spread_by: str | None = None
+    key: tuple[str, ...]
 
     def path(self, data_dir: str) -> str:
         """Where the table lies."""
         return f"{data_dir}/{self.name}.parquet"
 
-    def scan(self, spark: SparkSession, data_dir: str) -> DataFrame:
+    def size(self, spark: SparkSession, data_dir: str) -> int:
+        """The stored size in bytes."""
+        return files.usage(spark, self.path(data_dir))[1]
+
+    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table as it is stored."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The table, spread over all cores if its rows are costly to process."""
-        return self._spread(self.scan(spark, data_dir), data_dir)
+    def spread(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The table for work that costs far more per row than reading, such as parsing JSON.
+
+        A table too small to give every core a split is dealt out first. No other is shuffled.
+        """
+        return self._on_all_cores(self.read(spark, data_dir), data_dir)
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The table's files as a stream, in no particular order."""
+        """The table's files as a stream, in no particular order and spread like `spread`."""
         reader = spark.readStream.schema(self.schema)
         # A file stream takes a folder or a pattern; as a pattern, the name may also be one file.
         rows = reader.option("maxBytesPerTrigger", batch_bytes(spark)).parquet(
             f"{data_dir}/{{{self.name}.parquet}}"
         )
-        return self._spread(rows, data_dir)
-
-    def size(self, spark: SparkSession, data_dir: str) -> int:
-        """The stored size in bytes."""
-        return files.total_bytes(spark, self.path(data_dir))
+        return self._on_all_cores(rows, data_dir)
 
-    def _spread(self, rows: DataFrame, data_dir: str) -> DataFrame:
-        spark = rows.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        if self.spread_by and self.size(spark, data_dir) < cores * _SPLIT_BYTES:
-            return rows.repartition(cores, self.spread_by)
-        return rows
+    def _on_all_cores(self, rows: DataFrame, data_dir: str) -> DataFrame:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        file_count, size = files.usage(rows.sparkSession, self.path(data_dir))
+        splits = max(file_count, size // _SPLIT_BYTES)
+        return rows.repartition(cores, *self.key) if splits < cores else rows
 
 
 def batch_bytes(spark: SparkSession) -> int:
@@ -65,19 +63,22 @@ def batch_bytes(spark: SparkSession) -> int:
 FETCHES = InputTable(
     "snapshot_fetches",
     "fetch_id bigint, feed_id bigint, ds date, fetched_at timestamp, payload string",
-    spread_by="fetch_id",
+    key=("fetch_id",),
 )
 MESSAGES = InputTable(
     "ticker_messages",
     "msg_offset bigint, feed_id bigint, published_at timestamp, value binary",
-    spread_by="msg_offset",
+    key=("msg_offset",),
 )
-HISTORY = InputTable("ticker_history", history_schema(TICKER_COLUMNS))
+HISTORY = InputTable("ticker_history", history_schema(TICKER_COLUMNS), key=("symbol", "close_time"))
 BATCH_LOG = InputTable(
     "batch_log",
     "run_id bigint, feed_id bigint, batch_id bigint, logged_at timestamp, status string, "
     "first_offset bigint, last_offset bigint, error_text string",
+    key=("run_id", "batch_id", "status"),
 )
 PAIRS = InputTable(
-    "trading_pairs", "symbol string, base_asset string, quote_asset string, replaced_by string"
+    "trading_pairs",
+    "symbol string, base_asset string, quote_asset string, replaced_by string",
+    key=("symbol",),
 )

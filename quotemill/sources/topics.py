@@ -9,11 +9,14 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.sources import files
-from quotemill.sources.tables import MESSAGES
+from quotemill.sources.tables import MESSAGES, batch_bytes
+
+# Kafka counts offsets per partition, so the partition goes into the bits above these.
+_OFFSET_BITS = 48
 
 
 class Source(Protocol):
@@ -87,8 +90,9 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka records as messages. A record that names no feed counts toward feed 0."""
     header = F.get(F.filter("headers", lambda entry: entry["key"] == "feed_id"), 0)
     feed = header["value"].cast("string").try_cast("long")
+    partition_start = F.shiftleft(F.col("partition").cast("long"), _OFFSET_BITS)
     return records.select(
-        F.col("offset").alias("msg_offset"),
+        (partition_start + F.col("offset")).alias("msg_offset"),
         F.coalesce(feed, F.lit(0)).alias("feed_id"),
         F.col("timestamp").alias("published_at"),
         "value",
@@ -111,15 +115,21 @@ class FolderTopic:
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         """Stamp and store the messages, unless a delivery of this name is there already.
 
-        Offsets are unique within a delivery, which all shares one ``published_at``.
+        Offsets are unique and rise, with gaps. A delivery's messages share one ``published_at``.
         """
         target = f"{self.path}/{delivery or uuid.uuid4().hex}"
         if files.exists(self.spark, target):
             return
-        pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
-        messages.withColumns(
-            {"msg_offset": F.monotonically_increasing_id(), "published_at": F.current_timestamp()}
-        ).write.parquet(pending)
+        marks = f"{self.path}/_offsets"
+        start = max(map(int, files.partition_values(self.spark, marks, "next")), default=0)
+        stamps = {
+            "msg_offset": F.monotonically_increasing_id() + start,
+            "published_at": F.current_timestamp(),
+        }
+        sent, pending = Observation(), f"{self.path}/_pending-{uuid.uuid4().hex}"
+        end = F.coalesce(F.max("msg_offset") + 1, F.lit(start)).alias("end")
+        messages.withColumns(stamps).observe(sent, end).write.parquet(pending)
+        files.make_folder(self.spark, f"{marks}/next={sent.get['end']}")
         files.move(self.spark, pending, target)
 
     def read(self) -> DataFrame:
@@ -128,7 +138,8 @@ class FolderTopic:
 
     def subscribe(self, since: datetime | None = None) -> DataFrame:
         """A stream of the messages published at or after ``since``, or else of all."""
-        return _published_since(self._open(self.spark.readStream), since)
+        reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes(self.spark))
+        return _published_since(self._open(reader), since)
 
     def _open(self, reader) -> DataFrame:
         files.make_folder(self.spark, self.path)
@@ -144,7 +155,7 @@ class RecordedTopic:
 
     def read(self) -> DataFrame:
         """All messages, as a batch."""
-        return MESSAGES.read(self.spark, self.data_dir)
+        return MESSAGES.spread(self.spark, self.data_dir)
 
     def subscribe(self, since: datetime | None = None) -> DataFrame:
         """A stream of the messages published at or after ``since``, or else of all."""

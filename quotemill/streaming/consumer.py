@@ -132,7 +132,7 @@ class Consumer(StreamJob):
     def _set_aside_unfit(self, messages: DataFrame, batch: Batch) -> tuple[int, int]:
         """Store the rejected messages; returns the number of all and of rejected messages.
 
-        This pass converts nothing but the symbol, which costs less than caching the typed batch.
+        This pass parses only unusual messages, which costs less than caching the typed batch.
         """
         seen, unfit = Observation(), Observation()
         size = F.count("*").alias("size")
@@ -146,10 +146,8 @@ class Consumer(StreamJob):
         if start_from not in get_args(StartPosition):
             raise ValueError(f"start_from must be 'latest' or 'earliest', not {start_from!r}")
         path = f"{self.folder}/start-position"
-        if not files.exists(self.spark, path):
-            latest = (now or datetime.now(UTC)).isoformat()
-            files.write_text(self.spark, path, latest if start_from == "latest" else start_from)
-        position = files.read_text(self.spark, path)
+        latest = (now or datetime.now(UTC)).isoformat()
+        position = files.keep_first(self.spark, path, latest if start_from == "latest" else start_from)
         return None if position == "earliest" else datetime.fromisoformat(position)
 
 

@@ -1,22 +1,23 @@
 """Live prices in the common currency, at the rate that was published beside them."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.times import in_micros, utc_week
+from quotemill.functions.times import in_micros, utc_date
 from quotemill.operators.asof import asof_join
+from quotemill.operators.lookup import join_lookup
 from quotemill.operators.tickers import accepted_tickers
 from quotemill.schema import ARRIVAL_ORDER, COMMON_CURRENCY
-from quotemill.sources.parquet import BatchTable, PartitionedTable
+from quotemill.sources.parquet import PartitionedTable
 from quotemill.sources.tables import PAIRS
 from quotemill.streaming.job import Batch, StreamJob
 from quotemill.streaming.replay import replay_through
 
 _PRICE_SCHEMA = (
-    "msg_offset bigint, feed_id bigint, published_at timestamp, week date, "
+    "msg_offset bigint, feed_id bigint, published_at timestamp, day date, "
     "symbol string, quote_asset string, last_price decimal(20,8)"
 )
 
@@ -41,37 +42,35 @@ class LiveConversion(StreamJob):
         self._pairs = pairs
         self._currency = currency
         self._tolerance = tolerance
-        self._log = BatchTable(
-            spark, f"{folder}/prices", f"{_PRICE_SCHEMA}, base_asset string", ["week"]
-        )
+        log_schema = f"{_PRICE_SCHEMA}, base_asset string, batch string"
+        self._log = PartitionedTable(spark, f"{folder}/prices", log_schema, "day", "batch")
         converted_schema = f"{_PRICE_SCHEMA}, rate_offset bigint, rate decimal(20,8)"
-        self._converted = PartitionedTable(spark, f"{folder}/converted", converted_schema, "week")
+        self._converted = PartitionedTable(spark, f"{folder}/converted", converted_schema, "day")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The positive prices."""
         prices = accepted_tickers(stream, ["last_price"]).where(F.col("last_price") > 0)
-        return prices.withColumn("week", utc_week("published_at"))
+        return prices.withColumn("day", utc_date("published_at"))
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         """Log the prices of listed pairs and convert all that the batch can affect."""
         span, micros = Observation(), F.unix_micros("published_at")
-        listed = rows.join(self._pairs, "symbol").observe(
+        listed = join_lookup(rows, self._pairs, ["symbol"]).observe(
             span, F.min(micros).alias("first"), F.max(micros).alias("last")
         )
-        self._log.append(listed, batch.name)
+        self._log.replace(listed.withColumn("batch", F.lit(batch.name)))
         first, last = span.get["first"], span.get["last"]
         if first is None:
             return
         reach = in_micros(self._tolerance)
-        log = self._log.read()
-        prices = _published_between(log, first - reach, last + reach)
-        rates = _published_between(log, first - 2 * reach, last + 2 * reach)
+        rates = self._logged_between(first - 2 * reach, last + 2 * reach)
+        prices = rates.where(micros.between(first - reach, last + reach))
         self._converted.upsert(self._convert(prices, rates), ["feed_id", *ARRIVAL_ORDER])
 
     def result(self) -> DataFrame:
         """Each price that is not in the common currency already, with its rate if it has one."""
         common_price = F.col("last_price").cast("double") * F.col("rate").cast("double")
-        converted = self._converted.read().drop("feed_id", "published_at", "week")
+        converted = self._converted.read().drop("feed_id", "published_at", "day")
         return converted.withColumn("common_price", common_price)
 
     def _convert(self, prices: DataFrame, rates: DataFrame) -> DataFrame:
@@ -87,13 +86,14 @@ class LiveConversion(StreamJob):
         )
         return matched.withColumns(
             {"rate_offset": F.bitwise_not("offer.priority"), "rate": F.col("offer.last_price")}
-        ).drop("offer", "base_asset")
-
-
-def _published_between(log: DataFrame, first_micros: int, last_micros: int) -> DataFrame:
-    first, last = (F.timestamp_micros(F.lit(micros)) for micros in (first_micros, last_micros))
-    in_weeks = F.col("week").between(utc_week(first), utc_week(last))
-    return log.where(in_weeks & F.col("published_at").between(first, last))
+        ).drop("offer", "base_asset", "batch")
+
+    def _logged_between(self, first_micros: int, last_micros: int) -> DataFrame:
+        span = (first_micros, last_micros)
+        first, last = (date(1970, 1, 1) + timedelta(microseconds=micros) for micros in span)
+        days = (day for day in self._log.partitions() if first <= date.fromisoformat(day) <= last)
+        bounds = (F.timestamp_micros(F.lit(micros)) for micros in span)
+        return self._log.read(days).where(F.col("published_at").between(*bounds))
 
 
 def stream_common_currency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from quotemill.functions.times import utc_week
 from quotemill.operators.tickers import accepted_tickers, unfit_messages
 from quotemill.schema import ARRIVAL_ORDER, HISTORY_COLUMNS, history_schema
 from quotemill.sources.history import message_quarantine
-from quotemill.sources.parquet import BatchTable
+from quotemill.sources.parquet import PartitionedTable
 from quotemill.streaming.job import Batch, StreamJob
 from quotemill.streaming.replay import replay_through
 from quotemill.workspace import cached
@@ -25,8 +25,8 @@ class FirstArrivals(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = history_schema(_COLUMNS).add("close_week", "date")
-        self._history = BatchTable(spark, f"{folder}/history", schema, ["close_week"])
+        schema = history_schema(_COLUMNS).add("close_week", "date").add("batch", "string")
+        self._history = PartitionedTable(spark, f"{folder}/history", schema, "close_week", "batch")
         self.rejected = message_quarantine(spark, f"{folder}/rejected")
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
@@ -42,10 +42,9 @@ class FirstArrivals(StreamJob):
         )
         with cached(firsts):
             weeks = firsts.agg(F.collect_set("close_week")).first()[0]
-            earlier = (F.col("batch") != batch.name) & F.col("close_week").isin(weeks)
-            seen = self._history.read_labelled().where(earlier)
-            new = firsts.join(seen, _KEY, "anti")
-            self._history.append(new.hint("rebalance", "close_week"), batch.name)
+            seen = self._history.read(weeks).where(F.col("batch") != batch.name)
+            new = firsts.join(seen, _KEY, "anti").withColumn("batch", F.lit(batch.name))
+            self._history.replace(self._history.balanced(new))
 
     def result(self) -> DataFrame:
         """The history rows with the offsets of their messages."""

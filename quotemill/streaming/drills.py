@@ -60,16 +60,15 @@ def ticker_etl_restart(
     repeats this batch, which replaces itself, and then catches up on the downtime.
     """
     cuts = [stop_at - timedelta(days=1), stop_at]
-    replay = Replay(MESSAGES.read(spark, data_dir), cut_at(F.col("published_at"), cuts))
+    replay = Replay(MESSAGES.spread(spark, data_dir), cut_at(F.col("published_at"), cuts))
     before_stop = [number for number in replay.slices if number < len(cuts)]
     consumer = _drill_consumer(spark, "fail")
-    stream = replay.topic.subscribe()
     for number in replay.arrivals():
         if number in before_stop:
             consumer.history.crashing = number == before_stop[-1]
-            _finish(consumer.start(stream, until_drained=True), consumer.history.crashing)
+            _finish(consumer.start(replay.stream, until_drained=True), consumer.history.crashing)
     consumer.history.crashing = False
-    consumer.drain(stream)
+    consumer.drain(replay.stream)
     return consumer.result()
 
 
@@ -86,31 +85,29 @@ def batch_error_isolation(
     is ``history`` or ``quarantine``; a lost ticker has no row.
     """
     slices = cut_at(F.col("published_at"), [outage_from, outage_until])
-    replay = Replay(MESSAGES.read(spark, data_dir), slices)
+    replay = Replay(MESSAGES.spread(spark, data_dir), slices)
     consumers = [_drill_consumer(spark, policy) for policy in policies]
-    stream = replay.topic.subscribe()
     for number in replay.arrivals():
         in_outage = number == 1
         for consumer in consumers:
             consumer.history.unreachable = in_outage
-        queries = [consumer.start(stream, until_drained=True) for consumer in consumers]
+        queries = [consumer.start(replay.stream, until_drained=True) for consumer in consumers]
         for consumer, query in zip(consumers, queries):
             _finish(query, must_fail=in_outage and consumer.on_error == "fail")
     for consumer in consumers:
         if consumer.history.unreachable:
             consumer.history.unreachable = False
-            consumer.drain(stream)
+            consumer.drain(replay.stream)
     return reduce(DataFrame.unionByName, map(_whereabouts, consumers))
 
 
 def batch_audit(spark: SparkSession, data_dir: str, failing_batch: int = 1) -> DataFrame:
     """The audit table of a consumer that takes a week per micro-batch and loses one of them."""
-    replay = Replay(MESSAGES.read(spark, data_dir), F.unix_date(utc_week("published_at")))
+    replay = Replay(MESSAGES.spread(spark, data_dir), F.unix_date(utc_week("published_at")))
     consumer = _drill_consumer(spark, "skip")
-    stream = replay.topic.subscribe()
     for batch_id, _ in enumerate(replay.arrivals()):
         consumer.history.unreachable = batch_id == failing_batch
-        consumer.drain(stream)
+        consumer.drain(replay.stream)
     return consumer.audit.read().drop("stream_id", "logged_at")
 
 

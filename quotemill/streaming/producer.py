@@ -49,7 +49,7 @@ class StreamingProducer(StreamJob):
         publishable = F.col("outcome") == "published"
         messages = F.when(publishable, F.json_array_length("payload")).otherwise(0).cast("long")
         with cached(rows):
-            self.archive.land(rows)
+            self.archive.land(rows.where(F.col("outcome") != "refused"), validated=True)
             arrays = rows.where(publishable).select("fetch_id", "feed_id", "payload")
             self.topic.publish(encode_messages(split_snapshots(arrays)), batch.name)
             self._ledger.append(rows.withColumn("messages", messages), batch.name)

@@ -5,14 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.times import period_start, utc_week
+from quotemill.functions.times import period_start, utc_date
 from quotemill.operators.candles import CANDLE_PARTS, as_candles, combine_candles, finish_candles
 from quotemill.operators.daily import priced
 from quotemill.operators.tickers import accepted_tickers
 from quotemill.schema import ARRIVAL_ORDER, history_schema
 from quotemill.sources.parquet import PartitionedTable
 from quotemill.streaming.job import Batch, StreamJob
-from quotemill.streaming.replay import replay_through
+from quotemill.streaming.replay import replay_through, stream_through
 
 _QUOTE = ["close_time", "last_price", "bid_price", "ask_price", "price_change_percent", "trend"]
 
@@ -56,23 +56,23 @@ class LiveCandles(StreamJob):
     """Keeps candles of the last price per symbol and window, and revises them for late tickers.
 
     No candle is ever final, so a state store would only duplicate the table. Each batch is instead
-    combined with the stored weeks that it touches. A candle remembers the batch that last changed
+    combined with the stored days that it touches. A candle remembers the batch that last changed
     it, which keeps a repeated batch from counting twice.
     """
 
-    _KEY = ["symbol", "window_start", "week"]
+    _KEY = ["symbol", "window_start", "day"]
 
     def __init__(self, spark: SparkSession, folder: str, length: timedelta = timedelta(hours=6)):
         super().__init__(spark, folder)
         self._length = length
-        schema = f"symbol string, window_start timestamp, week date, {CANDLE_PARTS}, batch string"
-        self._candles = PartitionedTable(spark, f"{folder}/candles", schema, "week")
+        schema = f"symbol string, window_start timestamp, day date, {CANDLE_PARTS}, batch string"
+        self._candles = PartitionedTable(spark, f"{folder}/candles", schema, "day")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Each usable message as a candle of one price."""
         prices = priced(accepted_tickers(stream, ["close_time", "last_price"]))
         start = period_start("close_time", self._length)
-        return as_candles(prices.withColumns({"window_start": start, "week": utc_week(start)}))
+        return as_candles(prices.withColumns({"window_start": start, "day": utc_date(start)}))
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         """Fold the batch's candles into the stored ones."""
@@ -94,7 +94,7 @@ class LiveCandles(StreamJob):
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price board after all recorded messages."""
-    return replay_through(PriceBoard, spark, data_dir)
+    return stream_through(PriceBoard, spark, data_dir)
 
 
 def stream_candles(spark: SparkSession, data_dir: str) -> DataFrame:

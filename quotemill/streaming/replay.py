@@ -1,4 +1,4 @@
-"""Feed a recorded table to a streaming job in the order in which its rows arrived."""
+"""Feed a recorded table to a streaming job, if need be in the order in which its rows arrived."""
 
 from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from quotemill.sources import files
 from quotemill.sources.tables import MESSAGES, InputTable, batch_bytes
-from quotemill.sources.topics import FolderTopic
 from quotemill.streaming.job import StreamJob
 from quotemill.workspace import scratch_folder
 
 
 class Replay:
-    """Rows cut into numbered slices, which appear in a topic one slice at a time.
+    """Rows cut into numbered slices, which appear in ``stream`` one slice at a time.
 
     A file stream alone cannot promise any order. Releasing a slice only after the job has drained
     the one before makes each slice exactly one micro-batch.
@@ -26,14 +25,16 @@ class Replay:
         self._waiting = f"{folder}/waiting"
         rows.withColumn("slice", slice_number).write.partitionBy("slice").parquet(self._waiting)
         self.slices = sorted(map(int, files.partition_values(self._spark, self._waiting, "slice")))
-        self.topic = FolderTopic(self._spark, f"{folder}/topic", rows.schema.toDDL())
-        files.make_folder(self._spark, self.topic.path)
+        self._arrived = f"{folder}/arrived"
+        files.make_folder(self._spark, self._arrived)
+        reader = self._spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+        self.stream = reader.parquet(self._arrived)
 
     def arrivals(self) -> Iterator[int]:
         """Release the slices that have rows one by one, yielding the number of each."""
         for number in self.slices:
             waiting = f"{self._waiting}/slice={number}"
-            files.move(self._spark, waiting, f"{self.topic.path}/slice-{number}")
+            files.move(self._spark, waiting, f"{self._arrived}/slice-{number}")
             yield number
 
 
@@ -56,10 +57,18 @@ def replay_through(
     slices = 2 + table.size(spark, data_dir) // batch_bytes(spark)
     shares = [number / slices for number in range(1, slices)]
     micros = F.unix_micros(time)
-    cuts = table.scan(spark, data_dir).agg(F.percentile_approx(micros, shares)).first()[0]
-    replay = Replay(table.read(spark, data_dir), cut_at(micros, cuts or ()))
+    cuts = table.read(spark, data_dir).agg(F.percentile_approx(micros, shares)).first()[0]
+    replay = Replay(table.spread(spark, data_dir), cut_at(micros, cuts or ()))
     job = new_job(spark, scratch_folder(spark, "stream"))
-    stream = replay.topic.subscribe()
     for _ in replay.arrivals():
-        job.drain(stream)
+        job.drain(replay.stream)
+    return job.result()
+
+
+def stream_through(
+    new_job: Callable[[SparkSession, str], StreamJob], spark: SparkSession, data_dir: str
+) -> DataFrame:
+    """Run a new job whose result does not depend on order over the recorded messages, in place."""
+    job = new_job(spark, scratch_folder(spark, "stream"))
+    job.drain(MESSAGES.stream(spark, data_dir))
     return job.result()

@@ -6,11 +6,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.times import in_micros, micros_between, period_number, utc_week
+from quotemill.functions.times import in_micros, micros_between, period_number, utc_date
 from quotemill.operators.tickers import accepted_tickers, decode_messages, type_tickers
 from quotemill.sources.parquet import BatchTable, PartitionedTable
 from quotemill.streaming.job import Batch, CarriedState, StreamJob
-from quotemill.streaming.replay import replay_through
+from quotemill.streaming.replay import replay_through, stream_through
 from quotemill.workspace import cached
 
 
@@ -26,8 +26,8 @@ class SlidingBreadth(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, max_delay: str = "30 days"):
         super().__init__(spark, folder)
         self._max_delay = max_delay
-        schema = "feed_id bigint, window_start timestamp, tickers bigint, rising bigint, week date"
-        self._windows = PartitionedTable(spark, f"{folder}/windows", schema, "week")
+        schema = "feed_id bigint, window_start timestamp, tickers bigint, rising bigint, day date"
+        self._windows = PartitionedTable(spark, f"{folder}/windows", schema, "day")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The running counts per feed and window."""
@@ -36,7 +36,7 @@ class SlidingBreadth(StreamJob):
             .withWatermark("published_at", self._max_delay)
             .groupBy("feed_id", F.window("published_at", "24 hours", "6 hours"))
             .agg(F.count("*").alias("tickers"), F.count_if("trend").alias("rising"))
-            .withColumns({"window_start": F.col("window.start"), "week": utc_week("window.start")})
+            .withColumns({"window_start": F.col("window.start"), "day": utc_date("window.start")})
             .drop("window")
         )
 
@@ -47,7 +47,7 @@ class SlidingBreadth(StreamJob):
     def result(self) -> DataFrame:
         """All windows, finished or not, with their share of rising tickers."""
         share = F.col("rising") / F.col("tickers")
-        return self._windows.read().drop("week").withColumn("rising_share", share)
+        return self._windows.read().drop("day").withColumn("rising_share", share)
 
 
 class PublishBursts(StreamJob):
@@ -169,4 +169,4 @@ def stream_publish_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols that make up half a percent or more of the recorded tickers."""
-    return replay_through(HotSymbols, spark, data_dir)
+    return stream_through(HotSymbols, spark, data_dir)

@@ -19,8 +19,8 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+            "spark.driver.memory": "2g",
+            "spark.driver.extraJavaOptions": f"-Xmn512m -Dderby.system.home={folder}",
         },
     )
     session.sparkContext.setLogLevel("OFF")

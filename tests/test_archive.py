@@ -35,15 +35,26 @@ def test_landing_in_runs_of_any_order_equals_landing_at_once(spark, archive, odd
 def test_a_rerun_replaces_only_its_feed_and_date(archive, tmp_path):
     land(archive, fetch(1, [1], day(0)), fetch(2, [2], day(1)), fetch(3, [3], day(1), feed_id=2))
     other_date = tmp_path / "archive" / f"ds={day(0)}"
-    files_before = set(other_date.iterdir())
+    files_before = set(other_date.rglob("*"))
     land(archive, fetch(4, [], day(1)), fetch(5, "[cut off", day(1), 2), fetch(6, None, day(0)))
     assert tuples(archive.read(), "fetch_id", "payload") == [(1, "[1]"), (3, "[3]"), (4, "[]")]
-    assert set(other_date.iterdir()) == files_before
+    assert set(other_date.rglob("*")) == files_before
+
+
+def test_a_rerun_rewrites_one_bucket_and_the_buckets_stay_fixed(spark, tmp_path):
+    land(Archive(spark, str(tmp_path), 4), *(fetch(n, [n], feed_id=n) for n in range(20)))
+    files_before = set(tmp_path.rglob("*.parquet"))
+    reopened = Archive(spark, str(tmp_path), 7)
+    land(reopened, fetch(99, [], feed_id=5))
+    assert (len(files_before), len(files_before - set(tmp_path.rglob("*.parquet")))) == (4, 1)
+    assert dict(tuples(reopened.read(), "fetch_id", "feed_id")) == {
+        99 if feed_id == 5 else feed_id: feed_id for feed_id in range(20)
+    }
 
 
 def test_reading_a_date_opens_no_other_date(archive, tmp_path):
     land(archive, fetch(1, [1], day(0)), fetch(2, [2], day(1)))
-    for file in (tmp_path / "archive" / f"ds={day(1)}").glob("*.parquet"):
+    for file in (tmp_path / "archive" / f"ds={day(1)}").rglob("*.parquet"):
         file.write_bytes(b"not Parquet")
     assert tuples(archive.read(day(0), day(0)), "object_key") == [("2025-01-27.json",)]
     assert archive.read(day(5), day(5)).isEmpty()

@@ -6,7 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from quotemill.operators.tickers import with_trend
+from quotemill.operators.tickers import accepted_tickers, with_trend
 from quotemill.schema import HISTORY_COLUMNS
 from quotemill.sources.history import JdbcHistory, parquet_history
 from quotemill.sources.topics import (
@@ -137,6 +137,13 @@ def test_a_named_delivery_is_published_once(topic):
     assert topic.read().count() == 3
 
 
+def test_offsets_keep_rising_from_one_delivery_to_the_next(topic):
+    for symbols in ("ABC", "", "DE", "F"):
+        send(topic, *symbols)
+    offsets, symbols = zip(*tuples(accepted_tickers(topic.read(), []), "msg_offset", "symbol"))
+    assert ("".join(symbols), len(set(offsets))) == ("ABCDEF", 6)
+
+
 def test_a_failed_delivery_leaves_no_message(spark, topic):
     failing = F.when(F.col("id") < 7, F.lit(b"{}")).otherwise(F.raise_error("made to fail"))
     with pytest.raises(Exception, match="made to fail"):
@@ -149,7 +156,9 @@ def test_kafka_records_have_no_key_and_keep_the_feed(spark):
     sent = to_kafka_records(messages)
     assert sent.columns == ["value", "headers"]
     received = sent.withColumns({"offset": F.lit(5).cast("long"), "timestamp": F.lit(at())})
-    assert_same_rows(from_kafka_records(received), messages)
+    assert_same_rows(from_kafka_records(received.withColumn("partition", F.lit(0))), messages)
+    elsewhere = from_kafka_records(received.withColumn("partition", F.lit(1)))
+    assert tuples(elsewhere, "msg_offset") != tuples(messages, "msg_offset")
 
 
 def test_a_kafka_subscription_starts_at_the_kept_position(spark):

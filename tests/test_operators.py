@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from quotemill.operators.asof import asof_join
 from quotemill.operators.coverage import least_over_covering
 from quotemill.operators.graphs import connected_components, follow_chains
+from quotemill.operators.lookup import join_lookup
 from quotemill.operators.segments import values_at_ranks, with_even_segments, with_max_before
 from quotemill.workspace import materialize
-from tests.support import at, tuples
+from tests.support import assert_same_rows, at, tuples
 
 
 @pytest.fixture
@@ -84,6 +85,26 @@ def test_asof_join_takes_the_closest_quote_within_the_tolerance(spark, chance, n
     assert tuples(found, "number", "value") == [(n, closest(key, time)) for n, key, time in asked]
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 10**6], ids=["salted", "broadcast"])
+def test_lookup_equals_a_plain_join(spark, chance, how, max_broadcast_bytes):
+    keys = [chance.choice([1, 1, 1, 2, 99, None, chance.randrange(60)]) for _ in range(900)]
+    rows = table(spark, "number key", enumerate(keys))
+    lookup = table(spark, "key value", ((key, -key) for key in range(50)))
+    found = join_lookup(rows, lookup, ["key"], how, max_broadcast_bytes)
+    assert_same_rows(found, rows.join(lookup, "key", how))
+
+
+def test_a_large_lookup_deals_a_hot_key_over_the_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    rows = session.range(40_000).withColumn("key", F.least("id", F.lit(20_000)))
+    joined = join_lookup(rows, session.range(30_000).toDF("key"), ["key"], max_broadcast_bytes=0)
+    sizes = [size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())]
+    assert (sum(sizes), max(sizes) < 10_000) == (40_000, True)
+
+
 def test_coverage_is_exact_for_ranges_of_any_size(spark, chance):
     lowest, highest = -(2**63), 2**63 - 1
     ranges = [(2, lowest, highest, 999), (1, highest - 20, highest, 5), (1, None, 9, 0), (1, 9, 1, 0)]

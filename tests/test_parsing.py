@@ -1,6 +1,7 @@
 """Reading and writing JSON. All broken texts in this file are made up for the tests."""
 
 import json
+import random
 from datetime import UTC, datetime
 from decimal import Decimal
 
@@ -10,11 +11,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quotemill.functions.jsontext import json_kind
+from quotemill.functions.tickers import has_usual_layout
 from quotemill.operators.snapshots import split_snapshots, valid_fetches
 from quotemill.operators.tickers import accepted_tickers, history_messages, unfit_messages
 from quotemill.plans import stages
 from quotemill.quality.messages import count_field_losses, observed_fields, oversized_volumes
-from quotemill.schema import TICKER_COLUMNS, TICKER_FIELDS
+from quotemill.schema import INTEGER_FIELDS, TICKER_COLUMNS, TICKER_FIELDS
 from quotemill.sources.tables import HISTORY
 from tests.support import (
     assert_same_rows,
@@ -155,6 +157,22 @@ def test_every_message_is_accepted_or_rejected_with_its_reason(spark, columns):
     assert dict(tuples(unfit_messages(messages), "value", "reason")) == REJECTIONS
 
 
+@pytest.mark.parametrize("require_time", [False, True])
+def test_damaged_usual_messages_are_either_accepted_or_rejected(spark, require_time):
+    ticker = dict.fromkeys(TICKER_FIELDS, "1.5") | dict.fromkeys(INTEGER_FIELDS, 10**14 - 1)
+    usual, chance = json.dumps(ticker | {"extra": True}).encode(), random.Random(4)
+    endings = (b"", b', "symbol": null', b', "closeTime": "1"', b', "\\u0073ymbol": null', b"} {")
+    values = [usual[:-1] + ending + b"}" for ending in endings]
+    for place in range(len(usual)):
+        for damage in (b"", *chance.sample([b'"', b"\\", b"0", b"99", b",", b"\xff", b"\n"], 3)):
+            values.append(usual[:place] + damage + usual[place + 1 :])
+    messages = as_messages(spark, values)
+    fit = accepted_tickers(messages).dropna(subset="close_time" if require_time else "symbol")
+    offsets = tuples(fit, "msg_offset") + tuples(unfit_messages(messages, require_time), "msg_offset")
+    assert sorted(offsets) == tuples(messages, "msg_offset")
+    assert tuples(messages.where(has_usual_layout(F.col("value").cast("string"))))[0][0] == 0
+
+
 def test_json_kind_looks_at_the_whole_text(spark):
     kinds = {" [1]\n": "array", "{}": "object", '"["': "scalar", "null": "scalar", "-1.5": "scalar"}
     kinds |= dict.fromkeys([None, "", "[1]]", "[1],[2]", "[1,]", "nul", "1 2", "01"], "invalid")

@@ -47,9 +47,9 @@ def run_with_a_crash(new_job, rows, slice_number, folder):
             doomed = new_job(spark, str(folder))
             doomed.process = partial(process_then_die, doomed.process)
             with pytest.raises(StreamingQueryException, match="made to crash"):
-                doomed.drain(replay.topic.subscribe())
+                doomed.drain(replay.stream)
         job = new_job(spark, str(folder))
-        job.drain(replay.topic.subscribe())
+        job.drain(replay.stream)
     return job
 
 
@@ -79,7 +79,7 @@ def test_state_outlasts_batches_without_a_ticker(spark, tmp_path, name):
     replay = Replay(MESSAGES.read(spark, data_dir), F.col("msg_offset"))
     job = JOBS[name](spark, str(tmp_path / "job"))
     for _ in replay.arrivals():
-        job.drain(replay.topic.subscribe())
+        job.drain(replay.stream)
     assert_same_rows(job.result(), stated(name, data_dir))
 
 

@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 from quotemill.catalog import LIVE_VIEWS, jobs
 from quotemill.plans.backfill import Backfill
+from quotemill.plans.capture import describe_responses
 from quotemill.plans.publish import publish_archived
 from quotemill.session import build_session
 from quotemill.sources.archive import Archive
 from quotemill.sources.endpoints import download_responses
 from quotemill.sources.history import JdbcHistory, parquet_history
-from quotemill.sources.response_files import read_response_files
+from quotemill.sources.response_files import read_response_files, write_response_files
 from quotemill.sources.topics import FolderTopic, KafkaTopic
 from quotemill.streaming.consumer import Consumer
+from quotemill.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -40,9 +42,17 @@ def capture(spark: SparkSession, options: argparse.Namespace) -> None:
 def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Archive a folder of saved responses."""
     responses = read_response_files(spark, options.responses, options.feed_id)
+    if options.report:
+        describe_responses(responses).write.parquet(options.report)
     Archive(spark, options.archive).land(responses)
 
 
+def export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Save the snapshots of the archived dates as plain JSON files."""
+    snapshots = Archive(spark, options.archive).read(options.date, options.until or options.date)
+    write_response_files(snapshots, options.responses)
+
+
 def publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Send the tickers of the archived dates to the topic."""
     archive, topic = Archive(spark, options.archive), _topic(spark, options)
@@ -157,6 +167,10 @@ def _parser() -> argparse.ArgumentParser:
     added = command(ingest, _archive_options)
     added.add_argument("--responses", required=True, help="folder of <feed_id>/<date>.json files")
     added.add_argument("--feed-id", type=int, help="the feed, for a flat folder of <date>.json")
+    added.add_argument("--report", help="new folder for a table of each file's size and JSON kind")
+
+    added = command(export, _archive_options, _date_options)
+    added.add_argument("--responses", required=True, help="folder for <feed_id>/<date>.json files")
 
     command(publish, _archive_options, _date_options, _topic_options)
 
@@ -190,4 +204,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("quotemill").setLevel(logging.INFO)
-    options.action(SparkSession.getActiveSession() or build_session(), options)
+    spark = SparkSession.getActiveSession() or build_session()
+    with scratch_scope(spark):
+        options.action(spark, options)

@@ -6,6 +6,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.session import shuffle_partitions
 from quotemill.workspace import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -43,7 +44,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The salts add up to at most eight per partition, which bounds the size of this table.
     """
-    all_salts = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_salts = 8 * shuffle_partitions(rows.sparkSession)
     counts = rows.groupBy(*keys).agg(F.count("*").alias("size"))
     salts = F.floor(all_salts * F.col("size") / counts.agg(F.sum("size")).scalar())
     return materialize(counts.select(*keys, salts.alias("salts")).where("salts > 1"), "hot-keys")

@@ -11,6 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quotemill.session import shuffle_partitions
 from quotemill.workspace import materialize
 
 
@@ -20,8 +21,7 @@ def with_even_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str
     The cuts come from a sample. Cache or write the result before using it in two places, so that
     both see the same cuts.
     """
-    pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(pieces, *keys, *order)
+    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
     return ranged.withColumn("segment", F.spark_partition_id())
 
 

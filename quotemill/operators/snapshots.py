@@ -1,9 +1,14 @@
 """From raw responses to one snapshot per feed and date, and on to single records."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.jsontext import array_elements, has_elements, is_json
+from quotemill.functions.parsing import read_each
+from quotemill.schema import ticker_schema
 
 
 def non_empty(fetches: DataFrame) -> DataFrame:
@@ -28,9 +33,19 @@ def last_fetches(fetches: DataFrame) -> DataFrame:
     )
 
 
-def current_snapshots(fetches: DataFrame) -> DataFrame:
-    """What an archive of ``fetches`` holds: the last valid response per feed and logical date."""
-    return last_fetches(valid_fetches(fetches))
+def current_tickers(fetches: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    """Feed, date, symbol and the given JSON fields of the tickers that an archive would hold.
+
+    Each payload is cut down to those fields first, so the choice among reruns shuffles little.
+    """
+    tickers = read_each(_elements(), ticker_schema(["symbol", *fields]))
+    slim = valid_fetches(fetches).withColumn("tickers", tickers).drop("payload")
+    return (
+        last_fetches(slim)
+        .select("feed_id", "ds", F.inline("tickers"))
+        .where(F.col("symbol").isNotNull())
+        .select("feed_id", "ds", "symbol", *fields)
+    )
 
 
 def split_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -38,6 +53,10 @@ def split_snapshots(snapshots: DataFrame) -> DataFrame:
 
     Repeated and null elements stay; a payload that is not an array gives no row.
     """
+    return snapshots.select("*", F.posexplode(_elements()).alias("pos", "json")).drop("payload")
+
+
+@cache
+def _elements() -> Column:
     payload = F.col("payload")
-    elements = F.when(has_elements(payload), array_elements(payload))
-    return snapshots.select("*", F.posexplode(elements).alias("pos", "json")).drop("payload")
+    return F.when(has_elements(payload), array_elements(payload))

@@ -11,19 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotemill.functions.jsontext import STRICT, is_json
-from quotemill.functions.tickers import has_usual_layout, is_rising, rejection_reason, ticker_json
+from quotemill.functions.parsing import fields_of, final_reading, first_reading, has_usual_layout
+from quotemill.functions.tickers import is_rising, rejection_reason, ticker_json
 from quotemill.functions.times import timestamp_from_millis
 from quotemill.schema import AMOUNT, COLUMN_OF_FIELD, HISTORY_COLUMNS, TICKER_FIELDS, ticker_schema
 
-_FLAW = "flaw"
-_READ_OPTIONS = {**STRICT, "columnNameOfCorruptRecord": _FLAW}
-
-# An object whose only closing brace ends the text, and which holds no very long exponent.
-_PLAIN_OBJECT = r"\A\{[^}eE]*(?:[eE](?![-+,\d]{5})[^}eE]*)*+\}\s*\z"
-_FIELD_NAME = r'([{,]\s*)("(?:\w|\\u)++"\s*:)'
-_LONG_EXPONENT = r'([{,]\s*"(?!symbol")\w+"\s*:\s*"?[-+.,\d]++[eE][-+]?)0*[1-9]\d{4,}'
-
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add ``json``, the text of each message's binary ``value``."""
@@ -46,42 +38,24 @@ def parse_tickers(
     """Add ``ticker``, a struct of the given fields read from the ``json`` column.
 
     An absent or unreadable field is null and leaves the others alone; all are null unless the text
-    is one complete JSON object. A plain, flawless object is parsed once. Only the rare other texts
-    are validated in full and parsed a second time.
+    is one complete JSON object.
     """
     first_try, ticker = _parsers(tuple(fields), amount)
     return (
         records.select("*", first_try)
         .select("*", ticker)
-        .select(*records.columns, F.col("parsed").dropFields(_FLAW).alias("ticker"))
+        .select(*records.columns, fields_of(F.col("parsed")).alias("ticker"))
     )
 
 
 @cache
 def _parsers(fields: tuple[str, ...], amount: T.DataType) -> tuple[Column, Column]:
     """The two steps of the parse, built once instead of for every micro-batch."""
-    text = F.col("json")
-    schema = ticker_schema(fields, amount).add(_FLAW, T.StringType())
-    first_try = F.when(
-        text.rlike(_PLAIN_OBJECT) & F.is_valid_utf8(text), F.from_json(text, schema, _READ_OPTIONS)
-    )
-    plain = F.col("first_try")
-    ticker = F.when(plain.isNotNull() & plain[_FLAW].isNull(), plain).when(
-        is_json(text), F.from_json(_made_safe(text), schema, _READ_OPTIONS)
-    )
+    text, schema = F.col("json"), ticker_schema(fields, amount)
+    ticker = final_reading(text, F.col("first_try"), schema)
     # Filters cannot be pushed through a generator, so they do not get their own copy of the parse.
-    return first_try.alias("first_try"), F.explode(F.array(ticker)).alias("parsed")
-
-
-def _made_safe(valid_json: Column) -> Column:
-    """Rewrite the two things that Spark's reader mishandles, without changing the meaning.
-
-    It keeps the earlier value of a repeated name if the last one is unreadable, so each field is
-    first set to null. It spends minutes on expanding a number like 1e99999999, so such exponents
-    are shortened to one that overflows, or vanishes, just the same.
-    """
-    shortened = F.regexp_replace(valid_json, _LONG_EXPONENT, r"$1\9999")
-    return F.regexp_replace(shortened, _FIELD_NAME, "$1$2null,$2")
+    parsed = F.explode(F.array(ticker))
+    return first_reading(text, schema).alias("first_try"), parsed.alias("parsed")
 
 
 def flatten_tickers(parsed: DataFrame) -> DataFrame:

@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.jsontext import json_kind
-from quotemill.operators.snapshots import last_fetches, non_empty
 from quotemill.schema import START_DATE
 from quotemill.sources.archive import Archive
-from quotemill.sources.response_files import read_response_files, write_response_files
 from quotemill.sources.tables import FETCHES
 from quotemill.workspace import scratch_folder
 
@@ -60,10 +58,3 @@ def snapshot_read(spark: SparkSession, data_dir: str, ds: date = START_DATE) ->
     """Archive the responses and read back those of one logical date."""
     snapshots = archive_recorded_fetches(spark, data_dir).read(ds, ds)
     return snapshots.select("feed_id", "ds", "object_key", "payload")
-
-
-def snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export each feed's last response per date as a file, unchecked, and take stock of them."""
-    folder = scratch_folder(spark, "responses")
-    write_response_files(last_fetches(non_empty(FETCHES.read(spark, data_dir))), folder)
-    return describe_responses(read_response_files(spark, folder))

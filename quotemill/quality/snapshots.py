@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.jsontext import json_kind
-from quotemill.functions.times import utc_date
+from quotemill.functions.times import timestamp_from_millis, utc_date
 from quotemill.operators.segments import with_even_segments, with_max_before
-from quotemill.operators.snapshots import current_snapshots, split_snapshots, valid_fetches
+from quotemill.operators.snapshots import current_tickers, split_snapshots, valid_fetches
 from quotemill.operators.tickers import accepted, accepted_tickers, type_tickers
 from quotemill.sources.tables import FETCHES, MESSAGES
 from quotemill.workspace import materialize
@@ -87,16 +87,17 @@ def rerun_changes(fetches: DataFrame) -> DataFrame:
     )
 
 
-def date_snapshots(snapshots: DataFrame) -> DataFrame:
+def date_snapshots(fetches: DataFrame) -> DataFrame:
     """The day that most of each snapshot's tickers belong to, and whether that fits its date.
 
     A run takes place on its logical date or the day after; anything else is ``mislabelled``.
     """
     data_date = F.max_by("data_date", F.struct("count", "data_date"))
     return (
-        _tickers_in(snapshots, ["close_time"])
-        .where(F.col("close_time").isNotNull())
-        .groupBy("feed_id", "ds", utc_date("close_time").alias("data_date"))
+        current_tickers(fetches, ["closeTime"])
+        .withColumn("data_date", utc_date(timestamp_from_millis(F.col("closeTime"))))
+        .where(F.col("data_date").isNotNull())
+        .groupBy("feed_id", "ds", "data_date")
         .count()
         .groupBy("feed_id", "ds")
         .agg(F.sum("count").alias("tickers"), data_date.alias("data_date"))
@@ -105,10 +106,9 @@ def date_snapshots(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def listings_and_delistings(snapshots: DataFrame) -> DataFrame:
+def listings_and_delistings(fetches: DataFrame) -> DataFrame:
     """The symbols that appear or vanish between a feed's successive snapshots with tickers."""
-    listed = _tickers_in(snapshots, ["symbol"]).select("feed_id", "ds", "symbol")
-    listed = materialize(listed, "listed")
+    listed = materialize(current_tickers(fetches), "listed")
     by_date = Window.partitionBy("feed_id").orderBy("ds")
     calendar = (
         listed.select("feed_id", "ds")
@@ -140,9 +140,9 @@ def refetch_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mislabelled_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived snapshot's true date, exposing catch-up runs that filed newer prices."""
-    return date_snapshots(current_snapshots(FETCHES.spread(spark, data_dir)))
+    return date_snapshots(FETCHES.spread(spark, data_dir))
 
 
 def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings and delistings that the archived snapshots show."""
-    return listings_and_delistings(current_snapshots(FETCHES.spread(spark, data_dir)))
+    return listings_and_delistings(FETCHES.spread(spark, data_dir))

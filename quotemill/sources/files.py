@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, which must exist, is a folder."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
 def absolute_uri(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme and authority that Spark would assume for it."""
     system, location = _locate(spark, path)
@@ -55,6 +61,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made, if anything was written to it."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file without running a Spark job."""
     system, location = _locate(spark, path)

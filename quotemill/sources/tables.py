@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from quotemill.schema import TICKER_COLUMNS, history_schema
 from quotemill.sources import files
+from quotemill.sources.parquet import as_struct
 
 _SPLIT_BYTES = 128 * 2**20
 _BATCH_BYTES_PER_CORE = 2**30
@@ -14,11 +15,11 @@ _BATCH_BYTES_PER_CORE = 2**30
 
 @dataclass(frozen=True)
 class InputTable:
-    """A named table with a fixed schema, and the columns that (nearly) tell its rows apart."""
+    """A named table with a fixed schema, and its unique ``key`` if it has one."""
 
     name: str
     schema: StructType | str
-    key: tuple[str, ...]
+    key: tuple[str, ...] = ()
 
     def path(self, data_dir: str) -> str:
         """Where the table lies."""
@@ -29,8 +30,9 @@ class InputTable:
         return files.usage(spark, self.path(data_dir))[1]
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The table as it is stored."""
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+        """The table as it is stored, without any further columns that its folders are named by."""
+        schema = as_struct(self.schema)
+        return spark.read.schema(schema).parquet(self.path(data_dir)).to(schema)
 
     def spread(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table for work that costs far more per row than reading, such as parsing JSON.
@@ -41,12 +43,13 @@ class InputTable:
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table's files as a stream, in no particular order and spread like `spread`."""
-        reader = spark.readStream.schema(self.schema)
-        # A file stream takes a folder or a pattern; as a pattern, the name may also be one file.
-        rows = reader.option("maxBytesPerTrigger", batch_bytes(spark)).parquet(
-            f"{data_dir}/{{{self.name}.parquet}}"
-        )
-        return self._on_all_cores(rows, data_dir)
+        schema = as_struct(self.schema)
+        reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes(spark))
+        path = self.path(data_dir)
+        if not files.is_folder(spark, path):
+            # A file stream takes a single file only when it is named by a pattern.
+            path = f"{data_dir}/{{{self.name}.parquet}}"
+        return self._on_all_cores(reader.parquet(path).to(schema), data_dir)
 
     def _on_all_cores(self, rows: DataFrame, data_dir: str) -> DataFrame:
         cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -70,12 +73,11 @@ MESSAGES = InputTable(
     "msg_offset bigint, feed_id bigint, published_at timestamp, value binary",
     key=("msg_offset",),
 )
-HISTORY = InputTable("ticker_history", history_schema(TICKER_COLUMNS), key=("symbol", "close_time"))
+HISTORY = InputTable("ticker_history", history_schema(TICKER_COLUMNS))
 BATCH_LOG = InputTable(
     "batch_log",
     "run_id bigint, feed_id bigint, batch_id bigint, logged_at timestamp, status string, "
     "first_offset bigint, last_offset bigint, error_text string",
-    key=("run_id", "batch_id", "status"),
 )
 PAIRS = InputTable(
     "trading_pairs",

@@ -15,19 +15,24 @@ def has_statement(name: str) -> bool:
 
 
 def statement(name: str) -> str:
-    """The statement ``name`` as one query, with everything it uses as common table expressions."""
-    *helpers, (_, body) = _with_helpers(name).items()
+    """The statement of the result called ``name``, ready to run."""
+    return load(_FILES[name])
+
+
+def load(path: Path) -> str:
+    """The file's statement as one query, with everything it uses as common table expressions."""
+    *helpers, (_, body) = _with_helpers(path).items()
     if not helpers:
         return body
     tables = ",\n".join(f"{helper} AS MATERIALIZED (\n{text})" for helper, text in helpers)
     return f"WITH {tables}\nSELECT * FROM (\n{body})"
 
 
-def _with_helpers(name: str) -> dict[str, str]:
-    """The texts of ``name`` and of all it depends on, each after its own dependencies."""
-    text = _FILES[name].read_text(encoding="utf-8")
+def _with_helpers(path: Path) -> dict[str, str]:
+    """The texts of a statement and of all it depends on, each after its own dependencies."""
+    text = path.read_text(encoding="utf-8")
     uses = re.match(r"-- uses: (.+)", text)
     texts: dict[str, str] = {}
     for helper in uses[1].split(", ") if uses else ():
-        texts.update(_with_helpers(helper))
-    return {**texts, name: text}
+        texts.update(_with_helpers(_FILES[helper]))
+    return {**texts, path.stem: text}

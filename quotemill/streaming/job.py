@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from quotemill.sources.parquet import as_struct, no_rows
+from quotemill.workspace import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,8 @@ class StreamJob(ABC):
 
         def handle(rows: DataFrame, batch_id: int) -> None:
             stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self.process(rows, Batch(stream_id, batch_id))
+            with scratch_scope(self.spark):
+                self.process(rows, Batch(stream_id, batch_id))
 
         writer = (
             self.prepare(stream)

@@ -8,11 +8,11 @@ from quotemill.streaming.job import Batch, StreamJob
 
 
 class TopicRecorder(StreamJob):
-    """Stores a topic's messages untouched, in the shape of the table of recorded messages."""
+    """Stores a topic's messages untouched, as the table of recorded messages in ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._messages = BatchTable(spark, f"{folder}/messages", MESSAGES.schema)
+        self._messages = BatchTable(spark, MESSAGES.path(folder), MESSAGES.schema)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         """Append the batch."""

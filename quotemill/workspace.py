@@ -4,10 +4,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from quotemill.sources import files
+
+_SCOPE_FOLDERS: ContextVar[list[str]] = ContextVar("scope_folders")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, which every executor can reach.
@@ -26,7 +31,26 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path in the shared folder."""
-    return f"{shared_root(spark)}/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    path = f"{shared_root(spark)}/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    _SCOPE_FOLDERS.get([]).append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside a ``with`` block when the block ends.
+
+    Results that were built inside must be stored elsewhere by then. Outside any such block, scratch
+    folders stay, because a returned DataFrame may still read them.
+    """
+    made: list[str] = []
+    token = _SCOPE_FOLDERS.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE_FOLDERS.reset(token)
+        for path in made:
+            files.remove(spark, path)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -112,11 +112,15 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
 
 def stated(name: str, data_dir: str) -> pa.Table:
     """The result of the library's SQL statement ``name`` on DuckDB."""
+    return run_sql(sqltext.statement(name), data_dir)
+
+
+def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for table in SCHEMAS:
             database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-        return database.sql(sqltext.statement(name)).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def records(result: DataFrame | pa.Table) -> list[dict]:

@@ -96,6 +96,23 @@ def test_saved_responses_are_ingested_and_backfilled(spark, run, tmp_path):
     assert tuples(history, "feed_id", "ds") == [(7, day(1)), (7, day(2))]
 
 
+def test_an_exported_archive_can_be_ingested_again(spark, run, published, tmp_path):
+    run("export --archive @archive --date 2025-01-27 --responses @saved")
+    run("ingest --responses @saved --archive @copy --report @report")
+    original, copy = (Archive(spark, str(tmp_path / name)).read() for name in ("archive", "copy"))
+    assert tuples(copy, "feed_id", "ds", "payload") == tuples(original, "feed_id", "ds", "payload")
+    assert tuples(spark.read.parquet(str(tmp_path / "report")), "elements") == [(1,), (2,)]
+
+
+def test_the_tables_of_running_jobs_serve_as_input_tables(spark, run, published, tmp_path):
+    target = "--history @lake/ticker_history.parquet"
+    run(f"consume --topic @topic {target} --folder @consumer --start-from earliest --drain")
+    run("watch recording --topic @topic --folder @lake --drain")
+    for job in ("history_retention", "ticker_etl", "stream_late_routing"):
+        run(f"run {job} --tables @lake --output @{job}")
+        assert tuples(spark.read.parquet(str(tmp_path / job)), "symbol") == [("A",), ("岚",)]
+
+
 def test_a_job_stores_its_result(spark, run, odd_dir, tmp_path):
     run(f"run top_movers --tables {odd_dir} --output @movers")
     assert_same_rows(spark.read.parquet(str(tmp_path / "movers")), stated("top_movers", odd_dir))

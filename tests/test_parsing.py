@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quotemill.functions.jsontext import json_kind
-from quotemill.functions.tickers import has_usual_layout
+from quotemill.functions.parsing import has_usual_layout
 from quotemill.operators.snapshots import split_snapshots, valid_fetches
 from quotemill.operators.tickers import accepted_tickers, history_messages, unfit_messages
 from quotemill.plans import stages

@@ -46,7 +46,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 5, starts: int = 1) ->
         standardised = (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
         coordinates.append(clip(standardised, _MAX_DEVIATIONS))
     points = profiles.withColumn("features", array_to_vector(F.array(*coordinates)))
-    k_means = KMeans(k=clusters, maxIter=100, tol=0.01, predictionCol="cluster_id")
+    k_means = KMeans(k=clusters, maxIter=100, tol=0.005, predictionCol="cluster_id")
     models = (k_means.fit(points, {k_means.seed: seed}) for seed in range(starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

@@ -1,57 +1,63 @@
 """Next-day value at risk by filtered historical simulation."""
 
 import logging
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.functions.numeric import twice_median
 from quotemill.models.linear import FIRST_TEST_DATE, Backtest
-from quotemill.operators.daily import by_date, daily_returns
+from quotemill.operators.daily import by_date, daily_closes, log_return
 from quotemill.sources.tables import HISTORY
-from quotemill.workspace import materialize
+from quotemill.workspace import materialize_measured
 
 log = logging.getLogger(__name__)
 
-_RECENT_RETURNS = 30
+_SCALE_CLOSES = 30
+_LEVEL_CLOSES = 5
+
+# A price that doubles or halves overnight is more often a faulty tick than a market move.
+_SUSPECT_MOVE = math.log(2)
 
 # The market's typical move counts like this many of a symbol's own, which steadies new symbols.
 _PRIOR_WEIGHT = 2
 
-# What is assumed without training data: typical and extreme daily move, and the floor in moves.
-_DEFAULT_MOVES = (0.02, 0.2)
+# What is assumed without training data: the typical daily move, and the floor in such moves.
+_DEFAULT_MOVE = 0.02
 _DEFAULT_MULTIPLE = -2.0
 
 
 def backtest_risk(
-    returns: DataFrame, first_test_date: date = FIRST_TEST_DATE, level: float = 0.05
+    closes: DataFrame, first_test_date: date = FIRST_TEST_DATE, level: float = 0.05
 ) -> Backtest:
-    """Predict the ``level`` quantile of each test return from the symbol's earlier returns.
+    """Predict the ``level`` quantile of each test return from the symbol's earlier closes.
 
-    A symbol's scale is its mean absolute recent return, with faulty extremes cut down. Training
-    returns divided by their scales are pooled, and their quantile turns any scale into a floor.
+    A close far above its recent level is expected to fall back. What remains of the training
+    returns is divided by each symbol's recent scale and pooled, and the quantile of that pool turns
+    any scale into a floor.
     """
-    returns = materialize(returns, "returns")
-    actual, in_test = F.col("log_return"), F.col("close_date") >= first_test_date
-    moves = F.percentile_approx(F.when(actual != 0, F.abs(actual)), [0.5, 0.995])
-    moves, constant_floor = (
-        returns.where(~in_test).agg(moves, F.percentile_approx(actual, level)).first()
+    actual, in_test = F.col("actual_return"), F.col("target_date") >= first_test_date
+    trained_on = F.when(~in_test, actual)
+    examples, learned = materialize_measured(
+        _examples(closes),
+        "risk-examples",
+        move=F.percentile_approx(F.when(actual != 0, F.abs(trained_on)), 0.5),
+        constant_floor=F.percentile_approx(trained_on, level),
     )
-    typical_move, extreme_move = moves or _DEFAULT_MOVES
-
-    recent = by_date().rowsBetween(-_RECENT_RETURNS, -1)
-    moved = F.coalesce(F.sum(F.least(F.abs(actual), F.lit(extreme_move))).over(recent), F.lit(0.0))
-    scale = (moved + _PRIOR_WEIGHT * typical_move) / (F.count("*").over(recent) + _PRIOR_WEIGHT)
-    training = returns.where(~in_test).withColumn("scaled", actual / scale)
-    multiple = training.agg(F.percentile_approx("scaled", level)).first()[0]
-
-    floor = F.col("predicted_floor")
-    predictions = (
-        returns.withColumn(
-            "predicted_floor", scale * (_DEFAULT_MULTIPLE if multiple is None else multiple)
-        )
-        .where(in_test)
-        .withColumn("breached", actual < floor)
+    prior = _PRIOR_WEIGHT * (learned["move"] or _DEFAULT_MOVE)
+    scale = (F.col("moved") + prior) / (F.col("moves") + _PRIOR_WEIGHT)
+    surprise = (actual - F.col("fallback")) / scale
+    multiple = examples.where(~in_test).agg(F.percentile_approx(surprise, level)).first()[0]
+
+    floor = F.col("fallback") + scale * (_DEFAULT_MULTIPLE if multiple is None else multiple)
+    predictions = examples.where(in_test).select(
+        "symbol",
+        "target_date",
+        actual,
+        floor.alias("predicted_floor"),
+        (actual < floor).alias("breached"),
     )
 
     def loss_of(prediction: Column) -> Column:
@@ -60,17 +66,37 @@ def backtest_risk(
 
     quality = predictions.agg(
         F.avg(F.col("breached").cast("int")).alias("breach_share"),
-        loss_of(floor).alias("loss"),
-        loss_of(F.lit(constant_floor)).alias("baseline_loss"),
+        loss_of(F.col("predicted_floor")).alias("loss"),
+        loss_of(F.lit(learned["constant_floor"])).alias("baseline_loss"),
+    )
+    return Backtest(predictions, quality.first().asDict())
+
+
+def _examples(closes: DataFrame) -> DataFrame:
+    """Each return with the recent ordinary moves before it, and the fall that was to be expected."""
+    recent = by_date().rowsBetween(-_SCALE_CLOSES, -1)
+    size = F.abs("actual_return")
+    move = F.when(size < _SUSPECT_MOVE, size)
+    levels = F.collect_list("level").over(by_date().rowsBetween(-_LEVEL_CLOSES, -1))
+    excess = F.lag("level").over(by_date()) - twice_median(F.sort_array(levels)) / 2
+    return (
+        closes.withColumns({"actual_return": log_return(), "level": F.log("close_price")})
+        .select(
+            "symbol",
+            F.col("close_date").alias("target_date"),
+            "actual_return",
+            F.count(move).over(recent).alias("moves"),
+            F.coalesce(F.sum(move).over(recent), F.lit(0.0)).alias("moved"),
+            F.when(excess >= _SUSPECT_MOVE, -excess).otherwise(0.0).alias("fallback"),
+        )
+        .where(F.col("actual_return").isNotNull())
     )
-    names = {"close_date": "target_date", "log_return": "actual_return"}
-    return Backtest(predictions.withColumnsRenamed(names), quality.first().asDict())
 
 
 def downside_risk_model(
     spark: SparkSession, data_dir: str, first_test_date: date = FIRST_TEST_DATE
 ) -> DataFrame:
     """Each symbol's predicted 5% floor for every test date, and whether the return broke it."""
-    backtest = backtest_risk(daily_returns(HISTORY.read(spark, data_dir)), first_test_date)
+    backtest = backtest_risk(daily_closes(HISTORY.read(spark, data_dir)), first_test_date)
     log.info("value at risk on the test dates: %s", backtest.quality)
     return backtest.predictions

@@ -58,8 +58,12 @@ def daily_turnovers(history: DataFrame) -> DataFrame:
     return latest.withColumnRenamed("quote_volume", "turnover")
 
 
+def log_return() -> Column:
+    """The logarithm of a daily close over that of the previous calendar day, if there is one."""
+    return F.log(ratio(F.col("close_price"), on_previous_day("close_price")))
+
+
 def daily_returns(history: DataFrame) -> DataFrame:
     """Each symbol's ``log_return`` on the dates that have a close and follow one directly."""
-    log_return = F.log(ratio(F.col("close_price"), on_previous_day("close_price")))
-    returns = daily_closes(history).select("symbol", "close_date", log_return.alias("log_return"))
+    returns = daily_closes(history).select("symbol", "close_date", log_return().alias("log_return"))
     return returns.where(F.col("log_return").isNotNull())

@@ -11,18 +11,23 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotemill.session import shuffle_partitions
 from quotemill.workspace import materialize
 
+# The session setting for the most rows in a segment, and its default.
+SEGMENT_ROWS_SETTING = "spark.quotemill.segmentRows"
+_SEGMENT_ROWS = 2**15
+
 
 def with_even_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add a ``segment`` number that cuts the sorted rows into about equally large pieces.
+    """Add a ``segment`` number that cuts the sorted rows into pieces of bounded size.
 
-    The cuts come from a sample. Cache or write the result before using it in two places, so that
-    both see the same cuts.
+    No two rows may be equal in ``keys`` and ``order``. Some cuts come from a sample, so cache or
+    write the result before using it in two places.
     """
-    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
-    return ranged.withColumn("segment", F.spark_partition_id())
+    size = int(rows.sparkSession.conf.get(SEGMENT_ROWS_SETTING, None) or _SEGMENT_ROWS)
+    ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    segment = F.call_function("div", F.monotonically_increasing_id(), F.lit(size))
+    return ranged.withColumn("segment", segment)
 
 
 def within_segment(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:

@@ -1,5 +1,8 @@
 """Checks of stored history: broken relations, missing days and stray prices."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -27,11 +30,9 @@ def consistency_rules() -> dict[str, Column]:
 
 def inconsistent_rows(history: DataFrame) -> DataFrame:
     """The rows that break a rule, with the names of all their ``broken_rules``."""
-    names = (F.when(~holds, name) for name, holds in consistency_rules().items())
-    flagged = history.withColumn("broken_rules", F.concat_ws(",", *names))
-    return flagged.where(F.col("broken_rules") != "").withColumn(
-        "broken_rules", F.split("broken_rules", ",")
-    )
+    rules = consistency_rules()
+    names = F.array_compact(F.array(*(F.when(~holds, name) for name, holds in rules.items())))
+    return history.where(~reduce(operator.and_, rules.values())).withColumn("broken_rules", names)
 
 
 def count_rule_outcomes(history: DataFrame) -> DataFrame:

@@ -31,3 +31,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions with which the session starts a shuffle."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether the tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -47,9 +48,10 @@ def write_response_files(snapshots: DataFrame, folder: str) -> None:
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
+        create_once = cache(system.create_dir)
         for batch in batches:
             for feed_id, name, payload in zip(*batch.columns):
-                system.create_dir(f"{root}/{feed_id}")
+                create_once(f"{root}/{feed_id}")
                 unfinished = f"{root}/{feed_id}/.{uuid.uuid4().hex}"
                 with system.open_output_stream(unfinished) as stream:
                     stream.write(payload.as_buffer())

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from quotemill.operators.segments import SEGMENT_ROWS_SETTING
 from quotemill.session import build_session
 from tests import odd_tables
 from tests.support import write_tables
@@ -10,13 +11,17 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session that retries failed tasks, in an awkward time zone that no result may depend on."""
+    """A session that retries failed tasks, with settings that no result may depend on.
+
+    The time zone is awkward, and segments are so short that most groups span several.
+    """
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",
+            SEGMENT_ROWS_SETTING: "23",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.driver.memory": "2g",

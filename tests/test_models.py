@@ -117,7 +117,16 @@ def test_volume_forecast_beats_repeating_the_day_before(spark, request, tables,
     assert "baseline_rmse" in caplog.text
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "medium_dir"])
+@pytest.fixture
+def faulty_dir(small_dir, tmp_path):
+    """The sample history with made-up faults: one price in twenty belongs to another row."""
+    chance, rows = random.Random(6), read_rows(small_dir, "ticker_history")
+    for row in chance.sample(rows, len(rows) // 20):
+        row["last_price"] = chance.choice(rows)["last_price"]
+    return write_tables(tmp_path, ticker_history=rows)
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "medium_dir", "faulty_dir"])
 def test_value_at_risk_is_calibrated_and_beats_a_constant(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     returns = tuples(stated("daily_returns", data_dir))

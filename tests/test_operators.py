@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from datetime import timedelta
 
 import pyarrow as pa
@@ -12,7 +13,12 @@ from quotemill.operators.asof import asof_join
 from quotemill.operators.coverage import least_over_covering
 from quotemill.operators.graphs import connected_components, follow_chains
 from quotemill.operators.lookup import join_lookup
-from quotemill.operators.segments import values_at_ranks, with_even_segments, with_max_before
+from quotemill.operators.segments import (
+    SEGMENT_ROWS_SETTING,
+    values_at_ranks,
+    with_even_segments,
+    with_max_before,
+)
 from quotemill.workspace import materialize
 from tests.support import assert_same_rows, at, tuples
 
@@ -26,10 +32,12 @@ def table(spark, names, rows):
     return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=names.split()))
 
 
-def test_segments_split_a_hot_key_evenly(spark):
-    rows = table(spark, "key place", ((min(place, 100), place) for place in range(8000)))
-    sizes = with_even_segments(rows, ["key"], ["place"]).groupBy("segment").count()
-    assert max(size for _, size in tuples(sizes)) < 1500
+def test_segments_follow_the_order_and_split_a_hot_key(spark, chance):
+    places = chance.sample(range(8000), 8000)
+    rows = table(spark, "key place", ((min(place, 100), place) for place in places))
+    segments = [row[2] for row in tuples(with_even_segments(rows, ["key"], ["place"]))]
+    assert segments == sorted(segments)
+    assert max(Counter(segments).values()) == int(spark.conf.get(SEGMENT_ROWS_SETTING))
 
 
 def test_running_maximum_carries_across_segments(spark, chance):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quotemill.catalog import LIVE_VIEWS, jobs
 from quotemill.plans.backfill import Backfill
 from quotemill.plans.capture import describe_responses
-from quotemill.plans.publish import publish_archived
+from quotemill.plans.publish import publish_archived, resend_missing
 from quotemill.session import build_session
 from quotemill.sources.archive import Archive
 from quotemill.sources.endpoints import download_responses
@@ -59,6 +59,13 @@ def publish(spark: SparkSession, options: argparse.Namespace) -> None:
     publish_archived(archive, topic, options.date, options.until or options.date)
 
 
+def resend(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Send those tickers of the archived dates that the topic does not hold."""
+    snapshots = Archive(spark, options.archive).read(options.date, options.until or options.date)
+    topic = _topic(spark, options)
+    resend_missing(snapshots, topic.read(), topic)
+
+
 def consume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Stream the topic into the history table."""
     consumer = _consumer(spark, options)
@@ -173,6 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--responses", required=True, help="folder for <feed_id>/<date>.json files")
 
     command(publish, _archive_options, _date_options, _topic_options)
+    command(resend, _archive_options, _date_options, _topic_options)
 
     added = command(consume, _topic_options, _history_options, _folder_options, _stream_options)
     added.add_argument("--start-from", choices=["latest", "earliest"], default="latest")

@@ -56,6 +56,15 @@ def split_snapshots(snapshots: DataFrame) -> DataFrame:
     return snapshots.select("*", F.posexplode(_elements()).alias("pos", "json")).drop("payload")
 
 
+def pick_elements(snapshots: DataFrame) -> DataFrame:
+    """Like `split_snapshots`, but only for the elements at each row's array of ``positions``."""
+    picked = F.transform(
+        "positions", lambda pos: F.struct(pos.alias("pos"), F.get("elements", pos).alias("json"))
+    )
+    split = snapshots.withColumn("elements", _elements()).select("*", F.inline(picked))
+    return split.drop("payload", "elements", "positions")
+
+
 @cache
 def _elements() -> Column:
     payload = F.col("payload")

@@ -3,7 +3,7 @@
 import logging
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.jsontext import has_elements, json_kind
@@ -81,6 +81,23 @@ def unfillable_dates(fetches: DataFrame, first: date) -> DataFrame:
     )
 
 
+def outages(unfillable: DataFrame) -> DataFrame:
+    """Each feed's runs of consecutive unfillable dates."""
+    rank = F.row_number().over(Window.partitionBy("feed_id").orderBy("ds"))
+    return (
+        unfillable.withColumn("outage", F.date_sub("ds", rank))
+        .groupBy("feed_id", "outage")
+        .agg(
+            F.min("ds").alias("first_ds"),
+            F.max("ds").alias("last_ds"),
+            F.count("*").alias("days"),
+            F.sum("attempts").alias("attempts"),
+            F.count_if("recoverable").alias("recoverable_days"),
+        )
+        .drop("outage")
+    )
+
+
 def backfill(
     spark: SparkSession,
     data_dir: str,
@@ -103,3 +120,8 @@ def backfill_missing_dates(
 ) -> DataFrame:
     """The feeds and dates that a backfill from the recorded fetches leaves empty, and why."""
     return unfillable_dates(FETCHES.spread(spark, data_dir), first)
+
+
+def feed_outages(spark: SparkSession, data_dir: str, first: date = START_DATE) -> DataFrame:
+    """The unbroken stretches of dates for which a feed left no tickers in the archive."""
+    return outages(backfill_missing_dates(spark, data_dir, first))

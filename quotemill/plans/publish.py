@@ -6,8 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.operators.snapshots import split_snapshots
+from quotemill.operators.lookup import join_lookup
+from quotemill.operators.snapshots import pick_elements, split_snapshots
 from quotemill.operators.tickers import (
+    accepted,
+    accepted_tickers,
     decode_messages,
     encode_messages,
     history_messages,
@@ -19,7 +22,7 @@ from quotemill.sources.history import History
 from quotemill.sources.tables import HISTORY, MESSAGES
 from quotemill.sources.topics import FolderTopic, Sink
 from quotemill.streaming.consumer import Consumer
-from quotemill.workspace import scratch_folder
+from quotemill.workspace import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +42,29 @@ def publish_archived(
     return silent
 
 
+def resend_missing(snapshots: DataFrame, messages: DataFrame, topic: Sink) -> None:
+    """Send, once each, the tickers of archived ``snapshots`` that are not among ``messages``.
+
+    Tickers are compared by feed, symbol and close time. The texts of the missing ones are then
+    fetched by their positions, so the comparison shuffles no JSON.
+    """
+    key, day = ["feed_id", "symbol", "close_time"], ["feed_id", "ds"]
+    snapshots = snapshots.select(*day, "payload")
+    archived = accepted(type_tickers(split_snapshots(snapshots), ["close_time"]))
+    sent = accepted_tickers(messages, ["close_time"]).select(*key, "msg_offset")
+    missing = (
+        archived.select(*key, F.struct("ds", "pos").alias("origin"))
+        .unionByName(sent, allowMissingColumns=True)
+        .groupBy(key)
+        .agg(F.min("origin").alias("origin"), F.count("msg_offset").alias("messages"))
+        .where(F.col("messages") == 0)
+        .groupBy("feed_id", "origin.ds")
+        .agg(F.sort_array(F.collect_list("origin.pos")).alias("positions"))
+    )
+    incomplete = join_lookup(snapshots, materialize(missing, "missing"), day)
+    topic.publish(encode_messages(pick_elements(incomplete)))
+
+
 def publish_snapshot(
     spark: SparkSession,
     data_dir: str,
@@ -61,6 +87,15 @@ def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.read().groupBy("feed_id", "ds").agg(F.count("*").alias("messages"))
 
 
+def resend_lost_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the archived tickers that never reached the recorded topic, and return them."""
+    topic = _traceable_topic(spark)
+    snapshots = archive_recorded_fetches(spark, data_dir).read()
+    resend_missing(snapshots, MESSAGES.spread(spark, data_dir), topic)
+    columns = ["symbol", "close_time", "last_price"]
+    return accepted_tickers(topic.read(), columns).select("feed_id", "ds", "pos", *columns)
+
+
 def snapshot_to_history(
     spark: SparkSession, data_dir: str, history: History | None = None
 ) -> DataFrame:

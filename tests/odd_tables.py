@@ -124,11 +124,12 @@ def _log_line(chance: random.Random, number: int) -> dict:
     first = chance.randrange(-100, 5000)
     last = first + chance.choice([-3, 0, 15, 16, 100, 255, 700, 1500])
     return {
-        "run_id": 1,
+        "run_id": number % 4,
         "feed_id": chance.randrange(1, 4),
-        "batch_id": number,
+        "batch_id": number % 3,
         "logged_at": at(days=chance.randrange(19), microseconds=chance.randrange(10**7)),
         "status": chance.choice(["started", "written", "written", "failed", "WRITTEN"]),
         "first_offset": chance.choice([first] * 15 + [None]),
         "last_offset": chance.choice([last] * 15 + [None]),
+        "error_text": [None, " ", f"\ntimeout after {number} s \r\n at 1", "full"][number % 7 % 4],
     }

@@ -12,6 +12,7 @@ from quotemill.catalog import LIVE_VIEWS, jobs
 from quotemill.sources import endpoints
 from quotemill.sources.archive import Archive
 from quotemill.sources.history import JdbcHistory
+from quotemill.sources.topics import FolderTopic
 from tests.support import assert_same_rows, day, stated, tuples
 
 
@@ -56,6 +57,15 @@ def test_batches_set_aside_in_an_outage_are_retried(spark, run, published, tmp_p
     assert tuples(spark.read.parquet(str(tmp_path / "history")), "symbol") == [("A",), ("岚",)]
 
 
+def test_resending_adds_only_what_the_topic_lacks(spark, run, published, tmp_path):
+    list_feeds(tmp_path, one=[{"symbol": "A"}, {"symbol": "B", "note": 1}, {"symbol": "B"}, None])
+    run("capture --feeds @feeds.csv --archive @archive --date 2025-01-27")
+    for _ in range(2):
+        run("resend --archive @archive --date 2025-01-27 --topic @topic")
+    messages = tuples(FolderTopic(spark, str(tmp_path / "topic")).read(), "msg_offset", "value")
+    assert [value for _, value in messages[3:]] == [b'{"symbol": "B", "note": 1}']
+
+
 def test_a_live_view_follows_the_topic(spark, run, published, tmp_path):
     run("watch board --topic @topic --folder @view --drain")
     board = LIVE_VIEWS["board"](spark, str(tmp_path / "view")).result()

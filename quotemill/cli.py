@@ -31,7 +31,8 @@ PASSWORD_VARIABLE = "QUOTEMILL_JDBC_PASSWORD"
 
 def capture(spark: SparkSession, options: argparse.Namespace) -> None:
     """Download every feed and archive the responses; fail afterwards if a feed gave none."""
-    feeds = spark.read.csv(options.feeds, "feed_id bigint, url string", header=True, mode="FAILFAST")
+    reader = spark.read.schema("feed_id bigint, url string")
+    feeds = reader.csv(options.feeds, header=True, mode="FAILFAST")
     fetches = download_responses(feeds, options.date, options.attempts)
     Archive(spark, options.archive).land(fetches)
     failures, example = fetches.agg(F.count("error_text"), F.min("error_text")).first()
@@ -49,21 +50,21 @@ def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Save the snapshots of the archived dates as plain JSON files."""
-    snapshots = Archive(spark, options.archive).read(options.date, options.until or options.date)
-    write_response_files(snapshots, options.responses)
+    archive, first, last = _archived_range(spark, options)
+    write_response_files(archive.read(first, last), options.responses)
 
 
 def publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Send the tickers of the archived dates to the topic."""
-    archive, topic = Archive(spark, options.archive), _topic(spark, options)
-    publish_archived(archive, topic, options.date, options.until or options.date)
+    archive, first, last = _archived_range(spark, options)
+    publish_archived(archive, _topic(spark, options), first, last, options.name)
 
 
 def resend(spark: SparkSession, options: argparse.Namespace) -> None:
     """Send those tickers of the archived dates that the topic does not hold."""
-    snapshots = Archive(spark, options.archive).read(options.date, options.until or options.date)
+    archive, first, last = _archived_range(spark, options)
     topic = _topic(spark, options)
-    resend_missing(snapshots, topic.read(), topic)
+    resend_missing(archive.read(first, last), topic.read(), topic)
 
 
 def consume(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -72,6 +73,11 @@ def consume(spark: SparkSession, options: argparse.Namespace) -> None:
     consumer.consume(_topic(spark, options), options.start_from, options.drain).awaitTermination()
 
 
+def load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append everything that the topic retains to the history table, as one batch."""
+    _consumer(spark, options).load(_topic(spark, options), options.name)
+
+
 def retry(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the batches that the consumer set aside while the history table was down."""
     log.info("appended %d quarantined batches", _consumer(spark, options).retry_failed())
@@ -85,8 +91,7 @@ def watch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild history for a range of dates straight from the archive."""
-    job = Backfill(spark, options.folder)
-    job.run(Archive(spark, options.archive), options.date, options.until or options.date)
+    Backfill(spark, options.folder).run(*_archived_range(spark, options))
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -98,6 +103,15 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show()
 
 
+def _archived_range(spark: SparkSession, options: argparse.Namespace) -> tuple[Archive, date, date]:
+    """The archive and the dates asked for; a wrong path or date must not pass for a quiet day."""
+    archive = Archive(spark, options.archive)
+    first, last = options.date, options.until or options.date
+    if not archive.dates(first, last):
+        sys.exit(f"{options.archive} has no snapshot from {first} through {last}")
+    return archive, first, last
+
+
 def _topic(spark: SparkSession, options: argparse.Namespace) -> KafkaTopic | FolderTopic:
     if options.kafka:
         return KafkaTopic(spark, options.kafka, options.topic, dict(options.kafka_option))
@@ -146,6 +160,10 @@ def _history_options(parser: argparse.ArgumentParser) -> None:
     parser.set_defaults(on_error="quarantine")
 
 
+def _name_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--name", help="name of this run; a folder stores runs of one name once")
+
+
 def _stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--drain", action="store_true", help="stop at the end of the topic")
 
@@ -179,13 +197,16 @@ def _parser() -> argparse.ArgumentParser:
     added = command(export, _archive_options, _date_options)
     added.add_argument("--responses", required=True, help="folder for <feed_id>/<date>.json files")
 
-    command(publish, _archive_options, _date_options, _topic_options)
+    command(publish, _archive_options, _date_options, _topic_options, _name_options)
     command(resend, _archive_options, _date_options, _topic_options)
 
     added = command(consume, _topic_options, _history_options, _folder_options, _stream_options)
     added.add_argument("--start-from", choices=["latest", "earliest"], default="latest")
     added.add_argument("--on-error", choices=["quarantine", "skip", "fail"])
 
+    added = command(load, _topic_options, _history_options, _folder_options, _name_options)
+    added.set_defaults(on_error="fail")
+
     command(retry, _history_options, _folder_options)
 
     added = command(watch, _topic_options, _folder_options, _stream_options)

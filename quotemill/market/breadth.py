@@ -45,7 +45,7 @@ def rank_movers(history: DataFrame, places: int = 10) -> DataFrame:
 
 
 def chained_index(history: DataFrame, pairs: DataFrame, base_level: float = 100.0) -> DataFrame:
-    """A daily price index per quote asset, weighting each pair by its turnover of the day before."""
+    """A daily price index per quote asset, weighting each pair by its previous turnover."""
     traded = history.where((F.col("last_price") > 0) & (F.col("quote_volume") > 0))
     members = latest_per_day(traded, "last_price", "quote_volume").select(
         "symbol",

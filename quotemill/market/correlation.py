@@ -3,17 +3,20 @@
 A correlation is taken over the dates that its two symbols share, so it is not a distance between
 two fixed vectors: one day that only one of them has can hide an otherwise perfect match. Hashing
 or bucketing the series would therefore lose pairs. The symbols are instead dealt into blocks of
-bounded size, and each task multiplies two blocks as matrices and emits only the strong pairs.
+bounded size. Each task screens two blocks by matrix products in single precision, with a margin
+that covers all rounding, and computes exactly only the few pairs that pass.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from quotemill.operators.daily import daily_returns
 from quotemill.operators.graphs import connected_components
@@ -24,29 +27,30 @@ from quotemill.workspace import materialize
 
 _MAX_BLOCK_VALUES = 2**21
 _MIN_BLOCK_SYMBOLS = 1024
-_CHUNK = 256
+_CHUNK = 128
 
-# Where the variance is a smaller share of the sum of squares, one-pass sums lose too many digits.
-_WELL_CONDITIONED = 1e-4
+_PAIRS = pa.schema(dict(a="string", b="string", shared_days="int64", correlation="double"))
 
 
 def correlated_pairs(
     returns: DataFrame, threshold: float = 0.9, min_days: int = 30, block_size: int | None = None
 ) -> DataFrame:
-    """All pairs that share ``min_days`` returns and correlate at least at the positive threshold."""
+    """All pairs that share ``min_days`` returns and reach the positive ``threshold``."""
     series = collect_series(returns, min_days)
     calendar = series.calendar
 
-    def pairs_in(tile: pa.Table) -> pa.Table:
-        chunks = _strong_pairs(tile, calendar, threshold, min_days)
-        one, other, shared_days, correlation = map(np.concatenate, zip(*chunks))
-        columns = [tile["symbol"].take(one), tile["symbol"].take(other), shared_days, correlation]
-        return pa.table(columns, names=["a", "b", "shared_days", "correlation"])
+    def pairs_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches).combine_chunks().to_batches()[0]
+        matrix = as_matrix(tile, calendar, np.nan)
+        for one, other in _candidates(tile, matrix, threshold, min_days):
+            shared_days, correlation = _correlate(matrix[one], matrix[other])
+            symbols = (tile["symbol"].take(rows) for rows in (one, other))
+            pairs = pa.record_batch([*symbols, shared_days, correlation], schema=_PAIRS)
+            yield pairs.filter(correlation >= threshold)
 
-    schema = "a string, b string, shared_days bigint, correlation double"
     return (
         _tiles(series, block_size)
-        .applyInArrow(pairs_in, schema)
+        .applyInArrow(pairs_in, from_arrow_schema(_PAIRS))
         .select(
             F.least("a", "b").alias("symbol_a"),
             F.greatest("a", "b").alias("symbol_b"),
@@ -68,9 +72,12 @@ def correlation_groups(
     calendar = series.calendar
 
     def forest_in(tile: pa.Table) -> pa.Table:
-        roots = np.arange(tile.num_rows)
-        for one, other, _, _ in _strong_pairs(tile, calendar, threshold, min_days):
-            roots = _unite(roots, one, other)
+        matrix, roots = as_matrix(tile, calendar, np.nan), np.arange(tile.num_rows)
+        for one, other in _candidates(tile, matrix, threshold, min_days):
+            apart = roots[one] != roots[other]
+            one, other = one[apart], other[apart]
+            strong = _correlate(matrix[one], matrix[other])[1] >= threshold
+            roots = _unite(roots, one[strong], other[strong])
         linked = np.flatnonzero(roots != np.arange(tile.num_rows))
         return pa.table({"a": tile["symbol"].take(roots[linked]), "b": tile["symbol"].take(linked)})
 
@@ -102,60 +109,65 @@ def _tiles(series: ReturnSeries, block_size: int | None) -> GroupedData:
     )
 
 
-def _strong_pairs(
-    tile: pa.Table, calendar: np.ndarray, threshold: float, min_days: int
-) -> Iterator[tuple[np.ndarray, ...]]:
-    """Row numbers, shared days and correlation of a tile's strong pairs, in cache-sized chunks."""
-    matrix = as_matrix(tile, calendar, np.nan)
+def _candidates(
+    tile: pa.Table | pa.RecordBatch, matrix: np.ndarray, threshold: float, min_days: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of the tile's pairs that may reach the threshold, in cache-sized chunks."""
     side = pc.subtract(tile["block"], tile["partner"]).to_numpy()
-    left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
+    scaled = _standardised(matrix)
+    powers = np.stack([~np.isnan(matrix), scaled, scaled**2], dtype=np.float32)
+
+    def chunks(members: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        numbers = np.flatnonzero(members)
+        pieces = np.split(numbers, range(_CHUNK, len(numbers), _CHUNK))
+        return [(piece, powers.take(piece, axis=1)) for piece in pieces]
+
     with_itself = not side.any()
-    for left_start in range(0, max(len(left), 1), _CHUNK):
-        for right_start in range(left_start if with_itself else 0, max(len(right), 1), _CHUNK):
-            rows, columns = left[left_start:][:_CHUNK], right[right_start:][:_CHUNK]
-            shared, correlation = _pairwise_correlation(matrix[rows], matrix[columns], min_days)
-            strong = correlation >= threshold
-            if with_itself:
-                strong &= rows[:, None] < columns
-            i, j = np.nonzero(strong)
-            yield rows[i], columns[j], shared[i, j].astype(np.int64), correlation[i, j].clip(max=1)
-
-
-def _pairwise_correlation(
-    left: np.ndarray, right: np.ndarray, min_days: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Shared days and Pearson correlation of every two rows, where NaN marks a missing value.
-
-    The correlation is NaN if there are too few shared days or either row is constant over them.
+    left, right = chunks(side <= 0), chunks(side >= 0)
+    meetings = combinations_with_replacement(left, 2) if with_itself else product(left, right)
+    for (rows, row_powers), (columns, column_powers) in meetings:
+        passed = np.flatnonzero(_may_correlate(row_powers, column_powers, threshold, min_days))
+        one, other = rows[passed // len(columns)], columns[passed % len(columns)]
+        if with_itself:
+            one, other = one[one < other], other[one < other]
+        if len(one):
+            yield one, other
+
+
+def _may_correlate(
+    left: np.ndarray, right: np.ndarray, threshold: float, min_days: int
+) -> np.ndarray:
+    """For every two rows, false only if they share too few days or correlate too little.
+
+    Each side holds the 0th to 2nd powers of rows of length 1, with zeros on missing days. All sums
+    of squares and products are thus at most 1, and ``margin`` bounds their rounding errors.
     """
-    has_x, has_y = (~np.isnan(left)).astype(float), (~np.isnan(right)).astype(float).T
-    x, y = np.nan_to_num(left), np.nan_to_num(right).T
+    (has_x, x, x_squared), (has_y, y, y_squared) = left, right.transpose(0, 2, 1)
+    margin = 4 * (x.shape[1] + 2) * np.finfo(np.float32).eps
     shared, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
-    squares_x, squares_y = (x * x) @ has_y, has_x @ (y * y)
-    with np.errstate(invalid="ignore", divide="ignore"):
-        spread_x, spread_y = squares_x - sum_x**2 / shared, squares_y - sum_y**2 / shared
-        correlation = (x @ y - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
-    correlation[shared < min_days] = np.nan
-
-    shaky = (spread_x < _WELL_CONDITIONED * squares_x) | (spread_y < _WELL_CONDITIONED * squares_y)
-    i, j = np.nonzero(shaky & (shared >= min_days))
-    if len(i):
-        correlation[i, j] = _careful_correlation(left[i], right[j])
-    return shared, correlation
+    with np.errstate(invalid="ignore"):
+        mean_x, mean_y = sum_x / shared, sum_y / shared
+    covariance = x @ y - sum_x * mean_y + margin
+    spread_x = (x_squared @ has_y - sum_x * mean_x - margin).clip(min=0)
+    spread_y = has_x @ y_squared - sum_y * mean_y - margin
+    strong = covariance * abs(covariance) >= threshold**2 * spread_x * spread_y
+    return strong & (shared >= min_days)
 
 
-def _careful_correlation(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """The correlation of corresponding rows, centred first so that constants become exact zeros."""
+def _correlate(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shared days and Pearson correlation of corresponding rows; NaN where either is constant."""
     missing = np.isnan(x) | np.isnan(y)
+    x, y = (_standardised(np.where(missing, np.nan, values)) for values in (x, y))
+    return (~missing).sum(axis=1), (x * y).sum(axis=1).clip(max=1)
 
-    def centred(values: np.ndarray) -> np.ndarray:
-        values = np.where(missing, np.nan, values)
-        values -= np.nanmin(values, axis=1, keepdims=True)
-        return np.nan_to_num(values - np.nanmean(values, axis=1, keepdims=True))
 
-    x, y = centred(x), centred(y)
+def _standardised(matrix: np.ndarray) -> np.ndarray:
+    """The rows centred and scaled to length 1, with 0 for missing values; all NaN if constant."""
+    # Taking off the least value first turns a constant row into exact zeros.
+    shifted = matrix - np.nanmin(matrix, axis=1, keepdims=True)
+    centred = np.where(np.isnan(matrix), 0, shifted - np.nanmean(shifted, axis=1, keepdims=True))
     with np.errstate(invalid="ignore"):
-        return (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
+        return centred / np.linalg.norm(centred, axis=1, keepdims=True)
 
 
 def _unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -26,13 +26,14 @@ def convert_prices(
     the reverse pair. A price without a rate of at most ``max_age`` stays, with nulls.
     """
     price, base, quote = F.col("last_price"), F.col("base_asset"), F.col("quote_asset")
-    quote_assets = pairs.select(quote.alias("base_asset"), F.lit(True).alias("is_quoted")).distinct()
-    listed = materialize(pairs.drop("replaced_by").join(quote_assets, "base_asset", "left"), "pairs")
-    observations = priced(history).groupBy("symbol", "close_time").agg(F.max(price).alias("last_price"))
-    observations = materialize(join_lookup(observations, listed, ["symbol"]), "observations")
+    quoted = pairs.select(quote.alias("base_asset"), F.lit(True).alias("is_quoted")).distinct()
+    listed = materialize(pairs.drop("replaced_by").join(quoted, "base_asset", "left"), "pairs")
+    highest = priced(history).groupBy("symbol", "close_time").agg(F.max(price).alias("last_price"))
+    observations = materialize(join_lookup(highest, listed, ["symbol"]), "observations")
 
     at_home = quote == currency
-    rates = observations.where(F.when(at_home, F.col("is_quoted")).otherwise(base == currency)).select(
+    gives_rate = F.when(at_home, F.col("is_quoted")).otherwise(base == currency)
+    rates = observations.where(gives_rate).select(
         F.when(at_home, base).otherwise(quote).alias("quote_asset"),
         "close_time",
         F.when(at_home, price).alias("direct"),
@@ -57,11 +58,14 @@ def pair_triangles(pairs: DataFrame) -> DataFrame:
     edges = pairs.where(F.col("base_asset") != F.col("quote_asset"))
     edges = edges.select("symbol", "base_asset", "quote_asset")
     first, second = edges.toDF("first_leg", "a", "b"), edges.toDF("second_leg", "b", "c")
-    direct = (
-        edges.toDF("direct_symbol", "a", "c")
-        .join(first.groupBy("a").agg(F.count("*").alias("from_a")), "a")
-        .join(second.groupBy("c").agg(F.count("*").alias("into_c")), "c")
-    )
+    ends = F.stack(F.lit(2), "base_asset", F.lit(True), "quote_asset", F.lit(False))
+    degrees = edges.select(ends.alias("asset", "is_base")).groupBy("asset")
+    degrees = degrees.agg(F.count_if("is_base"), F.count_if(~F.col("is_base")))
+    degrees = materialize(degrees.toDF("asset", "from_a", "into_c"), "degrees")
+    direct = edges.toDF("direct_symbol", "a", "c")
+    for end, degree in (("a", "from_a"), ("c", "into_c")):
+        branching = degrees.where(F.col(degree) > 1).select(F.col("asset").alias(end), degree)
+        direct = join_lookup(direct, branching, [end])
     start_at_a = F.col("from_a") <= F.col("into_c")
     forward = direct.where(start_at_a).join(first, "a").join(second, ["b", "c"])
     backward = direct.where(~start_at_a).join(second, "c").join(first, ["a", "b"])

@@ -58,7 +58,7 @@ def count_new_trades(history: DataFrame) -> DataFrame:
 
 
 def monthly_spreads(history: DataFrame) -> DataFrame:
-    """Exact, interpolated percentiles of each symbol's bid-ask spread per month, in basis points."""
+    """Exact, interpolated percentiles of each symbol's spread per month, in basis points."""
     bid, ask = F.col("bid_price"), F.col("ask_price")
     spreads = (
         history.where(F.col("close_time").isNotNull() & (bid > 0) & (bid <= ask))

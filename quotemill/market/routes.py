@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.daily import priced
 from quotemill.operators.graphs import follow_chains
+from quotemill.operators.lookup import join_lookup
 from quotemill.schema import COMMON_CURRENCY
 from quotemill.sources.tables import HISTORY, PAIRS
 from quotemill.workspace import materialize, materialize_measured
@@ -30,7 +31,7 @@ def conversion_routes(
 
 
 def _priced_links(history: DataFrame, pairs: DataFrame, currency: str) -> DataFrame:
-    """The least symbol and its latest ``rate`` for each step from an ``asset`` to a ``neighbour``."""
+    """The least symbol and its latest ``rate`` for each step from ``asset`` to ``neighbour``."""
     latest = F.max(F.struct("close_time", "last_price"))["last_price"].cast("double")
     prices = priced(history).groupBy("symbol").agg(latest.alias("price"))
     base, quote, price = F.col("base_asset"), F.col("quote_asset"), F.col("price")
@@ -57,8 +58,9 @@ def _skip_corridors(links: DataFrame) -> DataFrame:
         .where(F.col("exits") == 2)
     )
     way_out = F.when(F.col("one") == F.col("asset"), F.col("other")).otherwise(F.col("one"))
+    entries = join_lookup(links, materialize(corridors, "corridors"), ["neighbour"], "left")
     # A link with no way out points at a link that does not exist, which ends its chain.
-    successors = links.join(corridors, "neighbour", "left").select(
+    successors = entries.select(
         F.struct("asset", "neighbour").alias("node"),
         F.struct(F.col("neighbour").alias("asset"), way_out.alias("neighbour")).alias("target"),
         F.col("rate").alias("factor"),

@@ -71,7 +71,9 @@ def daily_change_quantiles(history: DataFrame, rank_error: float = 0.0005) -> Da
     """
     percent = F.col("price_change_percent")
     changes = history.dropna(subset=["close_time", "price_change_percent"]).select(
-        utc_date("close_time").alias("close_date"), percent, percent.cast("double").alias("estimate")
+        utc_date("close_time").alias("close_date"),
+        percent,
+        percent.cast("double").alias("estimate"),
     )
     estimates = F.percentile_approx("estimate", list(_QUANTILES.values()), round(1 / rank_error))
     long_values = (

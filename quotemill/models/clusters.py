@@ -31,7 +31,7 @@ def behaviour_profiles(returns: DataFrame, min_returns: int = 20) -> DataFrame:
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 5, starts: int = 1) -> DataFrame:
-    """Add a ``cluster_id`` from k-means over the standardised traits, the best of ``starts`` runs."""
+    """Add a ``cluster_id`` from the best of ``starts`` k-means runs on the standardised traits."""
     moments = {
         name: F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name)))
         for name in _TRAITS

@@ -102,4 +102,5 @@ def _fit(
     fitted = estimator.fit(
         examples.select(vector.alias("features"), F.col(label).cast("double").alias("label"))
     )
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    weights = fitted.coefficients.toArray().tolist()
+    return LinearModel(fitted.intercept, dict(zip(features, weights)))

@@ -97,7 +97,7 @@ def _probes_needed(series: ReturnSeries, centres: np.ndarray, count: int, recall
             )
 
     place = F.row_number().over(Window.partitionBy("trial").orderBy(F.desc("similarity")))
-    matches = series.table.mapInArrow(exact_matches, "trial bigint, similarity double, probes bigint")
+    matches = series.table.mapInArrow(exact_matches, "trial long, similarity double, probes long")
     neighbours = matches.withColumn("place", place).where(F.col("place") <= count)
     return math.ceil(neighbours.agg(F.percentile("probes", recall)).first()[0])
 

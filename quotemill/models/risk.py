@@ -73,7 +73,7 @@ def backtest_risk(
 
 
 def _examples(closes: DataFrame) -> DataFrame:
-    """Each return with the recent ordinary moves before it, and the fall that was to be expected."""
+    """Each return with the ordinary moves before it, and the fall that was to be expected."""
     recent = by_date().rowsBetween(-_SCALE_CLOSES, -1)
     size = F.abs("actual_return")
     move = F.when(size < _SUSPECT_MOVE, size)

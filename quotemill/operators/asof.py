@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.times import in_micros, micros_between, period_number
+from quotemill.session import shuffle_partitions
 
 
 def asof_join(
@@ -24,16 +25,19 @@ def asof_join(
 
     The search runs over distinct instants, in periods as long as the tolerance, with each quote
     copied into the neighbouring periods that it can reach. The clock thus bounds every window,
-    however many rows share a key.
+    however many rows share a key. The rows must be distinct: those of one instant are salted by
+    their values, and the instant's answer goes to each salt that asked for it.
     """
     values = [name for name in quotes.columns if name not in (*keys, time)]
     period = period_number(time, tolerance)
     reach = F.sequence(period - 1 if nearest else period, period + 1)
-    asked = rows.select(*keys, time, period.alias("period"), F.lit(True).alias("asked"))
+    salt = F.pmod(F.hash(*rows.columns), F.lit(shuffle_partitions(rows.sparkSession)))
+    salted = rows.withColumn("salt", salt)
+    asked = salted.select(*keys, time, period.alias("period"), "salt")
     instants = (
         asked.unionByName(quotes.withColumn("period", F.explode(reach)), allowMissingColumns=True)
         .groupBy(*keys, "period", time)
-        .agg(*(F.max(name).alias(name) for name in ("asked", *values)))
+        .agg(F.collect_set("salt").alias("salts"), *(F.max(name).alias(name) for name in values))
     )
 
     def last_seen(name: str, direction: Column) -> Column:
@@ -52,8 +56,8 @@ def asof_join(
         return F.when(F.col(name)["closeness"] >= -in_micros(tolerance), F.col(name)["value"])
 
     answers = (
-        instants.select(*keys, time, "asked", *(closest(name).alias(name) for name in values))
-        .where("asked")
-        .select(*keys, time, *(within_tolerance(name).alias(name) for name in values))
+        instants.select(*keys, time, "salts", *(closest(name).alias(name) for name in values))
+        .withColumn("salt", F.explode("salts"))
+        .select(*keys, time, "salt", *(within_tolerance(name).alias(name) for name in values))
     )
-    return rows.join(answers, [*keys, time], "left")
+    return salted.join(answers, [*keys, time, "salt"], "left").drop("salt")

@@ -3,7 +3,7 @@
 A range join emits a row for every position and covering range, and compares all ranges of a key
 with all its positions. Here each range is cut into aligned blocks of 1, 16, 256, ... positions.
 Equal blocks are merged, however many ranges overlap there, and a position looks up the one block
-of each size that it lies in. That is an equi-join in which no key is hot.
+of each size that it lies in. That is an equi-join with at most one match per size.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.operators.lookup import join_lookup
+from quotemill.workspace import materialize_measured
+
 _BITS_PER_LEVEL = 4
 _LAST_IN_GROUP = 2**_BITS_PER_LEVEL - 1
 _WIDEST_SHIFT = 60
@@ -37,15 +40,11 @@ def least_over_covering(
         .groupBy(*keys, "shift", "block")
         .agg(*least)
     )
-    widest_in_use = F.coalesce(ranges.agg(F.max(widest)).scalar(), F.lit(0))
-    return (
-        points.withColumn("widest", widest_in_use)
-        .withColumn("shift", _each_shift_up_to(F.col("widest")))
-        .withColumn("block", _block_of(F.col(position), F.col("shift")))
-        .join(blocks, [*keys, "shift", "block"], "left")
-        .groupBy(points.columns)
-        .agg(*least)
-    )
+    blocks, found = materialize_measured(blocks, "blocks", widest=F.max("shift"))
+    lookups = points.withColumn("shift", _each_shift_up_to(F.lit(found["widest"] or 0)))
+    lookups = lookups.withColumn("block", _block_of(F.col(position), F.col("shift")))
+    matches = join_lookup(lookups, blocks, [*keys, "shift", "block"], "left")
+    return matches.groupBy(points.columns).agg(*least)
 
 
 def _each_shift_up_to(widest: Column) -> Column:

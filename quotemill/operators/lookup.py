@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quotemill.session import shuffle_partitions
 from quotemill.workspace import materialize
 
-MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def join_lookup(

@@ -1,7 +1,7 @@
 """Rebuild history straight from the archive, and explain the dates that cannot be rebuilt."""
 
 import logging
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,9 +39,7 @@ class Backfill:
         self.rejected.replace(rejected(records), replayed)
         self.history.replace(accepted(type_tickers(records)), replayed)
 
-        calendar = {first + timedelta(days) for days in range((last - first).days + 1)}
-        missing = sorted(calendar.difference(replayed))
-        if missing:
+        if missing := archive.missing_dates(first, last):
             log.warning("no feed has a snapshot for %s", ", ".join(map(str, missing)))
         return missing
 

@@ -12,7 +12,9 @@ from quotemill.sources.tables import FETCHES
 from quotemill.workspace import scratch_folder
 
 
-def archive_recorded_fetches(spark: SparkSession, data_dir: str, path: str | None = None) -> Archive:
+def archive_recorded_fetches(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> Archive:
     """Land all recorded fetches in the archive at ``path``, by default a new one."""
     archive = Archive(spark, path or scratch_folder(spark, "archive"))
     archive.land(FETCHES.spread(spark, data_dir))

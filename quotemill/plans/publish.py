@@ -28,17 +28,26 @@ log = logging.getLogger(__name__)
 
 
 def publish_archived(
-    archive: Archive, topic: Sink, first: date | None = None, last: date | None = None
+    archive: Archive,
+    topic: Sink,
+    first: date | None = None,
+    last: date | None = None,
+    delivery: str | None = None,
 ) -> DataFrame:
     """Send one message per array element of the snapshots dated ``first`` through ``last``.
 
     Returns the feeds and dates whose snapshot gave no message, being empty or an error object.
     """
+    if first and last and (missing := archive.missing_dates(first, last)):
+        log.warning("no feed has a snapshot for %s", ", ".join(map(str, missing)))
     snapshots = archive.read(first, last)
-    topic.publish(encode_messages(split_snapshots(snapshots.select("feed_id", "ds", "payload"))))
+    records = split_snapshots(snapshots.select("feed_id", "ds", "payload"))
+    topic.publish(encode_messages(records), delivery)
+
     silent = snapshots.where(~F.col("has_elements")).select("feed_id", "ds")
-    if count := silent.count():
-        log.warning("%d archived snapshots hold no element and gave no message", count)
+    count, latest = silent.agg(F.count("*"), F.max(F.struct("ds", "feed_id"))).first()
+    if count:
+        log.warning("%d archived snapshots gave no message, last on %s (feed %d)", count, *latest)
     return silent
 
 
@@ -102,7 +111,7 @@ def snapshot_to_history(
     """Run the whole system: responses to archive, to topic, through the consumer into history."""
     topic = FolderTopic(spark, scratch_folder(spark, "topic"))
     publish_archived(archive_recorded_fetches(spark, data_dir), topic)
-    consumer = Consumer(spark, scratch_folder(spark, "consumer"), history)
+    consumer = Consumer(spark, scratch_folder(spark, "consumer"), history, on_error="fail")
     consumer.consume(topic, "earliest", until_drained=True).awaitTermination()
     return consumer.result()
 

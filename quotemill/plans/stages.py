@@ -4,6 +4,8 @@ When a stored value is in doubt, these views show at which step it arose. Each a
 operator as the real jobs and keeps the offset or fetch id by which a row can be traced.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,7 +96,7 @@ def require_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def microbatch_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history that the consumer builds when the messages come in several micro-batches."""
-    return replay_through(Consumer, spark, data_dir)
+    return replay_through(partial(Consumer, on_error="fail"), spark, data_dir)
 
 
 def history_table(spark: SparkSession, data_dir: str) -> DataFrame:

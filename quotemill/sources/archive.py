@@ -1,6 +1,6 @@
 """The archive of raw responses: one JSON document per feed and logical date."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ class Archive:
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
-        self._buckets = buckets or max(1, spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET)
+        self._wanted_buckets = buckets
         self._table = PartitionedTable(spark, path, _SCHEMA, "ds", "bucket")
 
     def land(self, fetches: DataFrame, validated: bool = False) -> None:
@@ -36,10 +36,9 @@ class Archive:
         be repeated and may come in any order. A response that is not JSON never replaces anything;
         pass ``validated`` if those have been sorted out already.
         """
-        buckets = int(files.keep_first(self.spark, f"{self._table.path}/_buckets", f"{self._buckets}"))
         valid = (fetches if validated else valid_fetches(fetches)).withColumns(
             {
-                "bucket": F.pmod(F.xxhash64("feed_id"), F.lit(buckets)),
+                "bucket": F.pmod(F.xxhash64("feed_id"), F.lit(self._buckets())),
                 "has_elements": has_elements(F.col("payload")),
             }
         )
@@ -53,7 +52,17 @@ class Archive:
         stored = map(date.fromisoformat, self._table.partitions())
         return sorted(day for day in stored if (first or day) <= day <= (last or day))
 
+    def missing_dates(self, first: date, last: date) -> list[date]:
+        """The logical dates from ``first`` through ``last`` that no feed has, in order."""
+        calendar = {first + timedelta(days) for days in range((last - first).days + 1)}
+        return sorted(calendar.difference(self.dates()))
+
     def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
-        """The snapshots dated ``first`` through ``last``; other dates' files are not even listed."""
+        """The snapshots dated ``first`` through ``last``; no other date is even listed."""
         snapshots = self._table.read(self.dates(first, last) if first or last else None)
         return snapshots.drop("bucket").withColumn("object_key", object_key(F.col("ds")))
+
+    def _buckets(self) -> int:
+        cores = self.spark.sparkContext.defaultParallelism
+        wanted = self._wanted_buckets or max(1, cores // _CORES_PER_BUCKET)
+        return int(files.keep_first(self.spark, f"{self._table.path}/_buckets", str(wanted)))

@@ -11,6 +11,7 @@ from urllib.request import urlopen
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from quotemill.workspace import materialize
 
@@ -45,7 +46,7 @@ def download_responses(
     fetches = (
         feeds.select("feed_id", "url")
         .repartition(tasks, "feed_id")
-        .mapInArrow(download, "feed_id bigint, fetched_at timestamp, body binary, error_text string")
+        .mapInArrow(download, from_arrow_schema(_RESPONSE))
         .select(
             F.xxhash64("feed_id", "fetched_at").alias("fetch_id"),
             "feed_id",

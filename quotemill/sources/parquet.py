@@ -37,7 +37,9 @@ class PartitionedTable:
     Partition columns must have few values and no nulls: a date or a fixed number of buckets.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, *partition_by: str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, *partition_by: str
+    ):
         self.spark = spark
         self.path = path
         self.schema = as_struct(schema)

@@ -56,8 +56,8 @@ class PriceAlerts(StreamJob):
             latest_first = [F.desc("close_time")]
             pairs = with_min_before(candidates, ["symbol"], latest_first, F.col("quote"), "next")
             self._alerts.append(self._alerts_among(pairs), batch.name)
-            newest = candidates.groupBy("symbol").agg(F.max_by("quote", "close_time").alias("quote"))
-            self._current.save(newest.select("symbol", "quote.*"), batch)
+            newest = candidates.groupBy("symbol").agg(F.max_by("quote", "close_time").alias("last"))
+            self._current.save(newest.select("symbol", "last.*"), batch)
 
     def result(self) -> DataFrame:
         """All alerts."""

@@ -145,9 +145,8 @@ class Consumer(StreamJob):
         """The publishing time at which the first start began; None for the topic's beginning."""
         if start_from not in get_args(StartPosition):
             raise ValueError(f"start_from must be 'latest' or 'earliest', not {start_from!r}")
-        path = f"{self.folder}/start-position"
-        latest = (now or datetime.now(UTC)).isoformat()
-        position = files.keep_first(self.spark, path, latest if start_from == "latest" else start_from)
+        wanted = (now or datetime.now(UTC)).isoformat() if start_from == "latest" else start_from
+        position = files.keep_first(self.spark, f"{self.folder}/start-position", wanted)
         return None if position == "earliest" else datetime.fromisoformat(position)
 
 
@@ -157,22 +156,26 @@ def ticker_etl(
     source: Source | None = None,
     history: History | None = None,
     folder: str | None = None,
+    on_error: ErrorPolicy = "fail",
 ) -> DataFrame:
     """Stream all messages into the typed 21-column history table, and return that table.
 
     By default the recorded messages go to a new Parquet table. Pass a `KafkaTopic` as ``source``, a
-    `JdbcHistory` as ``history`` and a lasting ``folder`` to run against live systems.
+    `JdbcHistory` as ``history`` and a lasting ``folder`` to run against live systems. A failed
+    write stops the job, so that it never returns a table that lacks a batch.
     """
-    consumer = Consumer(spark, folder or scratch_folder(spark, "consumer"), history)
+    consumer = Consumer(spark, folder or scratch_folder(spark, "consumer"), history, on_error)
     source = source or RecordedTopic(spark, data_dir)
     consumer.consume(source, "earliest", until_drained=True).awaitTermination()
     return consumer.result()
 
 
-def ticker_etl_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticker_etl_batch(
+    spark: SparkSession, data_dir: str, source: Source | None = None, history: History | None = None
+) -> DataFrame:
     """The same history as `ticker_etl` gives, loaded in one bounded run without a stream."""
-    consumer = Consumer(spark, scratch_folder(spark, "consumer"))
-    consumer.load(RecordedTopic(spark, data_dir))
+    consumer = Consumer(spark, scratch_folder(spark, "consumer"), history, on_error="fail")
+    consumer.load(source or RecordedTopic(spark, data_dir))
     return consumer.result()
 
 
@@ -184,7 +187,8 @@ def start_from_latest(
 ) -> DataFrame:
     """The history, with offsets, of a consumer that joined the topic at ``first_start``."""
     folder = scratch_folder(spark, "consumer")
-    consumer = Consumer(spark, folder, parquet_history(spark, f"{folder}/history", ["msg_offset"]))
+    history = parquet_history(spark, f"{folder}/history", ["msg_offset"])
+    consumer = Consumer(spark, folder, history, on_error="fail")
     source = RecordedTopic(spark, data_dir)
     consumer.consume(source, start_from, until_drained=True, now=first_start).awaitTermination()
     return consumer.result()

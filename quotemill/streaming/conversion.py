@@ -78,7 +78,10 @@ class LiveConversion(StreamJob):
         # Ties go to the greatest value, and inverting the bits makes that the least offset.
         offer = F.struct(F.bitwise_not("msg_offset").alias("priority"), "last_price")
         offers = rates.where(in_common).select(
-            "feed_id", F.col("base_asset").alias("quote_asset"), "published_at", offer.alias("offer")
+            "feed_id",
+            F.col("base_asset").alias("quote_asset"),
+            "published_at",
+            offer.alias("offer"),
         )
         keys = ["feed_id", "quote_asset"]
         matched = asof_join(

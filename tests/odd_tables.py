@@ -32,7 +32,8 @@ PAIRS = [
 SYMBOLS = [row["symbol"] for row in PAIRS[:-1]] + ["UNLISTED", " AVELD ", "aveld", "😀", "￮"]
 
 _BROKEN_VALUES = [None, b"", b"\x81\xfd", b"null", b"{}", b'"code"', b'[{"symbol": "A"}]', b'{"sy']
-_BROKEN_PAYLOADS = [None, "", "[]", " [ ] ", "<html>", '[{"symbol": "A"', '{"code": -1}', "7", "[1] x"]
+_EMPTY_PAYLOADS = [None, "", "[]", " [ ] "]
+_BROKEN_PAYLOADS = [*_EMPTY_PAYLOADS, "<html>", '[{"symbol": "A"', '{"code": -1}', "7", "[1] x"]
 
 
 def build(seed: int) -> dict[str, list[dict]]:
@@ -116,7 +117,7 @@ def _fetch(chance: random.Random, fetch_id: int) -> dict:
     payload = json.dumps(elements, indent=chance.choice([None, 1]))
     if chance.random() < 0.3:
         payload = chance.choice(_BROKEN_PAYLOADS)
-    feed_id, number = (1, 0) if fetch_id % 3 == 0 else (chance.randrange(4), chance.randrange(-1, 9))
+    feed_id, number = (chance.randrange(4), chance.randrange(-1, 9)) if fetch_id % 3 else (1, 0)
     return fetch(fetch_id, payload, day(number), feed_id, at(hours=chance.randrange(12)))
 
 

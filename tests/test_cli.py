@@ -66,6 +66,18 @@ def test_resending_adds_only_what_the_topic_lacks(spark, run, published, tmp_pat
     assert [value for _, value in messages[3:]] == [b'{"symbol": "B", "note": 1}']
 
 
+def test_named_runs_may_be_repeated(spark, run, published, tmp_path):
+    for _ in range(2):
+        run("publish --archive @archive --date 2025-01-27 --topic @named --name monday")
+        run("load --topic @named --history @history --folder @consumer --name monday")
+    assert tuples(spark.read.parquet(str(tmp_path / "history")), "symbol") == [("A",), ("岚",)]
+
+
+def test_a_date_that_is_not_archived_fails_the_command(run):
+    with pytest.raises(SystemExit, match="has no snapshot"):
+        run("publish --archive @nowhere --date 2025-01-27 --topic @topic")
+
+
 def test_a_live_view_follows_the_topic(spark, run, published, tmp_path):
     run("watch board --topic @topic --folder @view --drain")
     board = LIVE_VIEWS["board"](spark, str(tmp_path / "view")).result()

@@ -38,7 +38,8 @@ def test_a_merge_rewrites_only_its_weeks_and_quarantines_keyless_rows(spark, tmp
     files_before = set(other_week.iterdir())
 
     values = [{"symbol": "A", "closeTime": millis(at())}, {"symbol": "A"}, {}]
-    table.merge(frame(spark, "ticker_messages", (message(*item) for item in enumerate(values))), "m")
+    messages = frame(spark, "ticker_messages", (message(*item) for item in enumerate(values)))
+    table.merge(messages, "monday")
     assert tuples(table.read(), "origin", "last_price") == [("kept", 1), ("updated", None)]
     assert set(other_week.iterdir()) == files_before
     assert tuples(table.rejected.read(), "reason") == [("no_close_time",), ("no_symbol",)]

@@ -6,6 +6,7 @@ from datetime import timedelta
 from decimal import Decimal
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from quotemill.market.correlation import correlated_pairs, correlation_groups
@@ -35,7 +36,7 @@ from tests.support import (
 
 
 def closes(symbol, prices):
-    return [stored(symbol, at(days=number), last_price=price) for number, price in enumerate(prices)]
+    return [stored(symbol, at(days=days), last_price=price) for days, price in enumerate(prices)]
 
 
 def test_equal_falls_go_to_the_earliest_trough(spark, tmp_path):
@@ -92,6 +93,20 @@ def test_correlations_use_only_shared_days_and_skip_constants(spark):
     ]
 
 
+def test_screening_loses_no_pair_at_the_threshold(spark):
+    generator, series = np.random.default_rng(3), {}
+    for number in range(150):
+        noise = generator.normal(size=(40, 2))
+        one, other = np.linalg.qr(noise - noise.mean(axis=0)).Q.T
+        wanted, spike = 0.9 + (-1) ** number * 1e-8, 10.0 ** (number % 5)
+        series[f"{number:03}A"] = [spike, *one, None]
+        series[f"{number:03}B"] = [None, *(wanted * one + (1 - wanted**2) ** 0.5 * other), 3.0]
+    found = tuples(correlated_pairs(returns_frame(spark, series)), "symbol_a", "symbol_b")
+    exact = pd.DataFrame(series).corr(min_periods=30).stack()
+    assert found == [(a, b) for a, b in exact[exact >= 0.9].index if a < b]
+    assert [int(a[:3]) for a, b in found if a[:3] == b[:3]] == list(range(0, 150, 2))
+
+
 def test_many_copies_of_one_series_form_one_group(spark):
     generator = np.random.default_rng(2)
     copied = generator.normal(size=35)

@@ -223,7 +223,9 @@ def test_few_symbols_get_their_exact_neighbours(spark, request, tables):
 
 
 @pytest.mark.parametrize(
-    ("cell_size", "recall", "min_recall"), [(30, 0.96, 0.9), (4, 0.01, 0.0)], ids=["tuned", "starved"]
+    ("cell_size", "recall", "min_recall"),
+    [(30, 0.96, 0.9), (4, 0.01, 0.0)],
+    ids=["tuned", "starved"],
 )
 def test_cells_give_every_symbol_five_neighbours(spark, medium_dir, cell_size, recall, min_recall):
     returns = daily_returns(HISTORY.read(spark, medium_dir))

@@ -57,9 +57,12 @@ def test_running_maximum_carries_across_segments(spark, chance):
 
 
 def test_ranks_count_repeats_and_skip_nulls(spark, chance):
-    rows = [(chance.choice("aaab"), chance.choice([None, 0, chance.randrange(99)])) for _ in range(600)]
+    rows = [
+        (chance.choice("aaab"), chance.choice([None, 0, chance.randrange(99)])) for _ in range(600)
+    ]
     ranks = {"third": lambda count: F.ceil(count / 3), "top": lambda count: count}
-    found = values_at_ranks(table(spark, "key value", [*rows, ("c", None)]), ["key"], "value", ranks)
+    with_empty_key = table(spark, "key value", [*rows, ("c", None)])
+    found = values_at_ranks(with_empty_key, ["key"], "value", ranks)
     expected = []
     for key in "ab":
         group = [value for other, value in rows if other == key]
@@ -115,7 +118,8 @@ def test_a_large_lookup_deals_a_hot_key_over_the_tasks(spark):
 
 def test_coverage_is_exact_for_ranges_of_any_size(spark, chance):
     lowest, highest = -(2**63), 2**63 - 1
-    ranges = [(2, lowest, highest, 999), (1, highest - 20, highest, 5), (1, None, 9, 0), (1, 9, 1, 0)]
+    ranges = [(2, lowest, highest, 999), (1, highest - 20, highest, 5)]
+    ranges += [(1, None, 9, 0), (1, 9, 1, 0)]
     for _ in range(60):
         first = chance.randrange(-(16 ** chance.randrange(1, 12)), 16 ** chance.randrange(1, 12))
         length = chance.choice([1, 15, 16, 17, 256, chance.randrange(1, abs(first) + 2)])
@@ -138,7 +142,8 @@ def test_coverage_is_exact_for_ranges_of_any_size(spark, chance):
     )
 
     def least(key, position):
-        covering = (v for other, first, last, v in bounded if other == key and first <= position <= last)
+        own = (entry[1:] for entry in bounded if entry[0] == key)
+        covering = (value for first, last, value in own if first <= position <= last)
         return min(covering, default=None)
 
     assert tuples(found) == [(*point, least(*point)) for point in points]

@@ -168,7 +168,8 @@ def test_damaged_usual_messages_are_either_accepted_or_rejected(spark, require_t
             values.append(usual[:place] + damage + usual[place + 1 :])
     messages = as_messages(spark, values)
     fit = accepted_tickers(messages).dropna(subset="close_time" if require_time else "symbol")
-    offsets = tuples(fit, "msg_offset") + tuples(unfit_messages(messages, require_time), "msg_offset")
+    unfit = unfit_messages(messages, require_time)
+    offsets = tuples(fit, "msg_offset") + tuples(unfit, "msg_offset")
     assert sorted(offsets) == tuples(messages, "msg_offset")
     assert tuples(messages.where(has_usual_layout(F.col("value").cast("string"))))[0][0] == 0
 
@@ -258,5 +259,6 @@ def test_wide_volumes_keep_every_digit(spark):
 
 def test_observed_fields_count_the_last_of_a_repeated_name(spark):
     values = [b'{"a": 1, "b": "true", "\\u0061": [], "": {"x": 1, "x": 2}}', b'{"a": -1e400}', b"{"]
-    found = tuples(observed_fields(as_messages(spark, values)), "field_name", "json_kind", "messages")
+    fields = observed_fields(as_messages(spark, values))
+    found = tuples(fields, "field_name", "json_kind", "messages")
     assert found == [("", "object", 1), ("a", "array", 1), ("a", "number", 1), ("b", "string", 1)]

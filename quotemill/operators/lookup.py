@@ -6,26 +6,21 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.session import shuffle_partitions
+from quotemill.session import broadcast_limit, shuffle_partitions
 from quotemill.workspace import materialize
 
-MAX_BROADCAST_BYTES = 32 * 2**20
-
 
 def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: Literal["inner", "left"] = "inner",
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: Literal["inner", "left"] = "inner"
 ) -> DataFrame:
     """Add the columns of ``lookup`` to the distinct ``rows`` with the same ``keys``.
 
-    ``lookup`` is measured first, so it should be a stored table. A small one is broadcast. With a
-    large one, the rows of each hot key are dealt over as many tasks as their share calls for.
+    ``lookup`` is measured first, uncompressed, so it should be a stored table. If it is within the
+    session's limit it is broadcast. Otherwise the rows of each hot key are dealt over as many tasks
+    as their share calls for.
     """
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    if (size or 0) <= max_broadcast_bytes:
+    size = lookup.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0]
+    if (size or 0) <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
     hot_keys = F.broadcast(_hot_keys(rows, keys))

@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit the jobs."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -33,6 +34,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows a join to broadcast; negative if it allows none."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether the tasks run in the session's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

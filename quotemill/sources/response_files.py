@@ -44,7 +44,7 @@ def write_response_files(snapshots: DataFrame, folder: str) -> None:
     name only when it is complete, which makes repeated tasks harmless.
     """
     files.make_folder(snapshots.sparkSession, folder)
-    uri = files.absolute_uri(snapshots.sparkSession, folder)
+    uri = files.absolute_uri(snapshots.sparkSession, folder).replace("s3a://", "s3://", 1)
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)

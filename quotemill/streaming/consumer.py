@@ -106,7 +106,8 @@ class Consumer(StreamJob):
         except Exception as error:
             error_text = f"{type(error).__name__}: {error}".partition("\n\tat ")[0]
             self.audit.record(batch, "failed", **counts, rows_written=0, error_text=error_text)
-            if self.on_error == "fail":
+            # A stop interrupts the write too. Carrying on would mark the unwritten batch as done.
+            if self.on_error == "fail" or self.is_stopping(batch):
                 raise
             if self.on_error == "quarantine":
                 self.failed_rows.append(tickers, batch.name)

@@ -69,6 +69,11 @@ class StreamJob(ABC):
         """Process everything that has arrived, then stop."""
         self.start(stream, until_drained=True).awaitTermination()
 
+    def is_stopping(self, batch: Batch) -> bool:
+        """Whether the query that runs ``batch`` has been told to stop."""
+        queries = self.spark.streams.active
+        return any(query.id == batch.stream_id and not query.isActive for query in queries)
+
 
 class CarriedState:
     """A table that one micro-batch hands to the next.

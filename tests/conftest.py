@@ -1,4 +1,5 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -33,6 +34,19 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def configure(spark):
+    """Changes settings of the session until the end of the test."""
+    with ExitStack() as undo:
+
+        def change(settings):
+            for name, value in settings.items():
+                undo.callback(spark.conf.set, name, spark.conf.get(name))
+                spark.conf.set(name, value)
+
+        yield change
+
+
 @pytest.fixture(scope="session")
 def tables_root():
     return Path(os.environ["TEST_DATA_DIR"])

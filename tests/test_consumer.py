@@ -1,5 +1,7 @@
 """Delivery guarantees of the consumer, its topics and its targets."""
 
+import threading
+import time
 from datetime import UTC, datetime
 
 import pytest
@@ -76,6 +78,26 @@ def test_a_running_consumer_picks_up_new_messages(spark, topic, folder):
     assert tuples(consumer.result(), "symbol") == [("A",)]
 
 
+@pytest.mark.parametrize("on_error", ["skip", "quarantine"])
+def test_stopping_in_the_middle_of_a_write_is_not_a_failed_write(spark, topic, folder, on_error):
+    writing = threading.Event()
+
+    def write_slowly(rows, batch):
+        slow = rows.sparkSession.range(1).selectExpr("reflect('java.lang.Thread', 'sleep', 20000L)")
+        writing.set()
+        slow.write.format("noop").mode("append").save()
+
+    consumer = Consumer(spark, folder, on_error=on_error)
+    consumer.history.create()
+    consumer.history.append = write_slowly
+    send(topic, "A")
+    query = consumer.consume(topic, "earliest")
+    assert writing.wait(60)
+    time.sleep(1)
+    query.stop()
+    assert catch_up(Consumer(spark, folder), topic) == "A"
+
+
 def test_two_consumers_share_a_table_although_both_count_from_batch_zero(spark, topic, tmp_path):
     history = parquet_history(spark, str(tmp_path / "history"))
     send(topic, "A")

@@ -97,21 +97,20 @@ def test_asof_join_takes_the_closest_quote_within_the_tolerance(spark, chance, n
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("max_broadcast_bytes", [0, 10**6], ids=["salted", "broadcast"])
-def test_lookup_equals_a_plain_join(spark, chance, how, max_broadcast_bytes):
+@pytest.mark.parametrize("limit", ["1kb", "1MB"], ids=["salted", "broadcast"])
+def test_lookup_equals_a_plain_join(spark, configure, chance, how, limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
     keys = [chance.choice([1, 1, 1, 2, 99, None, chance.randrange(60)]) for _ in range(900)]
     rows = table(spark, "number key", enumerate(keys))
-    lookup = table(spark, "key value", ((key, -key) for key in range(50)))
-    found = join_lookup(rows, lookup, ["key"], how, max_broadcast_bytes)
+    lookup = table(spark, "key value", ((key, -key) for key in range(-200, 50)))
+    found = join_lookup(rows, lookup, ["key"], how)
     assert_same_rows(found, rows.join(lookup, "key", how))
 
 
-def test_a_large_lookup_deals_a_hot_key_over_the_tasks(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.adaptive.enabled", False)
-    rows = session.range(40_000).withColumn("key", F.least("id", F.lit(20_000)))
-    joined = join_lookup(rows, session.range(30_000).toDF("key"), ["key"], max_broadcast_bytes=0)
+def test_a_large_lookup_deals_a_hot_key_over_the_tasks(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    rows = spark.range(40_000).withColumn("key", F.least("id", F.lit(20_000)))
+    joined = join_lookup(rows, spark.range(30_000).toDF("key"), ["key"])
     sizes = [size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())]
     assert (sum(sizes), max(sizes) < 10_000) == (40_000, True)
 

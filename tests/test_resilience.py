@@ -29,11 +29,9 @@ def with_dying_tasks(rows):
 
 
 @pytest.fixture(autouse=True)
-def small_arrow_batches(spark):
+def small_arrow_batches(configure):
     """Lets a task write some rows before it dies."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
-    yield
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 5})
 
 
 @pytest.mark.parametrize("in_database", [False, True])

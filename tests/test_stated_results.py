@@ -19,6 +19,23 @@ def test_job_agrees_with_its_statement(spark, request, tables, name):
     assert_same_rows(JOBS[name](spark, data_dir), expected)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "asset_conversion_routes",
+        "common_currency_prices",
+        "comovement_groups",
+        "lost_message_replay",
+        "resend_lost_tickers",
+        "stream_common_currency",
+        "triangular_price_gaps",
+    ],
+)
+def test_lookups_too_large_to_broadcast_give_the_same_result(spark, configure, odd_dir, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    assert_same_rows(JOBS[name](spark, odd_dir), stated(name, odd_dir))
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []

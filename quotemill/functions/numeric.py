@@ -22,3 +22,12 @@ def twice_median(sorted_values: Column) -> Column:
     size = F.size(sorted_values)
     lower, upper = F.shiftright(size - 1, 1), F.shiftright(size, 1)
     return F.get(sorted_values, lower) + F.get(sorted_values, upper)
+
+
+def grid_quantile(value: Column, level: float, bound: float) -> Column:
+    """Aggregate: a quantile of ``value`` on a grid of 200,001 steps from ``-bound`` to ``bound``.
+
+    The grid bounds the aggregate's memory, and unlike a sketch it gives the same in any row order.
+    """
+    step = bound / 100_000
+    return F.percentile(F.rint(clip(value, bound) / step), level) * step

@@ -19,6 +19,10 @@ _READ_OPTIONS = {**STRICT, "columnNameOfCorruptRecord": _FLAW}
 _PLAIN_OBJECT = r"\A\{[^}eE]*(?:[eE](?![-+,\d]{5})[^}eE]*)*+\}\s*\z"
 _FIELD_NAME = r'([{,]\s*)("(?:\w|\\u)++"\s*:)'
 _LONG_EXPONENT = r'([{,]\s*"(?!symbol")\w+"\s*:\s*"?[-+.,\d]++[eE][-+]?)0*[1-9]\d{4,}'
+_BARE_SYMBOL = r'([{,]\s*"symbol"\s*:\s*)(-?\d[-+.\deE]*)'
+
+# What Spark's reader makes of a number that it is asked to read as a string.
+_RESPELLED_NUMBER = r'\A(?:[-.\dE]+|"-?Infinity")\z'
 
 # Fourteen digits of milliseconds stay within the calendar.
 _INTEGER = r"(?:-1|0|[1-9]\d{0,13}+)"
@@ -47,6 +51,8 @@ def first_reading(text: Column, schema: StructType) -> Column:
 def final_reading(text: Column, first: Column, schema: StructType) -> Column:
     """The ``first`` reading if it is flawless, and else a careful one of the same shape."""
     flawless = first.isNotNull() & first[_FLAW].isNull()
+    if "symbol" in schema.names:
+        flawless &= ~first["symbol"].rlike(_RESPELLED_NUMBER)
     return F.when(flawless, first).when(is_json(text), _read(_made_safe(text), schema))
 
 
@@ -68,11 +74,13 @@ def _read(text: Column, schema: StructType) -> Column:
 
 
 def _made_safe(valid_json: Column) -> Column:
-    """Rewrite the two things that Spark's reader mishandles, without changing the meaning.
+    """Rewrite the three things that Spark's reader mishandles, without changing the meaning.
 
-    It keeps the earlier value of a repeated name if the last one is unreadable, so each field is
-    first set to null. It spends minutes on expanding a number like 1e99999999, so such exponents
-    are shortened to one that overflows, or vanishes, just the same.
+    It respells a numeric symbol such as 7.50, so that is quoted. It spends minutes on expanding a
+    number like 1e99999999, so such exponents are shortened to one that overflows, or vanishes, just
+    the same. It keeps the earlier value of a repeated name if the last one is unreadable, so each
+    field is first set to null.
     """
-    shortened = F.regexp_replace(valid_json, _LONG_EXPONENT, r"$1\9999")
+    quoted = F.regexp_replace(valid_json, _BARE_SYMBOL, '$1"$2"')
+    shortened = F.regexp_replace(quoted, _LONG_EXPONENT, r"$1\9999")
     return F.regexp_replace(shortened, _FIELD_NAME, "$1$2null,$2")

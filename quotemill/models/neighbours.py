@@ -25,7 +25,7 @@ from quotemill.workspace import materialize
 _MAX_CENTRE_VALUES = 2**23
 _TRAINING_SYMBOLS_PER_CELL = 256
 _TRIAL_SYMBOLS = 400
-_CHUNK = 256
+_CHUNK = 64
 
 
 def nearest_paths(
@@ -167,16 +167,20 @@ def _best_matches(
     seekers: pa.Table, members: pa.Table | pa.RecordBatch, calendar: np.ndarray, count: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row numbers of each seeker and of its most similar other members, with the similarities."""
+    by_symbol = pc.sort_indices(members["symbol"]).to_numpy()
+    members = members.take(by_symbol)
     sought, offered = unit_vectors(seekers, calendar), unit_vectors(members, calendar)
     itself = pc.index_in(seekers["symbol"], members["symbol"]).fill_null(-1).to_numpy()
-    kept = min(count + 1, len(offered))
-    best = np.zeros((len(sought), kept), dtype=np.int64)
-    for start in range(0, len(sought) if kept else 0, _CHUNK):
+    best = np.zeros((len(sought), min(count + 1, len(offered))), dtype=np.int64)
+    for start in range(0, len(sought), _CHUNK):
         similarities = sought[start : start + _CHUNK] @ offered.T
-        best[start : start + _CHUNK] = similarities.argpartition(-kept, axis=1)[:, -kept:]
+        # For so few places, striking out one maximum after another beats a partial sort.
+        for place in best[start : start + _CHUNK].T:
+            place[:] = similarities.argmax(axis=1)
+            similarities[np.arange(len(place)), place] = -np.inf
     seeker, place = np.nonzero(best != itself[:, None])
     member = best[seeker, place]
-    return seeker, member, (sought[seeker] * offered[member]).sum(axis=1)
+    return seeker, by_symbol[member], (sought[seeker] * offered[member]).sum(axis=1)
 
 
 def similar_price_paths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.numeric import twice_median
+from quotemill.functions.numeric import grid_quantile, twice_median
 from quotemill.models.linear import FIRST_TEST_DATE, Backtest
 from quotemill.operators.daily import by_date, daily_closes, log_return
 from quotemill.sources.tables import HISTORY
@@ -43,13 +43,13 @@ def backtest_risk(
     examples, learned = materialize_measured(
         _examples(closes),
         "risk-examples",
-        move=F.percentile_approx(F.when(actual != 0, F.abs(trained_on)), 0.5),
-        constant_floor=F.percentile_approx(trained_on, level),
+        move=grid_quantile(F.when(actual != 0, F.abs(trained_on)), 0.5, bound=1),
+        constant_floor=grid_quantile(trained_on, level, bound=10),
     )
     prior = _PRIOR_WEIGHT * (learned["move"] or _DEFAULT_MOVE)
     scale = (F.col("moved") + prior) / (F.col("moves") + _PRIOR_WEIGHT)
     surprise = (actual - F.col("fallback")) / scale
-    multiple = examples.where(~in_test).agg(F.percentile_approx(surprise, level)).first()[0]
+    multiple = examples.where(~in_test).agg(grid_quantile(surprise, level, bound=1000)).first()[0]
 
     floor = F.col("fallback") + scale * (_DEFAULT_MULTIPLE if multiple is None else multiple)
     predictions = examples.where(in_test).select(

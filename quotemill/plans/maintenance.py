@@ -106,6 +106,8 @@ def history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_compaction(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rewrite history by date into the new folder ``target``, without its exact repeats."""
     compacted = without_repeats(HISTORY.read(spark, data_dir)).hint("rebalance", "close_date")
+    # Sorted files let a reader of one symbol skip most row groups.
+    compacted = compacted.sortWithinPartitions("close_date", *_KEY)
     return write_new(compacted, target or scratch_folder(spark, "compacted"), "close_date")
 
 

@@ -120,8 +120,7 @@ class FolderTopic:
         target = f"{self.path}/{delivery or uuid.uuid4().hex}"
         if files.exists(self.spark, target):
             return
-        marks = f"{self.path}/_offsets"
-        start = max(map(int, files.partition_values(self.spark, marks, "next")), default=0)
+        start = self._next_offset()
         stamps = {
             "msg_offset": F.monotonically_increasing_id() + start,
             "published_at": F.current_timestamp(),
@@ -129,7 +128,7 @@ class FolderTopic:
         sent, pending = Observation(), f"{self.path}/_pending-{uuid.uuid4().hex}"
         end = F.coalesce(F.max("msg_offset") + 1, F.lit(start)).alias("end")
         messages.withColumns(stamps).observe(sent, end).write.parquet(pending)
-        files.make_folder(self.spark, f"{marks}/next={sent.get['end']}")
+        files.write_text(self.spark, self._offset_file, str(sent.get["end"]))
         files.move(self.spark, pending, target)
 
     def read(self) -> DataFrame:
@@ -141,6 +140,18 @@ class FolderTopic:
         reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes(self.spark))
         return _published_since(self._open(reader), since)
 
+    @property
+    def _offset_file(self) -> str:
+        return f"{self.path}/_next-offset"
+
+    def _next_offset(self) -> int:
+        """The first unused offset; the messages tell it if a crash has left its file empty."""
+        if not files.exists(self.spark, self._offset_file):
+            return 0
+        if noted := files.read_text(self.spark, self._offset_file):
+            return int(noted)
+        return self.read().agg(F.max("msg_offset") + 1).first()[0] or 0
+
     def _open(self, reader) -> DataFrame:
         files.make_folder(self.spark, self.path)
         return reader.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.tickers import accepted_tickers, with_trend
 from quotemill.schema import HISTORY_COLUMNS
+from quotemill.sources import files
 from quotemill.sources.history import JdbcHistory, parquet_history
 from quotemill.sources.topics import (
     FolderTopic,
@@ -159,9 +160,11 @@ def test_a_named_delivery_is_published_once(topic):
     assert topic.read().count() == 3
 
 
-def test_offsets_keep_rising_from_one_delivery_to_the_next(topic):
-    for symbols in ("ABC", "", "DE", "F"):
+def test_offsets_keep_rising_across_deliveries_and_crashes(topic):
+    for symbols in ("ABC", "", "DE"):
         send(topic, *symbols)
+    files.write_text(topic.spark, f"{topic.path}/_next-offset", "")
+    send(topic, "F")
     offsets, symbols = zip(*tuples(accepted_tickers(topic.read(), []), "msg_offset", "symbol"))
     assert ("".join(symbols), len(set(offsets))) == ("ABCDEF", 6)
 

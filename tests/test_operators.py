@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from quotemill.catalog import jobs
 from quotemill.operators.asof import asof_join
 from quotemill.operators.coverage import least_over_covering
 from quotemill.operators.graphs import connected_components, follow_chains
@@ -20,7 +21,7 @@ from quotemill.operators.segments import (
     with_max_before,
 )
 from quotemill.workspace import materialize
-from tests.support import assert_same_rows, at, tuples
+from tests.support import assert_same_rows, at, stated, tuples
 
 
 @pytest.fixture
@@ -115,6 +116,23 @@ def test_a_large_lookup_deals_a_hot_key_over_the_tasks(spark, configure):
     assert (sum(sizes), max(sizes) < 10_000) == (40_000, True)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "asset_conversion_routes",
+        "common_currency_prices",
+        "comovement_groups",
+        "lost_message_replay",
+        "resend_lost_tickers",
+        "stream_common_currency",
+        "triangular_price_gaps",
+    ],
+)
+def test_lookups_too_large_to_broadcast_give_the_same_result(spark, configure, odd_dir, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    assert_same_rows(jobs()[name](spark, odd_dir), stated(name, odd_dir))
+
+
 def test_coverage_is_exact_for_ranges_of_any_size(spark, chance):
     lowest, highest = -(2**63), 2**63 - 1
     ranges = [(2, lowest, highest, 999), (1, highest - 20, highest, 5)]

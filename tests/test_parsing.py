@@ -80,6 +80,10 @@ SYMBOL_READINGS = {
     b'{"symbol": ""}': "",
     b'{"symbol": " a "}': " a ",
     b'{"symbol": 7}': "7",
+    b'{"symbol": 7.50}': "7.50",
+    b'{"symbol": -0}': "-0",
+    b'{"symbol": 1e400}': "1e400",
+    b'{"symbol": "007"}': "007",
     b'{"symbol": true}': "true",
     b'{"symbol": "\\u5c9a"}': "岚",
     b'{"symbol": "1E99999"}': "1E99999",

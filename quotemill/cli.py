@@ -18,10 +18,12 @@ from quotemill.plans.publish import publish_archived, resend_missing
 from quotemill.session import build_session
 from quotemill.sources.archive import Archive
 from quotemill.sources.endpoints import download_responses
-from quotemill.sources.history import JdbcHistory, parquet_history
+from quotemill.sources.history import JdbcHistory, RepeatableJdbcHistory, parquet_history
 from quotemill.sources.response_files import read_response_files, write_response_files
+from quotemill.sources.tables import FETCHES
 from quotemill.sources.topics import FolderTopic, KafkaTopic
 from quotemill.streaming.consumer import Consumer
+from quotemill.streaming.producer import StreamingProducer
 from quotemill.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
@@ -34,6 +36,8 @@ def capture(spark: SparkSession, options: argparse.Namespace) -> None:
     reader = spark.read.schema("feed_id bigint, url string")
     feeds = reader.csv(options.feeds, header=True, mode="FAILFAST")
     fetches = download_responses(feeds, options.date, options.attempts)
+    if options.tables:
+        FETCHES.append(fetches, options.tables)
     Archive(spark, options.archive).land(fetches)
     failures, example = fetches.agg(F.count("error_text"), F.min("error_text")).first()
     if failures:
@@ -60,6 +64,13 @@ def publish(spark: SparkSession, options: argparse.Namespace) -> None:
     publish_archived(archive, _topic(spark, options), first, last, options.name)
 
 
+def produce(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Archive and publish each fetch as soon as it is recorded."""
+    archive, topic = Archive(spark, options.archive), _topic(spark, options)
+    producer = StreamingProducer(spark, options.folder, archive, topic)
+    producer.start(FETCHES.stream(spark, options.tables), options.drain).awaitTermination()
+
+
 def resend(spark: SparkSession, options: argparse.Namespace) -> None:
     """Send those tickers of the archived dates that the topic does not hold."""
     archive, first, last = _archived_range(spark, options)
@@ -121,7 +132,8 @@ def _topic(spark: SparkSession, options: argparse.Namespace) -> KafkaTopic | Fol
 def _consumer(spark: SparkSession, options: argparse.Namespace) -> Consumer:
     if options.jdbc_url:
         password = os.environ.get(PASSWORD_VARIABLE)
-        history = JdbcHistory(spark, options.jdbc_url, options.history, options.user, password)
+        kind = RepeatableJdbcHistory if options.repeatable else JdbcHistory
+        history = kind(spark, options.jdbc_url, options.history, options.user, password)
     else:
         history = parquet_history(spark, options.history)
     return Consumer(spark, options.folder, history, options.on_error)
@@ -157,6 +169,11 @@ def _history_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--history", required=True, help="a folder, or with --jdbc-url a table")
     parser.add_argument("--jdbc-url", help="address of the database")
     parser.add_argument("--user", help=f"database user; the password is in ${PASSWORD_VARIABLE}")
+    parser.add_argument(
+        "--repeatable",
+        action="store_true",
+        help="keep two more columns in the database, so that a repeated batch is stored once",
+    )
     parser.set_defaults(on_error="quarantine")
 
 
@@ -188,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--feeds", required=True, help="CSV file with the columns feed_id and url")
     added.add_argument("--date", required=True, type=date.fromisoformat, help="logical date")
     added.add_argument("--attempts", type=int, default=3, help="requests per feed, at most")
+    added.add_argument("--tables", help="folder of input tables in which to record the fetches")
 
     added = command(ingest, _archive_options)
     added.add_argument("--responses", required=True, help="folder of <feed_id>/<date>.json files")
@@ -200,6 +218,9 @@ def _parser() -> argparse.ArgumentParser:
     command(publish, _archive_options, _date_options, _topic_options, _name_options)
     command(resend, _archive_options, _date_options, _topic_options)
 
+    added = command(produce, _archive_options, _topic_options, _folder_options, _stream_options)
+    added.add_argument("--tables", required=True, help="folder with the growing table of fetches")
+
     added = command(consume, _topic_options, _history_options, _folder_options, _stream_options)
     added.add_argument("--start-from", choices=["latest", "earliest"], default="latest")
     added.add_argument("--on-error", choices=["quarantine", "skip", "fail"])

@@ -51,6 +51,10 @@ class InputTable:
             path = f"{data_dir}/{{{self.name}.parquet}}"
         return self._on_all_cores(reader.parquet(path).to(schema), data_dir)
 
+    def append(self, rows: DataFrame, data_dir: str) -> None:
+        """Add the table's columns of ``rows`` to it, as new files."""
+        rows.to(as_struct(self.schema)).write.mode("append").parquet(self.path(data_dir))
+
     def _on_all_cores(self, rows: DataFrame, data_dir: str) -> DataFrame:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         file_count, size = files.usage(rows.sparkSession, self.path(data_dir))

@@ -39,10 +39,11 @@ def published(run, tmp_path):
     run("publish --archive @archive --date 2025-01-27 --topic @topic")
 
 
-def test_a_day_goes_from_the_feeds_into_a_database(spark, run, published, tmp_path):
+@pytest.mark.parametrize("flag", ["", "--repeatable"])
+def test_a_day_goes_from_the_feeds_into_a_database(spark, run, published, tmp_path, flag):
     url = f"jdbc:derby:{tmp_path}/database;create=true"
     for _ in range(2):
-        target = f"--history tickers --jdbc-url {url}"
+        target = f"--history tickers --jdbc-url {url} {flag}"
         run(f"consume --topic @topic {target} --folder @consumer --start-from earliest --drain")
     history = JdbcHistory(spark, url, "tickers").read()
     assert tuples(history, "symbol", "trend") == [("A", True), ("岚", False)]
@@ -66,6 +67,16 @@ def test_resending_adds_only_what_the_topic_lacks(spark, run, published, tmp_pat
     assert [value for _, value in messages[3:]] == [b'{"symbol": "B", "note": 1}']
 
 
+def test_recorded_fetches_feed_the_continuous_producer_and_the_audits(spark, run, tmp_path):
+    for price in (1, 2):
+        list_feeds(tmp_path, one=[{"symbol": "A", "lastPrice": price}])
+        run("capture --feeds @feeds.csv --archive @archive --date 2025-01-27 --tables @lake")
+        run("produce --tables @lake --archive @copy --topic @topic --folder @producer --drain")
+    assert FolderTopic(spark, str(tmp_path / "topic")).read().count() == 2
+    changes = jobs()["refetch_diff"](spark, str(tmp_path / "lake"))
+    assert tuples(changes, "change_kind", "old_price", "new_price") == [("repriced", 1, 2)]
+
+
 def test_named_runs_may_be_repeated(spark, run, published, tmp_path):
     for _ in range(2):
         run("publish --archive @archive --date 2025-01-27 --topic @named --name monday")

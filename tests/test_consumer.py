@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quotemill.operators.tickers import accepted_tickers, with_trend
 from quotemill.schema import HISTORY_COLUMNS
 from quotemill.sources import files
-from quotemill.sources.history import JdbcHistory, parquet_history
+from quotemill.sources.history import JdbcHistory, RepeatableJdbcHistory, parquet_history
 from quotemill.sources.topics import (
     FolderTopic,
     KafkaTopic,
@@ -210,6 +210,18 @@ def test_the_database_keeps_extreme_values_and_repeated_batches(spark, database)
     assert_same_rows(database.read(), batch.union(batch))
 
 
+def test_a_repeatable_table_completes_a_half_written_batch(spark, tmp_path):
+    table = RepeatableJdbcHistory(spark, f"jdbc:derby:{tmp_path}/database;create=true", "tickers")
+    rows = (message(offset, {"symbol": symbol}) for offset, symbol in enumerate("AAB"))
+    tickers = accepted_tickers(frame(spark, "ticker_messages", rows))
+    table.create()
+    for attempt in (tickers.where("msg_offset = 1"), tickers, tickers):
+        table.append(attempt, "monday")
+    table.append(tickers.where("symbol = 'B'"), "tuesday")
+    assert tuple(table.read().columns) == HISTORY_COLUMNS
+    assert tuples(table.read(), "symbol") == [("A",), ("A",), ("B",), ("B",)]
+
+
 def test_the_database_refuses_a_null_symbol(spark, database):
     database.create()
     with pytest.raises(Py4JJavaError, match="cannot accept a NULL"):

@@ -10,7 +10,7 @@ from quotemill.sources import files
 from quotemill.sources.parquet import as_struct
 
 _SPLIT_BYTES = 128 * 2**20
-_BATCH_BYTES_PER_CORE = 2**30
+_BATCH_BYTES_PER_CORE = 2 * _SPLIT_BYTES
 
 
 @dataclass(frozen=True)

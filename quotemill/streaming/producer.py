@@ -1,5 +1,7 @@
 """The producer as a continuous job: each response is archived and published as it arrives."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,11 +10,14 @@ from quotemill.operators.snapshots import split_snapshots
 from quotemill.operators.tickers import encode_messages
 from quotemill.sources.archive import Archive
 from quotemill.sources.parquet import BatchTable
-from quotemill.sources.tables import FETCHES
+from quotemill.sources.tables import FETCHES, MESSAGES
 from quotemill.sources.topics import FolderTopic, Sink
 from quotemill.streaming.job import Batch, StreamJob
 from quotemill.streaming.replay import replay_through
-from quotemill.workspace import cached
+from quotemill.workspace import cached, scratch_folder
+
+# In a folder topic, each message also tells from which fetch it came.
+_TOPIC_SCHEMA = f"{MESSAGES.schema}, fetch_id bigint"
 
 
 class StreamingProducer(StreamJob):
@@ -27,12 +32,9 @@ class StreamingProducer(StreamJob):
     ):
         super().__init__(spark, folder)
         self.archive = archive or Archive(spark, f"{folder}/archive")
-        self.topic = topic or FolderTopic(spark, f"{folder}/topic")
-        self._ledger = BatchTable(
-            spark,
-            f"{folder}/ledger",
-            "fetch_id bigint, feed_id bigint, ds date, outcome string, messages bigint",
-        )
+        self.topic = topic or FolderTopic(spark, f"{folder}/topic", _TOPIC_SCHEMA)
+        schema = "fetch_id bigint, feed_id bigint, ds date, outcome string"
+        self._ledger = BatchTable(spark, f"{folder}/ledger", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Decide each fetch's ``outcome``."""
@@ -46,13 +48,12 @@ class StreamingProducer(StreamJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         """Archive first, then publish under the batch's name so that a repeat is recognised."""
-        publishable = F.col("outcome") == "published"
-        messages = F.when(publishable, F.json_array_length("payload")).otherwise(0).cast("long")
+        outcome = F.col("outcome")
         with cached(rows):
-            self.archive.land(rows.where(F.col("outcome") != "refused"), validated=True)
-            arrays = rows.where(publishable).select("fetch_id", "feed_id", "payload")
+            self.archive.land(rows.where(outcome != "refused"), validated=True)
+            arrays = rows.where(outcome == "published").select("fetch_id", "feed_id", "payload")
             self.topic.publish(encode_messages(split_snapshots(arrays)), batch.name)
-            self._ledger.append(rows.withColumn("messages", messages), batch.name)
+            self._ledger.append(rows, batch.name)
 
     def result(self) -> DataFrame:
         """The ledger, with ``in_archive`` telling whether each fetch is still the archived one."""
@@ -60,6 +61,16 @@ class StreamingProducer(StreamJob):
         return self._ledger.read().join(archived, "fetch_id", "left").fillna({"in_archive": False})
 
 
+def with_message_counts(ledger: DataFrame, messages: DataFrame) -> DataFrame:
+    """The producer's ledger with the number of each fetch's ``messages`` found in the topic."""
+    counted = ledger.join(messages.groupBy("fetch_id").count(), "fetch_id", "left")
+    count = F.coalesce("count", F.lit(0)).alias("messages")
+    return counted.select("fetch_id", "feed_id", "ds", "outcome", count, "in_archive")
+
+
 def stream_publish_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each recorded fetch when they are produced in the order of their arrival."""
-    return replay_through(StreamingProducer, spark, data_dir, FETCHES, "fetched_at")
+    topic = FolderTopic(spark, scratch_folder(spark, "topic"), _TOPIC_SCHEMA)
+    producer = partial(StreamingProducer, topic=topic)
+    ledger = replay_through(producer, spark, data_dir, FETCHES, "fetched_at")
+    return with_message_counts(ledger, topic.read())

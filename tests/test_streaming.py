@@ -16,7 +16,7 @@ from quotemill.streaming.consumer import Consumer
 from quotemill.streaming.conversion import LiveConversion
 from quotemill.streaming.dedup import FirstArrivals
 from quotemill.streaming.lateness import LateRouter
-from quotemill.streaming.producer import StreamingProducer
+from quotemill.streaming.producer import StreamingProducer, with_message_counts
 from quotemill.streaming.quotes import LiveCandles, PriceBoard
 from quotemill.streaming.replay import Replay
 from quotemill.streaming.traffic import (
@@ -94,7 +94,7 @@ def test_a_restarted_producer_publishes_no_fetch_twice(spark, odd_dir, tmp_path)
     slices = in_slices(3, "fetched_at", "fetch_id")
     job = run_with_a_crash(StreamingProducer, FETCHES.read(spark, odd_dir), slices, tmp_path)
     expected = stated("stream_publish_fetches", odd_dir)
-    assert_same_rows(job.result(), expected)
+    assert_same_rows(with_message_counts(job.result(), job.topic.read()), expected)
     assert job.topic.read().count() == sum(expected["messages"].to_pylist())
 
 

@@ -68,7 +68,8 @@ def produce(spark: SparkSession, options: argparse.Namespace) -> None:
     """Archive and publish each fetch as soon as it is recorded."""
     archive, topic = Archive(spark, options.archive), _topic(spark, options)
     producer = StreamingProducer(spark, options.folder, archive, topic)
-    producer.start(FETCHES.stream(spark, options.tables), options.drain).awaitTermination()
+    fetches = FETCHES.stream(spark, options.tables)
+    producer.start(fetches, options.drain, options.every).awaitTermination()
 
 
 def resend(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -80,8 +81,8 @@ def resend(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def consume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Stream the topic into the history table."""
-    consumer = _consumer(spark, options)
-    consumer.consume(_topic(spark, options), options.start_from, options.drain).awaitTermination()
+    consumer, topic = _consumer(spark, options), _topic(spark, options)
+    consumer.consume(topic, options.start_from, options.drain, options.every).awaitTermination()
 
 
 def load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -97,7 +98,7 @@ def retry(spark: SparkSession, options: argparse.Namespace) -> None:
 def watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a live view of the topic up to date."""
     view = LIVE_VIEWS[options.view](spark, options.folder)
-    view.start(_topic(spark, options).subscribe(), options.drain).awaitTermination()
+    view.start(_topic(spark, options).subscribe(), options.drain, options.every).awaitTermination()
 
 
 def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -182,7 +183,8 @@ def _name_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _stream_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--drain", action="store_true", help="stop at the end of the topic")
+    parser.add_argument("--drain", action="store_true", help="stop when all input is processed")
+    parser.add_argument("--every", default="10 seconds", help="least time between micro-batches")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -26,6 +26,7 @@ from quotemill.workspace import materialize, scratch_folder
 log = logging.getLogger(__name__)
 
 _MOMENTUM_DAYS = (1, 3, 7, 14)
+_SCALE_DAYS = 28
 _TICKER_INPUTS = (
     "price_change",
     "price_change_percent",
@@ -40,14 +41,22 @@ _TICKER_INPUTS = (
 def backtest_trend(history: DataFrame, first_test_date: date = FIRST_TEST_DATE) -> Backtest:
     """Fit a logistic model of momentum on earlier dates, and predict ``p_rise`` for later ones.
 
-    The features are the balance of rising over falling days in spans that end the day before.
+    The features describe the days up to the one before: the balance of rising over falling days,
+    the last two moves against the symbol's usual one, and where in its range the price closed.
     """
-    direction = F.signum("price_change")
+    change = F.col("price_change").cast("double")
+    large_move = 3 * F.avg(F.abs(change)).over(by_date().rangeBetween(1 - _SCALE_DAYS, 0))
     features = {
-        f"balance_{days}d": F.sum(direction).over(by_date().rangeBetween(1 - days, 0))
+        f"balance_{days}d": F.sum(F.signum(change)).over(by_date().rangeBetween(1 - days, 0))
         for days in _MOMENTUM_DAYS
+    } | {
+        "unchanged": change == 0,
+        "last_move": F.tanh(ratio(change, large_move)),
+        "move_before": F.tanh(ratio(F.lag(change).over(by_date()), large_move)),
+        "place_in_range": _ticker_features()["place_in_range"],
     }
-    examples = _next_day_examples(latest_per_day(history, "price_change"), features)
+    days = latest_per_day(history, "price_change", "last_price", "high_price", "low_price")
+    examples = _next_day_examples(days, features)
     in_test = F.col("target_date") >= first_test_date
     model = fit_logistic(examples.where(~in_test), list(features), "rose")
     predictions = examples.where(in_test).select(

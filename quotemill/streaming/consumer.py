@@ -80,6 +80,7 @@ class Consumer(StreamJob):
         source: Source,
         start_from: StartPosition = "latest",
         until_drained: bool = False,
+        every: str = "0 seconds",
         now: datetime | None = None,
     ) -> StreamingQuery:
         """Start or resume consuming ``source``.
@@ -88,7 +89,8 @@ class Consumer(StreamJob):
         first start chooses the position: a restart also gets the messages sent during downtime.
         """
         self.history.create()
-        return self.start(source.subscribe(self._first_position(start_from, now)), until_drained)
+        messages = source.subscribe(self._first_position(start_from, now))
+        return self.start(messages, until_drained, every)
 
     def load(self, source: Source, name: str | None = None) -> None:
         """Process all retained messages as one bounded batch, which ``name`` makes repeatable."""

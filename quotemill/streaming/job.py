@@ -49,21 +49,30 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, stream: DataFrame, until_drained: bool = False) -> StreamingQuery:
-        """Start or resume the job; it runs until stopped unless ``until_drained`` is set."""
+    def start(
+        self, stream: DataFrame, until_drained: bool = False, every: str = "0 seconds"
+    ) -> StreamingQuery:
+        """Start or resume the job.
+
+        Unless ``until_drained`` is set it runs until stopped, with at most one micro-batch in each
+        interval ``every``. Longer intervals give fewer and larger files.
+        """
 
         def handle(rows: DataFrame, batch_id: int) -> None:
             stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             with scratch_scope(self.spark):
                 self.process(rows, Batch(stream_id, batch_id))
 
-        writer = (
+        trigger = {"availableNow": True} if until_drained else {"processingTime": every}
+        return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
+            .queryName(f"{type(self).__name__} in {self.folder}")
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(handle)
+            .trigger(**trigger)
+            .start()
         )
-        return (writer.trigger(availableNow=True) if until_drained else writer).start()
 
     def drain(self, stream: DataFrame) -> None:
         """Process everything that has arrived, then stop."""

@@ -17,9 +17,13 @@ _READ_OPTIONS = {**STRICT, "columnNameOfCorruptRecord": _FLAW}
 
 # An object whose only closing brace ends the text, and which holds no very long exponent.
 _PLAIN_OBJECT = r"\A\{[^}eE]*(?:[eE](?![-+,\d]{5})[^}eE]*)*+\}\s*\z"
-_FIELD_NAME = r'([{,]\s*)("(?:\w|\\u)++"\s*:)'
-_LONG_EXPONENT = r'([{,]\s*"(?!symbol")\w+"\s*:\s*"?[-+.,\d]++[eE][-+]?)0*[1-9]\d{4,}'
-_BARE_SYMBOL = r'([{,]\s*"symbol"\s*:\s*)(-?\d[-+.\deE]*)'
+
+# Any letter of a name may be written as an escape.
+_NAME = r'"(?:\w|\\u)++"'
+_SYMBOL = '"' + "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in "symbol") + '"'
+_FIELD_NAME = rf"([{{,]\s*)({_NAME}\s*:)"
+_BARE_SYMBOL = rf"([{{,]\s*{_SYMBOL}\s*:\s*)(-?\d[-+.\deE]*)"
+_LONG_EXPONENT = rf'([{{,]\s*(?!{_SYMBOL}){_NAME}\s*:\s*"?[-+.,\d]++[eE][-+]?)0*[1-9]\d{{4,}}'
 
 # What Spark's reader makes of a number that it is asked to read as a string.
 _RESPELLED_NUMBER = r'\A(?:[-.\dE]+|"-?Infinity")\z'
@@ -53,7 +57,7 @@ def final_reading(text: Column, first: Column, schema: StructType) -> Column:
     flawless = first.isNotNull() & first[_FLAW].isNull()
     if "symbol" in schema.names:
         flawless &= ~first["symbol"].rlike(_RESPELLED_NUMBER)
-    return F.when(flawless, first).when(is_json(text), _read(_made_safe(text), schema))
+    return F.when(flawless, first).when(is_json(text), _read(made_safe(text), schema))
 
 
 def fields_of(reading: Column) -> Column:
@@ -69,11 +73,7 @@ def read_each(texts: Column, schema: StructType) -> Column:
     return F.transform(firsts, lambda item: final_reading(item["text"], item["first"], schema))
 
 
-def _read(text: Column, schema: StructType) -> Column:
-    return F.from_json(text, StructType(list(schema)).add(_FLAW, "string"), _READ_OPTIONS)
-
-
-def _made_safe(valid_json: Column) -> Column:
+def made_safe(valid_json: Column) -> Column:
     """Rewrite the three things that Spark's reader mishandles, without changing the meaning.
 
     It respells a numeric symbol such as 7.50, so that is quoted. It spends minutes on expanding a
@@ -84,3 +84,7 @@ def _made_safe(valid_json: Column) -> Column:
     quoted = F.regexp_replace(valid_json, _BARE_SYMBOL, '$1"$2"')
     shortened = F.regexp_replace(quoted, _LONG_EXPONENT, r"$1\9999")
     return F.regexp_replace(shortened, _FIELD_NAME, "$1$2null,$2")
+
+
+def _read(text: Column, schema: StructType) -> Column:
+    return F.from_json(text, StructType(list(schema)).add(_FLAW, "string"), _READ_OPTIONS)

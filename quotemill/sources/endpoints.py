@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from quotemill.functions.jsontext import is_json
 from quotemill.workspace import materialize
 
 _RESPONSE = pa.schema(
@@ -30,9 +31,9 @@ def download_responses(
 ) -> DataFrame:
     """Request the ``url`` of each ``feed_id``, and return one fetch per feed, filed under ``ds``.
 
-    A request that fails ``attempts`` times, ``pause`` seconds apart, gives a null payload and an
-    ``error_text``; it neither stops the other feeds nor replaces an archived snapshot. The result
-    is stored before it is returned, because a second download would bring other prices.
+    A request that fails ``attempts`` times, ``pause`` seconds apart, or that brings no JSON, gets
+    an ``error_text``; it neither stops the other feeds nor replaces an archived snapshot. The
+    result is stored before it is returned, because a second download would bring other prices.
     """
 
     def download(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,6 +44,8 @@ def download_responses(
                 yield pa.RecordBatch.from_pylist([response], _RESPONSE)
 
     tasks = 4 * feeds.sparkSession.sparkContext.defaultParallelism
+    payload = F.col("body").cast("string")
+    not_json = F.when(~is_json(payload), "a response that is not JSON")
     fetches = (
         feeds.select("feed_id", "url")
         .repartition(tasks, "feed_id")
@@ -52,8 +55,8 @@ def download_responses(
             "feed_id",
             F.lit(ds).alias("ds"),
             "fetched_at",
-            F.col("body").cast("string").alias("payload"),
-            "error_text",
+            payload.alias("payload"),
+            F.coalesce("error_text", not_json).alias("error_text"),
         )
     )
     return materialize(fetches, "downloads")

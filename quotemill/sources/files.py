@@ -1,5 +1,6 @@
 """Small metadata operations on any file system that Spark can reach."""
 
+import re
 import uuid
 from contextlib import closing
 
@@ -12,6 +13,13 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def checked_name(name: str) -> str:
+    """``name``, if it can be one visible folder's name and so cannot lead to any other folder."""
+    if not re.fullmatch(r"[^\W_][-.\w]*", name):
+        raise ValueError(f"{name!r} must be letters and digits, with - . or _ after the first")
+    return name
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)

@@ -133,7 +133,7 @@ class BatchTable:
     def append(self, rows: DataFrame, batch: str) -> None:
         """Store the table's columns of ``rows`` as the batch with this name."""
         writer = rows.select(self.schema.names).write.partitionBy(self.partition_by)
-        writer.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+        writer.mode("overwrite").parquet(f"{self.path}/batch={files.checked_name(batch)}")
 
     def batches(self) -> list[str]:
         """The names of the stored batches."""

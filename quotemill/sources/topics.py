@@ -117,7 +117,7 @@ class FolderTopic:
 
         Offsets are unique and rise, with gaps. A delivery's messages share one ``published_at``.
         """
-        target = f"{self.path}/{delivery or uuid.uuid4().hex}"
+        target = f"{self.path}/{files.checked_name(delivery or uuid.uuid4().hex)}"
         if files.exists(self.spark, target):
             return
         start = self._next_offset()

@@ -95,7 +95,7 @@ class Consumer(StreamJob):
     def load(self, source: Source, name: str | None = None) -> None:
         """Process all retained messages as one bounded batch, which ``name`` makes repeatable."""
         self.history.create()
-        self.process(source.read(), Batch(name or uuid.uuid4().hex, 0))
+        self.process(source.read(), Batch(files.checked_name(name or uuid.uuid4().hex), 0))
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         """Quarantine the unfit messages, append the rest and record how that went."""

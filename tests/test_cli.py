@@ -95,9 +95,10 @@ def test_a_live_view_follows_the_topic(spark, run, published, tmp_path):
     assert tuples(board, "symbol", "messages") == [("A", 1), ("岚", 1)]
 
 
-def test_an_unreachable_feed_fails_the_capture_but_not_the_other_feeds(spark, run, tmp_path):
-    list_feeds(tmp_path, gone=None, fine=[])
-    with pytest.raises(SystemExit, match="1 feeds could not be downloaded"):
+def test_broken_feeds_fail_the_capture_but_not_the_other_feeds(spark, run, tmp_path):
+    list_feeds(tmp_path, gone=None, fine=[], garbled=None)
+    (tmp_path / "garbled").write_text("<html>made up for the test</html>")
+    with pytest.raises(SystemExit, match="2 feeds could not be downloaded"):
         run("capture --feeds @feeds.csv --archive @archive --date 2025-01-27 --attempts 1")
     archive = Archive(spark, str(tmp_path / "archive"))
     assert tuples(archive.read(), "feed_id", "payload") == [(1, "[]")]

@@ -153,6 +153,14 @@ def test_unknown_settings_are_refused(spark, topic, folder):
         Consumer(spark, folder).consume(topic, "middle")
 
 
+@pytest.mark.parametrize("name", ["../elsewhere", "_hidden", "two/levels"])
+def test_a_name_must_stay_inside_its_table(spark, topic, folder, name):
+    with pytest.raises(ValueError, match="letters and digits"):
+        send(topic, "A", delivery=name)
+    with pytest.raises(ValueError, match="letters and digits"):
+        Consumer(spark, folder).load(topic, name)
+
+
 def test_a_named_delivery_is_published_once(topic):
     for _ in range(2):
         send(topic, "A", delivery="monday")

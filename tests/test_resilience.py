@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark import TaskContext
@@ -72,7 +73,7 @@ def test_a_cluster_must_name_a_shared_folder():
 
 def test_a_scope_removes_its_own_scratch_and_no_other(spark):
     def stored_file():
-        return Path.from_uri(materialize(spark.range(1), "numbers").inputFiles()[0])
+        return Path(urlparse(materialize(spark.range(1), "numbers").inputFiles()[0]).path)
 
     outside = stored_file()
     with scratch_scope(spark):

@@ -18,7 +18,9 @@ def non_empty(fetches: DataFrame) -> DataFrame:
 
 def valid_fetches(fetches: DataFrame) -> DataFrame:
     """The fetches whose payload is one complete JSON value, error objects and ``[]`` included."""
-    return fetches.where(is_json(F.col("payload")))
+    # A plain filter would be moved ahead of a repartition that is there to share out this work.
+    once_if_valid = F.explode(F.when(is_json(F.col("payload")), F.array(F.lit(True))))
+    return fetches.withColumn("valid", once_if_valid).drop("valid")
 
 
 def last_fetches(fetches: DataFrame) -> DataFrame:

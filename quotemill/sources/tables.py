@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.schema import TICKER_COLUMNS, history_schema
@@ -15,11 +16,10 @@ _BATCH_BYTES_PER_CORE = 2 * _SPLIT_BYTES
 
 @dataclass(frozen=True)
 class InputTable:
-    """A named table with a fixed schema, and its unique ``key`` if it has one."""
+    """A named table with a fixed schema."""
 
     name: str
     schema: StructType | str
-    key: tuple[str, ...] = ()
 
     def path(self, data_dir: str) -> str:
         """Where the table lies."""
@@ -31,35 +31,38 @@ class InputTable:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table as it is stored, without any further columns that its folders are named by."""
-        schema = as_struct(self.schema)
-        return spark.read.schema(schema).parquet(self.path(data_dir)).to(schema)
+        return self._files(spark, data_dir).to(as_struct(self.schema))
 
     def spread(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table for work that costs far more per row than reading, such as parsing JSON.
 
         A table too small to give every core a split is dealt out first. No other is shuffled.
         """
-        return self._on_all_cores(self.read(spark, data_dir), data_dir)
+        return self._on_all_cores(self._files(spark, data_dir), data_dir)
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table's files as a stream, in no particular order and spread like `spread`."""
-        schema = as_struct(self.schema)
-        reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes(spark))
+        reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark))
         path = self.path(data_dir)
         if not files.is_folder(spark, path):
             # A file stream takes a single file only when it is named by a pattern.
             path = f"{data_dir}/{{{self.name}.parquet}}"
-        return self._on_all_cores(reader.parquet(path).to(schema), data_dir)
+        return self._on_all_cores(reader.schema(self.schema).parquet(path), data_dir)
 
     def append(self, rows: DataFrame, data_dir: str) -> None:
         """Add the table's columns of ``rows`` to it, as new files."""
         rows.to(as_struct(self.schema)).write.mode("append").parquet(self.path(data_dir))
 
+    def _files(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+
     def _on_all_cores(self, rows: DataFrame, data_dir: str) -> DataFrame:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         file_count, size = files.usage(rows.sparkSession, self.path(data_dir))
-        splits = max(file_count, size // _SPLIT_BYTES)
-        return rows.repartition(cores, *self.key) if splits < cores else rows
+        if max(file_count, size // _SPLIT_BYTES) < cores:
+            # Row numbers deal evenly whatever the keys, and need no sort as round-robin does.
+            rows = rows.repartition(cores, F.col("_metadata.row_index"))
+        return rows.to(as_struct(self.schema))
 
 
 def batch_bytes(spark: SparkSession) -> int:
@@ -70,12 +73,9 @@ def batch_bytes(spark: SparkSession) -> int:
 FETCHES = InputTable(
     "snapshot_fetches",
     "fetch_id bigint, feed_id bigint, ds date, fetched_at timestamp, payload string",
-    key=("fetch_id",),
 )
 MESSAGES = InputTable(
-    "ticker_messages",
-    "msg_offset bigint, feed_id bigint, published_at timestamp, value binary",
-    key=("msg_offset",),
+    "ticker_messages", "msg_offset bigint, feed_id bigint, published_at timestamp, value binary"
 )
 HISTORY = InputTable("ticker_history", history_schema(TICKER_COLUMNS))
 BATCH_LOG = InputTable(
@@ -84,7 +84,5 @@ BATCH_LOG = InputTable(
     "first_offset bigint, last_offset bigint, error_text string",
 )
 PAIRS = InputTable(
-    "trading_pairs",
-    "symbol string, base_asset string, quote_asset string, replaced_by string",
-    key=("symbol",),
+    "trading_pairs", "symbol string, base_asset string, quote_asset string, replaced_by string"
 )

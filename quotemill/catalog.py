@@ -3,7 +3,10 @@
 import inspect
 import pkgutil
 from collections.abc import Callable
+from datetime import UTC, date, datetime
 from importlib import import_module
+from types import UnionType
+from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
@@ -39,6 +42,25 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
+def parameter_value(job: Callable[..., DataFrame], name: str, text: str) -> object:
+    """``text`` as the value of one of the job's optional parameters; times are UTC by default."""
+    readers = {str: str, Literal: str, int: int, date: date.fromisoformat, datetime: _instant}
+    settable = {}
+    for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        kind = parameter.annotation
+        kind = get_args(kind)[0] if isinstance(kind, UnionType) else get_origin(kind) or kind
+        if kind in readers:
+            settable[parameter.name] = readers[kind]
+    if name not in settable:
+        raise ValueError(f"{job.__name__} takes {sorted(settable)}, not {name!r}")
+    return settable[name](text)
+
+
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
 def _is_job(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.catalog import LIVE_VIEWS, jobs
+from quotemill.catalog import LIVE_VIEWS, jobs, parameter_value
 from quotemill.plans.backfill import Backfill
 from quotemill.plans.capture import describe_responses
 from quotemill.plans.publish import publish_archived, resend_missing
@@ -108,7 +108,9 @@ def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a job over a folder of tables, and store its result or show the first rows."""
-    result = jobs()[options.job](spark, options.tables)
+    job = jobs()[options.job]
+    parameters = {name: parameter_value(job, name, text) for name, text in options.set}
+    result = job(spark, options.tables, **parameters)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -152,14 +154,12 @@ def _date_options(parser: argparse.ArgumentParser) -> None:
 def _topic_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--topic", required=True, help="a folder, or with --kafka a topic name")
     parser.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
-    parser.add_argument(
-        "--kafka-option",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("NAME", "VALUE"),
-        help="an option of Spark's Kafka connector, such as maxOffsetsPerTrigger",
-    )
+    _add_pairs(parser, "--kafka-option", "an option of Spark's Kafka connector")
+
+
+def _add_pairs(parser: argparse.ArgumentParser, flag: str, meaning: str) -> None:
+    metavar = ("NAME", "VALUE")
+    parser.add_argument(flag, nargs=2, action="append", default=[], metavar=metavar, help=meaning)
 
 
 def _folder_options(parser: argparse.ArgumentParser) -> None:
@@ -242,6 +242,7 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("job", choices=jobs(), metavar="JOB")
     added.add_argument("--tables", required=True, help="folder of the input tables")
     added.add_argument("--output", help="new folder for the result, as Parquet")
+    _add_pairs(added, "--set", "a parameter of the job's function, such as: cutoff 2025-03-01")
     added.epilog = _listing(jobs())
     return parser
 

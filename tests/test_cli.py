@@ -9,11 +9,13 @@ import pytest
 
 from quotemill import cli
 from quotemill.catalog import LIVE_VIEWS, jobs
+from quotemill.plans.maintenance import thin_out
 from quotemill.sources import endpoints
 from quotemill.sources.archive import Archive
 from quotemill.sources.history import JdbcHistory
+from quotemill.sources.tables import HISTORY
 from quotemill.sources.topics import FolderTopic
-from tests.support import assert_same_rows, day, stated, tuples
+from tests.support import assert_same_rows, at, day, stated, tuples
 
 
 @pytest.fixture
@@ -152,6 +154,14 @@ def test_a_job_stores_its_result(spark, run, odd_dir, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "movers")), stated("top_movers", odd_dir))
 
 
+def test_a_job_takes_its_parameters_from_the_command_line(spark, run, odd_dir, tmp_path):
+    run(f"run history_retention --tables {odd_dir} --set cutoff 2025-01-27 --set target @thinned")
+    expected = thin_out(HISTORY.read(spark, odd_dir), at())
+    assert_same_rows(spark.read.parquet(str(tmp_path / "thinned")), expected)
+    with pytest.raises(ValueError, match=r"takes \['first_start', 'start_from'\]"):
+        run(f"run start_from_latest --tables {odd_dir} --set start earliest")
+
+
 def test_the_help_describes_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "--help"])

@@ -1,12 +1,15 @@
 """Graph algorithms as repeated joins.
 
 Each pass is written to shared storage, which keeps plans short and lets the job outlive executors.
-The loops stop when the data says so; none has a limit on depth.
+The loops stop when the data says so; none has a limit on depth. The root of a giant component is a
+hot key in every join, so all of them go through `Lookup`.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.operators.lookup import Lookup
 from quotemill.workspace import materialize_measured
 
 
@@ -17,32 +20,7 @@ def follow_chains(successors: DataFrame) -> DataFrame:
     the product of the rows' ``factor`` (1 if there is no such column). Nodes whose chain runs into
     a loop are left out. Every pass doubles the distance covered.
     """
-    if "factor" not in successors.columns:
-        successors = successors.withColumn("factor", F.lit(1.0))
-    onward = successors.select(F.col("node").alias("target"), F.lit(True).alias("goes_on"))
-    chains = successors.join(onward, "target", "left").select(
-        "node",
-        "target",
-        F.lit(1).cast("long").alias("steps"),
-        "factor",
-        F.col("goes_on").isNotNull().alias("open"),
-    )
-    open_before = None
-    while True:
-        chains, counts = materialize_measured(chains, "chains", open=F.count_if("open"))
-        # Chains of all lengths up to the longest exist, so a pass that ends none leaves only loops.
-        if counts["open"] in (0, open_before):
-            return chains.where(~F.col("open")).drop("open")
-        open_before = counts["open"]
-        near, far = chains.where("open").alias("near"), chains.alias("far")
-        doubled = near.join(far, F.col("near.target") == F.col("far.node")).select(
-            "near.node",
-            "far.target",
-            (F.col("near.steps") + F.col("far.steps")).alias("steps"),
-            (F.col("near.factor") * F.col("far.factor")).alias("factor"),
-            "far.open",
-        )
-        chains = chains.where(~F.col("open")).unionByName(doubled)
+    return _chain_ends(successors).table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -58,18 +36,59 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, counts = materialize_measured(edges.distinct(), "edges", edges=F.count("*"))
         if not counts["edges"]:
             break
-        parents = edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("target"))
-        roots = follow_chains(parents).select("node", F.col("target").alias("component"))
+        ends = _chain_ends(edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("target")))
+        roots = Lookup(ends.table.select("node", F.col("target").alias("component")), ends.measures)
         hooks.append(roots)
         edges = _relabel(_relabel(edges, "a", roots), "b", roots)
 
-    components = edges.toDF("node", "component").limit(0)
+    if not hooks:
+        return edges.toDF("node", "component")
+    components = hooks.pop()
     for roots in reversed(hooks):
-        components = _relabel(roots, "component", components).unionByName(components)
-    return components
+        relabelled = _relabel(roots.table, "component", components)
+        components = Lookup.store(relabelled.unionByName(components.table), "components")
+    return components.table
+
+
+def merge_trees(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Within a task, join the nodes ``a`` and ``b``; ``roots`` holds each node's least relative."""
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(roots, jumped := roots[roots]):
+            roots[:] = jumped
+
+
+def _chain_ends(successors: DataFrame) -> Lookup:
+    factor = F.col("factor") if "factor" in successors.columns else F.lit(1.0)
+    rows = successors.select(
+        "node",
+        "target",
+        F.lit(1).cast("long").alias("steps"),
+        factor.alias("factor"),
+        F.lit(True).alias("open"),
+    )
+    open_before = None
+    while True:
+        chains = Lookup.store(rows, "chains", open=F.count_if("open"))
+        ended = chains.table.where(~F.col("open"))
+        # Chains of all lengths up to the longest exist, so a pass that ends none leaves only loops.
+        if chains.measures["open"] in (0, open_before):
+            return Lookup(ended.drop("open"), chains.measures)
+        open_before = chains.measures["open"]
+        onward = chains.renamed("target", "far", "far_steps", "far_factor", "far_open")
+        goes_on = F.col("far_steps").isNotNull()
+        doubled = onward.join(chains.table.where("open"), ["target"], "left").select(
+            "node",
+            F.when(goes_on, F.col("far")).otherwise(F.col("target")).alias("target"),
+            (F.col("steps") + F.coalesce("far_steps", F.lit(0))).alias("steps"),
+            (F.col("factor") * F.when(goes_on, F.col("far_factor")).otherwise(1)).alias("factor"),
+            (goes_on & F.col("far_open")).alias("open"),
+        )
+        rows = ended.unionByName(doubled)
 
 
-def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, roots: Lookup) -> DataFrame:
     """``rows`` with the nodes in ``column`` replaced by their roots, where they have one."""
-    joined = rows.join(roots.toDF(column, "root"), column, "left")
+    joined = roots.renamed(column, "root").join(rows, [column], "left")
     return joined.withColumn(column, F.coalesce("root", column)).select(rows.columns)

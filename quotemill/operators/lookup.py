@@ -1,45 +1,86 @@
 """Join rows to a table with one row per key, when a single key may hold a large share of them."""
 
 from collections.abc import Sequence
-from typing import Literal
+from dataclasses import dataclass
+from typing import Any, Literal, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.session import broadcast_limit, shuffle_partitions
-from quotemill.workspace import materialize
+from quotemill.workspace import materialize, materialize_measured
+
+JoinKind = Literal["inner", "left"]
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A stored table with one row per key, and what was measured on it.
+
+    ``measures`` always has the number of ``rows`` and their uncompressed ``bytes``.
+    """
+
+    table: DataFrame
+    measures: dict[str, Any]
+
+    @classmethod
+    def of(cls, table: DataFrame) -> Self:
+        """Measure a table that is already stored."""
+        sizes = [size.alias(name) for name, size in _sizes(table).items()]
+        return cls(table, table.agg(*sizes).first().asDict())
+
+    @classmethod
+    def store(cls, rows: DataFrame, label: str, **measures: Column) -> Self:
+        """Write ``rows`` to a scratch table and measure them on the way."""
+        return cls(*materialize_measured(rows, label, **_sizes(rows), **measures))
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether the table has no rows."""
+        return not self.measures["rows"]
+
+    def join(self, rows: DataFrame, keys: Sequence[str], how: JoinKind = "inner") -> DataFrame:
+        """Add the table's columns to the distinct ``rows`` with the same ``keys``.
+
+        A table within the session's limit is broadcast. Otherwise the rows of each hot key are
+        dealt over as many tasks as their share calls for, which takes one more pass over ``rows``.
+        """
+        if (self.measures["bytes"] or 0) <= broadcast_limit(rows.sparkSession):
+            return rows.join(F.broadcast(self.table), list(keys), how)
+
+        hot_keys = F.broadcast(_hot_keys(rows, keys))
+        salts = F.coalesce("salts", F.lit(1))
+        salted = rows.join(hot_keys, list(keys), "left").select(
+            *rows.columns, F.pmod(F.xxhash64(*rows.columns), salts).alias("salt")
+        )
+        copies = self.table.join(hot_keys, list(keys), "left").select(
+            *self.table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
+        )
+        return salted.join(copies, [*keys, "salt"], how).drop("salt")
+
+    def renamed(self, *columns: str) -> Self:
+        """The same table under other column names."""
+        return type(self)(self.table.toDF(*columns), self.measures)
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: Literal["inner", "left"] = "inner"
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinKind = "inner"
 ) -> DataFrame:
-    """Add the columns of ``lookup`` to the distinct ``rows`` with the same ``keys``.
+    """`Lookup.join` with a stored table that is needed only once."""
+    return Lookup.of(lookup).join(rows, keys, how)
 
-    ``lookup`` is measured first, uncompressed, so it should be a stored table. If it is within the
-    session's limit it is broadcast. Otherwise the rows of each hot key are dealt over as many tasks
-    as their share calls for.
-    """
-    size = lookup.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0]
-    if (size or 0) <= broadcast_limit(rows.sparkSession):
-        return rows.join(F.broadcast(lookup), list(keys), how)
 
-    hot_keys = F.broadcast(_hot_keys(rows, keys))
-    salts = F.coalesce("salts", F.lit(1))
-    salted = rows.join(hot_keys, list(keys), "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), salts).alias("salt")
-    )
-    copies = lookup.join(hot_keys, list(keys), "left").select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
-    )
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+def _sizes(table: DataFrame) -> dict[str, Column]:
+    spelled_out = F.struct(*table.columns).cast("string")
+    return {"rows": F.count("*"), "bytes": F.sum(F.octet_length(spelled_out))}
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that need several ``salts``, each worth an eighth of a shuffle partition.
+    """The keys that need several ``salts``, each worth a 32nd of a shuffle partition.
 
-    The salts add up to at most eight per partition, which bounds the size of this table.
+    The salts add up to at most 32 per partition, which bounds the size of this table.
     """
-    all_salts = 8 * shuffle_partitions(rows.sparkSession)
+    all_salts = 32 * shuffle_partitions(rows.sparkSession)
     counts = rows.groupBy(*keys).agg(F.count("*").alias("size"))
     salts = F.floor(all_salts * F.col("size") / counts.agg(F.sum("size")).scalar())
     return materialize(counts.select(*keys, salts.alias("salts")).where("salts > 1"), "hot-keys")

@@ -66,7 +66,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def materialize_measured(
-    rows: DataFrame, label: str, **measures: Column
+    rows: DataFrame, label: str, /, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and also evaluate aggregate ``measures`` during the same pass."""
     observation = Observation()

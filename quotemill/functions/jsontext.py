@@ -1,17 +1,33 @@
-"""Strict checks and lossless splitting of JSON text.
+"""Strict checks and lossless splitting of JSON text, of any size and depth.
 
 Spark's JSON functions are lenient: they stop after the first value without looking at what
-follows, and they pass nested numbers through a double. Neither will do for an archive of prices.
+follows, and they pass nested numbers through a double. They also give up on very long names and
+numbers and on deep nesting. None of that will do for an archive of prices.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Reader options that turn off Spark's extensions to the JSON standard.
+# Reader options that turn off Spark's extensions to the JSON standard, and lift its limits.
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+UNLIMITED = STRICT | dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
 
 _STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
-_VERBATIM_DEPTH = 8
+_VALID_START_OF_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+("?)'
+
+# After any separators: a container with none inside, a string, another scalar, or a lone bracket.
+_FLAT_CONTAINER = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING})*+[\]}}]'
+_INNER_BRACKET = r"[\[{]|[\]}](?!\s*\z)"
+_TOKEN = rf"{_FLAT_CONTAINER}|{_STRING}|[-+.\w]++|{_INNER_BRACKET}"
+_INNER_TOKEN = rf"\G(?:\A\s*[\[{{])?+([\s,:]*+(?:{_TOKEN}))"
+_SEPARATORS = " \t\r\n,:"
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` evaluated once however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]
 
 
 def is_json(text: Column) -> Column:
@@ -19,11 +35,16 @@ def is_json(text: Column) -> Column:
 
     The text is read as the first item of an array whose second item is the text's own hash. The
     hash comes out second only if the text is one value with nothing missing and nothing after it.
+
+    A text that fails may merely exceed the reader's limits. Its shape is then skipped over, which
+    has no limit, once in an array and once in an object; only a single value fits into both.
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
-    second = F.get(F.from_json(sealed, "array<string>", STRICT), 1)
-    return F.coalesce(F.is_valid_utf8(text) & (second == seal), F.lit(False))
+    reads_whole = F.get(F.from_json(sealed, "array<string>", STRICT), 1) == seal
+    twice = F.format_string('{"a":[%1$s],"b":%1$s,"seal":"%2$s"}', blank_strings(text), seal)
+    skips_whole = F.from_json(twice, "seal string", UNLIMITED)["seal"] == seal
+    return F.coalesce(F.is_valid_utf8(text) & (reads_whole | skips_whole), F.lit(False))
 
 
 def json_kind(text: Column) -> Column:
@@ -31,54 +52,55 @@ def json_kind(text: Column) -> Column:
     return (
         F.when(~is_json(text), "invalid")
         .when(text.rlike(r"\A\s*\["), "array")
-        .when(text.rlike(r"\A\s*\{"), "object")
+        .when(opens_object(text), "object")
         .otherwise("scalar")
     )
 
 
+def opens_object(text: Column) -> Column:
+    """Whether ``text`` begins like a JSON object."""
+    return text.rlike(r"\A\s*\{")
+
+
 def has_elements(valid_json: Column) -> Column:
     """Whether a valid JSON text is an array with at least one element."""
     return valid_json.rlike(r"\A\s*\[\s*+[^\]]")
 
 
-def blank_strings(valid_json: Column) -> Column:
-    """A valid JSON text with every name and string emptied, which leaves only its shape."""
-    return F.regexp_replace(valid_json, _STRING, '""')
+def blank_strings(text: Column) -> Column:
+    """``text`` with every name and string emptied, which leaves its shape and any flaw in it."""
+    return F.regexp_replace(text, _VALID_START_OF_STRING, '"$1')
 
 
-def array_elements(valid_array: Column) -> Column:
-    """The JSON text of each element of a valid JSON array, in order.
+def items(valid_container: Column) -> Column:
+    """The verbatim texts of a valid array's elements, or of an object's names and values in turn.
 
-    Elements are cut out verbatim, so that bare numbers keep every digit. An array with an element
-    nested too deeply for the pattern is serialised anew by Spark's reader instead.
+    Every token but a lone closing bracket opens something, and every token but a lone opening
+    bracket closes something. An item ends where the n-th closing comes before the next opening.
     """
-    verbatim = F.regexp_extract_all(valid_array, F.lit(_element_pattern()), 1)
 
-    def complete(elements: Column) -> Column:
-        too_deep = F.array_contains(elements, "")
-        return F.when(too_deep, _reserialised_elements(valid_array)).otherwise(elements)
+    def grouped(tokens: Column) -> Column:
+        def places(fits: Callable[[Column], Column]) -> Column:
+            return F.array_compact(F.transform(tokens, lambda token, at: F.when(fits(token), at)))
 
-    # Passing the matches through a one-item array evaluates the pattern only once.
-    return F.transform(F.array(verbatim), complete)[0]
+        def between(marks: Column) -> Column:
+            opens, closes = marks["opens"], marks["closes"]
+            firsts = F.filter(opens, lambda at, n: (n == 0) | (F.get(closes, n - 1) < at))
+            lasts = F.filter(closes, lambda at, n: F.coalesce(F.get(opens, n + 1), at + 1) > at)
+            return F.zip_with(firsts, lasts, joined)
 
+        def joined(first: Column, last: Column) -> Column:
+            parts = F.transform(F.sequence(first, last), lambda at: tokens[at])
+            return F.ltrim(F.concat_ws("", parts), F.lit(_SEPARATORS))
 
-def _element_pattern() -> str:
-    """Captures one array element after another, or nothing in place of one that is too deep."""
-    container = "(?!)"
-    for _ in range(_VERBATIM_DEPTH):
-        container = rf'[\[{{](?:[^"\[\]{{}}]+|{_STRING}|{container})*+[\]}}]'
-    return rf"\G\s*+[\[,]\s*+({container}|{_STRING}|[-+.\w]++|(?=[\[{{]))"
+        opens = places(lambda token: ~F.ltrim(token, F.lit(_SEPARATORS)).isin("]", "}"))
+        closes = places(lambda token: ~(token.endswith("[") | token.endswith("{")))
+        return let(F.struct(opens.alias("opens"), closes.alias("closes")), between)
 
+    return let(F.regexp_extract_all(valid_container, F.lit(_INNER_TOKEN), 1), grouped)
 
-def _reserialised_elements(valid_array: Column) -> Column:
-    """The elements as Spark's reader writes them, with the quotes put back on strings."""
 
-    def as_json(element: Column, blanked: Column) -> Column:
-        quoted = F.regexp_replace(F.to_json(F.array(element)), r"\A\[|\]\z", "")
-        return F.when(blanked == "", quoted).otherwise(F.coalesce(element, F.lit("null")))
-
-    return F.zip_with(
-        F.from_json(valid_array, "array<string>"),
-        F.from_json(blank_strings(valid_array), "array<string>"),
-        as_json,
-    )
+def member_names(members: Column) -> Column:
+    """The decoded names among an object's `items`."""
+    quoted = F.concat_ws(",", F.filter(members, lambda _, at: at % 2 == 0))
+    return F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<string>", UNLIMITED)

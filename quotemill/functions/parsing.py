@@ -2,31 +2,38 @@
 
 An absent or unreadable field is null and leaves the others alone; all are null unless the text is
 one complete JSON object. The work has two steps, so that a plain, flawless object is parsed just
-once and only the rare other texts are validated in full and parsed a second time.
+once. Only the rare other texts are validated in full, cut down to the wanted fields and read again.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotemill.functions.jsontext import STRICT, is_json
+from quotemill.functions.jsontext import (
+    STRICT,
+    UNLIMITED,
+    is_json,
+    items,
+    let,
+    member_names,
+    opens_object,
+)
+from quotemill.functions.numeric import clip
 from quotemill.schema import INTEGER_FIELDS, TICKER_FIELDS
 
 _FLAW = "flaw"
-_READ_OPTIONS = {**STRICT, "columnNameOfCorruptRecord": _FLAW}
 
 # An object whose only closing brace ends the text, and which holds no very long exponent.
 _PLAIN_OBJECT = r"\A\{[^}eE]*(?:[eE](?![-+,\d]{5})[^}eE]*)*+\}\s*\z"
 
-# Any letter of a name may be written as an escape.
-_NAME = r'"(?:\w|\\u)++"'
-_SYMBOL = '"' + "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in "symbol") + '"'
-_FIELD_NAME = rf"([{{,]\s*)({_NAME}\s*:)"
-_BARE_SYMBOL = rf"([{{,]\s*{_SYMBOL}\s*:\s*)(-?\d[-+.\deE]*)"
-_LONG_EXPONENT = rf'([{{,]\s*(?!{_SYMBOL}){_NAME}\s*:\s*"?[-+.,\d]++[eE][-+]?)0*[1-9]\d{{4,}}'
+# What Spark's reader makes of a number or an array that it is asked to read as a string.
+_RESPELLED = r'\A(?:\[|(?:[-.\dE]+|"-?Infinity")\z)'
 
-# What Spark's reader makes of a number that it is asked to read as a string.
-_RESPELLED_NUMBER = r'\A(?:[-.\dE]+|"-?Infinity")\z'
+# Sign, whole part, fraction and exponent. No digit beyond the first 48 can affect a typed value.
+_NUMBER = r'\A"?([-+]?)(?=\.?\d)0*+(\d*+)\.?(\d*+)(?:[eE]([-+]?\d++))?"?\z'
+_DIGITS = 48
 
 # Fourteen digits of milliseconds stay within the calendar.
 _INTEGER = r"(?:-1|0|[1-9]\d{0,13}+)"
@@ -49,15 +56,16 @@ def has_usual_layout(text: Column) -> Column:
 def first_reading(text: Column, schema: StructType) -> Column:
     """The fields of a plain object, followed by a mark of any flaw; null for other texts."""
     is_plain = text.rlike(_PLAIN_OBJECT) & F.is_valid_utf8(text)
-    return F.when(is_plain, _read(text, schema))
+    return F.when(is_plain, _read(text, schema, STRICT))
 
 
 def final_reading(text: Column, first: Column, schema: StructType) -> Column:
     """The ``first`` reading if it is flawless, and else a careful one of the same shape."""
     flawless = first.isNotNull() & first[_FLAW].isNull()
     if "symbol" in schema.names:
-        flawless &= ~first["symbol"].rlike(_RESPELLED_NUMBER)
-    return F.when(flawless, first).when(is_json(text), _read(made_safe(text), schema))
+        flawless &= ~first["symbol"].rlike(_RESPELLED)
+    careful = _read(made_safe(text, schema.names), schema, UNLIMITED)
+    return F.when(flawless, first).when(opens_object(text) & is_json(text), careful)
 
 
 def fields_of(reading: Column) -> Column:
@@ -73,18 +81,57 @@ def read_each(texts: Column, schema: StructType) -> Column:
     return F.transform(firsts, lambda item: final_reading(item["text"], item["first"], schema))
 
 
-def made_safe(valid_json: Column) -> Column:
-    """Rewrite the three things that Spark's reader mishandles, without changing the meaning.
+def made_safe(valid_object: Column, fields: Sequence[str]) -> Column:
+    """An object of just the last top-level value of each of ``fields``, with the same meaning.
 
-    It respells a numeric symbol such as 7.50, so that is quoted. It spends minutes on expanding a
-    number like 1e99999999, so such exponents are shortened to one that overflows, or vanishes, just
-    the same. It keeps the earlier value of a repeated name if the last one is unreadable, so each
-    field is first set to null.
+    This takes away all that Spark's reader mishandles. It keeps the earlier value of a repeated
+    name if the last one is unreadable, respells a symbol that is no string, and fails, or takes
+    minutes, on long names, deep nesting and numbers such as 1e99999999.
     """
-    quoted = F.regexp_replace(valid_json, _BARE_SYMBOL, '$1"$2"')
-    shortened = F.regexp_replace(quoted, _LONG_EXPONENT, r"$1\9999")
-    return F.regexp_replace(shortened, _FIELD_NAME, "$1$2null,$2")
+
+    def member(field: Column, value: Column) -> Column:
+        as_string = F.regexp_replace(F.to_json(F.array(value)), r"\A\[|\]\z", "")
+        symbol = F.when(value.startswith('"') | (value == "null"), value).otherwise(as_string)
+        safe = (
+            F.when(field == "symbol", symbol)
+            .when(value.startswith("[") | value.startswith("{"), "false")
+            .when(value.rlike(rf".{{{_DIGITS}}}|[eE][-+,\d]{{4}}"), _shortened(value))
+            .otherwise(value)
+        )
+        return F.when(value.isNotNull(), F.concat(F.lit('"'), field, F.lit('":'), safe))
+
+    def rebuilt(members: Column) -> Column:
+        def last_values(backwards: Column) -> Column:
+            places = F.transform(wanted, lambda field: F.array_position(backwards, field))
+            return F.transform(places, lambda n: F.get(members, F.size(members) + 1 - 2 * n))
+
+        values = let(F.reverse(member_names(members)), last_values)
+        listed = F.concat_ws(",", F.zip_with(wanted, values, member))
+        return F.concat(F.lit("{"), listed, F.lit("}"))
+
+    wanted = F.split(F.lit(",".join(fields)), ",")
+    return let(items(valid_object), rebuilt)
+
+
+def _shortened(value: Column) -> Column:
+    """A short number that is typed as the long one is; any other value as it is."""
+
+    def rewritten(parts: Column) -> Column:
+        sign, whole, fraction, exponent = (parts[group] for group in range(4))
+        digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+        power = F.coalesce(exponent.try_cast("double"), F.lit(0))
+        power = clip(power + F.length(digits) - F.length(fraction), 99).cast("int")
+        return F.format_string('"%s0.%se%d"', sign, F.left(digits, F.lit(_DIGITS)), power)
+
+    plain = F.translate(value, ",", "")
+    parts = F.split(F.regexp_replace(plain, _NUMBER, "$1;$2;$3;$4"), ";")
+    return (
+        F.when(value.rlike(r"\A-?\d++\z"), F.left(value, F.lit(_DIGITS)))
+        .when(plain.rlike(_NUMBER), let(parts, rewritten))
+        .otherwise(value)
+    )
 
 
-def _read(text: Column, schema: StructType) -> Column:
-    return F.from_json(text, StructType(list(schema)).add(_FLAW, "string"), _READ_OPTIONS)
+def _read(text: Column, schema: StructType, options: Mapping[str, str]) -> Column:
+    marked = StructType(list(schema)).add(_FLAW, "string")
+    return F.from_json(text, marked, {**options, "columnNameOfCorruptRecord": _FLAW})

@@ -6,7 +6,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.jsontext import array_elements, has_elements, is_json
+from quotemill.functions.jsontext import has_elements, is_json, items
 from quotemill.functions.parsing import read_each
 from quotemill.schema import ticker_schema
 
@@ -70,4 +70,4 @@ def pick_elements(snapshots: DataFrame) -> DataFrame:
 @cache
 def _elements() -> Column:
     payload = F.col("payload")
-    return F.when(has_elements(payload), array_elements(payload))
+    return F.when(has_elements(payload), items(payload))

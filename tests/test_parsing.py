@@ -15,6 +15,8 @@ from quotemill.functions.parsing import has_usual_layout
 from quotemill.operators.snapshots import split_snapshots, valid_fetches
 from quotemill.operators.tickers import accepted_tickers, history_messages, unfit_messages
 from quotemill.plans import stages
+from quotemill.plans.backfill import backfill
+from quotemill.plans.publish import publish_snapshot, snapshot_to_history
 from quotemill.quality.messages import count_field_losses, observed_fields, oversized_volumes
 from quotemill.schema import INTEGER_FIELDS, TICKER_COLUMNS, TICKER_FIELDS
 from quotemill.sources.tables import HISTORY
@@ -29,6 +31,7 @@ from tests.support import (
     stated,
     stored,
     tuples,
+    write_tables,
 )
 
 DECIMAL_READINGS = {
@@ -49,6 +52,16 @@ DECIMAL_READINGS = {
     "1e99999999": None,
     '"1e-99999999"': "0",
     '"1e000002"': "100",
+    '"0e99999999"': "0",
+    "9" * 1001: None,
+    "-0." + "3" * 5000: "-0.33333333",
+    "25" + "0" * 2000 + "e-2001": "2.5",
+    f'"0.{"0" * 2000}1,5E+2002"': "15",
+    f'"0.000000004{"9" * 100}"': "0",
+    f'"1e-{"9" * 400}"': "0",
+    "[" * 3000 + "]" * 3000: None,
+    f'"1", "{"n" * 50_001}": 2': "1",
+    f'"x", "deep": {"[" * 999}{"]" * 999}': None,
     '"abc"': None,
     '"NaN"': None,
     '""': None,
@@ -72,6 +85,7 @@ TIME_READINGS = {
     "-62135596801000": None,
     "-9223372036854775808": None,
     "9223372036854775808": None,
+    "1" * 1001: None,
     '"1738022399999"': None,
     "1738022399999.0": None,
 }
@@ -85,6 +99,9 @@ SYMBOL_READINGS = {
     b'{"symbol": 1e400}': "1e400",
     b'{"symbol": "007"}': "007",
     b'{"symbol": true}': "true",
+    b'{"symbol": [1.50]}': "[1.50]",
+    b'{"symbol": "[1.50]"}': "[1.50]",
+    b'{"symbol": {"a":1, "symbol": "\\n"}}': '{"a":1, "symbol": "\\n"}',
     b'{"symbol": "\\u5c9a"}': "岚",
     b'{"symbol": "1E99999"}': "1E99999",
     b' \n{"symbol": "A"}\r\n': "A",
@@ -110,6 +127,10 @@ REJECTIONS = {
     b'{"symbol": "\xff"}': "not_json",
     b'\xef\xbb\xbf{"symbol": "A"}': "not_json",
     b"1, 2": "not_json",
+    b'1, "a": 2': "not_json",
+    b'1], "a": [2': "not_json",
+    b"[" * 2000 + b"]" * 1999: "not_json",
+    b"[" * 2000 + b"]" * 2000: "not_object",
     b'[{"symbol": "A"}]': "not_object",
     b'"code"': "not_object",
     b"null": "not_object",
@@ -191,6 +212,22 @@ def test_elements_are_cut_out_verbatim(spark):
     assert tuples(split_snapshots(fetches), "pos", "json") == list(enumerate(elements))
 
 
+@pytest.mark.parametrize("depth", [9, 200, 5000])
+def test_no_element_affects_another_on_any_way_into_history(spark, tmp_path, depth):
+    elements = [
+        '{"symbol":"A","lastPrice":123456789012.12345678}',
+        '{"symbol":7.50}',
+        f'{{"symbol":"B","x":{"[" * depth}{"]" * depth},"lastPrice":1}}',
+        f'{{"symbol":"C","{"n" * 60_000}":0,"lastPrice":{"9" * 1001}}}',
+    ]
+    data_dir = write_tables(tmp_path, snapshot_fetches=[fetch(1, f"[{','.join(elements)}]")])
+    assert tuples(stages.explode_snapshot(spark, data_dir), "pos", "json") == [*enumerate(elements)]
+    assert tuples(publish_snapshot(spark, data_dir), "pos", "message") == [*enumerate(elements)]
+    expected = [("7.50", None), ("A", Decimal("123456789012.12345678")), ("B", 1), ("C", None)]
+    for job in (backfill, snapshot_to_history):
+        assert tuples(job(spark, data_dir), "symbol", "last_price") == expected
+
+
 def test_deep_and_long_elements_survive_splitting(spark):
     deep = "bottom"
     for _ in range(40):
@@ -245,7 +282,7 @@ def test_exploded_view_holds_every_element_of_every_array(spark, odd_dir):
     ("field", "overflowed", "unreadable"),
     [
         ("volume", ['"1,000,000,000,000"', "1e12", "-1e400", '"1e99999999"'], ['""', '" 1"', "{}"]),
-        ("count", ["9223372036854775808"], ['"9223372036854775808"', '"5"', "5.0", "1e30"]),
+        ("count", [str(2**63), "9" * 1001], ['"9223372036854775808"', '"5"', "5.0", "1e30"]),
     ],
 )
 def test_field_losses_tell_overflow_from_nonsense(spark, field, overflowed, unreadable):

@@ -19,7 +19,8 @@ from quotemill.session import build_session
 from quotemill.sources.archive import Archive
 from quotemill.sources.endpoints import download_responses
 from quotemill.sources.history import JdbcHistory, RepeatableJdbcHistory, parquet_history
-from quotemill.sources.response_files import read_response_files, write_response_files
+from quotemill.sources.object_store import ObjectStore
+from quotemill.sources.response_files import read_response_files, sync_response_files
 from quotemill.sources.tables import FETCHES
 from quotemill.sources.topics import FolderTopic, KafkaTopic
 from quotemill.streaming.consumer import Consumer
@@ -28,7 +29,10 @@ from quotemill.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
+# Secrets come from the environment, so that they show in no process list.
 PASSWORD_VARIABLE = "QUOTEMILL_JDBC_PASSWORD"
+SECRET_KEY_VARIABLE = "QUOTEMILL_STORE_SECRET_KEY"
+_SECRET_PARAMETERS = {"password": PASSWORD_VARIABLE, "secret_key": SECRET_KEY_VARIABLE}
 
 
 def capture(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -53,9 +57,12 @@ def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def export(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Save the snapshots of the archived dates as plain JSON files."""
+    """Mirror the archived dates as plain JSON files, sending only new and changed ones."""
     archive, first, last = _archived_range(spark, options)
-    write_response_files(archive.read(first, last), options.responses)
+    credentials = options.access_key, os.environ.get(SECRET_KEY_VARIABLE)
+    store = ObjectStore.at(spark, options.responses, options.endpoint, *credentials)
+    actions = sync_response_files(archive.read(first, last), store).groupBy("action").count()
+    log.info("exported: %s", dict(actions.collect()))
 
 
 def publish(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -110,6 +117,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a job over a folder of tables, and store its result or show the first rows."""
     job = jobs()[options.job]
     parameters = {name: parameter_value(job, name, text) for name, text in options.set}
+    for name in _SECRET_PARAMETERS.keys() & inspect.signature(job).parameters.keys():
+        parameters.setdefault(name, os.environ.get(_SECRET_PARAMETERS[name]))
     result = job(spark, options.tables, **parameters)
     if options.output:
         result.write.parquet(options.output)
@@ -136,7 +145,8 @@ def _consumer(spark: SparkSession, options: argparse.Namespace) -> Consumer:
     if options.jdbc_url:
         password = os.environ.get(PASSWORD_VARIABLE)
         kind = RepeatableJdbcHistory if options.repeatable else JdbcHistory
-        history = kind(spark, options.jdbc_url, options.history, options.user, password)
+        table = options.jdbc_url, options.history, options.user, password, options.connections
+        history = kind(spark, *table, {"driver": options.driver_class, **dict(options.jdbc_option)})
     else:
         history = parquet_history(spark, options.history)
     return Consumer(spark, options.folder, history, options.on_error)
@@ -170,6 +180,9 @@ def _history_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--history", required=True, help="a folder, or with --jdbc-url a table")
     parser.add_argument("--jdbc-url", help="address of the database")
     parser.add_argument("--user", help=f"database user; the password is in ${PASSWORD_VARIABLE}")
+    parser.add_argument("--driver-class", help="JDBC driver, such as org.postgresql.Driver")
+    parser.add_argument("--connections", type=int, default=16, help="database connections at once")
+    _add_pairs(parser, "--jdbc-option", "a further option of Spark's JDBC source")
     parser.add_argument(
         "--repeatable",
         action="store_true",
@@ -215,7 +228,9 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--report", help="new folder for a table of each file's size and JSON kind")
 
     added = command(export, _archive_options, _date_options)
-    added.add_argument("--responses", required=True, help="folder for <feed_id>/<date>.json files")
+    added.add_argument("--responses", required=True, help="folder or s3a:// URI for the files")
+    added.add_argument("--endpoint", help="address of the object store, if not as set for Spark")
+    added.add_argument("--access-key", help=f"its key; the secret is in ${SECRET_KEY_VARIABLE}")
 
     command(publish, _archive_options, _date_options, _topic_options, _name_options)
     command(resend, _archive_options, _date_options, _topic_options)

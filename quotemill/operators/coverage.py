@@ -6,16 +6,16 @@ Equal blocks are merged, however many ranges overlap there, and a position looks
 of each size that it lies in. That is an equi-join with at most one match per size.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.lookup import join_lookup
-from quotemill.workspace import materialize_measured
+from quotemill.operators.lookup import Lookup
 
 _BITS_PER_LEVEL = 4
 _LAST_IN_GROUP = 2**_BITS_PER_LEVEL - 1
+_BITS_PER_MASK = 6
 _WIDEST_SHIFT = 60
 
 
@@ -29,37 +29,83 @@ def least_over_covering(
     """
     values = [name for name in ranges.columns if name not in (*keys, first, last)]
     least = [F.min(name).alias(name) for name in values]
-    ranges = ranges.where(F.col(first) <= F.col(last))
-
-    # Too generous by up to a bit, so that rounding in the logarithm cannot hide a level.
-    length = F.coalesce(F.try_subtract(last, first).cast("double"), F.lit(2.0**64)) + 1
-    widest = F.least(F.floor(F.log2(length) + 0.001).cast("int"), F.lit(_WIDEST_SHIFT))
     blocks = (
-        ranges.withColumn("shift", _each_shift_up_to(widest))
-        .withColumn("block", F.explode(_outer_blocks(F.col(first), F.col(last), F.col("shift"))))
+        _by_level(ranges, first, last, _BITS_PER_LEVEL)
+        .withColumn("block", F.explode(_outer_blocks(F.col("low"), F.col("high"))))
         .groupBy(*keys, "shift", "block")
         .agg(*least)
     )
-    blocks, found = materialize_measured(blocks, "blocks", widest=F.max("shift"))
-    lookups = points.withColumn("shift", _each_shift_up_to(F.lit(found["widest"] or 0)))
+    blocks = Lookup.store(blocks, "blocks", widest=F.max("shift"))
+    shifts = list(range(0, (blocks.measures["widest"] or 0) + 1, _BITS_PER_LEVEL))
+    lookups = points.withColumn("shift", F.explode(F.lit(shifts)))
     lookups = lookups.withColumn("block", _block_of(F.col(position), F.col("shift")))
-    matches = join_lookup(lookups, blocks, [*keys, "shift", "block"], "left")
+    matches = blocks.join(lookups, [*keys, "shift", "block"], "left")
     return matches.groupBy(points.columns).agg(*least)
 
 
-def _each_shift_up_to(widest: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), widest, F.lit(_BITS_PER_LEVEL)))
+def with_coverage(
+    points: DataFrame,
+    ranges: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    first: str,
+    last: str,
+    kinds: Mapping[str, Column],
+) -> DataFrame:
+    """Add to each point, for each of ``kinds``, whether a range that meets its condition covers it.
+
+    A flag needs no value per block, so 64 neighbouring blocks merge into one bit mask. A point then
+    takes one lookup per block size in use, mostly one or two, and is neither copied nor regrouped.
+    """
+    low, high, group = F.col("low"), F.col("high"), F.col("group")
+    start = F.shiftleft(group, _BITS_PER_MASK)
+    ones = F.lit(-1).cast("long")
+    from_low = F.call_function("shiftleft", ones, F.greatest(low, start) - start)
+    to_high = F.call_function("shiftrightunsigned", ones, start + 63 - F.least(high, start + 63))
+    mask = from_low.bitwiseAND(to_high)
+    ends = F.array(F.shiftright(low, _BITS_PER_MASK), F.shiftright(high, _BITS_PER_MASK))
+    masks = (
+        _by_level(ranges, first, last, _BITS_PER_MASK)
+        .withColumn("group", F.explode(ends))
+        .groupBy(*keys, "shift", "group")
+        .agg(F.array(*(F.bit_or(F.when(kind, mask)) for kind in kinds.values())).alias("masks"))
+    )
+    masks = Lookup.store(masks, "masks", shifts=F.collect_set("shift"))
+
+    points = points.withColumns(dict.fromkeys(kinds, F.lit(False)))
+    for shift in masks.measures["shifts"]:
+        block = F.shiftright(position, shift)
+        lookup = {"shift": F.lit(shift), "group": F.shiftright(block, _BITS_PER_MASK)}
+        bits = (F.bit_get(F.get("masks", n), block.bitwiseAND(63)) for n in range(len(kinds)))
+        flags = {name: F.col(name) | bit.eqNullSafe(1) for name, bit in zip(kinds, bits)}
+        joined = masks.join(points.withColumns(lookup), [*keys, *lookup], "left")
+        points = joined.withColumns(flags).select(points.columns)
+    return points
+
+
+def _by_level(ranges: DataFrame, first: str, last: str, bits: int) -> DataFrame:
+    """Each range once per ``shift``, with the blocks ``low`` to ``high`` that lie wholly inside."""
+    # Too generous by up to a bit, so that rounding in the logarithm cannot hide a level.
+    length = F.coalesce(F.try_subtract(last, first).cast("double"), F.lit(2.0**64)) + 1
+    widest = F.least(F.floor(F.log2(length) + 0.001).cast("int"), F.lit(_WIDEST_SHIFT))
+    shift = F.col("shift")
+    size = F.call_function("shiftleft", F.lit(1).cast("long"), shift)
+    low = _block_of(F.col(first), shift) + (F.pmod(first, size) != 0).cast("long")
+    high = _block_of(F.col(last), shift) - (F.pmod(last, size) != size - 1).cast("long")
+    return (
+        ranges.where(F.col(first) <= F.col(last))
+        .withColumn("shift", F.explode(F.sequence(F.lit(0), widest, F.lit(bits))))
+        .withColumns({"low": low, "high": high})
+        .where(F.col("low") <= F.col("high"))
+    )
 
 
 def _block_of(position: Column, shift: Column) -> Column:
     return F.call_function("shiftright", position, shift)
 
 
-def _outer_blocks(first: Column, last: Column, shift: Column) -> Column:
+def _outer_blocks(low: Column, high: Column) -> Column:
     """The blocks of one size at the two ends of a range; larger blocks cover what lies between."""
-    size = F.call_function("shiftleft", F.lit(1).cast("long"), shift)
-    low = _block_of(first, shift) + (F.pmod(first, size) != 0).cast("long")
-    high = _block_of(last, shift) - (F.pmod(last, size) != size - 1).cast("long")
     head = F.sequence(low, F.least(high, low.bitwiseOR(_LAST_IN_GROUP)))
     tail = F.sequence(F.greatest(low, high.bitwiseAND(~_LAST_IN_GROUP)), high)
-    return F.when(low <= high, F.array_union(head, tail))
+    return F.array_union(head, tail)

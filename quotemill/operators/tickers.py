@@ -4,7 +4,8 @@ Every step is a projection, so the chain needs no shuffle and serves batches and
 Columns that a step does not know, such as a message's offset, pass through it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from quotemill.functions.parsing import fields_of, final_reading, first_reading,
 from quotemill.functions.tickers import is_rising, rejection_reason, ticker_json
 from quotemill.functions.times import timestamp_from_millis
 from quotemill.schema import AMOUNT, COLUMN_OF_FIELD, HISTORY_COLUMNS, TICKER_FIELDS, ticker_schema
+from quotemill.workspace import cached
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -103,24 +105,33 @@ def accepted(tickers: DataFrame) -> DataFrame:
     return tickers.where(F.col("symbol").isNotNull()).drop("json", "value")
 
 
-def rejected(records: DataFrame, require_time: bool = False) -> DataFrame:
-    """The records of a ``json`` column that may not enter history, with a ``reason``.
+def with_reason(tickers: DataFrame, require_time: bool = False) -> DataFrame:
+    """Add to typed records the ``reason`` why each may not enter history; null if it may.
 
-    Tables keyed by time pass ``require_time`` to set aside the undated tickers as well. Records in
-    the usual layout are fit for certain, so only the others are parsed.
+    Tables keyed by time pass ``require_time`` to set aside the undated tickers as well.
     """
-    unusual = records.where(~has_usual_layout(F.col("json")))
-    tickers = type_tickers(unusual, ["close_time"] if require_time else [])
-    unfit = F.col("symbol").isNull()
-    if require_time:
-        unfit |= F.col("close_time").isNull()
-    return tickers.where(unfit).select(*records.columns, _reason().alias("reason"))
+    return tickers.withColumn("reason", _reason(require_time))
 
 
 @cache
-def _reason() -> Column:
-    no_symbol = F.col("symbol").isNull()
-    return F.when(no_symbol, rejection_reason(F.col("json"))).otherwise("no_close_time")
+def _reason(require_time: bool) -> Column:
+    reason = F.when(F.col("symbol").isNull(), rejection_reason(F.col("json")))
+    return reason.when(F.col("close_time").isNull(), "no_close_time") if require_time else reason
+
+
+@contextmanager
+def sorted_out(
+    messages: DataFrame, require_time: bool = False
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Within a ``with`` block, the tickers that may enter history and the messages that may not.
+
+    Both come from one reading and one parse, so every message is in exactly one of them.
+    """
+    unfit = F.col("reason").isNotNull()
+    judged = with_reason(type_tickers(decode_messages(messages)), require_time).drop("json")
+    with cached(judged.withColumn("value", F.when(unfit, F.col("value")))) as judged:
+        tickers = judged.where(~unfit).drop("value", "reason")
+        yield tickers, judged.where(unfit).select(*messages.columns, "reason")
 
 
 def accepted_tickers(
@@ -131,5 +142,10 @@ def accepted_tickers(
 
 
 def unfit_messages(messages: DataFrame, require_time: bool = False) -> DataFrame:
-    """The messages that may not enter history, unchanged, with a ``reason``."""
-    return rejected(decode_messages(messages), require_time).drop("json")
+    """The messages that may not enter history, unchanged, with a ``reason``.
+
+    Messages in the usual layout are fit for certain, so only the others are parsed.
+    """
+    unusual = decode_messages(messages).where(~has_usual_layout(F.col("json")))
+    tickers = with_reason(type_tickers(unusual, ["close_time"]), require_time)
+    return tickers.where(F.col("reason").isNotNull()).select(*messages.columns, "reason")

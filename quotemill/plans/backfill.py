@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.jsontext import has_elements, json_kind
 from quotemill.functions.times import dates_between
 from quotemill.operators.snapshots import split_snapshots
-from quotemill.operators.tickers import accepted, rejected, type_tickers
+from quotemill.operators.tickers import type_tickers, with_reason
 from quotemill.plans.capture import archive_recorded_fetches
 from quotemill.schema import HISTORY_COLUMNS, START_DATE, history_schema
 from quotemill.sources.archive import Archive
@@ -21,23 +21,40 @@ log = logging.getLogger(__name__)
 
 
 class Backfill:
-    """A history table under ``folder`` that is rebuilt by logical date, with its quarantine."""
+    """A history table under ``folder`` that is rebuilt by logical date, with its quarantine.
+
+    The two are parts of one stored table, so each payload is read, split and parsed once, and a
+    date's tickers and rejects are replaced together.
+    """
+
+    _ORIGIN = ["feed_id", "ds", "pos"]
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = history_schema(["feed_id", "ds", "pos", *HISTORY_COLUMNS])
-        self.history = PartitionedTable(spark, f"{folder}/history", schema, "ds")
-        schema = "feed_id bigint, ds date, pos int, reason string, json string"
-        self.rejected = PartitionedTable(spark, f"{folder}/rejected", schema, "ds")
+        schema = history_schema([*self._ORIGIN, *HISTORY_COLUMNS])
+        schema = schema.add("reason", "string").add("json", "string").add("part", "string")
+        self._table = PartitionedTable(spark, f"{folder}/elements", schema, "ds", "part")
+
+    def history(self) -> DataFrame:
+        """The rebuilt rows, each led by the feed, date and array position that it came from."""
+        tickers = self._table.read().where(F.col("part") == "history")
+        return tickers.select(*self._ORIGIN, *HISTORY_COLUMNS)
+
+    def rejected(self) -> DataFrame:
+        """The elements without a symbol, with the ``reason`` and their ``json`` text."""
+        unfit = self._table.read().where(F.col("part") == "rejected")
+        return unfit.select(*self._ORIGIN, "reason", "json")
 
     def run(self, archive: Archive, first: date, last: date) -> list[date]:
         """Replace the archived dates from ``first`` through ``last``; return those not archived.
 
         All dates go through one job without a shuffle. Runs may be repeated and may overlap.
         """
-        replayed = archive.dates(first, last)
         records = split_snapshots(archive.read(first, last).select("feed_id", "ds", "payload"))
-        self.rejected.replace(rejected(records), replayed)
-        self.history.replace(accepted(type_tickers(records)), replayed)
+        unfit = F.col("reason").isNotNull()
+        part = F.when(unfit, "rejected").otherwise("history")
+        elements = with_reason(type_tickers(records))
+        elements = elements.withColumns({"json": F.when(unfit, F.col("json")), "part": part})
+        self._table.replace(elements, archive.dates(first, last))
 
         if missing := archive.missing_dates(first, last):
             log.warning("no feed has a snapshot for %s", ", ".join(map(str, missing)))
@@ -110,7 +127,7 @@ def backfill(
     archive = archive_recorded_fetches(spark, data_dir, archive_path)
     job = Backfill(spark, scratch_folder(spark, "backfill"))
     job.run(archive, first, last or max(archive.dates(), default=first))
-    return job.history.read()
+    return job.history()
 
 
 def backfill_missing_dates(

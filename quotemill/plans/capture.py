@@ -1,13 +1,15 @@
 """Capture: get raw responses into the archive, and out of it again."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.jsontext import json_kind
+from quotemill.functions.jsontext import items, json_kind
 from quotemill.schema import START_DATE
 from quotemill.sources.archive import Archive
+from quotemill.sources.object_store import ObjectStore
+from quotemill.sources.response_files import sync_response_files, with_stored_sizes
 from quotemill.sources.tables import FETCHES
 from quotemill.workspace import scratch_folder
 
@@ -23,7 +25,7 @@ def archive_recorded_fetches(
 
 def describe_responses(responses: DataFrame) -> DataFrame:
     """The size, JSON kind and, for an array, the length of each saved response."""
-    elements = F.when(F.col("kind") == "array", F.json_array_length("payload"))
+    elements = F.when(F.col("kind") == "array", F.size(items(F.col("payload"))))
     return responses.withColumn("kind", json_kind(F.col("payload"))).select(
         "feed_id",
         "ds",
@@ -60,3 +62,29 @@ def snapshot_read(spark: SparkSession, data_dir: str, ds: date = START_DATE) ->
     """Archive the responses and read back those of one logical date."""
     snapshots = archive_recorded_fetches(spark, data_dir).read(ds, ds)
     return snapshots.select("feed_id", "ds", "object_key", "payload")
+
+
+def archive_export_sync(
+    spark: SparkSession,
+    data_dir: str,
+    first_export: datetime = datetime(2025, 2, 12, 8, tzinfo=UTC),
+    archive_path: str | None = None,
+    store_location: str | None = None,
+    endpoint: str | None = None,
+    access_key: str | None = None,
+    secret_key: str | None = None,
+) -> DataFrame:
+    """Mirror the archive to an object store at ``first_export`` and again after the last fetch.
+
+    Returns every object with its size and checksum as read back, and what the second export did.
+    """
+    archive = Archive(spark, archive_path or scratch_folder(spark, "archive"))
+    location = store_location or scratch_folder(spark, "store")
+    store = ObjectStore.at(spark, location, endpoint, access_key, secret_key)
+    early = F.col("fetched_at") < first_export
+    for period in (early, ~early):
+        archive.land(FETCHES.spread(spark, data_dir).where(period))
+        exported = sync_response_files(archive.read(), store)
+    return with_stored_sizes(exported, store).select(
+        "feed_id", "ds", "object_path", "size_bytes", "checksum", "action"
+    )

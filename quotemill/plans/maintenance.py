@@ -1,13 +1,13 @@
 """Upkeep of the append-only history: merging, compacting and thinning."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.tickers import newest_ticker
 from quotemill.functions.times import utc_date, utc_week
-from quotemill.operators.tickers import accepted_tickers, unfit_messages, with_trend
+from quotemill.operators.tickers import sorted_out, with_trend
 from quotemill.schema import ARRIVAL_ORDER, HISTORY_COLUMNS, TICKER_COLUMNS, history_schema
 from quotemill.sources.history import message_quarantine
 from quotemill.sources.parquet import BatchTable, PartitionedTable, write_new
@@ -17,17 +17,20 @@ from quotemill.workspace import scratch_folder
 _KEY = ["symbol", "close_time"]
 _VALUES = [name for name in HISTORY_COLUMNS if name not in _KEY]
 
+# Stray close times beyond these dates share a partition with them instead of opening their own.
+_FIRST_DAY, _LAST_DAY = date(2000, 1, 1), date(2100, 1, 1)
+
 
 class KeyedHistory:
     """A history table under ``folder`` with one row per symbol and close time.
 
-    It is partitioned by week, and a merge rewrites only the weeks it has messages for. ``origin``
+    It is partitioned by day, and a merge rewrites only the days it has messages for. ``origin``
     tells how a row got there: ``kept`` from the first load, ``inserted`` or ``updated`` by a merge.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = history_schema().add("origin", "string").add("close_week", "date")
-        self._table = PartitionedTable(spark, f"{folder}/history", schema, "close_week")
+        schema = history_schema().add("origin", "string").add("day", "date")
+        self._table = PartitionedTable(spark, f"{folder}/history", schema, "day")
         self.undated = BatchTable(spark, f"{folder}/undated", history_schema(TICKER_COLUMNS))
         self.rejected = message_quarantine(spark, f"{folder}/rejected")
 
@@ -36,40 +39,41 @@ class KeyedHistory:
         dated = F.col("close_time").isNotNull()
         self.undated.append(history.where(~dated), "seed")
         newest = history.where(dated).groupBy(_KEY).agg(newest_ticker().alias("row"))
-        rows = with_trend(newest.select("symbol", "row.*", F.lit("kept").alias("origin")))
-        self._table.upsert(rows.withColumn("close_week", utc_week("close_time")), _KEY)
+        rows = with_trend(newest.select("symbol", "row.*", F.lit("kept").alias("origin"), _day()))
+        self._table.merge(rows, lambda stored, new: stored.join(new, _KEY, "anti").unionByName(new))
 
     def merge(self, messages: DataFrame, name: str) -> None:
         """Let the last message of each key replace or add its row; ``name`` labels the rejects."""
-        self.rejected.append(unfit_messages(messages, require_time=True), name)
-        last_messages = (
-            accepted_tickers(messages)
-            .where(F.col("close_time").isNotNull())
-            .groupBy(*_KEY, utc_week("close_time").alias("close_week"))
-            .agg(F.max_by(F.struct(*_VALUES), F.struct(*ARRIVAL_ORDER)).alias("new"))
-        )
-        self._table.merge(last_messages, self._apply)
+        with sorted_out(messages, require_time=True) as (tickers, unfit):
+            self.rejected.append(unfit, name)
+            self._table.merge(tickers.select("*", _day()), self._apply, cache=False)
 
     def read(self) -> DataFrame:
         """The history rows with their ``origin``."""
-        return self._table.read().drop("close_week")
+        return self._table.read().drop("day")
 
     @staticmethod
-    def _apply(stored: DataFrame, updates: DataFrame) -> DataFrame:
-        key = [*_KEY, "close_week"]
+    def _apply(stored: DataFrame, tickers: DataFrame) -> DataFrame:
+        # A stored row has null arrival columns, which sort ahead of every message.
+        last = F.max_by(F.struct(*_VALUES), F.struct(*ARRIVAL_ORDER))
         origin = (
-            F.when(F.col("new").isNull(), F.col("origin"))
-            .when(F.col("old").isNull(), "inserted")
+            F.when(F.count("msg_offset") == 0, F.max("origin"))
+            .when(F.max("origin").isNull(), "inserted")
             .otherwise("updated")
         )
         return (
-            stored.select(*key, "origin", F.struct(*_VALUES).alias("old"))
-            .join(updates, key, "full")
-            .select(*key, origin.alias("origin"), F.coalesce("new", "old").alias("row"))
-            .select(*key, "origin", "row.*")
+            stored.unionByName(tickers, allowMissingColumns=True)
+            .groupBy(*_KEY, "day")
+            .agg(last.alias("row"), origin.alias("origin"))
+            .select(*_KEY, "day", "origin", "row.*")
         )
 
 
+def _day() -> Column:
+    day = F.greatest(utc_date("close_time"), F.lit(_FIRST_DAY))
+    return F.least(day, F.lit(_LAST_DAY)).alias("day")
+
+
 def without_repeats(history: DataFrame) -> DataFrame:
     """Each distinct row once, with its ``close_date`` and its number of ``copies``."""
     return (
@@ -98,7 +102,7 @@ def thin_out(history: DataFrame, cutoff: datetime) -> DataFrame:
 def history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the recorded messages into stored history, so that corrections replace their rows."""
     table = KeyedHistory(spark, scratch_folder(spark, "keyed-history"))
-    table.seed(HISTORY.read(spark, data_dir))
+    table.seed(HISTORY.spread(spark, data_dir))
     table.merge(MESSAGES.spread(spark, data_dir), "recorded")
     return table.read()
 

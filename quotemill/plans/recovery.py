@@ -5,41 +5,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.functions.times import micros_between, utc_date
-from quotemill.operators.coverage import least_over_covering
+from quotemill.operators.coverage import least_over_covering, with_coverage
 from quotemill.operators.segments import values_at_ranks
-from quotemill.operators.tickers import accepted_tickers, unfit_messages
+from quotemill.operators.tickers import sorted_out
 from quotemill.schema import history_schema
 from quotemill.sources.history import message_quarantine
 from quotemill.sources.parquet import BatchTable
 from quotemill.sources.tables import BATCH_LOG, MESSAGES
 from quotemill.workspace import materialize, scratch_folder
 
-
-def with_batch_outcomes(messages: DataFrame, batch_log: DataFrame, *statuses: str) -> DataFrame:
-    """Each message's envelope, plus per status the first time it was logged for a batch with it."""
-    status = F.col("status")
-    lines = batch_log.where(status.isin(*statuses)).select(
-        "feed_id",
-        "first_offset",
-        "last_offset",
-        *(F.when(status == name, F.col("logged_at")).alias(f"{name}_at") for name in statuses),
-    )
-    envelopes = messages.select("msg_offset", "feed_id", "published_at")
-    return least_over_covering(
-        envelopes, lines, ["feed_id"], "msg_offset", "first_offset", "last_offset"
-    )
+_LOGGED_RANGE = (["feed_id"], "msg_offset", "first_offset", "last_offset")
 
 
 def lost_messages(messages: DataFrame, batch_log: DataFrame) -> DataFrame:
-    """The messages that no batch wrote, with the ``cause``: failed, interrupted or never_read."""
-    cause = (
-        F.when(F.col("failed_at").isNotNull(), "failed")
-        .when(F.col("started_at").isNotNull(), "interrupted")
-        .otherwise("never_read")
-    )
-    outcomes = with_batch_outcomes(messages, batch_log, "started", "written", "failed")
-    lost = outcomes.where(F.col("written_at").isNull()).select("msg_offset", cause.alias("cause"))
-    return messages.join(lost, "msg_offset")
+    """The messages that no batch wrote, with the ``cause``: failed, interrupted or never_read.
+
+    Only offsets are compared with the log; the bytes are fetched for the lost ones afterwards.
+    """
+    statuses = {name: F.col("status") == name for name in ("started", "written", "failed")}
+    offsets = messages.select("msg_offset", "feed_id")
+    lost = with_coverage(offsets, batch_log, *_LOGGED_RANGE, statuses).where(~F.col("written"))
+    cause = F.when(F.col("failed"), "failed").when(F.col("started"), "interrupted")
+    causes = lost.select("msg_offset", cause.otherwise("never_read").alias("cause"))
+    return messages.join(causes, "msg_offset")
 
 
 class Recovery:
@@ -53,16 +41,26 @@ class Recovery:
 
     def run(self, messages: DataFrame, batch_log: DataFrame) -> None:
         """Load the lost messages that no earlier recovery has loaded; only those are parsed."""
-        lost = materialize(lost_messages(messages, batch_log), "lost")
-        for table, convert in ((self.rejected, unfit_messages), (self.history, accepted_tickers)):
-            new = lost.join(table.read().select("msg_offset"), "msg_offset", "anti")
-            table.append(convert(new), f"recovery-{len(table.batches())}")
+        lost = lost_messages(messages, batch_log)
+        # The quarantine is written first, so history's batches tell how many runs are complete.
+        earlier = self.history.batches()
+        for table in (self.rejected, self.history) if earlier else ():
+            loaded = table.read_labelled().where(F.col("batch").isin(earlier))
+            offsets = materialize(loaded.select("msg_offset"), "loaded")
+            lost = lost.join(offsets, "msg_offset", "anti")
+        with sorted_out(lost) as (tickers, unfit):
+            self.rejected.append(unfit, f"recovery-{len(earlier)}")
+            self.history.append(tickers, f"recovery-{len(earlier)}")
 
 
 def lag_percentiles(messages: DataFrame, batch_log: DataFrame) -> DataFrame:
     """Per feed and day, how many messages were written to history and their exact delays."""
     delay = micros_between("published_at", "written_at")
-    lags = with_batch_outcomes(messages, batch_log, "written").select(
+    written = batch_log.where(F.col("status") == "written").select(
+        "feed_id", "first_offset", "last_offset", F.col("logged_at").alias("written_at")
+    )
+    envelopes = messages.select("msg_offset", "feed_id", "published_at")
+    lags = least_over_covering(envelopes, written, *_LOGGED_RANGE).select(
         "feed_id",
         utc_date("published_at").alias("publish_date"),
         F.call_function("div", delay, F.lit(1000)).alias("lag_ms"),

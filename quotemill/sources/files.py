@@ -1,8 +1,10 @@
 """Small metadata operations on any file system that Spark can reach."""
 
+import json
 import re
 import uuid
-from contextlib import closing
+from contextlib import closing, suppress
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -97,3 +99,33 @@ def keep_first(spark: SparkSession, path: str, text: str) -> str:
     write_text(spark, unfinished, text)
     move(spark, unfinished, path)
     return text
+
+
+class Pointer:
+    """A small JSON value in a folder, which a crash leaves either old or new.
+
+    It is written to two files in turn. Of those that are complete, the later one counts.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, initial: Any):
+        self._spark = spark
+        self._paths = [f"{folder}/_current-{turn}.json" for turn in (0, 1)]
+        self._initial = initial
+
+    def get(self) -> Any:
+        """The value that was last set whole."""
+        return self._latest()["value"]
+
+    def set(self, value: Any) -> None:
+        """Replace the value."""
+        number = self._latest()["number"] + 1
+        text = json.dumps({"number": number, "value": value})
+        write_text(self._spark, self._paths[number % 2], text)
+
+    def _latest(self) -> dict[str, Any]:
+        versions = [{"number": 0, "value": self._initial}]
+        for path in self._paths:
+            if exists(self._spark, path):
+                with suppress(json.JSONDecodeError):
+                    versions.append(json.loads(read_text(self._spark, path)))
+        return max(versions, key=lambda version: version["number"])

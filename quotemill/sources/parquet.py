@@ -5,7 +5,8 @@ writing the same thing twice leaves the table as if it had been written once. Ea
 one writer at a time.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,11 @@ def write_new(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 
 class PartitionedTable:
-    """A table that is changed by rewriting only the partitions concerned.
+    """A table that is changed, all at once, by rewriting only the partitions concerned.
+
+    Each partition has two slots. New rows go to the one that is not in use, and a pointer then
+    switches all written partitions over, so a crash leaves the table either old or new. The other
+    slot keeps the version before; read the table through this class and not as a plain folder.
 
     Partition columns must have few values and no nulls: a date or a fixed number of buckets.
     """
@@ -44,70 +49,76 @@ class PartitionedTable:
         self.path = path
         self.schema = as_struct(schema)
         self.partition_by = partition_by
+        self._slots = files.Pointer(spark, path, initial={})
 
     def partitions(self) -> list[str]:
         """The stored values of the first partition column, as text."""
-        return files.partition_values(self.spark, self.path, self.partition_by[0])
+        return sorted(set(map(_first_value, self._slots.get())))
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The stored rows, or only those of ``partitions``, whose folders alone are then listed."""
-        stored = set(self.partitions())
-        wanted = stored if partitions is None else stored.intersection(map(str, partitions))
-        if not wanted:
-            return no_rows(self.spark, self.schema)
-        folders = [self.path] if wanted == stored else map(self._folder, sorted(wanted))
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).to(self.schema)
+        slots = self._slots.get()
+        if partitions is not None:
+            wanted = set(map(str, partitions))
+            slots = {label: slot for label, slot in slots.items() if _first_value(label) in wanted}
+        return self._read(slots)
 
     def replace(self, rows: DataFrame, partitions: Iterable[object] = ()) -> None:
         """Make ``rows`` the content of the partitions they fall in.
 
-        A table with one partition column may name ``partitions`` to be emptied if they get no row.
+        Nothing else stays under those values of the first column that ``partitions`` names.
         """
-        stale = set(map(str, partitions)).intersection(self.partitions()) if partitions else set()
-        rows = rows.select(self.schema.names)
-        written = Observation()
-        if stale:
-            rows = rows.observe(written, F.collect_set(self._label()).alias("labels"))
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by).parquet(self.path)
-        if stale:
-            # A dynamic overwrite passes over the partitions for which it has no row.
-            empty = no_rows(self.spark, self.schema).drop(*self.partition_by)
-            for value in stale.difference(written.get["labels"]):
-                empty.write.mode("overwrite").parquet(self._folder(value))
+        slots, written = self._slots.get(), Observation()
+        first_in_use = self._label().isin([label for label, slot in slots.items() if slot == 0])
+        rows = rows.select(*self.schema.names, first_in_use.cast("int").alias("slot"))
+        writer = rows.observe(written, F.collect_set(self._label()).alias("labels")).write
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self.partition_by, "slot").parquet(self.path)
+
+        emptied = set(map(str, partitions))
+        kept = {label: slot for label, slot in slots.items() if _first_value(label) not in emptied}
+        switched = {label: int(slots.get(label) == 0) for label in written.get["labels"]}
+        self._slots.set(kept | switched)
 
     def merge(
-        self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        updates: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        cache: bool = True,
     ) -> None:
-        """Rewrite the partitions that ``updates`` touch as ``combine(stored rows, updates)``."""
-        if not self.partitions():
-            self.replace(self.balanced(combine(no_rows(self.spark, self.schema), updates)))
+        """Rewrite the partitions that ``updates`` touch as ``combine(stored rows, updates)``.
+
+        The updates are needed twice. Turn ``cache`` off if they are cheap to compute again.
+        """
+        if not (slots := self._slots.get()):
+            self.replace(self._balanced(combine(no_rows(self.spark, self.schema), updates)))
             return
-        with cached(updates):
+        with cached(updates) if cache else nullcontext():
             if touched := updates.agg(F.collect_set(self._label())).first()[0]:
-                stored = self.read(label.partition("/")[0] for label in touched)
-                combined = combine(stored.where(self._label().isin(touched)), updates)
-                self.replace(self.balanced(combined))
-
-    def upsert(self, updates: DataFrame, keys: Sequence[str]) -> None:
-        """Store ``updates`` in place of the rows with the same non-null ``keys``.
+                stored = self._read({label: slots[label] for label in touched if label in slots})
+                self.replace(self._balanced(combine(stored, updates)))
 
-        The partition columns must follow from the keys.
-        """
-        self.merge(
-            updates, lambda stored, new: stored.join(new, list(keys), "anti").unionByName(new)
-        )
+    def _read(self, slots: Mapping[str, int]) -> DataFrame:
+        if not slots:
+            return no_rows(self.spark, self.schema)
+        folders = (f"{self.path}/{label}/slot={slot}" for label, slot in sorted(slots.items()))
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).to(self.schema)
 
-    def balanced(self, rows: DataFrame) -> DataFrame:
+    def _balanced(self, rows: DataFrame) -> DataFrame:
         """``rows`` shuffled so that a small partition gets one file and a large one many tasks."""
         return rows.hint("rebalance", *self.partition_by)
 
     def _label(self) -> Column:
-        return F.concat_ws("/", *(F.col(name).cast("string") for name in self.partition_by))
+        """The folder of a row's partition, such as ``ds=2025-01-27/bucket=3``."""
+        return F.format_string(
+            "/".join(f"{name}=%s" for name in self.partition_by),
+            *(F.col(name).cast("string") for name in self.partition_by),
+        )
 
-    def _folder(self, value: str) -> str:
-        return f"{self.path}/{self.partition_by[0]}={value}"
+
+def _first_value(label: str) -> str:
+    return label.partition("/")[0].partition("=")[2]
 
 
 class BatchTable:
@@ -130,10 +141,13 @@ class BatchTable:
         if not files.exists(self.spark, self.path):
             self.append(no_rows(self.spark, self.schema), "empty")
 
-    def append(self, rows: DataFrame, batch: str) -> None:
-        """Store the table's columns of ``rows`` as the batch with this name."""
-        writer = rows.select(self.schema.names).write.partitionBy(self.partition_by)
-        writer.mode("overwrite").parquet(f"{self.path}/batch={files.checked_name(batch)}")
+    def append(self, rows: DataFrame, batch: str) -> int:
+        """Store the table's columns of ``rows`` as the batch with this name; returns how many."""
+        written = Observation()
+        writer = rows.select(self.schema.names).observe(written, F.count("*").alias("rows")).write
+        folder = f"{self.path}/batch={files.checked_name(batch)}"
+        writer.partitionBy(self.partition_by).mode("overwrite").parquet(folder)
+        return written.get["rows"]
 
     def batches(self) -> list[str]:
         """The names of the stored batches."""

@@ -1,16 +1,16 @@
 """Raw responses kept as plain files, ``<folder>/<feed_id>/<yyyy-MM-dd>.json``."""
 
-import uuid
 from collections.abc import Iterator
-from functools import cache
+from hashlib import sha256
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.tickers import object_key
+from quotemill.operators.lookup import Lookup
 from quotemill.sources import files
+from quotemill.sources.object_store import ObjectStore
 
 _FEED_IN_PATH = r"/(-?\d+)/[^/]+\z"
 _DATE_IN_NAME = r"\A(\d{4}-\d\d-\d\d)\.json\z"
@@ -38,25 +38,63 @@ def read_response_files(spark: SparkSession, folder: str, feed_id: int | None =
 
 
 def write_response_files(snapshots: DataFrame, folder: str) -> None:
-    """Save each ``payload``, of which there is one per feed and date, as its own file.
+    """Save each ``payload``, of which there is one per feed and date, as its own file."""
+    files.make_folder(snapshots.sparkSession, folder)
+    _send(snapshots, ObjectStore.at(snapshots.sparkSession, folder))
+
 
-    Spark's writers choose file names themselves, so the tasks write through Arrow. A file gets its
-    name only when it is complete, which makes repeated tasks harmless.
+def sync_response_files(snapshots: DataFrame, store: ObjectStore) -> DataFrame:
+    """Send the snapshots that ``store`` lacks or holds with other bytes, and leave the rest alone.
+
+    Returns each one's ``object_path`` and its ``action``: created, replaced or kept. The actions
+    are settled and stored before anything is sent, so a repeated task cannot misreport them.
     """
-    files.make_folder(snapshots.sparkSession, folder)
-    uri = files.absolute_uri(snapshots.sparkSession, folder).replace("s3a://", "s3://", 1)
+    found = F.col("stored.checksum")
+    action = (
+        F.when(found.isNull(), "created")
+        .when(found != F.col("checksum"), "replaced")
+        .otherwise("kept")
+    )
+    day = ["feed_id", "ds"]
+    wanted = snapshots.select(*day, _object_path(), F.sha2("payload", 256).alias("checksum"))
+    plan = wanted.withColumn("stored", _measured(store))
+    plan = Lookup.store(plan.select(*day, "object_path", action.alias("action")), "export-plan")
+    changes = Lookup(plan.table.where(F.col("action") != "kept").select(day), plan.measures)
+    _send(changes.join(snapshots.select(*day, "payload"), day), store)
+    return plan.table
+
+
+def with_stored_sizes(objects: DataFrame, store: ObjectStore) -> DataFrame:
+    """Add ``size_bytes`` and the SHA-256 ``checksum`` of each ``object_path`` as read back."""
+    return objects.withColumn("stored", _measured(store)).select(*objects.columns, "stored.*")
+
+
+def _object_path() -> Column:
+    return F.concat_ws("/", "feed_id", object_key(F.col("ds"))).alias("object_path")
+
+
+def _measured(store: ObjectStore) -> Column:
+    shape = pa.struct({"size_bytes": pa.int64(), "checksum": pa.string()})
+
+    def measure(content: bytes | None) -> tuple[int, str] | None:
+        return None if content is None else (len(content), sha256(content).hexdigest())
+
+    @F.arrow_udf("size_bytes bigint, checksum string")
+    def measure_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        connection = store.connect()
+        for paths in batches:
+            yield pa.array([measure(connection.get(path)) for path in paths.to_pylist()], shape)
+
+    return measure_all("object_path")
+
 
+def _send(snapshots: DataFrame, store: ObjectStore) -> None:
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(uri)
-        create_once = cache(system.create_dir)
+        connection = store.connect()
         for batch in batches:
-            for feed_id, name, payload in zip(*batch.columns):
-                create_once(f"{root}/{feed_id}")
-                unfinished = f"{root}/{feed_id}/.{uuid.uuid4().hex}"
-                with system.open_output_stream(unfinished) as stream:
-                    stream.write(payload.as_buffer())
-                system.move(unfinished, f"{root}/{feed_id}/{name}")
+            for path, payload in zip(*batch.columns):
+                connection.put(path.as_py(), payload.as_buffer())
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    named = snapshots.select("feed_id", object_key(F.col("ds")).alias("name"), "payload")
+    named = snapshots.select(_object_path(), "payload")
     named.mapInArrow(save, "files long").write.format("noop").mode("append").save()

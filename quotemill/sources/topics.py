@@ -17,6 +17,7 @@ from quotemill.sources.tables import MESSAGES, batch_bytes
 
 # Kafka counts offsets per partition, so the partition goes into the bits above these.
 _OFFSET_BITS = 48
+_MESSAGES_PER_CORE = 500_000
 
 
 class Source(Protocol):
@@ -64,14 +65,26 @@ class KafkaTopic:
         return from_kafka_records(reader.load())
 
     def reader_options(self, since: datetime | None = None) -> dict[str, str]:
-        """The connector options that select this topic from ``since`` on."""
+        """The connector options that select this topic from ``since`` on.
+
+        Unless ``options`` say otherwise, even a topic of one partition is parsed on all cores, and
+        a backlog is taken in micro-batches of bounded size.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
         position = {"startingOffsets": "earliest"}
         if since:
             position = {
                 "startingTimestamp": str(int(since.timestamp() * 1000)),
                 "startingOffsetsByTimestampStrategy": "latest",
             }
-        return {"subscribe": self.name, "includeHeaders": "true", **position, **self._connection()}
+        return {
+            "subscribe": self.name,
+            "includeHeaders": "true",
+            "minPartitions": str(cores),
+            "maxOffsetsPerTrigger": str(cores * _MESSAGES_PER_CORE),
+            **position,
+            **self._connection(),
+        }
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}

@@ -11,11 +11,13 @@ from quotemill.operators.segments import with_min_before
 from quotemill.operators.tickers import accepted_tickers
 from quotemill.schema import ARRIVAL_ORDER, history_schema
 from quotemill.sources.parquet import BatchTable
-from quotemill.streaming.job import Batch, CarriedState, StreamJob
+from quotemill.streaming.deltas import DeltaTable
+from quotemill.streaming.job import Batch, StreamJob
 from quotemill.streaming.replay import replay_through
 from quotemill.workspace import cached
 
 _QUOTE = ["close_time", "last_price", "trend"]
+_SYMBOL_BUCKETS = 2**20
 _ALERT_SCHEMA = (
     "msg_offset bigint, symbol string, close_time timestamp, last_price decimal(20,8), "
     "previous_price decimal(20,8), trend boolean, jumped boolean, turned boolean"
@@ -34,7 +36,9 @@ class PriceAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, min_jump: Decimal = Decimal("0.05")):
         super().__init__(spark, folder)
         self._min_jump = min_jump
-        self._current = CarriedState(spark, f"{folder}/quotes", history_schema(["symbol", *_QUOTE]))
+        self._bucket = F.pmod(F.xxhash64("symbol"), _SYMBOL_BUCKETS)
+        schema = history_schema(["symbol", *_QUOTE])
+        self._current = DeltaTable(spark, f"{folder}/quotes", schema, self._newest, self._bucket)
         self._alerts = BatchTable(spark, f"{folder}/alerts", _ALERT_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -44,25 +48,32 @@ class PriceAlerts(StreamJob):
         return quotes.select("symbol", *ARRIVAL_ORDER, *_QUOTE)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        """Append the batch's alerts and carry each symbol's newest quote over."""
-        # A carried quote has null arrival columns, which sort ahead of every message.
-        candidates = (
-            rows.unionByName(self._current.before(batch), allowMissingColumns=True)
-            .groupBy("symbol", "close_time")
-            .agg(F.min(F.struct(*ARRIVAL_ORDER, *_QUOTE)).alias("quote"))
-            .withColumn("segment", -period_number("close_time", timedelta(days=7)))
-        )
-        with cached(candidates):
-            latest_first = [F.desc("close_time")]
-            pairs = with_min_before(candidates, ["symbol"], latest_first, F.col("quote"), "next")
-            self._alerts.append(self._alerts_among(pairs), batch.name)
-            newest = candidates.groupBy("symbol").agg(F.max_by("quote", "close_time").alias("last"))
-            self._current.save(newest.select("symbol", "last.*"), batch)
+        """Append the batch's alerts, and store the newest quote of each symbol that it has."""
+        with cached(rows):
+            stored = self._current.before(batch, rows.select(self._bucket))
+            current = self._newest(stored.join(rows.select("symbol").distinct(), "symbol", "semi"))
+            # A stored quote has null arrival columns, which sort ahead of every message.
+            candidates = (
+                rows.unionByName(current, allowMissingColumns=True)
+                .groupBy("symbol", "close_time")
+                .agg(F.min(F.struct(*ARRIVAL_ORDER, *_QUOTE)).alias("quote"))
+                .withColumn("segment", -period_number("close_time", timedelta(days=7)))
+            )
+            with cached(candidates):
+                quote, latest_first = F.col("quote"), [F.desc("close_time")]
+                pairs = with_min_before(candidates, ["symbol"], latest_first, quote, "next")
+                self._alerts.append(self._alerts_among(pairs), batch.name)
+                self._current.add(self._newest(candidates.select("symbol", "quote.*")), batch)
 
     def result(self) -> DataFrame:
         """All alerts."""
         return self._alerts.read()
 
+    @staticmethod
+    def _newest(quotes: DataFrame) -> DataFrame:
+        newest = F.max(F.struct(*_QUOTE)).alias("newest")
+        return quotes.groupBy("symbol").agg(newest).select("symbol", "newest.*")
+
     def _alerts_among(self, pairs: DataFrame) -> DataFrame:
         old, new = F.col("quote"), F.col("next")
         move = F.abs(new["last_price"] - old["last_price"])

@@ -6,13 +6,14 @@ import uuid
 from datetime import UTC, datetime
 from typing import Literal, get_args
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.operators.tickers import accepted_tickers, unfit_messages
+from quotemill.operators.tickers import sorted_out
 from quotemill.sources import files
 from quotemill.sources.history import History, message_quarantine, parquet_history
+from quotemill.sources.parquet import BatchTable
 from quotemill.sources.topics import RecordedTopic, Source
 from quotemill.streaming.job import Batch, StreamJob
 from quotemill.workspace import scratch_folder
@@ -100,50 +101,32 @@ class Consumer(StreamJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         """Quarantine the unfit messages, append the rest and record how that went."""
         self.audit.record(batch, "started")
-        messages, rows_rejected = self._set_aside_unfit(rows, batch)
-        counts = {"messages": messages, "rows_rejected": rows_rejected}
-        tickers = accepted_tickers(rows)
-        try:
-            self.history.append(tickers, batch.name)
-        except Exception as error:
-            error_text = f"{type(error).__name__}: {error}".partition("\n\tat ")[0]
-            self.audit.record(batch, "failed", **counts, rows_written=0, error_text=error_text)
-            # A stop interrupts the write too. Carrying on would mark the unwritten batch as done.
-            if self.on_error == "fail" or self.is_stopping(batch):
-                raise
-            if self.on_error == "quarantine":
-                self.failed_rows.append(tickers, batch.name)
-        else:
-            self.audit.record(batch, "written", **counts, rows_written=messages - rows_rejected)
+        with sorted_out(rows) as (tickers, unfit):
+            rejected = self.rejected.append(unfit, batch.name)
+            try:
+                written = self.history.append(tickers, batch.name)
+            except Exception as error:
+                # A stop interrupts the write too. Carrying on would mark the batch as done.
+                if self.is_stopping(batch):
+                    raise
+                counts = {"messages": rejected + tickers.count(), "rows_rejected": rejected}
+                self.audit.record(batch, "failed", **counts, **_failure(error))
+                if self.on_error == "fail":
+                    raise
+                if self.on_error == "quarantine":
+                    self.failed_rows.append(tickers, batch.name)
+            else:
+                counts = {"messages": rejected + written, "rows_rejected": rejected}
+                self.audit.record(batch, "written", **counts, rows_written=written)
 
     def retry_failed(self) -> int:
         """Append the quarantined batches that are not yet in history, and return their number."""
-        name = F.concat_ws("-", "stream_id", "batch_id").alias("batch")
-        written = self.audit.read().where(F.col("status") == "written").select(name)
-        saved = self.failed_rows.read_labelled()
-        waiting = saved.groupBy("batch").count().join(written, "batch", "anti").collect()
-        for batch_name, row_count in waiting:
-            self.history.append(saved.where(F.col("batch") == batch_name), batch_name)
-            stream_id, _, batch_id = batch_name.rpartition("-")
-            self.audit.record(Batch(stream_id, int(batch_id)), "written", rows_written=row_count)
-        return len(waiting)
+        return retry_quarantined(self.failed_rows, self.history, self.audit)
 
     def result(self) -> DataFrame:
         """The history table."""
         return self.history.read()
 
-    def _set_aside_unfit(self, messages: DataFrame, batch: Batch) -> tuple[int, int]:
-        """Store the rejected messages; returns the number of all and of rejected messages.
-
-        This pass parses only unusual messages, which costs less than caching the typed batch.
-        """
-        seen, unfit = Observation(), Observation()
-        size = F.count("*").alias("size")
-        self.rejected.append(
-            unfit_messages(messages.observe(seen, size)).observe(unfit, size), batch.name
-        )
-        return seen.get["size"], unfit.get["size"]
-
     def _first_position(self, start_from: StartPosition, now: datetime | None) -> datetime | None:
         """The publishing time at which the first start began; None for the topic's beginning."""
         if start_from not in get_args(StartPosition):
@@ -153,6 +136,35 @@ class Consumer(StreamJob):
         return None if position == "earliest" else datetime.fromisoformat(position)
 
 
+def retry_quarantined(quarantine: BatchTable, history: History, audit: BatchAudit) -> int:
+    """Append the waiting batches of ``quarantine`` to ``history``, and return their number.
+
+    A batch is recorded as ``retried`` only after its rows are stored. It keeps its name, so a
+    history that recognises names holds it once even if the retry stops in between and runs again.
+    """
+    name = F.concat_ws("-", "stream_id", "batch_id").alias("batch")
+    done = audit.read().where(F.col("status").isin("written", "retried")).select(name)
+    saved = quarantine.read_labelled()
+    waiting = saved.select("batch").distinct().join(done, "batch", "anti")
+    retried = 0
+    for (batch_name,) in waiting.toLocalIterator():
+        stream_id, _, batch_id = batch_name.rpartition("-")
+        batch = Batch(stream_id, int(batch_id))
+        try:
+            written = history.append(saved.where(F.col("batch") == batch_name), batch_name)
+        except Exception as error:
+            audit.record(batch, "failed", **_failure(error))
+            raise
+        audit.record(batch, "retried", rows_written=written)
+        retried += 1
+    return retried
+
+
+def _failure(error: Exception) -> dict[str, int | str]:
+    text = f"{type(error).__name__}: {error}".partition("\n\tat ")[0]
+    return {"rows_written": 0, "error_text": text}
+
+
 def ticker_etl(
     spark: SparkSession,
     data_dir: str,

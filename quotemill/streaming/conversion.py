@@ -1,33 +1,34 @@
 """Live prices in the common currency, at the rate that was published beside them."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.times import in_micros, utc_date
+from quotemill.functions.times import micros_between, period_number
 from quotemill.operators.asof import asof_join
-from quotemill.operators.lookup import join_lookup
+from quotemill.operators.lookup import Lookup
 from quotemill.operators.tickers import accepted_tickers
-from quotemill.schema import ARRIVAL_ORDER, COMMON_CURRENCY
-from quotemill.sources.parquet import PartitionedTable
+from quotemill.schema import COMMON_CURRENCY
 from quotemill.sources.tables import PAIRS
+from quotemill.streaming.deltas import DeltaTable
 from quotemill.streaming.job import Batch, StreamJob
-from quotemill.streaming.replay import replay_through
+from quotemill.streaming.replay import stream_through
+from quotemill.workspace import materialize
 
-_PRICE_SCHEMA = (
-    "msg_offset bigint, feed_id bigint, published_at timestamp, day date, "
-    "symbol string, quote_asset string, last_price decimal(20,8)"
-)
+_PRICE = "msg_offset bigint, symbol string, quote_asset string, last_price decimal(20,8)"
+_LOGGED = f"{_PRICE}, feed_id bigint, published_at timestamp, base_asset string"
+_CONVERTED = f"{_PRICE}, match struct<gap: bigint, rate_offset: bigint, rate: decimal(20,8)>"
 
 
 class LiveConversion(StreamJob):
     """Matches each price with its feed's rate ticker that is nearest in publishing time.
 
-    The rate may come in a later micro-batch than the price. So each batch is logged first; then all
-    prices within ``tolerance`` of the batch's time span are converted afresh from the log and
-    upserted. A price appears at once, with nulls if need be, and improves when a nearer rate comes.
+    The rate may come in another micro-batch than the price. So a batch is converted together with
+    the logged messages that were published around the same moments, and every match that involves
+    one of its own messages is stored. Of a price's matches the nearest counts: it appears at once,
+    with nulls if need be, and improves when a nearer rate comes.
     """
 
     def __init__(
@@ -39,67 +40,61 @@ class LiveConversion(StreamJob):
         tolerance: timedelta = timedelta(seconds=60),
     ):
         super().__init__(spark, folder)
-        self._pairs = pairs
+        self._pairs = Lookup.of(pairs.select("symbol", "base_asset", "quote_asset"))
         self._currency = currency
         self._tolerance = tolerance
-        log_schema = f"{_PRICE_SCHEMA}, base_asset string, batch string"
-        self._log = PartitionedTable(spark, f"{folder}/prices", log_schema, "day", "batch")
-        converted_schema = f"{_PRICE_SCHEMA}, rate_offset bigint, rate decimal(20,8)"
-        self._converted = PartitionedTable(spark, f"{folder}/converted", converted_schema, "day")
+        self._period = period_number("published_at", tolerance)
+        self._log = DeltaTable(spark, f"{folder}/prices", _LOGGED, cluster=self._period)
+        self._converted = DeltaTable(spark, f"{folder}/converted", _CONVERTED, self._nearest)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The positive prices."""
-        prices = accepted_tickers(stream, ["last_price"]).where(F.col("last_price") > 0)
-        return prices.withColumn("day", utc_date("published_at"))
+        return accepted_tickers(stream, ["last_price"]).where(F.col("last_price") > 0)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         """Log the prices of listed pairs and convert all that the batch can affect."""
-        span, micros = Observation(), F.unix_micros("published_at")
-        listed = join_lookup(rows, self._pairs, ["symbol"]).observe(
-            span, F.min(micros).alias("first"), F.max(micros).alias("last")
-        )
-        self._log.replace(listed.withColumn("batch", F.lit(batch.name)))
-        first, last = span.get["first"], span.get["last"]
-        if first is None:
-            return
-        reach = in_micros(self._tolerance)
-        rates = self._logged_between(first - 2 * reach, last + 2 * reach)
-        prices = rates.where(micros.between(first - reach, last + reach))
-        self._converted.upsert(self._convert(prices, rates), ["feed_id", *ARRIVAL_ORDER])
+        new = materialize(self._pairs.join(rows, ["symbol"]), "listed")
+        periods = new.select(F.explode(F.sequence(self._period - 1, self._period + 1)))
+        logged = self._log.before(batch, periods).withColumn("is_new", F.lit(False))
+        near = new.withColumn("is_new", F.lit(True)).unionByName(logged)
+        self._converted.add(self._new_matches(near), batch)
+        self._log.add(new, batch)
 
     def result(self) -> DataFrame:
         """Each price that is not in the common currency already, with its rate if it has one."""
         common_price = F.col("last_price").cast("double") * F.col("rate").cast("double")
-        converted = self._converted.read().drop("feed_id", "published_at", "day")
-        return converted.withColumn("common_price", common_price)
+        converted = self._converted.read().select("*", "match.rate_offset", "match.rate")
+        return converted.drop("match").withColumn("common_price", common_price)
 
-    def _convert(self, prices: DataFrame, rates: DataFrame) -> DataFrame:
+    def _new_matches(self, prices: DataFrame) -> DataFrame:
         in_common = F.col("quote_asset") == self._currency
         # Ties go to the greatest value, and inverting the bits makes that the least offset.
-        offer = F.struct(F.bitwise_not("msg_offset").alias("priority"), "last_price")
-        offers = rates.where(in_common).select(
+        priority = F.bitwise_not("msg_offset").alias("priority")
+        offers = prices.where(in_common).select(
             "feed_id",
             F.col("base_asset").alias("quote_asset"),
             "published_at",
-            offer.alias("offer"),
+            F.struct(priority, "last_price", "published_at", "is_new").alias("offer"),
         )
         keys = ["feed_id", "quote_asset"]
         matched = asof_join(
             prices.where(~in_common), offers, keys, "published_at", self._tolerance, nearest=True
         )
-        return matched.withColumns(
-            {"rate_offset": F.bitwise_not("offer.priority"), "rate": F.col("offer.last_price")}
-        ).drop("offer", "base_asset", "batch")
+        match = F.struct(
+            F.abs(micros_between("published_at", "offer.published_at")).alias("gap"),
+            F.bitwise_not("offer.priority").alias("rate_offset"),
+            F.col("offer.last_price").alias("rate"),
+        )
+        matched = matched.where(F.col("is_new") | F.col("offer.is_new"))
+        return matched.withColumn("match", F.when(F.col("offer").isNotNull(), match))
 
-    def _logged_between(self, first_micros: int, last_micros: int) -> DataFrame:
-        span = (first_micros, last_micros)
-        first, last = (date(1970, 1, 1) + timedelta(microseconds=micros) for micros in span)
-        days = (day for day in self._log.partitions() if first <= date.fromisoformat(day) <= last)
-        bounds = (F.timestamp_micros(F.lit(micros)) for micros in span)
-        return self._log.read(days).where(F.col("published_at").between(*bounds))
+    @staticmethod
+    def _nearest(matches: DataFrame) -> DataFrame:
+        price = [name for name in matches.columns if name != "match"]
+        return matches.groupBy(price).agg(F.min("match").alias("match"))
 
 
 def stream_common_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded prices in the common currency, at rates published within a minute of them."""
     job = partial(LiveConversion, pairs=PAIRS.read(spark, data_dir))
-    return replay_through(job, spark, data_dir)
+    return stream_through(job, spark, data_dir)

@@ -1,54 +1,51 @@
 """A history that holds each ticker once, although snapshots are published repeatedly."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.times import utc_week
-from quotemill.operators.tickers import accepted_tickers, unfit_messages
+from quotemill.functions.times import period_number
+from quotemill.operators.tickers import sorted_out
 from quotemill.schema import ARRIVAL_ORDER, HISTORY_COLUMNS, history_schema
 from quotemill.sources.history import message_quarantine
-from quotemill.sources.parquet import PartitionedTable
+from quotemill.streaming.deltas import DeltaTable
 from quotemill.streaming.job import Batch, StreamJob
 from quotemill.streaming.replay import replay_through
-from quotemill.workspace import cached
 
 _KEY = ["symbol", "close_time"]
 _COLUMNS = ["msg_offset", *HISTORY_COLUMNS]
+_SYMBOL_BUCKETS = 16
 
 
 class FirstArrivals(StreamJob):
     """Appends the first message of each symbol and close time, and drops all later ones.
 
     A repeat may come any time later, so no watermark may expire the keys. The table itself is the
-    memory: a batch reads back the key columns of just the weeks that it has tickers for.
+    memory: a batch reads back the keys of just its own hours and symbol buckets.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = history_schema(_COLUMNS).add("close_week", "date").add("batch", "string")
-        self._history = PartitionedTable(spark, f"{folder}/history", schema, "close_week", "batch")
+        hour = period_number("close_time", timedelta(hours=1))
+        self._cluster = hour * _SYMBOL_BUCKETS + F.pmod(F.xxhash64("symbol"), _SYMBOL_BUCKETS)
+        schema = history_schema(_COLUMNS)
+        self._history = DeltaTable(spark, f"{folder}/history", schema, cluster=self._cluster)
         self.rejected = message_quarantine(spark, f"{folder}/rejected")
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         """Quarantine the messages without a key, and append the tickers whose key is new."""
-        self.rejected.append(unfit_messages(rows, require_time=True), batch.name)
         values = [name for name in _COLUMNS if name not in _KEY]
-        firsts = (
-            accepted_tickers(rows)
-            .where(F.col("close_time").isNotNull())
-            .groupBy(_KEY)
-            .agg(F.min_by(F.struct(*values), F.struct(*ARRIVAL_ORDER)).alias("first"))
-            .select(*_KEY, "first.*", utc_week("close_time").alias("close_week"))
-        )
-        with cached(firsts):
-            weeks = firsts.agg(F.collect_set("close_week")).first()[0]
-            seen = self._history.read(weeks).where(F.col("batch") != batch.name)
-            new = firsts.join(seen, _KEY, "anti").withColumn("batch", F.lit(batch.name))
-            self._history.replace(self._history.balanced(new))
+        first = F.min_by(F.struct(*values), F.struct(*ARRIVAL_ORDER)).alias("first")
+        with sorted_out(rows, require_time=True) as (tickers, unfit):
+            self.rejected.append(unfit, batch.name)
+            seen = self._history.before(batch, tickers.select(self._cluster))
+            firsts = tickers.groupBy(_KEY).agg(first).select(*_KEY, "first.*")
+            self._history.add(firsts.join(seen, _KEY, "anti"), batch)
 
     def result(self) -> DataFrame:
         """The history rows with the offsets of their messages."""
-        return self._history.read().select(_COLUMNS)
+        return self._history.read()
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

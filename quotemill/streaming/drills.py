@@ -5,6 +5,7 @@ neither loses nor repeats a message.
 """
 
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import UTC, datetime, timedelta
 from functools import reduce
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.times import utc_week
+from quotemill.schema import HISTORY_COLUMNS
 from quotemill.sources import files
 from quotemill.sources.history import parquet_history
 from quotemill.sources.tables import MESSAGES
@@ -32,23 +34,24 @@ class UnreliableHistory:
     def __init__(self, spark: SparkSession, folder: str):
         self.unreachable = False
         self.crashing = False
-        self._table = parquet_history(spark, f"{folder}/history", ["msg_offset"])
+        self.table = parquet_history(spark, f"{folder}/history", ["msg_offset"])
         files.write_text(spark, f"{folder}/obstacle", "A table cannot be created below a file.")
         self._blocked = parquet_history(spark, f"{folder}/obstacle/history", ["msg_offset"])
 
     def create(self) -> None:
         """Create the table if it is absent."""
-        self._table.create()
+        self.table.create()
 
-    def append(self, rows: DataFrame, batch: str) -> None:
+    def append(self, rows: DataFrame, batch: str) -> int:
         """Store a batch, or fail in the way that is switched on."""
-        (self._blocked if self.unreachable else self._table).append(rows, batch)
+        written = (self._blocked if self.unreachable else self.table).append(rows, batch)
         if self.crashing:
             raise ConnectionAbortedError("stopped between the write and its acknowledgement")
+        return written
 
     def read(self) -> DataFrame:
         """All stored rows."""
-        return self._table.read()
+        return self.table.read()
 
 
 def ticker_etl_restart(
@@ -111,6 +114,41 @@ def batch_audit(spark: SparkSession, data_dir: str, failing_batch: int = 1) -> D
     return consumer.audit.read().drop("stream_id", "logged_at")
 
 
+def quarantine_retry(
+    spark: SparkSession,
+    data_dir: str,
+    cuts: Sequence[datetime] = tuple(datetime(2025, 2, day, tzinfo=UTC) for day in (1, 6, 11)),
+    failing: Sequence[int] = (1, 2),
+) -> DataFrame:
+    """The history after an outage whose quarantined batches are retried, with an interruption.
+
+    The messages come in one micro-batch per period between ``cuts``, and the ``failing`` ones are
+    set aside. The first retry dies between an append and its record; the second completes the work.
+    Each row tells its ``batch_no`` and whether it was ``retried``.
+    """
+    replay = Replay(MESSAGES.spread(spark, data_dir), cut_at(F.col("published_at"), cuts))
+    consumer = _drill_consumer(spark, "quarantine")
+    history = consumer.history
+    for number in replay.arrivals():
+        history.unreachable = number in failing
+        consumer.drain(replay.stream)
+    history.unreachable, history.crashing = False, True
+    with suppress(ConnectionAbortedError):
+        consumer.retry_failed()
+    history.crashing = False
+    consumer.retry_failed()
+
+    # Periods without messages have no micro-batch, so the ids count only the others.
+    batches = consumer.audit.read().groupBy(
+        F.concat_ws("-", "stream_id", "batch_id").alias("batch"),
+        F.get(F.lit(replay.slices).cast("array<int>"), "batch_id").alias("batch_no"),
+    )
+    batches = batches.agg(F.bool_or(F.col("status") == "retried").alias("retried"))
+    # There is one batch for each period.
+    rows = history.table.read_labelled().join(F.broadcast(batches), "batch")
+    return rows.select("msg_offset", "batch_no", "retried", *HISTORY_COLUMNS)
+
+
 def _drill_consumer(spark: SparkSession, on_error: ErrorPolicy) -> Consumer:
     folder = scratch_folder(spark, "drill")
     return Consumer(spark, folder, UnreliableHistory(spark, folder), on_error)

@@ -13,7 +13,7 @@ from quotemill.sources.parquet import BatchTable
 from quotemill.sources.tables import FETCHES, MESSAGES
 from quotemill.sources.topics import FolderTopic, Sink
 from quotemill.streaming.job import Batch, StreamJob
-from quotemill.streaming.replay import replay_through
+from quotemill.streaming.replay import stream_through
 from quotemill.workspace import cached, scratch_folder
 
 # In a folder topic, each message also tells from which fetch it came.
@@ -69,8 +69,8 @@ def with_message_counts(ledger: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def stream_publish_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of each recorded fetch when they are produced in the order of their arrival."""
+    """What became of each recorded fetch under the continuous producer."""
     topic = FolderTopic(spark, scratch_folder(spark, "topic"), _TOPIC_SCHEMA)
     producer = partial(StreamingProducer, topic=topic)
-    ledger = replay_through(producer, spark, data_dir, FETCHES, "fetched_at")
+    ledger = stream_through(producer, spark, data_dir, FETCHES)
     return with_message_counts(ledger, topic.read())

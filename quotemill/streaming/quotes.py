@@ -1,94 +1,80 @@
 """Live price views: the board of latest quotes and six-hour candles."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.times import period_start, utc_date
+from quotemill.functions.times import period_start
 from quotemill.operators.candles import CANDLE_PARTS, as_candles, combine_candles, finish_candles
 from quotemill.operators.daily import priced
 from quotemill.operators.tickers import accepted_tickers
 from quotemill.schema import ARRIVAL_ORDER, history_schema
-from quotemill.sources.parquet import PartitionedTable
+from quotemill.streaming.deltas import DeltaTable
 from quotemill.streaming.job import Batch, StreamJob
-from quotemill.streaming.replay import replay_through, stream_through
+from quotemill.streaming.replay import stream_through
 
 _QUOTE = ["close_time", "last_price", "bid_price", "ask_price", "price_change_percent", "trend"]
 
 
 class PriceBoard(StreamJob):
-    """Keeps each symbol's newest quote and message count; a late message never wins.
+    """Keeps each symbol's newest quote and message count; a late message never wins."""
 
-    The stored board is split into ``buckets`` by symbol, a number that must not change afterwards.
-    """
-
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._buckets = buckets
-        schema = history_schema(["symbol", "msg_offset", *_QUOTE])
-        schema = schema.add("messages", "long").add("bucket", "long")
-        self._board = PartitionedTable(spark, f"{folder}/board", schema, "bucket")
+        schema = history_schema(["symbol", *ARRIVAL_ORDER, *_QUOTE]).add("messages", "long")
+        self._board = DeltaTable(spark, f"{folder}/board", schema, self._newest)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The running newest quote per symbol; equal close times go to the last arrival."""
-        newest = F.max_by(F.struct("msg_offset", *_QUOTE), F.struct("close_time", *ARRIVAL_ORDER))
-        bucket = F.pmod(F.xxhash64("symbol"), F.lit(self._buckets))
-        return (
-            accepted_tickers(stream, _QUOTE)
-            .groupBy("symbol")
-            .agg(newest.alias("newest"), F.count("*").alias("messages"))
-            .select("symbol", "newest.*", "messages", bucket.alias("bucket"))
-        )
+        """Each accepted message as a quote."""
+        return accepted_tickers(stream, _QUOTE).withColumn("messages", F.lit(1))
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        """Replace the rows of the symbols that this batch changed."""
-        self._board.upsert(rows, ["symbol"])
+        """Upsert the symbols that this batch has messages for."""
+        self._board.add(self._newest(rows), batch)
 
     def result(self) -> DataFrame:
         """The board."""
-        return self._board.read().drop("bucket")
+        return self._board.read().drop("published_at")
+
+    @staticmethod
+    def _newest(quotes: DataFrame) -> DataFrame:
+        """One quote per symbol; equal close times go to the last arrival."""
+        quote = F.max_by(F.struct(*ARRIVAL_ORDER, *_QUOTE), F.struct("close_time", *ARRIVAL_ORDER))
+        board = quotes.groupBy("symbol").agg(quote.alias("quote"), F.sum("messages").alias("total"))
+        return board.select("symbol", "quote.*", F.col("total").alias("messages"))
 
 
 class LiveCandles(StreamJob):
     """Keeps candles of the last price per symbol and window, and revises them for late tickers.
 
-    No candle is ever final, so a state store would only duplicate the table. Each batch is instead
-    combined with the stored days that it touches. A candle remembers the batch that last changed
-    it, which keeps a repeated batch from counting twice.
+    No candle is ever final, so a state store would only duplicate the table. Each batch instead
+    stores the candles of its own messages, which combine with the earlier ones in any order.
     """
 
-    _KEY = ["symbol", "window_start", "day"]
+    _KEY = ["symbol", "window_start"]
 
     def __init__(self, spark: SparkSession, folder: str, length: timedelta = timedelta(hours=6)):
         super().__init__(spark, folder)
         self._length = length
-        schema = f"symbol string, window_start timestamp, day date, {CANDLE_PARTS}, batch string"
-        self._candles = PartitionedTable(spark, f"{folder}/candles", schema, "day")
+        self._combine = partial(combine_candles, keys=self._KEY)
+        schema = f"symbol string, window_start timestamp, {CANDLE_PARTS}"
+        self._candles = DeltaTable(spark, f"{folder}/candles", schema, self._combine)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Each usable message as a candle of one price."""
         prices = priced(accepted_tickers(stream, ["close_time", "last_price"]))
         start = period_start("close_time", self._length)
-        return as_candles(prices.withColumns({"window_start": start, "day": utc_date(start)}))
+        return as_candles(prices.withColumn("window_start", start))
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        """Fold the batch's candles into the stored ones."""
-        of_this_batch = F.col("batch") == batch.name
-
-        def fold(stored: DataFrame, new: DataFrame) -> DataFrame:
-            unapplied = new.join(stored.where(of_this_batch), self._KEY, "anti")
-            last_change = F.max_by("batch", of_this_batch).alias("batch")
-            return combine_candles(unapplied.unionByName(stored), self._KEY, last_change)
-
-        candles = combine_candles(rows, self._KEY).withColumn("batch", F.lit(batch.name))
-        self._candles.merge(candles, fold)
+        """Upsert the candles that this batch has prices for."""
+        self._candles.add(self._combine(rows), batch)
 
     def result(self) -> DataFrame:
         """The candles, with the number of ``messages`` behind each."""
-        candles = finish_candles(self._candles.read(), ["symbol", "window_start"])
+        candles = finish_candles(self._candles.read(), self._KEY)
         return candles.withColumnRenamed("observations", "messages")
 
 
@@ -99,4 +85,4 @@ def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six-hour candles after all recorded messages."""
-    return replay_through(LiveCandles, spark, data_dir)
+    return stream_through(LiveCandles, spark, data_dir)

@@ -44,21 +44,17 @@ def cut_at(time: Column, cuts: Sequence[datetime | int]) -> Column:
 
 
 def replay_through(
-    new_job: Callable[[SparkSession, str], StreamJob],
-    spark: SparkSession,
-    data_dir: str,
-    table: InputTable = MESSAGES,
-    time: str = "published_at",
+    new_job: Callable[[SparkSession, str], StreamJob], spark: SparkSession, data_dir: str
 ) -> DataFrame:
-    """Run a new job over a whole table in time order, and return its result.
+    """Run a new job over the recorded messages in publishing order, and return its result.
 
     The table is cut into equally large micro-batches, at least two, with a restart after each.
     """
-    slices = 2 + table.size(spark, data_dir) // batch_bytes(spark)
+    slices = 2 + MESSAGES.size(spark, data_dir) // batch_bytes(spark)
     shares = [number / slices for number in range(1, slices)]
-    micros = F.unix_micros(time)
-    cuts = table.read(spark, data_dir).agg(F.percentile_approx(micros, shares)).first()[0]
-    replay = Replay(table.spread(spark, data_dir), cut_at(micros, cuts or ()))
+    micros = F.unix_micros("published_at")
+    cuts = MESSAGES.read(spark, data_dir).agg(F.percentile_approx(micros, shares)).first()[0]
+    replay = Replay(MESSAGES.spread(spark, data_dir), cut_at(micros, cuts or ()))
     job = new_job(spark, scratch_folder(spark, "stream"))
     for _ in replay.arrivals():
         job.drain(replay.stream)
@@ -66,9 +62,12 @@ def replay_through(
 
 
 def stream_through(
-    new_job: Callable[[SparkSession, str], StreamJob], spark: SparkSession, data_dir: str
+    new_job: Callable[[SparkSession, str], StreamJob],
+    spark: SparkSession,
+    data_dir: str,
+    table: InputTable = MESSAGES,
 ) -> DataFrame:
-    """Run a new job whose result does not depend on order over the recorded messages, in place."""
+    """Run a new job whose result does not depend on order over a recorded table, in place."""
     job = new_job(spark, scratch_folder(spark, "stream"))
-    job.drain(MESSAGES.stream(spark, data_dir))
+    job.drain(table.stream(spark, data_dir))
     return job.result()

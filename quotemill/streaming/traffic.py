@@ -6,9 +6,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.times import in_micros, micros_between, period_number, utc_date
+from quotemill.functions.times import in_micros, micros_between, period_number
 from quotemill.operators.tickers import accepted_tickers, decode_messages, type_tickers
 from quotemill.sources.parquet import BatchTable, PartitionedTable
+from quotemill.streaming.deltas import DeltaTable
 from quotemill.streaming.job import Batch, CarriedState, StreamJob
 from quotemill.streaming.replay import replay_through, stream_through
 from quotemill.workspace import cached
@@ -17,37 +18,47 @@ from quotemill.workspace import cached
 class SlidingBreadth(StreamJob):
     """Counts each feed's rising tickers in 24-hour windows of publishing time, one per six hours.
 
-    Windows leave the state store once the stream is ``max_delay`` past their end, so that must
-    exceed the most by which a sender's clock can lag.
+    Only counts per six hours are stored, and a window is the sum of four. There is no watermark,
+    so no message is dropped, however far off its own or another sender's clock is.
     """
 
-    output_mode = "update"
+    _STEP = timedelta(hours=6)
+    _STEPS_PER_WINDOW = 4
 
-    def __init__(self, spark: SparkSession, folder: str, max_delay: str = "30 days"):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._max_delay = max_delay
-        schema = "feed_id bigint, window_start timestamp, tickers bigint, rising bigint, day date"
-        self._windows = PartitionedTable(spark, f"{folder}/windows", schema, "day")
+        schema = "feed_id bigint, step bigint, tickers bigint, rising bigint"
+        self._counts = DeltaTable(spark, f"{folder}/counts", schema, self._summed)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The running counts per feed and window."""
-        return (
-            accepted_tickers(stream, ["trend"])
-            .withWatermark("published_at", self._max_delay)
-            .groupBy("feed_id", F.window("published_at", "24 hours", "6 hours"))
-            .agg(F.count("*").alias("tickers"), F.count_if("trend").alias("rising"))
-            .withColumns({"window_start": F.col("window.start"), "day": utc_date("window.start")})
-            .drop("window")
+        """Each accepted message as a count of one."""
+        return accepted_tickers(stream, ["trend"]).select(
+            "feed_id",
+            period_number("published_at", self._STEP).alias("step"),
+            F.lit(1).alias("tickers"),
+            F.col("trend").cast("int").alias("rising"),
         )
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        """Replace the windows that this batch changed."""
-        self._windows.upsert(rows, ["feed_id", "window_start"])
+        """Add the batch's counts."""
+        self._counts.add(self._summed(rows), batch)
 
     def result(self) -> DataFrame:
         """All windows, finished or not, with their share of rising tickers."""
-        share = F.col("rising") / F.col("tickers")
-        return self._windows.read().drop("day").withColumn("rising_share", share)
+        step = F.col("step")
+        first_steps = F.explode(F.sequence(step - self._STEPS_PER_WINDOW + 1, step))
+        return self._summed(self._counts.read().withColumn("step", first_steps)).select(
+            "feed_id",
+            F.timestamp_seconds(step * self._STEP.seconds).alias("window_start"),
+            "tickers",
+            "rising",
+            (F.col("rising") / F.col("tickers")).alias("rising_share"),
+        )
+
+    @staticmethod
+    def _summed(counts: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("tickers", "rising"))
+        return counts.groupBy("feed_id", "step").agg(*sums)
 
 
 class PublishBursts(StreamJob):
@@ -159,7 +170,7 @@ class HotSymbols(StreamJob):
 
 def stream_sliding_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of rising tickers per feed and sliding day, over all recorded messages."""
-    return replay_through(SlidingBreadth, spark, data_dir)
+    return stream_through(SlidingBreadth, spark, data_dir)
 
 
 def stream_publish_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

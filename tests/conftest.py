@@ -6,6 +6,7 @@ import pytest
 
 from quotemill.operators.segments import SEGMENT_ROWS_SETTING
 from quotemill.session import build_session
+from quotemill.streaming.deltas import FAN_IN_SETTING
 from tests import odd_tables
 from tests.support import write_tables
 
@@ -14,7 +15,8 @@ from tests.support import write_tables
 def spark(tmp_path_factory):
     """A session that retries failed tasks, with settings that no result may depend on.
 
-    The time zone is awkward, and segments are so short that most groups span several.
+    The time zone is awkward, segments are so short that most groups span several, and streams
+    compact their tables in every other batch.
     """
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
@@ -23,6 +25,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             SEGMENT_ROWS_SETTING: "23",
+            FAN_IN_SETTING: "2",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.driver.memory": "2g",

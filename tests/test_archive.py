@@ -46,7 +46,7 @@ def test_a_rerun_rewrites_one_bucket_and_the_buckets_stay_fixed(spark, tmp_path)
     files_before = set(tmp_path.rglob("*.parquet"))
     reopened = Archive(spark, str(tmp_path), 7)
     land(reopened, fetch(99, [], feed_id=5))
-    assert (len(files_before), len(files_before - set(tmp_path.rglob("*.parquet")))) == (4, 1)
+    assert (len(files_before), len(set(tmp_path.rglob("*.parquet")) ^ files_before)) == (4, 1)
     assert dict(tuples(reopened.read(), "fetch_id", "feed_id")) == {
         99 if feed_id == 5 else feed_id: feed_id for feed_id in range(20)
     }
@@ -117,7 +117,7 @@ def test_overlapping_backfills_equal_a_single_one(spark, archive, odd_dir, tmp_p
     job = Backfill(spark, str(tmp_path / "backfill"))
     for first, last in [(0, 5), (3, 9), (3, 9)]:
         job.run(archive, day(first), day(last))
-    assert_same_rows(job.history.read(), stated("backfill", odd_dir))
+    assert_same_rows(job.history(), stated("backfill", odd_dir))
 
 
 def test_backfill_replaces_just_the_replayed_dates_even_by_nothing(spark, archive, tmp_path):
@@ -128,8 +128,8 @@ def test_backfill_replaces_just_the_replayed_dates_even_by_nothing(spark, archiv
     new = [{"symbol": "NEW"}]
     land(archive, fetch(10, new, day(0)), fetch(11, [], day(1)), fetch(13, new, day(3)))
     job.run(archive, day(1), day(3))
-    assert tuples(job.history.read(), "ds", "pos", "symbol") == [
+    assert tuples(job.history(), "ds", "pos", "symbol") == [
         (day(0), 1, "OLD"),
         (day(3), 0, "NEW"),
     ]
-    assert tuples(job.rejected.read(), "ds", "reason", "json") == [(day(0), "not_object", "null")]
+    assert tuples(job.rejected(), "ds", "reason", "json") == [(day(0), "not_object", "null")]

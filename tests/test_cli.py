@@ -9,6 +9,7 @@ import pytest
 
 from quotemill import cli
 from quotemill.catalog import LIVE_VIEWS, jobs
+from quotemill.plans.backfill import Backfill
 from quotemill.plans.maintenance import thin_out
 from quotemill.sources import endpoints
 from quotemill.sources.archive import Archive
@@ -128,7 +129,7 @@ def test_saved_responses_are_ingested_and_backfilled(spark, run, tmp_path):
         (tmp_path / "saved" / f"{day(number)}.json").write_text(json.dumps([{"symbol": "A"}]))
     run("ingest --responses @saved --feed-id 7 --archive @archive")
     run("backfill --archive @archive --date 2025-01-28 --until 2025-01-31 --folder @rebuilt")
-    history = spark.read.parquet(str(tmp_path / "rebuilt" / "history"))
+    history = Backfill(spark, str(tmp_path / "rebuilt")).history()
     assert tuples(history, "feed_id", "ds") == [(7, day(1)), (7, day(2))]
 
 

@@ -21,6 +21,7 @@ from quotemill.sources.topics import (
 )
 from quotemill.streaming.consumer import Consumer, ticker_etl
 from quotemill.streaming.drills import UnreliableHistory, batch_audit
+from quotemill.streaming.job import Batch
 from tests.support import (
     assert_same_rows,
     at,
@@ -120,6 +121,31 @@ def test_written_and_rejected_messages_add_up(spark, odd_dir, folder):
     assert total == len(read_rows(odd_dir, "ticker_messages"))
 
 
+def test_messages_beyond_the_json_readers_limits_are_read_once_and_counted(spark, folder):
+    # Made up for the test: a huge name, deep nesting, a huge number, symbols that are no strings.
+    symbols = {
+        f'{{"symbol":"A","{"n" * 50_001}":1}}': "A",
+        f'{{"symbol":"B","lastPrice":"?","x":{"[" * 999}{"]" * 999}}}': "B",
+        f'{{"symbol":"C","volume":{"9" * 1001}}}': "C",
+        '{"symbol":[1.50]}': "[1.50]",
+        '{"symbol":{"a":1}}': '{"a":1}',
+    }
+    rows = (message(offset, text.encode()) for offset, text in enumerate([*symbols, "{}"]))
+    messages, read = frame(spark, "ticker_messages", rows), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    consumer = Consumer(spark, folder)
+    consumer.process(messages.mapInArrow(counted, messages.schema), Batch("stream", 0))
+    expected = [(symbol, None) for symbol in symbols.values()]
+    assert tuples(consumer.result(), "symbol", "volume") == expected
+    audit = tuples(consumer.audit.read(), "status", "messages", "rows_rejected", "rows_written")
+    assert (audit[-1], read.value) == (("written", 6, 1, 5), 6)
+
+
 def test_a_quarantined_batch_is_retried_once(spark, topic, folder):
     history = UnreliableHistory(spark, folder)
     consumer = Consumer(spark, folder, history)
@@ -129,6 +155,10 @@ def test_a_quarantined_batch_is_retried_once(spark, topic, folder):
     history.unreachable = False
     send(topic, "B")
     assert catch_up(consumer, topic) == "B"
+    history.crashing = True
+    with pytest.raises(ConnectionAbortedError):
+        consumer.retry_failed()
+    history.crashing = False
     assert [consumer.retry_failed(), consumer.retry_failed()] == [1, 0]
     assert catch_up(consumer, topic) == "AB"
 

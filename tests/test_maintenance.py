@@ -30,18 +30,18 @@ def test_merging_again_changes_no_ticker(spark, odd_dir, tmp_path):
     assert_same_rows(table.read().drop("origin"), expected)
 
 
-def test_a_merge_rewrites_only_its_weeks_and_quarantines_keyless_rows(spark, tmp_path):
+def test_a_merge_rewrites_only_its_days_and_quarantines_keyless_rows(spark, tmp_path):
     table = KeyedHistory(spark, str(tmp_path))
-    rows = [stored("A", time, last_price=1) for time in (at(days=-7), at(), None)]
+    rows = [stored("A", time, last_price=1) for time in (at(days=-1), at(), None)]
     table.seed(frame(spark, "ticker_history", rows))
-    other_week = tmp_path / "history" / f"close_week={day(-7)}"
-    files_before = set(other_week.iterdir())
+    other_day = tmp_path / "history" / f"day={day(-1)}"
+    files_before = set(other_day.rglob("*"))
 
     values = [{"symbol": "A", "closeTime": millis(at())}, {"symbol": "A"}, {}]
     messages = frame(spark, "ticker_messages", (message(*item) for item in enumerate(values)))
     table.merge(messages, "monday")
     assert tuples(table.read(), "origin", "last_price") == [("kept", 1), ("updated", None)]
-    assert set(other_week.iterdir()) == files_before
+    assert files_before and set(other_day.rglob("*")) == files_before
     assert tuples(table.rejected.read(), "reason") == [("no_close_time",), ("no_symbol",)]
     assert table.undated.read().count() == 1
 

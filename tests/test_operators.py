@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quotemill.catalog import jobs
 from quotemill.operators.asof import asof_join
-from quotemill.operators.coverage import least_over_covering
+from quotemill.operators.coverage import least_over_covering, with_coverage
 from quotemill.operators.graphs import connected_components, follow_chains
 from quotemill.operators.lookup import join_lookup
 from quotemill.operators.segments import (
@@ -149,14 +149,9 @@ def test_coverage_is_exact_for_ranges_of_any_size(spark, chance):
         for position in (first - 1, first, (first + last) // 2, last, last + 1)
     }
     points = sorted((key, position) for key in (1, 2, 3) for position in positions)
-    found = least_over_covering(
-        table(spark, "key position", points),
-        table(spark, "key first last value", ranges),
-        ["key"],
-        "position",
-        "first",
-        "last",
-    )
+    tables = table(spark, "key position", points), table(spark, "key first last value", ranges)
+    arguments = *tables, ["key"], "position", "first", "last"
+    found = least_over_covering(*arguments)
 
     def least(key, position):
         own = (entry[1:] for entry in bounded if entry[0] == key)
@@ -164,6 +159,8 @@ def test_coverage_is_exact_for_ranges_of_any_size(spark, chance):
         return min(covering, default=None)
 
     assert tuples(found) == [(*point, least(*point)) for point in points]
+    flags = with_coverage(*arguments, {"at_all": F.lit(True), "by_small": F.col("value") < 300})
+    assert tuples(flags) == [(*p, least(*p) is not None, least(*p) in range(300)) for p in points]
 
 
 def test_chains_of_any_length_end_and_loops_are_left_out(spark):

@@ -1,5 +1,6 @@
-"""Lost tasks change no result, and scratch space is shared and tidied."""
+"""Lost tasks and crashes change no result, and scratch space is shared and tidied."""
 
+from contextlib import contextmanager
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -7,14 +8,17 @@ from urllib.parse import urlparse
 import pytest
 from pyspark import TaskContext
 
+from quotemill.plans.maintenance import KeyedHistory
+from quotemill.sources import files
 from quotemill.sources.archive import Archive
 from quotemill.sources.history import JdbcHistory
 from quotemill.sources.tables import FETCHES, MESSAGES
 from quotemill.sources.topics import FolderTopic
 from quotemill.streaming.consumer import Consumer
 from quotemill.streaming.job import Batch
+from quotemill.streaming.quotes import LiveCandles
 from quotemill.workspace import materialize, scratch_folder, scratch_scope, shared_root
-from tests.support import assert_same_rows, stated, tuples
+from tests.support import assert_same_rows, fetch, frame, message, stated, tuples
 
 
 def with_dying_tasks(rows):
@@ -61,6 +65,65 @@ def test_the_archive_is_merged_whole(spark, odd_dir, tmp_path):
     assert_same_rows(archive.read().select(expected.column_names), expected)
 
 
+@pytest.fixture(params=["before the pointer", "inside the pointer"])
+def crash_in_commit(request, monkeypatch):
+    """A context in which the application dies once a table's new files have been written."""
+    write_text = files.write_text
+
+    def dying(spark, path, text):
+        if request.param == "inside the pointer":
+            write_text(spark, path, text[: len(text) // 2])
+        raise RuntimeError("made to crash")
+
+    @contextmanager
+    def crashing():
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made to crash"):
+            patch.setattr(files, "write_text", dying)
+            yield
+
+    return crashing
+
+
+def test_a_crash_leaves_the_archive_as_it_was(spark, tmp_path, crash_in_commit):
+    archive = Archive(spark, str(tmp_path))
+
+    def land(*fetches):
+        archive.land(frame(spark, "snapshot_fetches", fetches))
+
+    land(fetch(1, [1]), fetch(2, [2], feed_id=2))
+    for fetch_id in (3, 4):
+        before = tuples(archive.read())
+        with crash_in_commit():
+            land(fetch(fetch_id, []))
+        assert tuples(archive.read()) == before
+        land(fetch(fetch_id, []))
+        assert tuples(archive.read(), "fetch_id") == [(2,), (fetch_id,)]
+
+
+def test_a_crash_leaves_candles_and_keyed_history_as_they_were(spark, tmp_path, crash_in_commit):
+    candles, history = LiveCandles(spark, str(tmp_path)), KeyedHistory(spark, str(tmp_path))
+
+    def steps(price):
+        ticker = {"symbol": "A", "closeTime": 0, "lastPrice": price}
+        rows = frame(spark, "ticker_messages", [message(price, ticker)])
+        yield lambda: candles.process(candles.prepare(rows), Batch("stream", price - 1))
+        yield lambda: history.merge(rows, f"load-{price}")
+
+    def state():
+        highs = tuples(candles.result(), "candle_high", "messages")
+        return highs, tuples(history.read(), "last_price")
+
+    for step in steps(1):
+        step()
+    for step in steps(2):
+        with crash_in_commit():
+            step()
+    assert state() == ([(1, 1)], [(1,)])
+    for step in steps(2):
+        step()
+    assert state() == ([(2, 2)], [(2,)])
+
+
 def test_scratch_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark, "any").startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -90,6 +90,16 @@ def test_rates_are_matched_whichever_batch_brings_them(spark, odd_dir, tmp_path,
     assert_same_rows(job.result(), stated("stream_common_currency", odd_dir))
 
 
+def test_a_message_from_the_future_costs_no_other_feed_a_count(spark, tmp_path):
+    times = {1: [at(days=40)], 2: [at(), at(hours=1), at(hours=6)]}
+    sent = [(time, feed_id) for feed_id, own in times.items() for time in own]
+    rows = [message(offset, {"symbol": "A"}, *envelope) for offset, envelope in enumerate(sent)]
+    messages = frame(spark, "ticker_messages", rows)
+    job = run_with_a_crash(SlidingBreadth, messages, F.col("msg_offset"), tmp_path)
+    windows = tuples(job.result().where("feed_id = 2"), "window_start", "tickers")
+    assert windows == [(at(hours=6 * n), count) for n, count in enumerate([2, 3, 3, 3, 1], -3)]
+
+
 def test_a_restarted_producer_publishes_no_fetch_twice(spark, odd_dir, tmp_path):
     slices = in_slices(3, "fetched_at", "fetch_id")
     job = run_with_a_crash(StreamingProducer, FETCHES.read(spark, odd_dir), slices, tmp_path)

@@ -9,14 +9,15 @@ at once. The score is the resulting Mahalanobis distance.
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.numeric import clip, ratio
 from quotemill.functions.times import utc_date
-from quotemill.operators.lookup import join_lookup
+from quotemill.operators.lookup import Lookup
+from quotemill.operators.segments import with_row_numbers
 from quotemill.sources.tables import HISTORY
-from quotemill.workspace import materialize, materialize_measured
+from quotemill.workspace import materialize_measured
 
 # The least scale of each signal, so that a nearly constant one does not magnify trivial changes.
 _MIN_SCALES = {"move": 0.002, "spread": 0.25, "turnover": 0.1, "trades": 0.1}
@@ -33,16 +34,16 @@ _SHRINKAGE = 0.1
 def score_tickers(history: DataFrame, min_tickers: int = 10) -> DataFrame:
     """Each distinct dated ticker's deviation per signal (``move_z``, ...), score and main signal.
 
-    A signal that is missing, or that the pair has fewer than ``min_tickers`` times, is null and
-    adds nothing to the score.
+    A missing signal is null and adds nothing to the score. One that the pair has fewer than
+    ``min_tickers`` times is measured against the whole market, so new pairs are judged too.
     """
-    signals = materialize(_signals(history), "signals")
+    quartiles = {name: _quartiles(name) for name in _SIGNALS}
+    signals, market = materialize_measured(_signals(history), "signals", **quartiles)
     norms = signals.groupBy("symbol").agg(
-        *(_norm(name, min_tickers).alias(f"{name}_norm") for name in _SIGNALS)
-    )
-    deviations = join_lookup(signals, materialize(norms, "norms"), ["symbol"]).select(
-        "symbol", "close_time", "last_price", *(_deviation(name) for name in _SIGNALS)
+        *(_norm(name, min_tickers, market[name]).alias(f"{name}_norm") for name in _SIGNALS)
     )
+    deviations = Lookup.store(norms, "norms").join(signals, ["symbol"])
+    deviations = deviations.select("symbol", "close_time", "last_price", *map(_deviation, _SIGNALS))
     z = [F.coalesce(f"{name}_z", F.lit(0.0)) for name in _SIGNALS]
     ordinary = [clip(value, _ORDINARY_DEVIATION) for value in z]
     moments = F.array(*(F.avg(one * other) for one in ordinary for other in ordinary))
@@ -58,16 +59,13 @@ def score_tickers(history: DataFrame, min_tickers: int = 10) -> DataFrame:
     )
 
 
-def review_queue(scored: DataFrame, per_day: int = 20, min_score: float = 4.0) -> DataFrame:
-    """Each day's most unusual tickers, numbered by ``place``."""
-    ranking = Window.partitionBy("close_date").orderBy(F.desc("score"), "symbol", "close_time")
-    return (
-        scored.where(F.col("score") >= min_score)
-        .withColumn("close_date", utc_date("close_time"))
-        .withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= per_day)
-        .select("close_date", "place", *scored.columns)
-    )
+def review_queue(scored: DataFrame, min_score: float = 4.0) -> DataFrame:
+    """Every ticker that reaches ``min_score``, with its ``place`` among those of its day."""
+    flagged = scored.where(F.col("score") >= min_score)
+    flagged = flagged.withColumn("close_date", utc_date("close_time"))
+    order = [F.desc("score"), "symbol", "close_time", "last_price"]
+    ranked = with_row_numbers(flagged, ["close_date"], order, "place")
+    return ranked.select("close_date", "place", *scored.columns)
 
 
 def _signals(history: DataFrame) -> DataFrame:
@@ -89,10 +87,14 @@ def _signals(history: DataFrame) -> DataFrame:
     )
 
 
-def _norm(signal: str, min_tickers: int) -> Column:
+def _quartiles(signal: str) -> Column:
     """Aggregate: the three quartiles, from a summary that stays small for the busiest pair."""
-    quartiles = F.percentile_approx(signal, [0.25, 0.5, 0.75], 1000)
-    return F.when(F.count(signal) >= min_tickers, quartiles)
+    return F.percentile_approx(signal, [0.25, 0.5, 0.75], 1000)
+
+
+def _norm(signal: str, min_tickers: int, of_market: list[float] | None) -> Column:
+    own = F.when(F.count(signal) >= min_tickers, _quartiles(signal))
+    return own.otherwise(F.lit(of_market and list(of_market)))
 
 
 def _deviation(signal: str) -> Column:
@@ -110,6 +112,6 @@ def _precision_matrix(moments: list[float | None]) -> list[list[float]]:
     return np.linalg.inv(correlation).tolist()
 
 
-def ticker_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A daily review list of the twenty tickers that least resemble their pair's normal ones."""
-    return review_queue(score_tickers(HISTORY.read(spark, data_dir)))
+def ticker_anomaly_model(spark: SparkSession, data_dir: str, min_score: float = 4.0) -> DataFrame:
+    """All tickers that are unusual for their pair, ranked for review day by day."""
+    return review_queue(score_tickers(HISTORY.read(spark, data_dir)), min_score)

@@ -8,30 +8,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.operators.daily import daily_returns
-from quotemill.operators.vectors import ReturnSeries, as_lists, collect_series, unit_vectors
+from quotemill.operators.vectors import (
+    ReturnSeries,
+    as_lists,
+    collect_series,
+    in_pieces,
+    unit_vectors,
+)
 from quotemill.sources.tables import HISTORY
 
-# The date-by-date matrix of 22 years takes half a gigabyte.
-_MAX_DATES = 8192
+# Directions beyond the wanted ones make the iteration converge in a few passes.
+_SPARE_DIRECTIONS = 29
+_BLOCKS_KEPT = 4
+_TOLERANCE = 1e-12
 
 
 def factor_exposures(returns: DataFrame, factors: int = 3, min_returns: int = 30) -> DataFrame:
     """Each symbol's projection on the leading directions of all unit-length return series.
 
-    Symbols are many and dates few. Tasks therefore sum up a date-by-date matrix of second moments,
-    whose size does not depend on the number of symbols, and only that matrix is decomposed.
+    The directions come from subspace iteration, so nothing larger than a fixed number of values
+    per date is ever held in one place.
     """
     series = collect_series(returns, min_returns)
     calendar = series.calendar
-    if len(calendar) > _MAX_DATES:
-        raise ValueError(f"fit factors on at most {_MAX_DATES} dates, not {len(calendar)}")
-    shares, directions = np.linalg.eigh(_second_moments(series))
-    shares, directions = shares[::-1][:factors].clip(min=0), directions[:, ::-1][:, :factors]
+    shares, directions = _leading_directions(series, factors)
     # A direction's sign is arbitrary; fixing it makes runs comparable.
     directions = directions * np.where((directions**3).sum(axis=0) < 0, -1, 1)
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches, calendar):
             exposures = as_lists(unit_vectors(batch, calendar) @ directions)
             yield pa.record_batch({"symbol": batch["symbol"], "exposures": exposures})
 
@@ -47,21 +52,39 @@ def factor_exposures(returns: DataFrame, factors: int = 3, min_returns: int = 30
     )
 
 
-def _second_moments(series: ReturnSeries) -> np.ndarray:
-    """The mean outer product of the unit vectors."""
+def _leading_directions(series: ReturnSeries, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The greatest eigenvalues of the unit vectors' mean outer product, and their eigenvectors.
+
+    Each pass widens the subspace by the residuals of its best directions, and drops its worst.
+    """
+    dates, block = len(series.calendar), count + _SPARE_DIRECTIONS
+    basis = images = np.empty((dates, 0))
+    shares, new = np.empty(0), np.random.default_rng(0).standard_normal((dates, block))
+    while (new := np.linalg.qr(np.hstack([basis, new])).Q[:, basis.shape[1] :]).size:
+        basis, images = np.hstack([basis, new]), np.hstack([images, _images(series, new)])
+        shares, rotation = np.linalg.eigh(basis.T @ images)
+        best = np.argsort(-shares)[: _BLOCKS_KEPT * block]
+        shares, basis, images = shares[best], basis @ rotation[:, best], images @ rotation[:, best]
+        new = (images - basis * shares)[:, :block]
+        if np.linalg.norm(new[:, :count]) < _TOLERANCE:
+            break
+    return shares[:count].clip(min=0), basis[:, :count]
+
+
+def _images(series: ReturnSeries, directions: np.ndarray) -> np.ndarray:
+    """The mean outer product of the unit vectors times ``directions``, without forming it."""
     calendar = series.calendar
-    dates = len(calendar)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((dates, dates))
-        for batch in batches:
+        total = np.zeros(directions.shape)
+        for batch in in_pieces(batches, calendar):
             vectors = unit_vectors(batch, calendar)
-            total += vectors.T @ vectors
+            total += vectors.T @ (vectors @ directions)
         yield pa.record_batch({"cell": np.arange(total.size), "total": total.ravel()})
 
     cells = series.table.mapInArrow(partial_sums, "cell bigint, total double")
     sums = cells.groupBy("cell").agg(F.sum("total").alias("total")).toArrow().sort_by("cell")
-    return sums["total"].to_numpy().reshape(dates, dates) / series.symbols
+    return sums["total"].to_numpy().reshape(directions.shape) / series.symbols
 
 
 def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:

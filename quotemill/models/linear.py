@@ -4,6 +4,7 @@ Scoring needs neither vectors nor Python, so it works the same in a batch and in
 """
 
 import json
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -17,6 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.sources import files
+from quotemill.workspace import shared_root
+
+log = logging.getLogger(__name__)
 
 # Backtests train on the dates before this one and are judged on the rest.
 FIRST_TEST_DATE = date(2025, 1, 6)
@@ -32,6 +36,24 @@ class Backtest:
     predictions: DataFrame
     quality: Mapping[str, float | None]
 
+    def reported(self, name: str, folder: str | None = None) -> DataFrame:
+        """The predictions, after their quality has been logged and stored for `read_quality`."""
+        spark = self.predictions.sparkSession
+        log.info("%s on the test dates: %s", name, self.quality)
+        files.write_text(spark, _report_path(spark, name, folder), json.dumps(self.quality))
+        return self.predictions
+
+
+def read_quality(
+    spark: SparkSession, name: str, folder: str | None = None
+) -> dict[str, float | None]:
+    """The figures that the last backtest of the job ``name`` stored in ``folder``."""
+    return json.loads(files.read_text(spark, _report_path(spark, name, folder)))
+
+
+def _report_path(spark: SparkSession, name: str, folder: str | None) -> str:
+    return f"{folder or f'{shared_root(spark)}/model-quality'}/{name}.json"
+
 
 @dataclass(frozen=True)
 class LinearModel:

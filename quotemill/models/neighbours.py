@@ -1,188 +1,160 @@
-"""Each symbol's most similar price paths, by an inverted-file search.
+"""Each symbol's most similar price paths, by neighbour descent (Dong and others, 2011).
 
-k-means divides the return series into cells, and a symbol is compared only with the members of the
-cells nearest to it. How many cells that takes depends on the data, so it is measured: a few symbols
-are searched exactly, and the number is chosen that would have found nearly all their neighbours.
+Symbols are compared only within buckets of a fixed size, of three kinds: symbols that lie on the
+same sides of random planes, symbols that share a neighbour, and symbols drawn by lot. Each pass
+draws new buckets and keeps every symbol's best matches so far.
+
+Any two symbols are equally likely to meet by lot. So the share of the good matches found by lot
+that were known anyway estimates the recall, and the search goes on until that is high enough.
 """
 
-import math
+import itertools
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.operators.daily import daily_returns
-from quotemill.operators.vectors import ReturnSeries, as_lists, collect_series, unit_vectors
+from quotemill.operators.segments import with_even_segments
+from quotemill.operators.vectors import ReturnSeries, collect_series, in_pieces, unit_vectors
 from quotemill.sources.tables import HISTORY
-from quotemill.workspace import materialize
+from quotemill.workspace import materialize_measured
 
-# The centres go to every task, so they may hold only this many numbers (64 MB).
-_MAX_CENTRE_VALUES = 2**23
-_TRAINING_SYMBOLS_PER_CELL = 256
-_TRIAL_SYMBOLS = 400
-_CHUNK = 64
+_BY_LOT, _BY_SIDES, _BY_NEIGHBOUR = range(3)
+_KEPT_PER_PLACE = 4
+_PLANES = 40
+_MATCHES = "symbol string, neighbour string, similarity double, by_lot boolean"
 
 
 def nearest_paths(
     returns: DataFrame,
     count: int = 5,
     min_returns: int = 30,
-    recall: float = 0.96,
-    cell_size: int = 2048,
+    recall: float = 0.95,
+    bucket_size: int = 256,
 ) -> DataFrame:
     """Per symbol, ``count`` others with the greatest cosine ``similarity``, numbered by ``place``.
 
-    Similarities are exact; about a share ``recall`` of the true neighbours are found.
+    Similarities are exact; about a share ``recall`` of the true neighbours are found, or more.
     """
+    if bucket_size <= 2 * count or not 0 < recall < 1:
+        raise ValueError("buckets must exceed twice the count, and recall must lie between 0 and 1")
     series = collect_series(returns, min_returns)
-    centres = _train_centres(series, cell_size)
-    probes = _probes_needed(series, centres, count, recall)
-    slice_size = 2 * cell_size
-    best = _search(series, _with_nearest_cells(series, centres, probes), count, slice_size)
-    if probes == len(centres):
-        return best
-
-    # A symbol whose cells are nearly empty lacks neighbours, and is looked up in all cells.
-    best = materialize(best, "neighbours")
-    served = best.where(F.col("place") == count).select("symbol")
-    if served.count() == series.symbols:
-        return best
-    everywhere = F.when(F.col("served").isNull(), F.sequence(F.lit(0), F.lit(len(centres) - 1)))
-    second_try = (
-        _with_nearest_cells(series, centres, 1)
-        .join(served.withColumn("served", F.lit(True)), "symbol", "left")
-        .withColumn("probed", everywhere)
-    )
-    return best.join(served, "symbol").unionByName(_search(series, second_try, count, slice_size))
-
-
-def _train_centres(series: ReturnSeries, cell_size: int) -> np.ndarray:
-    """One unit vector per cell, learned from a sample."""
-    calendar = series.calendar
-    cells = min(series.symbols // cell_size, _MAX_CENTRE_VALUES // (len(calendar) + 1))
-    if cells < 8:
-        return np.zeros((1, len(calendar)))
-
-    def densify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"vector": as_lists(unit_vectors(batch, calendar))})
-
-    sample = series.table.sample(min(1.0, cells * _TRAINING_SYMBOLS_PER_CELL / series.symbols), 0)
-    vectors = sample.mapInArrow(densify, "vector array<double>")
-    k_means = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=6, seed=0)
-    model = k_means.fit(vectors.select(array_to_vector(F.col("vector")).alias("features")))
-    return np.array(model.clusterCenters())
-
-
-def _probes_needed(series: ReturnSeries, centres: np.ndarray, count: int, recall: float) -> int:
-    """How many nearest cells hold a share ``recall`` of the trial symbols' true neighbours."""
-    if len(centres) == 1:
-        return 1
-    calendar = series.calendar
-    trials = series.table.orderBy(F.xxhash64("symbol")).limit(_TRIAL_SYMBOLS).toArrow()
-    trial_vectors = unit_vectors(trials, calendar)
-
-    def exact_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell_ranks = (-trial_vectors @ centres.T).argsort(axis=1).argsort(axis=1)
-        for batch in batches:
-            trial, member, similarity = _best_matches(trials, batch, calendar, count)
-            home = (unit_vectors(batch.take(member), calendar) @ centres.T).argmax(axis=1)
-            yield pa.record_batch(
-                {"trial": trial, "similarity": similarity, "probes": cell_ranks[trial, home] + 1}
-            )
-
-    place = F.row_number().over(Window.partitionBy("trial").orderBy(F.desc("similarity")))
-    matches = series.table.mapInArrow(exact_matches, "trial long, similarity double, probes long")
-    neighbours = matches.withColumn("place", place).where(F.col("place") <= count)
-    return math.ceil(neighbours.agg(F.percentile("probes", recall)).first()[0])
-
-
-def _with_nearest_cells(series: ReturnSeries, centres: np.ndarray, probes: int) -> DataFrame:
-    """The series with the ``home`` cell of each and the cells ``probed`` for its neighbours."""
-    if len(centres) == 1:
-        return series.table.withColumns({"home": F.lit(0), "probed": F.array(F.lit(0))})
-    calendar = series.calendar
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _CHUNK):
-                chunk = batch.slice(start, _CHUNK)
-                distances = -unit_vectors(chunk, calendar) @ centres.T
-                probed = distances.argsort(axis=1)[:, :probes].astype(np.int32)
-                chunk = chunk.append_column("home", pa.array(probed[:, 0]))
-                yield chunk.append_column("probed", as_lists(probed))
-
-    schema = f"{series.table.schema.toDDL()}, home int, probed array<int>"
-    return materialize(series.table.mapInArrow(assign, schema), "cells")
-
-
-def _search(series: ReturnSeries, assigned: DataFrame, count: int, slice_size: int) -> DataFrame:
-    """The best matches of each symbol among the members of its probed cells.
-
-    A cell's members and its seekers are both cut into slices, so no task gets more than about
-    ``slice_size`` of either, however crowded the cell is.
-    """
-    calendar = series.calendar
-    roles = F.explode(F.create_map(F.lit(False), F.array("home"), F.lit(True), "probed"))
-    visits = assigned.select("symbol", "days", "returns", roles.alias("seeks", "cells"))
-    visits = visits.withColumn("cell", F.explode("cells")).drop("cells")
-    seeks = F.col("seeks")
-    # This has one row per cell, and the size of the centres bounds their number.
-    grid = F.broadcast(
-        visits.groupBy("cell").agg(
-            F.ceil(F.count_if(seeks) / slice_size).alias("rows"),
-            F.ceil(F.count_if(~seeks) / slice_size).alias("columns"),
+    wanted = series.symbols * min(count, series.symbols - 1)
+    good = F.col("place") <= count
+    best = None
+    for seed in itertools.count():
+        matches = _matches(series, _buckets(series, best, bucket_size, seed), best, count)
+        best, found = materialize_measured(
+            _best_of(matches, best, _KEPT_PER_PLACE * count),
+            "neighbours",
+            good=F.count_if(good),
+            drawn=F.count_if(good & F.col("by_lot")),
+            known=F.count_if(good & F.col("by_lot") & F.col("otherwise")),
         )
+        if found["good"] == wanted and found["known"] >= recall * found["drawn"]:
+            return best.where(good).select("symbol", "neighbour", "place", "similarity")
+
+
+def _buckets(series: ReturnSeries, best: DataFrame | None, size: int, seed: int) -> DataFrame:
+    """This pass's rows of ``symbol, kind, bucket``."""
+    calendar, lot = series.calendar, F.xxhash64(F.lit(seed), "symbol")
+
+    def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        planes = np.random.default_rng(seed).standard_normal((len(calendar), _PLANES))
+        for batch in in_pieces(batches, calendar):
+            code = (unit_vectors(batch, calendar) @ planes > 0) @ 2 ** np.arange(_PLANES)
+            yield pa.record_batch({"symbol": batch["symbol"], "code": code})
+
+    def members(rows: DataFrame, kind: int, bucket: Column) -> DataFrame:
+        return rows.select("symbol", F.lit(kind).alias("kind"), bucket.alias("bucket"))
+
+    codes = series.table.mapInArrow(sides, "symbol string, code bigint")
+    kinds = [
+        members(series.table, _BY_LOT, F.pmod(lot, series.symbols // size + 1)),
+        members(with_even_segments(codes, [], ["code", lot], size), _BY_SIDES, F.col("segment")),
+    ]
+    if best is not None:
+        # A symbol that very many point to takes only some of them in each pass.
+        turn = F.row_number().over(Window.partitionBy("neighbour").orderBy(lot))
+        pointing = best.withColumn("turn", turn).where(F.col("turn") <= size // 16)
+        pointed_at = best.select(F.col("neighbour").alias("symbol"), F.col("symbol").alias("hub"))
+        around = pointed_at.union(pointing.select("symbol", "neighbour")).distinct()
+        kinds.append(members(around, _BY_NEIGHBOUR, F.xxhash64("hub")))
+    return reduce(DataFrame.unionByName, kinds)
+
+
+def _matches(
+    series: ReturnSeries, buckets: DataFrame, best: DataFrame | None, count: int
+) -> DataFrame:
+    """The best matches within each bucket, without those too weak for their symbol's list."""
+    kept = _KEPT_PER_PLACE * count
+    members = series.table.withColumn("floor", F.lit(None).cast("double"))
+    if best is not None:
+        last = best.where(F.col("place") == kept).selectExpr("symbol", "similarity AS floor")
+        members = series.table.join(last, "symbol", "left")
+    return (
+        buckets.select("symbol", "kind", F.xxhash64("kind", "bucket").alias("bucket"))
+        .join(members.fillna({"floor": -2.0}), "symbol")
+        .repartition("bucket")
+        .sortWithinPartitions("bucket", "symbol")
+        .mapInArrow(partial(_match_buckets, calendar=series.calendar, kept=kept), _MATCHES)
     )
 
-    def slices(total: str, only_own: Column) -> Column:
-        own = F.array(F.pmod(F.xxhash64("symbol"), total))
-        return F.explode(F.when(only_own, own).otherwise(F.sequence(F.lit(0), F.col(total) - 1)))
-
-    def match(group: pa.Table) -> pa.Table:
-        seekers, members = group.filter(group["seeks"]), group.filter(pc.invert(group["seeks"]))
-        seeker, member, similarity = _best_matches(seekers, members, calendar, count)
-        columns = [seekers["symbol"].take(seeker), members["symbol"].take(member), similarity]
-        return pa.table(columns, names=["symbol", "neighbour", "similarity"])
 
+def _match_buckets(
+    batches: Iterator[pa.RecordBatch], calendar: np.ndarray, kept: int
+) -> Iterator[pa.RecordBatch]:
+    """Match the rows of a task, which come sorted by bucket; a bucket may span several batches."""
+    waiting = []
+    for batch in in_pieces(batches, calendar):
+        rows = pa.concat_batches([*waiting, batch])
+        buckets = rows["bucket"].to_numpy()
+        complete = np.searchsorted(buckets, buckets[-1])
+        waiting = [rows[complete:]]
+        if complete:
+            yield _match(rows[:complete], calendar, kept)
+    yield from (_match(rows, calendar, kept) for rows in waiting)
+
+
+def _match(rows: pa.RecordBatch, calendar: np.ndarray, kept: int) -> pa.RecordBatch:
+    units, floors = unit_vectors(rows, calendar), rows["floor"].to_numpy() - 1e-12
+    starts = np.unique(rows["bucket"].to_numpy(), return_index=True)[1]
+    pairs = []
+    for start, end in itertools.pairwise([*starts, len(rows)]):
+        cosines = units[start:end] @ units[start:end].T
+        np.fill_diagonal(cosines, -np.inf)
+        nearest = np.argsort(-cosines, axis=1, kind="stable")[:, :kept]
+        strong = np.take_along_axis(cosines, nearest, axis=1) >= floors[start:end, None]
+        one, other = start + strong.nonzero()[0], start + nearest[strong]
+        # Unlike a matrix product, this gives a pair the same value in every bucket.
+        pairs.append((one, other, (units[one] * units[other]).sum(axis=1)))
+    one, other, similarity = map(np.concatenate, zip(*pairs))
+    by_lot = rows["kind"].to_numpy()[one] == _BY_LOT
+    columns = [rows["symbol"].take(one), rows["symbol"].take(other), similarity, by_lot]
+    return pa.record_batch(columns, names=["symbol", "neighbour", "similarity", "by_lot"])
+
+
+def _best_of(matches: DataFrame, earlier: DataFrame | None, kept: int) -> DataFrame:
+    """Each symbol's best, and whether this pass found them ``by_lot`` and ``otherwise`` too."""
+    if earlier is not None:
+        matches = matches.union(earlier.select("symbol", "neighbour", "similarity", F.lit(False)))
     ranking = Window.partitionBy("symbol").orderBy(F.desc("similarity"), "neighbour")
     return (
-        visits.join(grid, "cell")
-        .where((F.col("rows") > 0) & (F.col("columns") > 0))
-        .withColumn("row", slices("rows", only_own=seeks))
-        .withColumn("column", slices("columns", only_own=~seeks))
-        .groupBy("cell", "row", "column")
-        .applyInArrow(match, "symbol string, neighbour string, similarity double")
-        .select("symbol", "neighbour", F.row_number().over(ranking).alias("place"), "similarity")
-        .where(F.col("place") <= count)
+        matches.groupBy("symbol", "neighbour")
+        .agg(
+            F.max("similarity").alias("similarity"),
+            F.bool_or("by_lot").alias("by_lot"),
+            F.bool_or(~F.col("by_lot")).alias("otherwise"),
+        )
+        .withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= kept)
     )
 
 
-def _best_matches(
-    seekers: pa.Table, members: pa.Table | pa.RecordBatch, calendar: np.ndarray, count: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row numbers of each seeker and of its most similar other members, with the similarities."""
-    by_symbol = pc.sort_indices(members["symbol"]).to_numpy()
-    members = members.take(by_symbol)
-    sought, offered = unit_vectors(seekers, calendar), unit_vectors(members, calendar)
-    itself = pc.index_in(seekers["symbol"], members["symbol"]).fill_null(-1).to_numpy()
-    best = np.zeros((len(sought), min(count + 1, len(offered))), dtype=np.int64)
-    for start in range(0, len(sought), _CHUNK):
-        similarities = sought[start : start + _CHUNK] @ offered.T
-        # For so few places, striking out one maximum after another beats a partial sort.
-        for place in best[start : start + _CHUNK].T:
-            place[:] = similarities.argmax(axis=1)
-            similarities[np.arange(len(place)), place] = -np.inf
-    seeker, place = np.nonzero(best != itself[:, None])
-    member = best[seeker, place]
-    return seeker, by_symbol[member], (sought[seeker] * offered[member]).sum(axis=1)
-
-
 def similar_price_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every symbol, the five others with the most similar daily moves; a few may be missed."""
     return nearest_paths(daily_returns(HISTORY.read(spark, data_dir)))

@@ -1,6 +1,5 @@
 """Next-day value at risk by filtered historical simulation."""
 
-import logging
 import math
 from datetime import date
 
@@ -13,8 +12,6 @@ from quotemill.operators.daily import by_date, daily_closes, log_return
 from quotemill.sources.tables import HISTORY
 from quotemill.workspace import materialize_measured
 
-log = logging.getLogger(__name__)
-
 _SCALE_CLOSES = 30
 _LEVEL_CLOSES = 5
 
@@ -94,9 +91,11 @@ def _examples(closes: DataFrame) -> DataFrame:
 
 
 def downside_risk_model(
-    spark: SparkSession, data_dir: str, first_test_date: date = FIRST_TEST_DATE
+    spark: SparkSession,
+    data_dir: str,
+    first_test_date: date = FIRST_TEST_DATE,
+    reports: str | None = None,
 ) -> DataFrame:
     """Each symbol's predicted 5% floor for every test date, and whether the return broke it."""
     backtest = backtest_risk(daily_closes(HISTORY.read(spark, data_dir)), first_test_date)
-    log.info("value at risk on the test dates: %s", backtest.quality)
-    return backtest.predictions
+    return backtest.reported("downside_risk_model", reports)

@@ -1,6 +1,5 @@
 """The chance that a symbol rises the next day, from its recent days or from a single ticker."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,8 +22,6 @@ from quotemill.sources.topics import RecordedTopic
 from quotemill.streaming.job import Batch, StreamJob
 from quotemill.workspace import materialize, scratch_folder
 
-log = logging.getLogger(__name__)
-
 _MOMENTUM_DAYS = (1, 3, 7, 14)
 _SCALE_DAYS = 28
 _TICKER_INPUTS = (
@@ -130,12 +127,14 @@ def _next_day_examples(days: DataFrame, features: dict[str, Column]) -> DataFram
 
 
 def next_day_trend_model(
-    spark: SparkSession, data_dir: str, first_test_date: date = FIRST_TEST_DATE
+    spark: SparkSession,
+    data_dir: str,
+    first_test_date: date = FIRST_TEST_DATE,
+    reports: str | None = None,
 ) -> DataFrame:
     """The predicted chance of a rise beside the actual trend, for each symbol and test date."""
     backtest = backtest_trend(HISTORY.read(spark, data_dir), first_test_date)
-    log.info("trend model on the test dates: %s", backtest.quality)
-    return backtest.predictions
+    return backtest.reported("next_day_trend_model", reports)
 
 
 def stream_trend_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """A forecast of each pair's traded value for the next day."""
 
 import calendar
-import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,8 +11,6 @@ from quotemill.operators.daily import by_date, daily_turnovers, on_previous_day
 from quotemill.sources.tables import HISTORY
 from quotemill.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 _AVERAGE_DAYS = (2, 7, 28)
 
 
@@ -56,9 +53,11 @@ def backtest_volume(history: DataFrame, first_test_date: date = FIRST_TEST_DATE)
 
 
 def volume_forecast(
-    spark: SparkSession, data_dir: str, first_test_date: date = FIRST_TEST_DATE
+    spark: SparkSession,
+    data_dir: str,
+    first_test_date: date = FIRST_TEST_DATE,
+    reports: str | None = None,
 ) -> DataFrame:
     """The forecast, actual and previous level of turnover for each symbol and test date."""
     backtest = backtest_volume(HISTORY.read(spark, data_dir), first_test_date)
-    log.info("volume forecast against repeating the day before: %s", backtest.quality)
-    return backtest.predictions
+    return backtest.reported("volume_forecast", reports)

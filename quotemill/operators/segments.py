@@ -18,13 +18,15 @@ SEGMENT_ROWS_SETTING = "spark.quotemill.segmentRows"
 _SEGMENT_ROWS = 2**15
 
 
-def with_even_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add a ``segment`` number that cuts the sorted rows into pieces of bounded size.
+def with_even_segments(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int | None = None
+) -> DataFrame:
+    """Add a ``segment`` number that cuts the sorted rows into pieces of at most ``size``.
 
     No two rows may be equal in ``keys`` and ``order``. Some cuts come from a sample, so cache or
     write the result before using it in two places.
     """
-    size = int(rows.sparkSession.conf.get(SEGMENT_ROWS_SETTING, None) or _SEGMENT_ROWS)
+    size = size or int(rows.sparkSession.conf.get(SEGMENT_ROWS_SETTING, None) or _SEGMENT_ROWS)
     ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     segment = F.call_function("div", F.monotonically_increasing_id(), F.lit(size))
     return ranged.withColumn("segment", segment)
@@ -71,6 +73,18 @@ def _earlier_segments(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
 
 
+def with_row_numbers(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
+) -> DataFrame:
+    """Number each key's rows from 1 in ``order``; rows that tie get their numbers in any order."""
+    cut = materialize(with_even_segments(rows, keys, order), "segments")
+    sizes = cut.groupBy(*keys, "segment").agg(F.count("*").alias("size"))
+    skipped = F.coalesce(F.sum("size").over(_earlier_segments(keys)), F.lit(0)).alias("skipped")
+    number = F.col("skipped") + F.row_number().over(within_segment(keys, order))
+    numbered = cut.join(sizes.select(*keys, "segment", skipped), [*keys, "segment"])
+    return numbered.select(*rows.columns, number.alias(name))
+
+
 def values_at_ranks(
     rows: DataFrame,
     keys: Sequence[str],

@@ -1,5 +1,6 @@
 """Each symbol's daily returns as one row, and as rows of a matrix inside a task."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from quotemill.workspace import materialize_measured
 
+_MATRIX_VALUES = 2**21
+
 
 @dataclass(frozen=True)
 class ReturnSeries:
@@ -35,6 +38,13 @@ def collect_series(returns: DataFrame, min_returns: int, keep_flat: bool = False
     return ReturnSeries(table, counts["symbols"], np.sort(days.to_numpy()))
 
 
+def in_pieces(batches: Iterator[pa.RecordBatch], calendar: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces whose matrices stay small, however long the calendar is."""
+    rows = max(1, _MATRIX_VALUES // (len(calendar) + 1))
+    for batch in batches:
+        yield from (batch.slice(start, rows) for start in range(0, len(batch), rows))
+
+
 def as_matrix(series: pa.Table | pa.RecordBatch, calendar: np.ndarray, fill: float) -> np.ndarray:
     """A row per series and a column per day of ``calendar``, with ``fill`` for missing returns."""
     rows = pc.list_parent_indices(series["days"]).to_numpy()

@@ -11,8 +11,8 @@ import pytest
 
 from quotemill.models.anomalies import review_queue, score_tickers, ticker_anomaly_model
 from quotemill.models.clusters import behaviour_profiles, cluster_profiles, symbol_clusters
-from quotemill.models.factors import return_factors
-from quotemill.models.linear import FIRST_TEST_DATE
+from quotemill.models.factors import factor_exposures, return_factors
+from quotemill.models.linear import FIRST_TEST_DATE, read_quality
 from quotemill.models.neighbours import nearest_paths, similar_price_paths
 from quotemill.models.risk import downside_risk_model
 from quotemill.models.trend import (
@@ -202,6 +202,19 @@ def test_factors_equal_the_singular_vectors(spark, request, tables):
         assert np.allclose(factor["explained_share"], (expected**2).mean())
 
 
+def test_factors_over_a_calendar_of_9000_dates(spark):
+    chance = np.random.default_rng(0)
+    matrix = np.zeros((200, 9000))
+    for row, start in zip(matrix, chance.integers(200, size=200)):
+        row[start : start + 60] = chance.normal(size=60)
+    matrix[0] = chance.normal(size=9000)
+    series = {f"S{n:03}": [value or None for value in row] for n, row in enumerate(matrix)}
+    found = np.array([row[3] for row in tuples(factor_exposures(returns_frame(spark, series)))])
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    left, strengths, _ = np.linalg.svd(units, full_matrices=False)
+    assert np.allclose(abs(found.reshape(200, 3)), abs(left * strengths)[:, :3], atol=1e-7)
+
+
 def assert_good_neighbours(found, data_dir, min_recall):
     vectors = unit_vectors(data_dir)
     cosines = vectors @ vectors.T
@@ -222,15 +235,13 @@ def test_few_symbols_get_their_exact_neighbours(spark, request, tables):
     assert_good_neighbours(similar_price_paths(spark, data_dir), data_dir, 1.0)
 
 
-@pytest.mark.parametrize(
-    ("cell_size", "recall", "min_recall"),
-    [(30, 0.96, 0.9), (4, 0.01, 0.0)],
-    ids=["tuned", "starved"],
-)
-def test_cells_give_every_symbol_five_neighbours(spark, medium_dir, cell_size, recall, min_recall):
+def test_symbols_in_several_buckets_get_nearly_all_their_neighbours(spark, medium_dir):
+    assert_good_neighbours(similar_price_paths(spark, medium_dir), medium_dir, 0.93)
+
+
+def test_a_starved_search_still_gives_every_symbol_five_neighbours(spark, medium_dir):
     returns = daily_returns(HISTORY.read(spark, medium_dir))
-    found = nearest_paths(returns, recall=recall, cell_size=cell_size)
-    assert_good_neighbours(found, medium_dir, min_recall)
+    assert_good_neighbours(nearest_paths(returns, recall=0.01, bucket_size=11), medium_dir, 0.0)
 
 
 def test_with_fewer_symbols_than_places_all_others_are_neighbours(spark):
@@ -273,4 +284,25 @@ def test_planted_anomalies_lead_the_review_queue(spark):
 
 def test_anomaly_scores_are_finite_on_odd_rows(spark, odd_dir):
     queue = records(ticker_anomaly_model(spark, odd_dir))
-    assert queue and all(math.isfinite(row["score"]) and row["place"] <= 20 for row in queue)
+    assert queue and all(math.isfinite(row["score"]) for row in queue)
+
+
+def test_every_flagged_ticker_is_ranked_and_new_pairs_are_judged_by_the_market(spark):
+    calm = [stored("OLD", at(minutes=n), open_price=100, last_price=99 + n % 3) for n in range(400)]
+    pumps = [stored(f"NEW{n}", at(), open_price=100, last_price=900 - n) for n in range(60)]
+    queue = review_queue(score_tickers(frame(spark, "ticker_history", calm + pumps)))
+    assert tuples(queue, "place", "symbol") == [(n + 1, f"NEW{n}") for n in range(60)]
+
+
+@pytest.mark.parametrize(
+    ("job", "figures"),
+    [
+        (next_day_trend_model, {"area_under_roc"}),
+        (volume_forecast, {"rmse", "baseline_rmse"}),
+        (downside_risk_model, {"breach_share", "loss", "baseline_loss"}),
+    ],
+)
+def test_a_backtests_figures_can_be_read_back(spark, tiny_dir, job, figures):
+    job(spark, tiny_dir)
+    quality = read_quality(spark, job.__name__)
+    assert set(quality) == figures and all(value > 0 for value in quality.values())

@@ -2,9 +2,14 @@
 
 A correlation is taken over the dates that its two symbols share, so it is not a distance between
 two fixed vectors: one day that only one of them has can hide an otherwise perfect match. Hashing
-or bucketing the series would therefore lose pairs. The symbols are instead dealt into blocks of
-bounded size. Each task screens two blocks by matrix products in single precision, with a margin
-that covers all rounding, and computes exactly only the few pairs that pass.
+the series would therefore lose pairs. The search is pruned only in ways that cannot:
+
+- Identical series are compared once.
+- The others are sorted into blocks of bounded size, by their dates and then by their direction. Two
+  blocks are skipped if they overlap in too few days, or if all their series have the same dates and
+  lie too far apart.
+- Each task screens two blocks by matrix products in single precision, with a margin that covers all
+  rounding, and computes exactly only the few pairs that pass.
 """
 
 import math
@@ -19,14 +24,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quotemill.operators.daily import daily_returns
-from quotemill.operators.graphs import connected_components
-from quotemill.operators.lookup import join_lookup
-from quotemill.operators.vectors import ReturnSeries, as_matrix, collect_series
+from quotemill.operators.graphs import connected_components, merge_trees
+from quotemill.operators.lookup import Lookup
+from quotemill.operators.segments import with_row_numbers
+from quotemill.operators.vectors import ReturnSeries, as_matrix, collect_series, in_pieces
 from quotemill.sources.tables import HISTORY
-from quotemill.workspace import materialize
+from quotemill.workspace import materialize, materialize_measured
 
 _MAX_BLOCK_VALUES = 2**21
 _MIN_BLOCK_SYMBOLS = 1024
+_PLANES = 32
 _CHUNK = 128
 
 _PAIRS = pa.schema(dict(a="string", b="string", shared_days="int64", correlation="double"))
@@ -36,7 +43,7 @@ def correlated_pairs(
     returns: DataFrame, threshold: float = 0.9, min_days: int = 30, block_size: int | None = None
 ) -> DataFrame:
     """All pairs that share ``min_days`` returns and reach the positive ``threshold``."""
-    series = collect_series(returns, min_days)
+    series, copies = _distinct(collect_series(returns, min_days))
     calendar = series.calendar
 
     def pairs_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,15 +55,15 @@ def correlated_pairs(
             pairs = pa.record_batch([*symbols, shared_days, correlation], schema=_PAIRS)
             yield pairs.filter(correlation >= threshold)
 
-    return (
-        _tiles(series, block_size)
-        .applyInArrow(pairs_in, from_arrow_schema(_PAIRS))
-        .select(
-            F.least("a", "b").alias("symbol_a"),
-            F.greatest("a", "b").alias("symbol_b"),
-            "shared_days",
-            "correlation",
-        )
+    pairs = _tiles(series, threshold, min_days, block_size)
+    pairs = pairs.applyInArrow(pairs_in, from_arrow_schema(_PAIRS))
+    if copies is not None:
+        pairs = _with_copies(pairs, copies)
+    return pairs.select(
+        F.least("a", "b").alias("symbol_a"),
+        F.greatest("a", "b").alias("symbol_b"),
+        "shared_days",
+        "correlation",
     )
 
 
@@ -68,7 +75,8 @@ def correlation_groups(
     A task emits a spanning forest instead of its pairs, so many symbols that all move alike give
     as many edges and not their square.
     """
-    series = collect_series(returns, min_days, keep_flat=True)
+    everyone = collect_series(returns, min_days, keep_flat=True)
+    series, copies = _distinct(everyone)
     calendar = series.calendar
 
     def forest_in(tile: pa.Table) -> pa.Table:
@@ -77,32 +85,117 @@ def correlation_groups(
             apart = roots[one] != roots[other]
             one, other = one[apart], other[apart]
             strong = _correlate(matrix[one], matrix[other])[1] >= threshold
-            roots = _unite(roots, one[strong], other[strong])
+            merge_trees(roots, one[strong], other[strong])
         linked = np.flatnonzero(roots != np.arange(tile.num_rows))
         return pa.table({"a": tile["symbol"].take(roots[linked]), "b": tile["symbol"].take(linked)})
 
-    edges = _tiles(series, block_size).applyInArrow(forest_in, "a string, b string")
+    tiles = _tiles(series, threshold, min_days, block_size)
+    edges = tiles.applyInArrow(forest_in, "a string, b string")
+    if copies is not None:
+        edges = edges.union(copies.select("original", "symbol"))
     components = connected_components(edges).toDF("symbol", "group_symbol")
     sizes = components.groupBy("group_symbol").agg((F.count("*") + 1).alias("group_size"))
-    members = series.table.join(components, "symbol", "left").select(
+    members = everyone.table.join(components, "symbol", "left").select(
         "symbol", F.coalesce("group_symbol", "symbol").alias("group_symbol")
     )
-    sized = join_lookup(members, materialize(sizes, "group-sizes"), ["group_symbol"], "left")
+    sized = Lookup.store(sizes, "group-sizes").join(members, ["group_symbol"], "left")
     return sized.select("symbol", "group_symbol", "group_size").fillna({"group_size": 1})
 
 
-def _tiles(series: ReturnSeries, block_size: int | None) -> GroupedData:
-    """The series grouped so that every two blocks, and every block with itself, meet once."""
+def block_meetings(
+    series: ReturnSeries, threshold: float, min_days: int, block_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The series with their ``block``, and each ``block, partner`` that must meet, both ways."""
+    calendar, blocks = series.calendar, math.ceil(series.symbols / block_size)
+
+    def with_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        planes = np.random.default_rng(0).standard_normal((len(calendar), _PLANES))
+        for batch in in_pieces(batches, calendar):
+            above = _standardised(as_matrix(batch, calendar, np.nan)) @ planes > 0
+            yield batch.append_column("sides", pa.array(above @ 2 ** np.arange(_PLANES)))
+
+    def outline(block: pa.Table) -> pa.Table:
+        matrix = as_matrix(block, calendar, np.nan)
+        present, units = ~np.isnan(matrix), _standardised(matrix)
+        centre = _standardised(units.mean(axis=0, keepdims=True))[0]
+        radius = np.arccos((units @ centre).clip(-1, 1)).max()
+        bounded = (present == present[0]).all() and np.isfinite(radius)
+        days = calendar[present.any(axis=0)]
+        values = block["block"][0], days, centre, radius if bounded else np.pi
+        return pa.table([[value] for value in values], names=["block", "days", "centre", "radius"])
+
+    sided = series.table.mapInArrow(with_sides, f"{series.table.schema.toDDL()}, sides bigint")
+    order = [F.array_min("days"), F.array_max("days"), F.xxhash64("days"), "sides", "symbol"]
+    block = ((F.col("number") - 1) / block_size).cast("int").alias("block")
+    blocked = with_row_numbers(sided, [], order, "number").select(*series.table.columns, block)
+    blocked = materialize(blocked, "blocks")
+    schema = "block int, days array<int>, centre array<double>, radius double"
+    outlines = materialize(blocked.groupBy("block").applyInArrow(outline, schema), "outlines")
+
+    others = outlines.toDF("partner", "other_days", "other_centre", "other_radius")
+    products = F.zip_with("centre", "other_centre", lambda one, other: one * other)
+    cosine = F.aggregate(products, F.lit(0.0), lambda total, value: total + value)
+    reach = F.col("radius") + F.col("other_radius") + math.acos(threshold)
+    out_of_reach = (reach < math.pi) & (cosine < F.cos(reach) - 1e-6)
+    apart = (F.col("days") == F.col("other_days")) & out_of_reach
+    meetings = (
+        outlines.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .join(others, "partner")
+        .where((F.size(F.array_intersect("days", "other_days")) >= min_days) & ~apart)
+    )
+    return blocked, meetings.select("block", "partner")
+
+
+def _distinct(series: ReturnSeries) -> tuple[ReturnSeries, DataFrame | None]:
+    """Each series that is not constant once, under its least symbol, and the copies if any exist.
+
+    The copies are the ``symbol``, ``original`` and ``shared_days`` of all that share their series.
+    """
+    moving = series.table.where(F.array_min("returns") < F.array_max("returns"))
+    grouped = moving.groupBy("days", "returns").agg(F.min("symbol").alias("original"), F.count("*"))
+    grouped, found = materialize_measured(
+        grouped.toDF("days", "returns", "original", "copies"),
+        "distinct-series",
+        size=F.count("*"),
+        most=F.max("copies"),
+    )
+    table = grouped.select(F.col("original").alias("symbol"), "days", "returns")
+    distinct = ReturnSeries(table, found["size"], series.calendar)
+    if (found["most"] or 0) < 2:
+        return distinct, None
+    copies = Lookup.of(grouped.where("copies > 1")).join(moving, ["days", "returns"])
+    return distinct, copies.select("symbol", "original", F.size("days").alias("shared_days"))
+
+
+def _with_copies(pairs: DataFrame, copies: DataFrame) -> DataFrame:
+    """The pairs of all symbols that the pairs of distinct series stand for."""
+    originals = copies.where(F.col("symbol") == F.col("original"))
+    pairs = pairs.union(originals.select("symbol", "original", "shared_days", F.lit(1.0)))
+    pairs = pairs.withColumn("alike", F.col("a") == F.col("b"))
+    for end in ("a", "b"):
+        members = copies.select(F.col("original").alias(end), "symbol")
+        # Many copies multiply one pair; dealing the rows out again shares the next multiplication.
+        pairs = pairs.join(members, end, "left").hint("rebalance")
+        pairs = pairs.withColumn(end, F.coalesce("symbol", end)).drop("symbol")
+    return pairs.where(~F.col("alike") | (F.col("a") < F.col("b")))
+
+
+def _tiles(
+    series: ReturnSeries, threshold: float, min_days: int, block_size: int | None
+) -> GroupedData:
+    """The series grouped so that every two blocks that may hold a strong pair meet once."""
     if block_size is None:
         # Large blocks are copied less often; small ones give every core a tile.
         cores = series.table.sparkSession.sparkContext.defaultParallelism
         for_all_cores = max(_MIN_BLOCK_SYMBOLS, series.symbols / math.sqrt(4 * cores))
         block_size = math.ceil(min(for_all_cores, _MAX_BLOCK_VALUES / (len(series.calendar) + 1)))
     blocks = max(1, math.ceil(series.symbols / block_size))
+    paired = series.table.withColumns({"block": F.lit(0), "partner": F.lit(0)})
+    if blocks > 1:
+        blocked, meetings = block_meetings(series, threshold, min_days, block_size)
+        paired = blocked.join(meetings, "block")
     return (
-        series.table.withColumn("block", F.pmod(F.hash("symbol"), F.lit(blocks)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumn("tile", F.sort_array(F.array("block", "partner")))
+        paired.withColumn("tile", F.sort_array(F.array("block", "partner")))
         # A tile's cost is in arithmetic, so partitions must not be merged for being small.
         .repartition(min(blocks * blocks, 64 * blocks), "tile")
         .groupBy("tile")
@@ -170,16 +263,6 @@ def _standardised(matrix: np.ndarray) -> np.ndarray:
         return centred / np.linalg.norm(centred, axis=1, keepdims=True)
 
 
-def _unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Each row's root after the trees of ``one[k]`` and ``other[k]`` have been joined."""
-    while (apart := roots[one] != roots[other]).any():
-        one, other = roots[one[apart]], roots[other[apart]]
-        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
-        while ((grandparents := roots[roots]) != roots).any():
-            roots = grandparents
-    return roots
-
-
 def correlated_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of symbols whose returns correlate at 0.9 or more over at least 30 shared days."""
     return correlated_pairs(daily_returns(HISTORY.read(spark, data_dir)))

@@ -1,14 +1,16 @@
 """Value every asset along its shortest chain of traded pairs to the common currency."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.operators.daily import priced
 from quotemill.operators.graphs import follow_chains
-from quotemill.operators.lookup import join_lookup
+from quotemill.operators.lookup import Lookup
 from quotemill.schema import COMMON_CURRENCY
 from quotemill.sources.tables import HISTORY, PAIRS
-from quotemill.workspace import materialize, materialize_measured
+from quotemill.workspace import materialize
 
 
 def conversion_routes(
@@ -58,7 +60,7 @@ def _skip_corridors(links: DataFrame) -> DataFrame:
         .where(F.col("exits") == 2)
     )
     way_out = F.when(F.col("one") == F.col("asset"), F.col("other")).otherwise(F.col("one"))
-    entries = join_lookup(links, materialize(corridors, "corridors"), ["neighbour"], "left")
+    entries = Lookup.store(corridors, "corridors").join(links, ["neighbour"], "left")
     # A link with no way out points at a link that does not exist, which ends its chain.
     successors = entries.select(
         F.struct("asset", "neighbour").alias("node"),
@@ -80,36 +82,45 @@ def _skip_corridors(links: DataFrame) -> DataFrame:
 
 
 def _shortest_routes(links: DataFrame, currency: str) -> DataFrame:
-    """Spread routes outward from ``currency`` until no asset is offered a better one."""
+    """Spread routes outward from ``currency`` until no asset is offered a better one.
+
+    Every further offer is longer than the shortest route that has just changed. Routes up to that
+    length are therefore settled, and neither they nor their assets' links take part any more.
+    """
     links = materialize(links, "long-links")
     home = F.struct(
         F.lit(0).cast("long").alias("hops"),
         F.lit(None).cast("string").alias("via_symbol"),
         F.lit(1.0).alias("common_value"),
     )
-    routes = links.sparkSession.range(1).select(
-        F.lit(currency).alias("asset"), home.alias("route"), F.lit(True).alias("changed")
-    )
+    start = links.sparkSession.range(1).select(F.lit(currency).alias("asset"), home.alias("route"))
+    frontier, unsettled, settled = Lookup.of(start), start.limit(0), [start]
+    hops = F.col("route.hops")
     offer = F.struct(
-        (F.col("route.hops") + F.col("length")).alias("hops"),
+        (hops + F.col("length")).alias("hops"),
         "via_symbol",
         (F.col("rate") * F.col("route.common_value")).alias("common_value"),
     )
     # A new offer over the same link wins, because the value beyond that link has changed.
     preference = F.struct("route.hops", "route.via_symbol", ~F.col("changed"))
     while True:
-        frontier = routes.where("changed").select(F.col("asset").alias("neighbour"), "route")
-        offers = links.join(frontier, "neighbour").select("asset", offer, F.lit(True))
+        offers = frontier.renamed("neighbour", "route").join(links, ["neighbour"])
         best = (
-            routes.withColumn("changed", F.lit(False))
-            .union(offers)
+            unsettled.withColumn("changed", F.lit(False))
+            .union(offers.select("asset", offer, F.lit(True)))
             .groupBy("asset")
             .agg(F.min_by(F.struct("route", "changed"), preference).alias("best"))
             .select("asset", "best.*")
         )
-        routes, counts = materialize_measured(best, "routes", changed=F.count_if("changed"))
-        if not counts["changed"]:
-            return routes
+        best = Lookup.store(best, "routes", nearest=F.min(F.when(F.col("changed"), hops)))
+        routes, nearest = best.table.drop("changed"), best.measures["nearest"]
+        if nearest is None:
+            return reduce(DataFrame.union, settled, routes)
+        frontier = Lookup(best.table.where("changed").drop("changed"), best.measures)
+        unsettled = routes.where(hops > nearest)
+        settled.append(routes.where(hops <= nearest))
+        marked = Lookup(settled[-1], best.measures).join(links, ["asset"], "left")
+        links = materialize(marked.where(F.col("route").isNull()).drop("route"), "long-links")
 
 
 def asset_conversion_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def parameter_value(job: Callable[..., DataFrame], name: str, text: str) -> object:
     """``text`` as the value of one of the job's optional parameters; times are UTC by default."""
-    readers = {str: str, Literal: str, int: int, date: date.fromisoformat, datetime: _instant}
+    readers = {str: str, Literal: str, int: int, float: float}
+    readers |= {date: date.fromisoformat, datetime: _instant}
     settable = {}
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         kind = parameter.annotation

@@ -75,7 +75,7 @@ class Messages:
 
 @dataclass(frozen=True)
 class Layout:
-    """Where a kind of record keeps its turns, and the field that orders a conversation's records."""
+    """Where a kind of record keeps its turns, and the field that orders such records."""
 
     name: str
     parts: tuple[Fields | Messages, ...]
@@ -185,7 +185,8 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
         F.when(F.col("fingerprint").isin(selected[layout.name]), _mapped(record, layout, present))
         for layout in fitting
     ]
-    mapped = shaped.select(record["conv_id"].alias("conv_id"), F.inline(F.array(F.coalesce(*choices))))
+    chosen = F.inline(F.array(F.coalesce(*choices)))
+    mapped = shaped.select(record["conv_id"].alias("conv_id"), chosen)
 
     whole_record = F.when(F.size("turns") > 1, F.xxhash64("turns")).alias("record")
     turns = mapped.select("conv_id", "layout", "order", whole_record, F.posexplode("turns"))
@@ -227,13 +228,16 @@ def audit_chats(chats: DataFrame, template: Template = Template()) -> DataFrame:
     """Read turns and trained text back from formatted ``chats``, as counts and SHA-256 digests."""
 
     def under_mask(data: Column) -> Column:
-        texts = F.transform("loss_spans", lambda at: F.substring(data, at["start"] + 1, at["length"]))
-        return F.array_join(F.transform(texts, lambda own: template.unescape(own.cast("string"))), "")
+        def text(span: Column) -> Column:
+            escaped = F.substring(data, span["start"] + 1, span["length"])
+            return template.unescape(escaped.cast("string"))
+
+        return F.array_join(F.transform("loss_spans", text), "")
 
     # As a lambda's argument, the text is turned into bytes once and not once for each span.
     trained = F.transform(F.array(F.col("formatted").cast("binary")), under_mask)[0]
     read = chats.withColumns({"turns": template.parse(F.col("formatted")), "trained": trained})
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform("turns", lambda own: F.format_string("%s\n%s\n", own["role"], own["text"]))
     return read.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
@@ -250,7 +254,8 @@ def _field_paths(kind: DataType, path: str = "") -> Iterator[str]:
     """The paths of a schema's leaves, such as ``messages[].role``."""
     if isinstance(kind, StructType):
         for member in kind:
-            yield from _field_paths(member.dataType, f"{path}.{member.name}" if path else member.name)
+            inner = f"{path}.{member.name}" if path else member.name
+            yield from _field_paths(member.dataType, inner)
     elif isinstance(kind, ArrayType):
         yield from _field_paths(kind.elementType, f"{path}[]")
     else:

@@ -25,7 +25,8 @@ def with_representatives(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     fewer_edges = edges.hint("rebalance", "a").mapInArrow(_contracted, EDGES)
     members = nodes.join(connected_components(fewer_edges), "node", "left")
     members = stored(members.withColumn("component", F.coalesce("component", "node")), "members")
-    groups = members.groupBy("component").agg(F.min("first").alias("least"), F.count("*").alias("n"))
+    least, size = F.min("first").alias("least"), F.count("*").alias("n")
+    groups = members.groupBy("component").agg(least, size)
     groups = Lookup.store(groups.where("n > 1").drop("n"), "groups")
     return groups.join(members, ["component"], "left").select(
         *nodes.columns, F.coalesce("least", "first").alias("representative")

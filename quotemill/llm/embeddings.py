@@ -49,7 +49,7 @@ def group_similar_vectors(
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     usable = F.coalesce(finite & F.exists(vector, lambda value: value != 0), F.lit(False))
     content = F.struct(*(F.xxhash64(F.lit(n), usable, vector).alias(f"hash{n}") for n in (1, 2)))
-    rows = embeddings.select("vec_id", "embedding", usable.alias("usable"), content.alias("content"))
+    rows = embeddings.select("vec_id", vector, usable.alias("usable"), content.alias("content"))
 
     forest = ProjectionForest.sized(embeddings.count(), threshold, leaf_rows, miss_rate)
     distinct = _distinct_vectors(rows.where("usable"), forest)
@@ -101,8 +101,8 @@ def _with_balls(vectors: DataFrame, threshold: float, tile_rows: int) -> DataFra
     sizes = _members(vectors).groupBy(*_LEAF).agg(
         F.count("*").alias("size"), F.min_by("node", "content.hash1").alias("node")
     )
-    crowded = sizes.where(F.col("size") > tile_rows).groupBy("node").agg(F.max("size").alias("size"))
-    chosen = dict(crowded.orderBy(F.desc("size")).limit(_MAX_BALLS).collect())
+    crowded = sizes.where(F.col("size") > tile_rows).groupBy("node").max("size")
+    chosen = dict(crowded.orderBy(F.desc("max(size)")).limit(_MAX_BALLS).collect())
     if not chosen:
         return vectors.withColumn("ball", F.lit(_NO_BALL).cast("long"))
     pivots = vectors.where(F.col("node").isin(*chosen)).select("node", "embedding").toArrow()
@@ -125,7 +125,7 @@ def _with_balls(vectors: DataFrame, threshold: float, tile_rows: int) -> DataFra
 
 
 def _members(vectors: DataFrame) -> DataFrame:
-    return vectors.select("*", F.size("embedding").alias("length"), F.explode("leaves").alias("leaf"))
+    return vectors.withColumns({"length": F.size("embedding"), "leaf": F.explode("leaves")})
 
 
 def _compare(vectors: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
@@ -141,7 +141,8 @@ def _compare(vectors: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
         return F.struct(ball.cast("long").alias("ball"), number.cast("long").alias("number"))
 
     def blocks_of(group: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), group["blocks"] - 1), lambda n: block(group["ball"], n))
+        numbers = F.sequence(F.lit(0), group["blocks"] - 1)
+        return F.transform(numbers, lambda number: block(group["ball"], number))
 
     ball, whole_leaf = F.col("ball"), block(F.lit(_NO_BALL), F.lit(0))
     own = block(ball, F.pmod("content.hash1", F.map_from_entries("layout")[ball]))
@@ -188,7 +189,9 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"node": node[linked], "root": node[roots[linked]], "links": links[linked]})
 
 
-def _share_earlier_leaf(leaves: pa.ListArray, leaf: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def _share_earlier_leaf(
+    leaves: pa.ListArray, leaf: int, a: np.ndarray, b: np.ndarray
+) -> np.ndarray:
     involved = np.union1d(a, b)
     lists = leaves.take(involved)
     numbers = lists.flatten().to_numpy()
@@ -200,7 +203,8 @@ def _share_earlier_leaf(leaves: pa.ListArray, leaf: int, a: np.ndarray, b: np.nd
 
 def _link_counts(vectors: DataFrame, found: DataFrame) -> DataFrame:
     """Each node's ``n_links``: those found in tiles, and the rest of its ball or of its copies."""
-    balls = vectors.where(F.col("ball") != _NO_BALL).groupBy("ball").agg(F.sum("copies").alias("held"))
+    in_ball = vectors.where(F.col("ball") != _NO_BALL)
+    balls = in_ball.groupBy("ball").agg(F.sum("copies").alias("held"))
     nodes = vectors.select("node", "first", "content", "copies", "ball")
     nodes = nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     total = F.coalesce("links", F.lit(0)) + F.coalesce("held", "copies") - 1

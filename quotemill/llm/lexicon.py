@@ -24,7 +24,7 @@ SLICE_BYTES = 2**22
 
 
 def count_words(texts: DataFrame, split: Callable[[pa.Array], pa.ListArray]) -> DataFrame:
-    """Each ``word`` that ``split`` finds in the binary column ``text``, with its exact ``count``."""
+    """Each ``word`` that ``split`` finds in the binary column ``text``, with its ``count``."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for column in (batch["text"] for batch in batches):

@@ -1,8 +1,8 @@
 """Interleave sources at target weights by Pfair scheduling (Baruah and others, 1996).
 
 Block ``j`` of a source with weight ``w`` is released at ``floor(j / w)`` and due at
-``ceil((j + 1) / w)``. Each slot takes the released block with the earliest deadline. In every prefix
-of the mix, each source is then less than one block away from its exact share.
+``ceil((j + 1) / w)``. Each slot takes the released block with the earliest deadline. In every
+prefix of the mix, each source is then less than one block away from its exact share.
 
 With whole-number weights the schedule repeats after as many slots as they add up to. Only that one
 period is worked out in sequence; each document computes its slot from its rank in its source.
@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemill.llm import corpus
@@ -74,7 +74,9 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> dict[str | None,
     sizes = dict(sorted(large.collect()))
     if rest := total - sum(sizes.values()):
         # A pool too small for its weight to be stated would run out early and end the mix.
-        sizes[None] = rest + (sizes.pop(min(sizes, key=sizes.get)) if rest < _LEAST_SHARE * total else 0)
+        if rest < _LEAST_SHARE * total:
+            rest += sizes.pop(min(sizes, key=sizes.get))
+        sizes[None] = rest
     mean = total / max(len(sizes), 1)
     return {name: min(n, round(mean * (n / mean) ** exponent)) for name, n in sizes.items()}
 
@@ -117,26 +119,23 @@ def _scheduled(
     shares = _whole_shares([weights[names[stream]] for stream in streams])
     period, slots = sum(shares), dict(zip(streams, period_slots(shares)))
     if blocks is None:
-        missing = [(*divmod(totals[stream] // block_size, len(own)), own) for stream, own in slots.items()]
-        blocks = min((periods * period + own[turn] for periods, turn, own in missing), default=0)
+        missing = (divmod(totals[stream] // block_size, len(slots[stream])) for stream in streams)
+        ends = (laps * period + own[turn] for (laps, turn), own in zip(missing, slots.values()))
+        blocks = min(ends, default=0)
 
     # Both tables have at most one row for each slot of a period.
-    sources = _constant_table(
-        docs, "stream share total", [(s, len(own), totals[s]) for s, own in slots.items()]
-    )
-    turns = _constant_table(
-        docs, "stream turn place", [(s, *turn) for s, own in slots.items() for turn in enumerate(own)]
-    )
+    sources = [(stream, len(own), totals[stream]) for stream, own in slots.items()]
+    turns = [(stream, *turn) for stream, own in slots.items() for turn in enumerate(own)]
     start, block, share, total = map(F.col, ("start", "block", "share", "total"))
     wanted = _divided_up(share * blocks, F.lit(period)) * block_size
     return (
-        ranked.join(sources, "stream")
+        ranked.join(_constant_table(docs, "stream share total", sources), "stream")
         .where(start < wanted)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), _divided(wanted - start - 1, total))))
         .withColumn("start", start + F.col("epoch") * total)
         .withColumn("block", _divided(start, F.lit(block_size)))
         .withColumn("turn", block % share)
-        .join(turns, ["stream", "turn"])
+        .join(_constant_table(docs, "stream turn place", turns), ["stream", "turn"])
         .withColumn("slot", _divided(block, share) * period + F.col("place"))
         .where(F.col("slot") < blocks)
         .withColumns(
@@ -170,17 +169,19 @@ def _ranked(
         F.struct("*").alias("row"),
     ).where(F.col("stream").isNotNull())
 
-    sizes = corpus.stored(rows.groupBy("stream", "range").agg(F.sum("size").alias("size")), "ranges")
+    sizes = rows.groupBy("stream", "range").agg(F.sum("size").alias("size"))
+    sizes = corpus.stored(sizes, "ranges")
     totals = dict(sizes.groupBy("stream").sum("size").collect())
 
-    def before(window: Window) -> Column:
+    def before(window: WindowSpec) -> Column:
         return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
     offsets = sizes.select(
         "stream", "range", before(Window.partitionBy("stream").orderBy("range")).alias("offset")
     )
     ties = F.col("row").dropFields("text").cast("string")
-    rows = rows.withColumn("start", before(Window.partitionBy("stream", "range").orderBy("key", ties)))
+    in_range = Window.partitionBy("stream", "range").orderBy("key", ties)
+    rows = rows.withColumn("start", before(in_range))
     rows = rows.join(offsets, ["stream", "range"])
     return rows.select("stream", (F.col("offset") + F.col("start")).alias("start"), "row"), totals
 

@@ -94,7 +94,8 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     depleted = (words - removed < rules.min_words) | (
         100 * removed > rules.max_removed_percent * words
     )
-    reason = F.when(too_short, "too_short").when(repetitive, "repetitive").when(depleted, "depleted")
+    reason = F.when(too_short, "too_short").when(repetitive, "repetitive")
+    reason = reason.when(depleted, "depleted")
     return profiles.join(removals, "key", "left").select(
         "key",
         *_MEASURES,

@@ -22,7 +22,7 @@ _GOLDEN, _SCRAMBLE = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
 
 
 class Symbols(NamedTuple):
-    """Symbols for the words from ``start`` up to ``end``, decided by those from ``low`` to ``high``."""
+    """Symbols for the words ``start`` up to ``end``, decided by the words ``low`` to ``high``."""
 
     name: np.ndarray
     start: np.ndarray
@@ -43,7 +43,7 @@ class Symbols(NamedTuple):
 def window_anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """For the window at each of the named ``words``, its anchor's name and which occurrence it is.
 
-    A symbol of over a sixth of the window, together with its context, rarely occurs twice by chance.
+    A symbol of over a sixth of the window, with its context, rarely occurs twice by chance.
     Of those, the one with the narrowest context is preferred, because it lies in the most windows.
     """
     made = Symbols(*map(np.concatenate, zip(*_interior_symbols(words, window))))
@@ -75,7 +75,7 @@ def _interior_symbols(words: np.ndarray, window: int) -> Iterator[Symbols]:
 
 
 def _name_runs(text: Symbols, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Let the first symbol of each run stand for the run; return the places of those and the rest."""
+    """Let the first symbol of each run stand for it; return the places of those and of the rest."""
     firsts, lasts = words[text.start], words[text.end - 1]
     same_first, same_last = firsts[1:] == firsts[:-1], lasts[1:] == lasts[:-1]
     # One word beyond a symbol mostly shows that its neighbour is another symbol.

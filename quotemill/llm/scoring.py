@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.llm import corpus, gru, lexicon
-from quotemill.llm.batches import lists_of, owners, slices
+from quotemill.llm.batches import lists_of, slices
 
 SMOOTHING = 0.1
 
@@ -65,7 +65,8 @@ def train_model(
     share = F.pmod(F.xxhash64(F.lit(seed), "doc_id", corpus.text_bytes()), F.lit(passes))
     texts = docs.select(corpus.text_bytes().alias("text"), share.alias("share"))
     counts = corpus.stored(lexicon.count_words(texts, _tokens), "word-counts")
-    frequent = docs.sparkSession.sparkContext.broadcast(lexicon.most_frequent(counts, frequent_words))
+    frequent = lexicon.most_frequent(counts, frequent_words)
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent)
 
     tokens, distinct = _symbol_counts(counts, frequent.value[:_COMMON_WORDS])
     is_shape = np.arange(len(tokens)) >= _COMMON_WORDS
@@ -91,11 +92,12 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     rows = corpus.stored(rows.withColumn("row", F.monotonically_increasing_id()), "scores")
 
     # Tasks have taken rare words for unknown. Those that do have a count gain the difference.
+    difference = F.log10(1 + F.col("count") / SMOOTHING)
     gains = (
         rows.select("row", F.explode("rare").alias("word"))
         .join(model.counts, "word")
         .groupBy("row")
-        .agg(F.count("*").alias("found"), F.sum(F.log10(1 + F.col("count") / SMOOTHING)).alias("gain"))
+        .agg(F.count("*").alias("found"), F.sum(difference).alias("gain"))
     )
     gain = F.coalesce("gain", F.lit(0))
     all_mass = model.tokens + SMOOTHING * (model.distinct + 1)
@@ -165,7 +167,8 @@ def _scored(
         parts, rare = [], []
         for lists, places, symbols in _read(batch["text"], frequent.value):
             per_document = partial(np.add.reduceat, indices=lists.offsets.to_numpy()[:-1])
-            lengths, known = lists.value_lengths().to_numpy(), per_document(places >= 0, dtype=np.int64)
+            lengths = lists.value_lengths().to_numpy()
+            known = per_document(places >= 0, dtype=np.int64)
             sums = per_document(log_counts[places]), per_document(np.log10(mass)[symbols])
             parts.append((symbols, lengths.astype(np.int64), known, *sums))
             rare.append(lists_of(lists.flatten().filter(places < 0), lengths - known))

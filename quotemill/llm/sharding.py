@@ -63,7 +63,7 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.001) -> Dat
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of `assign_shards` to a new folder, as ``shard=N/`` in the order of slots."""
+    """Write the result of `assign_shards` to a new folder, as ``shard=N/`` in slot order."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
@@ -133,11 +133,11 @@ def _probe(keys: DataFrame, bins: np.ndarray) -> np.ndarray:
 def _last_at_most(bounds: np.ndarray, key: Column) -> Column:
     """By binary search, the place of the last of the sorted ``bounds`` not above ``key``, or 0."""
     steps = [F.lit(2**power) for power in reversed(range(len(bounds).bit_length()))]
-    return F.aggregate(
-        F.array(*steps),
-        F.lit(0),
-        lambda at, step: F.when(F.get(_constants(bounds), at + step) <= key, at + step).otherwise(at),
-    )
+
+    def advance(at: Column, step: Column) -> Column:
+        return F.when(F.get(_constants(bounds), at + step) <= key, at + step).otherwise(at)
+
+    return F.aggregate(F.array(*steps), F.lit(0), advance)
 
 
 def _constants(values: np.ndarray) -> Column:

@@ -142,7 +142,8 @@ def _crowded_buckets(members: DataFrame, limit: int, parts: int) -> Lookup:
     """The buckets above ``limit``, with their varying bits dealt into the masks ``parts``."""
     varying = F.bit_or("node").bitwiseXOR(F.bit_and("node")).alias("varying")
     buckets = members.groupBy(*_BUCKET).agg(F.count("*").alias("size"), varying)
-    bits = F.expr("filter(transform(sequence(0, 63), i -> shiftleft(1L, i)), b -> b & varying != 0)")
+    all_bits = F.expr("transform(sequence(0, 63), place -> shiftleft(1L, place))")
+    bits = F.filter(all_bits, lambda bit: bit.bitwiseAND(F.col("varying")) != 0)
 
     def mask(part: int) -> Column:
         own = F.filter(bits, lambda _, place: place % parts == part)

@@ -78,7 +78,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, bucket_rows: int = 4096) -
 
 
 def repeated_spans(docs: DataFrame, window: int = 35, bucket_rows: int = 4096) -> DataFrame:
-    """The ``key`` of each document with repeats, and their ``spans`` as word numbers ``start, end``."""
+    """The ``key`` of each document with repeats, and their ``spans``, counted in words."""
     if not 1 <= window <= MAX_WINDOW:
         raise ValueError(f"window must be from 1 to {MAX_WINDOW}")
     texts = docs.select(corpus.row_key(), corpus.text_bytes().alias("text"))
@@ -122,7 +122,8 @@ def _suspects(texts: DataFrame, window: int, bucket_rows: int) -> DataFrame:
     anchors = corpus.stored(anchors, "anchors")
     counts = anchors.groupBy("anchor").count().where("count > 1")
     shared = counts.select("anchor", (F.col("count") > bucket_rows).alias("crowded"))
-    stretch = F.struct("first", "windows", F.when(~F.col("crowded"), F.col("anchor")).alias("anchor"))
+    anchor = F.when(~F.col("crowded"), F.col("anchor")).alias("anchor")
+    stretch = F.struct("first", "windows", anchor)
     suspects = Lookup.of(corpus.stored(shared, "shared-anchors")).join(anchors, ["anchor"])
     suspects = suspects.groupBy("key").agg(F.collect_set(stretch).alias("stretches"))
     return corpus.stored(suspects, "suspects")
@@ -212,7 +213,7 @@ def _lone_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
 
 
 def _lone_stretches(copies: Counter, window: int) -> Iterator[tuple[bytes, int, int]]:
-    """Among one bucket's passages, the offset and length of each run of windows without an equal."""
+    """In one bucket's passages, the offset and length of each run of windows without an equal."""
     if min(copies.values()) > 1:
         return
     windows, counts = {}, Counter()

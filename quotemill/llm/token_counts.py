@@ -39,7 +39,8 @@ class MergeRules:
         """Read a byte-level BPE tokenizer; one whose counts could differ from ours is refused."""
         stated = json.loads(Path(path).read_bytes())
         model, added = stated["model"], stated["added_tokens"]
-        unusual = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+        options = ("dropout", "continuing_subword_prefix", "ignore_merges")
+        unusual = [model.get(name) for name in options]
         unusual += [token[name] for token in added for name in ("single_word", "lstrip", "rstrip")]
         unusual += [token["normalized"] and stated["normalizer"] for token in added]
         unusual += ['"add_prefix_space": true' in json.dumps(stated["pre_tokenizer"])]
@@ -56,7 +57,7 @@ class MergeRules:
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Per row, ``doc_id``, the text's ``n_bytes`` in UTF-8 and its ``n_tokens``. Nothing is shuffled.
+    """Per row, ``doc_id``, the text's ``n_bytes`` in UTF-8 and its ``n_tokens``, with no shuffle.
 
     No begin or end token is added, and a special string inside a text is one token. Null and empty
     texts have none; texts and words of any length are counted whole. Repeated rows and rows without

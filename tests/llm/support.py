@@ -27,7 +27,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own working and result columns.
-CLASHING = "key row size count node first part spans kept host line start stream range share ids".split()
+CLASHING = "key row size count node first part spans kept host line start stream range ids".split()
 
 
 def prose(seed: int, length: int, vocabulary: int = 5000) -> str:

@@ -53,7 +53,8 @@ def test_texts_and_roles_cannot_pose_as_markers(spark, template):
 
     chats = [[(chance.choice(["assistant", text()]), text()) for _ in range(4)] for _ in range(200)]
     rows = [(n, at, *turn) for n, turns in enumerate(chats) for at, turn in enumerate(turns)]
-    found = audit_chats(format_chats(spark.createDataFrame(rows, ROWS), template), template).toArrow()
+    formatted = format_chats(spark.createDataFrame(rows, ROWS), template)
+    found = audit_chats(formatted, template).toArrow()
     assert tuples(found, *DIGESTS) == [digests(*chat) for chat in enumerate(chats)]
     for row in records(found):
         assert all(row["formatted"].count(own) == 4 * (own in markers[:3]) for own in markers)
@@ -72,8 +73,10 @@ def test_nulls_ties_repeats_and_clashing_columns(spark):
         (None, 1, "assistant", long_text),
     ]
     table = with_clashes(spark.createDataFrame(rows, ROWS))
-    table = table.withColumns(dict.fromkeys(["record", "turns", "messages", "system", "prompt"], F.lit("x")))
-    ordered = [*[("assistant", "twice")] * 2, ("user", "a"), ("user", "b"), ("", ""), ("user", "last")]
+    clashing = ["record", "turns", "messages", "system", "prompt"]
+    table = table.withColumns(dict.fromkeys(clashing, F.lit("x")))
+    tied = [*[("assistant", "twice")] * 2, ("user", "a"), ("user", "b")]
+    ordered = [*tied, ("", ""), ("user", "last")]
     assert tuples(audit_chats(format_chats(table)), *DIGESTS) == [
         digests(None, [("assistant", ""), ("assistant", long_text)]),
         digests(1, ordered),

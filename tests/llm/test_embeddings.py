@@ -38,7 +38,8 @@ def all_pairs(vectors):
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     chance = np.random.default_rng(0)
     base = unit(chance.normal(size=(2000, 64)))
-    vectors = np.vstack([base, turned(chance, base[:1500], 0.950001), turned(chance, base[1500:], 0.949999)])
+    above, below = turned(chance, base[:1500], 0.950001), turned(chance, base[1500:], 0.949999)
+    vectors = np.vstack([base, above, below])
     found, expected = tuples(group_similar_vectors(table(spark, vectors))), all_pairs(vectors)
     assert all(row in (wanted, (row[0], 0, row[0], True)) for row, wanted in zip(found, expected))
     assert sum(row[1] for row in found) >= 0.99 * sum(row[1] for row in expected) == 2970
@@ -58,7 +59,8 @@ def test_links_in_crowded_leaves_are_counted_once(spark, no_broadcasts):
     centres = unit(chance.normal(size=(2, 1, 24)))
     shells = [(0, 200, 0.999), (0, 120, 0.975), (1, 150, 0.98), (1, 1, 0.999)]
     groups = [turned(chance, centres[own].repeat(n, axis=0), cosine) for own, n, cosine in shells]
-    vectors = np.vstack([chance.normal(size=(100, 24)), *groups, groups[3].repeat(300, axis=0), groups[0][:9]])
+    copies = [groups[3].repeat(300, axis=0), groups[0][:9]]
+    vectors = np.vstack([chance.normal(size=(100, 24)), *groups, *copies])
     found = group_similar_vectors(table(spark, vectors), miss_rate=1e-7, leaf_rows=16)
     assert tuples(found) == all_pairs(vectors)
 

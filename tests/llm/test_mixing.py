@@ -36,7 +36,8 @@ def assert_fair(order, weights):
 
 @given(st.lists(st.integers(1, 40), min_size=1, max_size=8))
 def test_no_source_is_ever_a_whole_block_off(shares):
-    order = sorted((slot, source) for source, own in enumerate(period_slots(shares)) for slot in own)
+    slots = period_slots(shares)
+    order = sorted((slot, source) for source, own in enumerate(slots) for slot in own)
     assert [slot for slot, _ in order] == list(range(sum(shares)))
     assert_fair([source for _, source in order], dict(enumerate(shares)))
 
@@ -59,7 +60,8 @@ def test_the_mix_equals_earliest_deadline_first_until_a_source_runs_out(spark):
 
 
 def test_a_long_mix_repeats_small_sources_epoch_by_epoch(spark):
-    rows = in_order(mix_sources(sources(spark, {"a": 200, "b": 7}), {"a": 0.7, "b": 0.3}, blocks=100))
+    table = sources(spark, {"a": 200, "b": 7})
+    rows = in_order(mix_sources(table, {"a": 0.7, "b": 0.3}, blocks=100))
     assert [row["position"] for row in rows] == list(range(100))
     assert_fair([row["source"] for row in rows], {"a": 7, "b": 3})
     small = [(row["epoch"], row["doc_id"]) for row in rows if row["source"] == "b"]
@@ -91,7 +93,8 @@ def test_odd_rows_come_in_the_order_of_the_mix_with_their_own_columns(spark):
     weights = tempered_weights(table)
     mixed = mixed_documents(table, weights)
     assert mixed.dtypes == table.dtypes
-    assert tuples(mixed, "doc_id", "text", "position") == tuples(table, "doc_id", "text", "position")
+    columns = ("doc_id", "text", "position")
+    assert tuples(mixed, *columns) == tuples(table, *columns)
     scheduled = in_order(mix_sources(table.repartition(5, "text"), weights))
     assert [row["text"] for row in records(mixed)] == [row["text"] for row in scheduled]
 

@@ -12,7 +12,7 @@ from tests.llm.support import (
 )
 from tests.support import read_rows, records, tuples
 
-BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 FOOTER = "All rights reserved by nobody"
 
 

@@ -44,9 +44,11 @@ def test_the_gradient_equals_finite_differences(network):
     state, values = chance.normal(size=(3, 5)), network.flat()
 
     def loss(changed):
-        return -gru.Unrolled(network.viewing(changed), inputs, targets, state).log_likelihoods.mean()
+        window = gru.Unrolled(network.viewing(changed), inputs, targets, state)
+        return -window.log_likelihoods.mean()
 
-    slopes = [(loss(values + step) - loss(values - step)) / 2e-6 for step in 1e-6 * np.eye(len(values))]
+    steps = 1e-6 * np.eye(len(values))
+    slopes = [(loss(values + step) - loss(values - step)) / 2e-6 for step in steps]
     gradient = gru.Unrolled(network, inputs, targets, state).gradient().flat()
     np.testing.assert_allclose(gradient, slopes, atol=1e-7)
 
@@ -62,8 +64,8 @@ def test_carried_state_gives_what_one_long_window_gives(network):
     lengths = np.array([1, 150, gru.WINDOW, gru.WINDOW + 1] + [3] * 300)
     symbols = np.random.default_rng(2).integers(12, size=lengths.sum())
     expected = [
-        gru.Unrolled(network, np.r_[gru.START, own[:-1]][:, None], own[:, None], network.empty_state(1))
-        for own in np.split(symbols, np.cumsum(lengths)[:-1])
+        gru.Unrolled(network, np.vstack([gru.START, own[:-1]]), own, network.empty_state(1))
+        for own in np.split(symbols[:, None], np.cumsum(lengths)[:-1])
     ]
     found = gru.log_likelihoods(network, symbols, lengths)
     np.testing.assert_allclose(found, [window.log_likelihoods.sum() for window in expected])

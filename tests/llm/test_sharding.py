@@ -28,7 +28,8 @@ def worst_boundary(rows, shards):
 
 def test_the_sample_corpus(spark, small_dir):
     texts = {row["doc_id"]: row["text"] for row in read_rows(small_dir, "documents")}
-    rows = [{**row, "text": texts.pop(row["doc_id"])} for row in records(shard_manifest(spark, small_dir))]
+    manifest = records(shard_manifest(spark, small_dir))
+    rows = [{**row, "text": texts.pop(row["doc_id"])} for row in manifest]
     assert not texts
     assert all(row["size"] == size(row) for row in rows)
     assert all(row["text_crc32"] == zlib.crc32(row["text"].encode()) for row in rows)
@@ -52,11 +53,12 @@ def test_a_huge_group_of_copies_is_split_and_small_ones_are_not(spark, shards):
 def test_odd_rows_get_the_same_places_however_they_are_partitioned(spark):
     table = with_clashes(documents(spark, odd_documents())).withColumnsRenamed({"ids": "shard"})
     sharded = assign_shards(table, 5)
-    assert sharded.columns == [*(name for name in table.columns if name != "shard"), "shard", "slot"]
+    assert sharded.columns == [*table.drop("shard").columns, "shard", "slot"]
     assert tuples(sharded, "doc_id", "text", "key") == tuples(table, "doc_id", "text", "key")
     assert_gapless(records(sharded))
     places = ("shard", "slot", "doc_id", "text")
-    assert tuples(assign_shards(table.repartition(5, "text"), 5), *places) == tuples(sharded, *places)
+    again = assign_shards(table.repartition(5, "text"), 5)
+    assert tuples(again, *places) == tuples(sharded, *places)
 
 
 def test_documents_are_exchanged_once_and_written_in_order(spark, tmp_path):

@@ -33,7 +33,8 @@ def fingerprint(text):
 
 def close_groups(prints, distance):
     pairs = combinations(prints, 2)
-    return least_reachable(prints, ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance))
+    close = ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance)
+    return least_reachable(prints, close)
 
 
 def all_pairs(rows):
@@ -42,7 +43,9 @@ def all_pairs(rows):
     for row, own in zip(rows, prints):
         if row["doc_id"] is not None:
             least[group[own]] = min(row["doc_id"], least.get(group[own], row["doc_id"]))
-    return Counter((r["doc_id"], f"{own:016x}", least.get(group[own])) for r, own in zip(rows, prints))
+    return Counter(
+        (row["doc_id"], f"{own:016x}", least.get(group[own])) for row, own in zip(rows, prints)
+    )
 
 
 def test_the_sample_corpus_agrees_with_all_pairs(spark, tiny_dir):

@@ -19,7 +19,7 @@ from tests.support import assert_same_rows, tuples
 
 def kept_words(rows, window):
     texts = [words(row["text"]) for row in rows]
-    windows = [[tuple(own[at : at + window]) for at in range(len(own) - window + 1)] for own in texts]
+    windows = [list(zip(*(own[skip:] for skip in range(window)))) for own in texts]
     counts = Counter(one for own in windows for one in own)
     for text, own in zip(texts, windows):
         cut = {at + n for at, one in enumerate(own) if counts[one] > 1 for n in range(window)}
@@ -32,7 +32,8 @@ def test_equal_windows_have_equal_anchors_in_any_surroundings(window, alphabet,
     chance = np.random.default_rng(seed)
     names = chance.integers(2**64, size=alphabet, dtype=np.uint64)
     passages = [np.resize(chance.choice(names, chance.integers(1, 70)), window) for _ in range(5)]
-    parts = [part for own in passages * 6 for part in (own, chance.choice(names, chance.integers(9)))]
+    spaced = ((own, chance.choice(names, chance.integers(9))) for own in passages * 6)
+    parts = [part for pair in spaced for part in pair]
     text = np.concatenate(parts[:-1])
     anchors, seen = window_anchors(text, window)[0], {}
     for at in range(len(text) - window + 1):
@@ -57,18 +58,21 @@ def test_the_sample_corpus_agrees_with_its_statement(spark, tiny_dir):
 
 
 def test_digests_of_odd_rows_and_of_repeats_at_the_limit(spark, tmp_path):
-    texts = [f"{prose(n, 20)} {prose(length, length)} {prose(n + 9, 5)}" for n, length in enumerate([34, 34, 35, 35])]
+    middles = (prose(length, length) for length in (34, 34, 35, 35))
+    texts = [f"{prose(n, 20)} {middle} {prose(n + 9, 5)}" for n, middle in enumerate(middles)]
     texts += ["x " * 35, "y " * 36, f"{prose(7, 40)} between {prose(7, 40)}", "a b c " * 400]
     rows = odd_documents() + numbered(texts, 200)
     with_clashes(documents(spark, rows)).write.parquet(str(tmp_path / "documents.parquet"))
-    expected = Counter(
-        (row["doc_id"], n := len(words(row["text"])), n - len(kept), sha256(" ".join(kept).encode()).hexdigest())
-        for row, kept in zip(rows, kept_words(rows, 35))
-    )
+    expected = Counter()
+    for row, kept in zip(rows, kept_words(rows, 35)):
+        total, digest = len(words(row["text"])), sha256(" ".join(kept).encode()).hexdigest()
+        expected[row["doc_id"], total, total - len(kept), digest] += 1
     assert Counter(tuples(repeated_passage_digests(spark, str(tmp_path)))) == expected
 
 
-@pytest.mark.parametrize("window, vocabulary, bucket_rows", [(14, 2, 4096), (9, 3, 2), (1, 9000, 3)])
+@pytest.mark.parametrize(
+    ("window", "vocabulary", "bucket_rows"), [(14, 2, 4096), (9, 3, 2), (1, 9000, 3)]
+)
 def test_chance_repeats_are_found_exactly(
     spark, no_broadcasts, tiny_batches, window, vocabulary, bucket_rows
 ):
@@ -80,7 +84,8 @@ def test_chance_repeats_are_found_exactly(
 
 def test_what_stays_keeps_its_spacing_and_its_columns(spark):
     shared = prose(1, 50)
-    texts = [f" Café\tone\n{shared}\n\nthe  end\n", shared.replace(" ", "\n"), " clean \n", "", None]
+    texts = [f" Café\tone\n{shared}\n\nthe  end\n", shared.replace(" ", "\n")]
+    texts += [" clean \n", "", None]
     table = with_clashes(documents(spark, numbered(texts)))
     cleaned = remove_repeats(table)
     assert cleaned.dtypes == table.dtypes

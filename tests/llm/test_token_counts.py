@@ -43,10 +43,10 @@ def test_any_text_has_the_librarys_count(name, text):
 
 
 def test_the_sample_corpus(spark, tiny_dir):
-    expected = [
-        (row["doc_id"], len(row["text"].encode()), n := library_count(FILES[0], row["text"]), n > 2048)
-        for row in read_rows(tiny_dir, "documents")
-    ]
+    expected = []
+    for row in read_rows(tiny_dir, "documents"):
+        tokens = library_count(FILES[0], row["text"])
+        expected.append((row["doc_id"], len(row["text"].encode()), tokens, tokens > 2048))
     assert tuples(document_token_counts(spark, tiny_dir)) == expected
 
 

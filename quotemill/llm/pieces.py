@@ -22,14 +22,14 @@ from quotemill.llm.piece_model import PLACE_WEIGHT, PieceModel, split_words
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_ENCODED = "doc_id bigint, text_hash bigint, ids array<int>"
+_ENCODED = "doc_id bigint, ids array<int>, n_tokens bigint, round_trip boolean"
 _AFTER_ALL_WEIGHTS = 2**63 - 1
 
 
 def encode(
     docs: DataFrame, model_path: str, frequent_words: int = lexicon.FREQUENT_WORDS
 ) -> DataFrame:
-    """Per row, ``doc_id``, the ``text_hash`` (XXH64) and the piece ``ids`` of the whole text.
+    """Per row, the whole text's ``ids`` and ``n_tokens``, and whether they decode to it again.
 
     No begin or end token is added. Null and empty texts have no ids. Of merges with equal scores,
     the leftmost comes first. Repeated rows and rows without an id are encoded like the others,
@@ -72,14 +72,10 @@ def decode(ids: Column | str, model_path: str) -> Column:
 
     @F.arrow_udf("binary")
     def spelled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in (batch[rows] for batch in batches for rows in slices(batch, 2**20)):
-            numbers = lists.flatten().fill_null(-1).to_numpy()
-            known = pa.array(numbers, mask=(numbers < 0) | (numbers >= len(spellings)))
-            offsets = np.cumsum([0, *lists.value_lengths().fill_null(0).to_numpy()])
-            pieces = spellings.take(known).fill_null(b"")
-            yield pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=lists.is_null()), b"")
+        for batch in batches:
+            yield from (_spelled(batch[rows], spellings) for rows in slices(batch, 2**20))
 
-    return F.regexp_replace(F.make_valid_utf8(spelled(ids).cast("string")), r"\A ", "")
+    return F.make_valid_utf8(spelled(ids).cast("string"))
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -105,18 +101,10 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     return paths.select("word", "count", ids.alias("ids"))
 
 
-def encode_and_verify(docs: DataFrame, model_path: str) -> DataFrame:
-    """``doc_id``, ``ids`` and ``n_tokens``, and whether decoding gives the text back."""
-    round_trip = F.xxhash64(decode("ids", model_path)) == F.col("text_hash")
-    return encode(docs, model_path).select(
-        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), round_trip.alias("round_trip")
-    )
-
-
 def piece_encodings(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Every document's piece ids, checked by decoding them."""
     path = model_path or corpus.tokenizer_file(DEFAULT_MODEL)
-    return encode_and_verify(corpus.read_table(spark, data_dir), path)
+    return encode(corpus.read_table(spark, data_dir), path)
 
 
 def _best_path(edges: Column, word: Column) -> Column:
@@ -193,6 +181,7 @@ def _assembled(
 ) -> Iterator[pa.RecordBatch]:
     """String together the ids of each document's frequent, rare and very long words."""
     pair_ranks, id_lists = cache(model.pair_ranks), pa.list_(pa.int32())
+    spellings = model.spellings()
     for batch, texts in _unpacked(batches):
         lists = split(texts)
         words = lists.flatten()
@@ -204,7 +193,24 @@ def _assembled(
 
         by_word = pa.concat_arrays([part.cast(id_lists) for part in entries]).take(entry)
         ids = pa.ListArray.from_arrays(by_word.offsets.take(lists.offsets), by_word.values)
-        yield pa.record_batch([*batch["key"].flatten(), ids], names=["doc_id", "text_hash", "ids"])
+        yield pa.record_batch(
+            {
+                "doc_id": batch["key"].field("doc_id"),
+                "ids": ids,
+                "n_tokens": ids.value_lengths().cast(pa.int64()),
+                "round_trip": pc.equal(_spelled(ids, spellings), texts),
+            }
+        )
+
+
+def _spelled(lists: pa.ListArray, spellings: pa.Array) -> pa.Array:
+    """The bytes that lists of ids stand for, without the space that encoding puts first."""
+    numbers = lists.flatten().fill_null(-1).to_numpy()
+    known = pa.array(numbers, mask=(numbers < 0) | (numbers >= len(spellings)))
+    offsets = np.cumsum([0, *lists.value_lengths().fill_null(0).to_numpy()])
+    pieces = spellings.take(known).fill_null(b"")
+    texts = pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=lists.is_null()), b"")
+    return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
 
 
 def _too_long(words: pa.Array) -> np.ndarray:

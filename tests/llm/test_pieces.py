@@ -6,14 +6,7 @@ from sentencepiece import SentencePieceProcessor
 
 from quotemill.llm.corpus import tokenizer_file
 from quotemill.llm.piece_model import PieceModel
-from quotemill.llm.pieces import (
-    DEFAULT_MODEL,
-    decode,
-    encode,
-    encode_and_verify,
-    piece_encodings,
-    segment_words,
-)
+from quotemill.llm.pieces import DEFAULT_MODEL, decode, encode, piece_encodings, segment_words
 from tests.llm.support import documents, numbered, odd_documents, with_clashes
 from tests.support import read_rows, records, tuples
 
@@ -42,7 +35,8 @@ def test_the_lattice_breaks_ties_and_overlaps_as_merging_does(spark, path, libra
     texts = {unit * n + end for unit in " a-=.*" for n in range(1, 50) for end in ("", "b", "\r")}
     texts |= {"".join(chance.choices(pieces, k=3)) for _ in range(4000)}
     texts |= {"".join(chance.choices("  ale\né\U00010348", k=12)) for _ in range(2000)}
-    words = spark.createDataFrame([(f" {text}".encode(), 1) for text in texts], "word binary, count int")
+    rows = [(f" {text}".encode(), 1) for text in texts]
+    words = spark.createDataFrame(rows, "word binary, count int")
     found = {row["word"].decode()[1:]: row["ids"] for row in records(segment_words(words, model))}
     assert found == {text: library.encode(text) for text in texts}
 
@@ -68,4 +62,4 @@ def test_decoding_ids_that_no_text_gives(spark, path, library):
 
 
 def test_an_empty_table(spark, path):
-    assert tuples(encode_and_verify(documents(spark, []), path)) == []
+    assert tuples(encode(documents(spark, []), path)) == []

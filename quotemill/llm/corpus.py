@@ -41,7 +41,7 @@ def row_key(*more: Column) -> Column:
 
 
 def keyed_rows(docs: DataFrame, *more: Column) -> DataFrame:
-    """Each document's `row_key`, and its columns as one struct ``row`` that no name can clash with."""
+    """Each document's `row_key`, and its columns in a struct ``row``, where no name can clash."""
     return docs.select(row_key(*more), F.struct("*").alias("row"))
 
 
@@ -62,12 +62,13 @@ def rewritten(rows: DataFrame, text: Column) -> DataFrame:
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """`materialize`, and free the disk that the shuffles behind ``rows`` took."""
-    with _setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+    with session_setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return materialize(rows, label)
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for the jobs that run inside a ``with`` block."""
     before = spark.conf.get(name)
     spark.conf.set(name, value)
     try:

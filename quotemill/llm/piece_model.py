@@ -18,9 +18,12 @@ from quotemill.llm.merging import PairRanks, merge_steps
 SPACE_MARK = "▁"
 
 # A weight holds a merge's rank, its place in the word and what it sets off, from high to low bits.
-PLACE_WEIGHT = 2**20
+PLACE_WEIGHT = 2**32
 _RANK_WEIGHT = 2**40
 
+# A label is greater than any weight, and holds a piece's place in the word and its id.
+LABEL = 2**62
+
 _PROBE = "  The  ﬁrst\tunbelievably\nuntokenizable 2025 cafés Ａ\U00010348 <s> "
 
 
@@ -50,7 +53,7 @@ class PieceModel:
             library.vocab_size(),
         )
         if model.merged(f" {_PROBE}", model.pair_ranks()) != library.encode(_PROBE):
-            raise ValueError(f"{path} is not a byte-pair model with byte fallback and a space prefix")
+            raise ValueError(f"{path} is not a lossless byte-pair model with a space prefix")
         return model
 
     def pair_ranks(self) -> PairRanks:
@@ -73,7 +76,7 @@ class PieceModel:
         return ids
 
     def piece_table(self) -> pa.Table:
-        """Each ``piece`` that merging can reach, with its ``id`` and the ``weights`` of its merges.
+        """Each ``piece`` that merging can reach, with the ``weights`` of its merges and its label.
 
         A segmentation is what merging gives when some boundaries may not be crossed. It makes the
         same merges as free merging until it has to pass one over for a later one. So of all paths
@@ -81,15 +84,19 @@ class PieceModel:
         """
         pair_ranks = self.pair_ranks()
         steps = {piece: merge_steps(piece, pair_ranks) for piece in self.ids}
-        built = {piece: _cascades(own) for piece, own in steps.items() if len(own) == len(piece) - 1}
+        reached = (piece for piece, own in steps.items() if len(own) == len(piece) - 1)
+        built = {piece: _cascades(steps[piece]) for piece in reached}
         sequels = sorted({sequel for own in built.values() for _, _, sequel in own})
         order = {sequel: number for number, sequel in enumerate(sequels)}
-        weights = [
-            [rank * _RANK_WEIGHT + place * PLACE_WEIGHT + order[sequel] for rank, place, sequel in own]
-            for own in built.values()
-        ]
-        ids = pa.array([self.ids[piece] for piece in built], pa.int32())
-        return pa.table({"piece": list(built), "id": ids, "weights": weights})
+
+        def weights(piece: str) -> list[int]:
+            merges = (
+                rank * _RANK_WEIGHT + place * PLACE_WEIGHT + order[sequel]
+                for rank, place, sequel in built[piece]
+            )
+            return [*merges, LABEL + self.ids[piece]]
+
+        return pa.table({"piece": list(built), "weights": list(map(weights, built))})
 
     def joined_bytes(self) -> np.ndarray:
         """For each two bytes, whether a piece or a character may hold them side by side."""

@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 
 from quotemill.llm import corpus, lexicon
 from quotemill.llm.batches import owners, python_values, slices
-from quotemill.llm.piece_model import PLACE_WEIGHT, PieceModel, split_words
+from quotemill.llm.piece_model import LABEL, PLACE_WEIGHT, PieceModel, split_words
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _ENCODED = "doc_id bigint, ids array<int>, n_tokens bigint, round_trip boolean"
-_AFTER_ALL_WEIGHTS = 2**63 - 1
+_WORDS_PER_TASK = 20_000
+_GROUPS_IN_MEMORY = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+_NO_PIECE = 2**31 - 1
 
 
 def encode(
@@ -44,8 +46,9 @@ def encode(
     valid = F.make_valid_utf8(corpus.text_bytes().cast("string")).cast("binary")
     texts = docs.select(corpus.row_key(), valid.alias("text"))
 
-    words = lexicon.count_words(texts, split).where(F.octet_length("word") <= lexicon.MAX_WORD_BYTES)
-    dictionary = corpus.stored(segment_words(words, model), "word-pieces")
+    words = lexicon.count_words(texts, split)
+    words = words.where(F.octet_length("word") <= lexicon.MAX_WORD_BYTES)
+    dictionary = segment_words(corpus.stored(words, "words"), model)
     frequent = lexicon.most_frequent(dictionary, frequent_words).drop_columns("count")
     frequent = docs.sparkSession.sparkContext.broadcast(frequent)
 
@@ -79,26 +82,31 @@ def decode(ids: Column | str, model_path: str) -> Column:
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """The distinct, non-empty ``word, count`` rows, with the ``ids`` of each word's best path."""
-    longest = max(map(len, model.ids))
-    spelling, start, end = F.col("word").cast("string"), F.col("start"), F.col("end")
+    """Store the distinct, non-empty ``word, count`` rows with the ``ids`` of their best paths."""
+    spark, longest = words.sparkSession, max(map(len, model.ids))
+    tasks = max(words.count() // _WORDS_PER_TASK, spark.sparkContext.defaultParallelism)
+    spelling, ahead = F.col("word").cast("string"), F.lit(f"(?s)(?=(.{{1,{longest}}})).")
     substrings = (
-        words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length(spelling))))
-        .withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)))
-        .withColumn("piece", F.substring(spelling, start + 1, end - start))
+        words.repartition(tasks, "word")
+        .select("*", F.posexplode(F.regexp_extract_all(spelling, ahead, 1)).alias("start", "ahead"))
+        .withColumn("shift", F.col("start") * PLACE_WEIGHT)
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("ahead"))))
+        .withColumn("piece", F.left("ahead", "length"))
     )
     # The piece table is as large as the model, whatever the corpus.
-    table = F.broadcast(words.sparkSession.createDataFrame(model.piece_table()))
-    edges = substrings.join(table, "piece", "left").where(F.col("id").isNotNull() | (end - start == 1))
-    # A character without a piece is an edge too. Its id is minus its place in the word.
-    edge = F.struct("start", "end", F.coalesce("id", -end).alias("id"), "weights")
+    table = F.broadcast(spark.createDataFrame(model.piece_table()))
+    # A character without a piece is an edge too.
+    edges = substrings.join(table, "piece", "left").where("weights IS NOT NULL OR length = 1")
+    weights = F.coalesce("weights", F.array(F.lit(LABEL + _NO_PIECE)))
+    weights = F.transform(weights, lambda weight: weight + F.col("shift")).alias("weights")
+    edge = F.struct("start", F.expr("start + length").alias("end"), weights)
     lattices = edges.groupBy("word", "count").agg(F.collect_list(edge).alias("edges"))
 
-    path = F.col("path")
-    paths = lattices.select("word", "count", _best_path(F.col("edges"), spelling).alias("path"))
-    spelled_out = F.flatten(F.transform(path, lambda id: _id_or_bytes(id, spelling, model)))
-    ids = F.when(F.array_min(path) >= 0, path).otherwise(spelled_out)
-    return paths.select("word", "count", ids.alias("ids"))
+    ids = F.transform(_best_path(F.col("edges"), spelling), lambda own: _ids(own, spelling, model))
+    segmented = lattices.select("word", "count", F.flatten(ids).alias("ids"))
+    # A task's lattices fit in memory, so it need not sort its edges to group them.
+    with corpus.session_setting(spark, _GROUPS_IN_MEMORY, str(4 * _WORDS_PER_TASK)):
+        return corpus.stored(segmented, "word-pieces")
 
 
 def piece_encodings(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -108,36 +116,31 @@ def piece_encodings(spark: SparkSession, data_dir: str, model_path: str | None =
 
 
 def _best_path(edges: Column, word: Column) -> Column:
-    """Viterbi: fold over the ends of ``word``, keeping the best path to each."""
+    """Viterbi: fold over the ends of ``word``, keeping the best path to each; returns its labels.
 
-    def path(weights: Column, ids: Column) -> Column:
-        return F.struct(weights.alias("weights"), ids.alias("ids"))
-
-    def extended(paths: Column, edge: Column) -> Column:
-        before = paths[edge["start"]]
-        shift = edge["start"].cast("long") * PLACE_WEIGHT
-        added = F.transform(edge["weights"], lambda weight: weight + shift)
-        weights = F.when(edge["end"] - edge["start"] == 1, before["weights"]).otherwise(
-            F.sort_array(F.concat(before["weights"], added))
-        )
-        return path(weights, F.concat(before["ids"], F.array(edge["id"])))
+    A path is the sorted weights and labels of its edges, so the best path is the least array.
+    """
 
     def step(paths: Column, end: Column) -> Column:
+        def extended(edge: Column) -> Column:
+            return F.sort_array(F.concat(paths[edge["start"]], edge["weights"]))
+
         arriving = F.filter(edges, lambda edge: edge["end"] == end)
-        best = F.array_min(F.transform(arriving, lambda edge: extended(paths, edge)))
-        return F.concat(paths, F.array(best))
+        return F.concat(paths, F.array(F.array_min(F.transform(arriving, extended))))
 
-    empty = path(F.array(F.lit(_AFTER_ALL_WEIGHTS)), F.array().cast("array<int>"))
     ends = F.sequence(F.lit(1), F.length(word))
-    return F.aggregate(ends, F.array(empty), step, lambda paths: F.element_at(paths, -1)["ids"])
+    paths = F.aggregate(ends, F.array(F.array().cast("array<bigint>")), step)
+    return F.filter(F.element_at(paths, -1), lambda value: value >= LABEL)
 
 
-def _id_or_bytes(id: Column, word: Column, model: PieceModel) -> Column:
-    """A piece's id as an array, or the ids of the bytes of the character at the place ``-id``."""
-    digits = F.regexp_extract_all(F.hex(F.substring(word, -id, 1)), F.lit(".."), 0)
+def _ids(label: Column, word: Column, model: PieceModel) -> Column:
+    """An edge's id as an array, or the ids of the bytes of a character that has no piece."""
+    place = F.shiftright(label - LABEL, PLACE_WEIGHT.bit_length() - 1).cast("int")
+    digits = F.regexp_extract_all(F.hex(F.substring(word, place + 1, 1)), F.lit(".."), 0)
     byte_ids = F.from_json(F.lit(str(model.byte_ids)), "array<int>")
     as_bytes = F.transform(digits, lambda byte: byte_ids[F.conv(byte, 16, 10).cast("int")])
-    return F.when(id >= 0, F.array(id)).otherwise(as_bytes)
+    own = label.bitwiseAND(_NO_PIECE).cast("int")
+    return F.when(own == _NO_PIECE, as_bytes).otherwise(F.array(own))
 
 
 def _rare_words(

@@ -4,7 +4,8 @@ import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.sources.tables import InputTable
@@ -60,6 +61,24 @@ def rewritten(rows: DataFrame, text: Column) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
+def with_stored_position(table: DataFrame) -> DataFrame:
+    """Add each row's ``position`` in the files that ``table`` is read from, taken in name order.
+
+    That is the order in which a sorted table was written. Without files, the position is null.
+    """
+    try:
+        origin = table.metadataColumn("_metadata")
+    except AnalysisException:
+        return table.withColumn("position", F.lit(None).cast("long"))
+    rows = table.select(origin["file_path"], origin["row_index"], F.struct("*"))
+    rows = rows.toDF("file", "index", "row")
+    # These have one row per file, as has the listing that Spark already holds for the scan.
+    sizes = rows.groupBy("file").agg((F.max("index") + 1).alias("size"))
+    starts = sizes.withColumn("start", F.sum("size").over(Window.orderBy("file")) - F.col("size"))
+    placed = F.col("row").withField("position", F.col("start") + F.col("index"))
+    return rows.join(F.broadcast(starts), "file").select(placed.alias("row")).select("row.*")
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """`materialize`, and free the disk that the shuffles behind ``rows`` took."""
     with session_setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):

@@ -5,7 +5,7 @@ the resulting edges are grouped by word, and a Viterbi fold finds the best path.
 `PieceModel.piece_table` that path is exactly the encoding of the SentencePiece library.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache, partial
 
 import numpy as np
@@ -22,20 +22,23 @@ from quotemill.llm.piece_model import LABEL, PLACE_WEIGHT, PieceModel, split_wor
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_ENCODED = "doc_id bigint, ids array<int>, n_tokens bigint, round_trip boolean"
+_ENCODED = "ids array<int>, n_tokens bigint, round_trip boolean"
 _WORDS_PER_TASK = 20_000
 _GROUPS_IN_MEMORY = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
 _NO_PIECE = 2**31 - 1
 
 
 def encode(
-    docs: DataFrame, model_path: str, frequent_words: int = lexicon.FREQUENT_WORDS
+    docs: DataFrame,
+    model_path: str,
+    frequent_words: int = lexicon.FREQUENT_WORDS,
+    keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Per row, the whole text's ``ids`` and ``n_tokens``, and whether they decode to it again.
 
     No begin or end token is added. Null and empty texts have no ids. Of merges with equal scores,
     the leftmost comes first. Repeated rows and rows without an id are encoded like the others,
-    further columns are ignored, and an empty table gives an empty result.
+    columns other than those to ``keep`` are ignored, and an empty table gives an empty result.
 
     The ids of up to ``frequent_words`` words are broadcast and those of the others joined. A word
     of over 64 bytes would make too large a lattice row and is merged directly. Neither changes the
@@ -44,7 +47,7 @@ def encode(
     model = PieceModel.load(model_path)
     split = partial(split_words, joined_bytes=model.joined_bytes())
     valid = F.make_valid_utf8(corpus.text_bytes().cast("string")).cast("binary")
-    texts = docs.select(corpus.row_key(), valid.alias("text"))
+    texts = docs.select(corpus.row_key(), valid.alias("text"), F.struct(*keep).alias("kept"))
 
     words = lexicon.count_words(texts, split)
     words = words.where(F.octet_length("word") <= lexicon.MAX_WORD_BYTES)
@@ -52,16 +55,18 @@ def encode(
     frequent = lexicon.most_frequent(dictionary, frequent_words).drop_columns("count")
     frequent = docs.sparkSession.sparkContext.broadcast(frequent)
 
-    rare = texts.mapInArrow(
+    rare = texts.drop("kept").mapInArrow(
         partial(_rare_words, split=split, frequent=frequent),
         f"key {corpus.KEY_TYPE}, place int, word binary",
     )
     in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"]
     rare = rare.join(dictionary, "word").groupBy("key").agg(in_order.alias("rare"))
-    packed = texts.mapInArrow(_packed, f"key {corpus.KEY_TYPE}, text binary")
-    return corpus.with_findings(packed, corpus.stored(rare, "rare-words")).mapInArrow(
-        partial(_assembled, split=split, frequent=frequent, model=model), _ENCODED
+    packed = texts.mapInArrow(_packed, texts.schema)
+    encoded = corpus.with_findings(packed, corpus.stored(rare, "rare-words")).mapInArrow(
+        partial(_assembled, split=split, frequent=frequent, model=model),
+        f"{texts.select('kept').schema.toDDL()}, {_ENCODED}",
     )
+    return encoded.select("kept.*", *encoded.columns[1:])
 
 
 def decode(ids: Column | str, model_path: str) -> Column:
@@ -163,7 +168,7 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     compress = zstandard.ZstdCompressor(1).compress
     for batch in (batch[rows] for batch in batches for rows in slices(batch["text"])):
         packed = pa.array(map(compress, python_values(batch["text"])), pa.binary())
-        yield pa.record_batch({"key": batch["key"], "text": packed})
+        yield pa.record_batch({"key": batch["key"], "text": packed, "kept": batch["kept"]})
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
@@ -198,7 +203,7 @@ def _assembled(
         ids = pa.ListArray.from_arrays(by_word.offsets.take(lists.offsets), by_word.values)
         yield pa.record_batch(
             {
-                "doc_id": batch["key"].field("doc_id"),
+                "kept": batch["kept"],
                 "ids": ids,
                 "n_tokens": ids.value_lengths().cast(pa.int64()),
                 "round_trip": pc.equal(_spelled(ids, spellings), texts),

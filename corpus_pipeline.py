@@ -31,8 +31,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's SentencePiece ids, checked by decoding them."""
-    return pieces.encode(docs, corpus.tokenizer_file(pieces.DEFAULT_MODEL))
+    """Each document's SentencePiece ids, checked by decoding them, and its place in the mix."""
+    model_path = corpus.tokenizer_file(pieces.DEFAULT_MODEL)
+    placed = corpus.with_stored_position(docs)
+    return pieces.encode(placed, model_path, keep=["doc_id", "source", "position"])
 
 
 STAGES = [

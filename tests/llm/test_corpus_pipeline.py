@@ -6,7 +6,7 @@ import corpus_pipeline
 from quotemill.llm.corpus import stored, tokenizer_file
 from quotemill.llm.pieces import DEFAULT_MODEL
 from tests.llm.support import document, documents, numbered, odd_documents, prose, with_clashes
-from tests.support import records
+from tests.support import records, tuples
 
 
 def test_each_stage_catches_its_cases_and_leaves_the_rest(spark):
@@ -23,7 +23,10 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest(spark):
     results, docs = [], table
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == table.dtypes
-        docs = stored(stage(spark, docs, ""), name)
+        docs = stage(spark, docs, "")
+        if stage is corpus_pipeline.mix_sources:
+            mix_order = records(docs)
+        docs = stored(docs, name)
         results.append(records(docs))
     *texts, encoded = results
     filtered, distinct, trimmed, mixed = (
@@ -37,6 +40,14 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest(spark):
     assert mixed < trimmed and all(200 <= doc_id < 260 for doc_id, _ in trimmed - mixed)
     library = SentencePieceProcessor(model_file=tokenizer_file(DEFAULT_MODEL))
     assert Counter((row["doc_id"], library.decode(row["ids"])) for row in encoded) == mixed
+    order = sorted((row["position"], row["doc_id"]) for row in encoded)
+    assert order == [(position, row["doc_id"]) for position, row in enumerate(mix_order)]
+
+
+def test_rows_that_are_not_stored_are_encoded_without_a_position(spark):
+    table = documents(spark, [document(None, None, None)])
+    encoded = corpus_pipeline.encode_pieces(spark, table, "")
+    assert tuples(encoded) == [(None, None, None, [], 0, True)]
 
 
 def test_an_empty_table_passes_through(spark, tmp_path):

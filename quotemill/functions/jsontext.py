@@ -10,6 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quotemill.functions.lambdas import let
+
 # Reader options that turn off Spark's extensions to the JSON standard, and lift its limits.
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 UNLIMITED = STRICT | dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
@@ -25,11 +27,6 @@ _INNER_TOKEN = rf"\G(?:\A\s*[\[{{])?+([\s,:]*+(?:{_TOKEN}))"
 _SEPARATORS = " \t\r\n,:"
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` evaluated once however often it is mentioned."""
-    return F.transform(F.array(value), use)[0]
-
-
 def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one complete JSON value in UTF-8; never null.
 

@@ -16,10 +16,10 @@ from quotemill.functions.jsontext import (
     UNLIMITED,
     is_json,
     items,
-    let,
     member_names,
     opens_object,
 )
+from quotemill.functions.lambdas import let
 from quotemill.functions.numeric import clip
 from quotemill.schema import INTEGER_FIELDS, TICKER_FIELDS
 

@@ -4,6 +4,7 @@ Symbol ``s`` is member ``s % members`` of class ``s // members``, and its probab
 class times that of the member (Goodman, 2001). Windows are arrays of steps by parallel lanes.
 """
 
+import heapq
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -71,7 +72,8 @@ class Unrolled:
         self._goes_on = (inputs != START)[..., None].astype(state.dtype)
         self._embedded = net.embedding[inputs]
         self._gates = self._embedded[:, None] @ net.from_input + net.gate_bias
-        self._before, self._recalled, self._states = np.empty((3, *self._embedded.shape), state.dtype)
+        per_step = np.empty((3, *self._embedded.shape), state.dtype)
+        self._before, self._recalled, self._states = per_step
         for step, gates in enumerate(self._gates):
             state = np.multiply(state, self._goes_on[step], out=self._before[step])
             recalled = state @ net.from_state
@@ -91,7 +93,8 @@ class Unrolled:
         self._of_class = net.to_class @ self._sorted.T + net.class_bias
         self._of_member = np.empty((net.to_member.shape[1], len(targets)), self._sorted.dtype)
         for own, tokens in self._by_class():
-            self._of_member[:, tokens] = net.to_member[own] @ self._sorted[tokens].T + net.member_bias[own]
+            logits = net.to_member[own] @ self._sorted[tokens].T
+            self._of_member[:, tokens] = logits + net.member_bias[own]
         found = np.empty(len(targets))
         found[self._order] = _softmax(self._of_class, self._classes)
         found[self._order] += _softmax(self._of_member, self._members)
@@ -179,18 +182,28 @@ class Trainer:
 
 def log_likelihoods(net: Network, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The natural log probability of each whole document; its state is carried across windows."""
-    inputs, starts = _inputs(symbols, lengths), np.cumsum(lengths) - lengths
-    totals = np.zeros(len(lengths))
-    for docs in np.array_split(np.argsort(-lengths), -(-len(lengths) // _LANES)):
-        state = net.empty_state(len(docs))
-        for first in range(0, lengths[docs[0]], WINDOW):
-            docs = docs[lengths[docs] > first]
-            steps = first + np.arange(WINDOW)[:, None]
-            places = starts[docs] + np.minimum(steps, lengths[docs] - 1)
-            window = Unrolled(net, inputs[places], symbols[places], state[: len(docs)])
-            totals[docs] += window.log_likelihoods.sum(axis=0, where=steps < lengths[docs])
-            state = window.state
-    return totals
+    places, shape = _packed(lengths)
+    inputs, targets = np.full((2, *shape), START, symbols.dtype)
+    for place, own in zip(places, np.split(symbols, np.cumsum(lengths))):
+        inputs[place][1:], targets[place] = own[:-1], own
+    state = net.empty_state(shape[1])
+    found = np.empty(shape, state.dtype)
+    for first in range(0, len(inputs), WINDOW):
+        steps = slice(first, first + WINDOW)
+        window = Unrolled(net, inputs[steps], targets[steps].clip(min=0), state)
+        found[steps], state = window.log_likelihoods, window.state
+    return np.array([found[place].sum(dtype=float) for place in places])
+
+
+def _packed(lengths: np.ndarray) -> tuple[list[tuple[slice, int]], tuple[int, int]]:
+    """Each document's steps and lane, longest first into the emptiest lane, and the whole shape."""
+    lanes = min(_LANES, lengths.sum() // lengths.max())
+    filled, places = [(0, lane) for lane in range(lanes)], [None] * len(lengths)
+    for document in np.argsort(-lengths):
+        start, lane = filled[0]
+        places[document] = slice(start, start + lengths[document]), lane
+        heapq.heapreplace(filled, (start + lengths[document], lane))
+    return places, (max(filled)[0], lanes)
 
 
 def _inputs(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:

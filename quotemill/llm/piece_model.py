@@ -21,8 +21,8 @@ SPACE_MARK = "▁"
 PLACE_WEIGHT = 2**32
 _RANK_WEIGHT = 2**40
 
-# A label is greater than any weight, and holds a piece's place in the word and its id.
-LABEL = 2**62
+# A label is greater than any weight, and holds a piece's place in the word, its length and its id.
+LABEL, LENGTH_WEIGHT = 2**62, 2**24
 
 _PROBE = "  The  ﬁrst\tunbelievably\nuntokenizable 2025 cafés Ａ\U00010348 <s> "
 
@@ -76,7 +76,7 @@ class PieceModel:
         return ids
 
     def piece_table(self) -> pa.Table:
-        """Each ``piece`` that merging can reach, with the ``weights`` of its merges and its label.
+        """Each ``piece`` that merging can make, with the ``weights`` of its merges and its label.
 
         A segmentation is what merging gives when some boundaries may not be crossed. It makes the
         same merges as free merging until it has to pass one over for a later one. So of all paths
@@ -84,7 +84,7 @@ class PieceModel:
         """
         pair_ranks = self.pair_ranks()
         steps = {piece: merge_steps(piece, pair_ranks) for piece in self.ids}
-        reached = (piece for piece, own in steps.items() if len(own) == len(piece) - 1)
+        reached = (piece for piece, own in steps.items() if len(own) == len(piece) - 1 > 0)
         built = {piece: _cascades(steps[piece]) for piece in reached}
         sequels = sorted({sequel for own in built.values() for _, _, sequel in own})
         order = {sequel: number for number, sequel in enumerate(sequels)}
@@ -94,7 +94,7 @@ class PieceModel:
                 rank * _RANK_WEIGHT + place * PLACE_WEIGHT + order[sequel]
                 for rank, place, sequel in built[piece]
             )
-            return [*merges, LABEL + self.ids[piece]]
+            return [*merges, LABEL + len(piece) * LENGTH_WEIGHT + self.ids[piece]]
 
         return pa.table({"piece": list(built), "weights": list(map(weights, built))})
 

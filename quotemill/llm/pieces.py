@@ -16,16 +16,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.functions.lambdas import let
 from quotemill.llm import corpus, lexicon
 from quotemill.llm.batches import owners, python_values, slices
-from quotemill.llm.piece_model import LABEL, PLACE_WEIGHT, PieceModel, split_words
+from quotemill.llm.piece_model import LABEL, LENGTH_WEIGHT, PLACE_WEIGHT, PieceModel, split_words
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _ENCODED = "ids array<int>, n_tokens bigint, round_trip boolean"
 _WORDS_PER_TASK = 20_000
 _GROUPS_IN_MEMORY = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
-_NO_PIECE = 2**31 - 1
 
 
 def encode(
@@ -90,25 +90,27 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Store the distinct, non-empty ``word, count`` rows with the ``ids`` of their best paths."""
     spark, longest = words.sparkSession, max(map(len, model.ids))
     tasks = max(words.count() // _WORDS_PER_TASK, spark.sparkContext.defaultParallelism)
-    spelling, ahead = F.col("word").cast("string"), F.lit(f"(?s)(?=(.{{1,{longest}}})).")
+    spelling, ahead = F.col("word").cast("string"), F.lit(f"(?s)(?=(.{{2,{longest}}})).")
+    starts = F.posexplode_outer(F.regexp_extract_all(spelling, ahead, 1)).alias("start", "ahead")
     substrings = (
         words.repartition(tasks, "word")
-        .select("*", F.posexplode(F.regexp_extract_all(spelling, ahead, 1)).alias("start", "ahead"))
+        .select("*", starts)
         .withColumn("shift", F.col("start") * PLACE_WEIGHT)
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("ahead"))))
+        .withColumn("length", F.explode_outer(F.sequence(F.lit(2), F.length("ahead"))))
         .withColumn("piece", F.left("ahead", "length"))
     )
     # The piece table is as large as the model, whatever the corpus.
     table = F.broadcast(spark.createDataFrame(model.piece_table()))
-    # A character without a piece is an edge too.
-    edges = substrings.join(table, "piece", "left").where("weights IS NOT NULL OR length = 1")
-    weights = F.coalesce("weights", F.array(F.lit(LABEL + _NO_PIECE)))
-    weights = F.transform(weights, lambda weight: weight + F.col("shift")).alias("weights")
+    # The first substring stays in any case, so that a word without edges still has a row.
+    edges = substrings.join(table, "piece", "left")
+    edges = edges.where("weights IS NOT NULL OR coalesce(start + length, 2) = 2")
+    weights = F.transform("weights", lambda weight: weight + F.col("shift")).alias("weights")
     edge = F.struct("start", F.expr("start + length").alias("end"), weights)
+    edge = F.when(F.col("weights").isNotNull(), edge)
     lattices = edges.groupBy("word", "count").agg(F.collect_list(edge).alias("edges"))
 
-    ids = F.transform(_best_path(F.col("edges"), spelling), lambda own: _ids(own, spelling, model))
-    segmented = lattices.select("word", "count", F.flatten(ids).alias("ids"))
+    ids = let(_best_path(F.col("edges"), spelling), lambda labels: _ids(labels, spelling, model))
+    segmented = lattices.select("word", "count", ids.alias("ids"))
     # A task's lattices fit in memory, so it need not sort its edges to group them.
     with corpus.session_setting(spark, _GROUPS_IN_MEMORY, str(4 * _WORDS_PER_TASK)):
         return corpus.stored(segmented, "word-pieces")
@@ -123,29 +125,50 @@ def piece_encodings(spark: SparkSession, data_dir: str, model_path: str | None =
 def _best_path(edges: Column, word: Column) -> Column:
     """Viterbi: fold over the ends of ``word``, keeping the best path to each; returns its labels.
 
-    A path is the sorted weights and labels of its edges, so the best path is the least array.
+    A path is the sorted weights and labels of its edges, so the best path is the least array. A
+    step over a single character adds nothing to it. The last label marks the end of the word.
     """
 
     def step(paths: Column, end: Column) -> Column:
         def extended(edge: Column) -> Column:
-            return F.sort_array(F.concat(paths[edge["start"]], edge["weights"]))
+            # Inside a lambda, flatten is much faster than concat.
+            return F.sort_array(F.flatten(F.array(paths[edge["start"]], edge["weights"])))
 
         arriving = F.filter(edges, lambda edge: edge["end"] == end)
-        return F.concat(paths, F.array(F.array_min(F.transform(arriving, extended))))
+        best = F.least(F.element_at(paths, -1), F.array_min(F.transform(arriving, extended)))
+        return F.array_append(paths, best)
 
-    ends = F.sequence(F.lit(1), F.length(word))
-    paths = F.aggregate(ends, F.array(F.array().cast("array<bigint>")), step)
+    empty = F.array(LABEL + F.length(word) * PLACE_WEIGHT)
+    paths = F.aggregate(F.sequence(F.lit(1), F.length(word)), F.array(empty), step)
     return F.filter(F.element_at(paths, -1), lambda value: value >= LABEL)
 
 
-def _ids(label: Column, word: Column, model: PieceModel) -> Column:
-    """An edge's id as an array, or the ids of the bytes of a character that has no piece."""
-    place = F.shiftright(label - LABEL, PLACE_WEIGHT.bit_length() - 1).cast("int")
-    digits = F.regexp_extract_all(F.hex(F.substring(word, place + 1, 1)), F.lit(".."), 0)
+def _ids(labels: Column, word: Column, model: PieceModel) -> Column:
+    """The ids of a path's pieces and of the single characters between them."""
+
+    def byte_at(label: Column, weight: int) -> Column:
+        return F.shiftright(label, weight.bit_length() - 1).bitwiseAND(255).cast("int")
+
+    def up_to(label: Column, number: Column) -> Column:
+        before, start = F.get(labels, number - 1), byte_at(label, PLACE_WEIGHT)
+        reached = F.nvl(byte_at(before, PLACE_WEIGHT) + byte_at(before, LENGTH_WEIGHT), F.lit(0))
+        skipped = F.transform(
+            F.sequence(reached + 1, start), lambda at: _spelling(F.substring(word, at, 1), model)
+        )
+        own = F.array(label.bitwiseAND(LENGTH_WEIGHT - 1).cast("int"))
+        return F.when(reached == start, own).otherwise(F.flatten(F.array_append(skipped, own)))
+
+    return let(F.flatten(F.transform(labels, up_to)), lambda ids: F.slice(ids, 1, F.size(ids) - 1))
+
+
+def _spelling(character: Column, model: PieceModel) -> Column:
+    """A character's id as an array, or the ids of its bytes if it has none."""
+    alphabet = [piece for piece in model.ids if len(piece) == 1]
+    ids = F.from_json(F.lit(str([[model.ids[own]] for own in alphabet])), "array<array<int>>")
     byte_ids = F.from_json(F.lit(str(model.byte_ids)), "array<int>")
+    digits = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
     as_bytes = F.transform(digits, lambda byte: byte_ids[F.conv(byte, 16, 10).cast("int")])
-    own = label.bitwiseAND(_NO_PIECE).cast("int")
-    return F.when(own == _NO_PIECE, as_bytes).otherwise(F.array(own))
+    return F.coalesce(F.get(ids, F.instr(F.lit("".join(alphabet)), character) - 1), as_bytes)
 
 
 def _rare_words(

@@ -19,7 +19,7 @@ from quotemill.llm.batches import slices
 MAX_WORD_BYTES = 64
 FREQUENT_WORDS = 2**19
 
-# Each lookup hashes the frequent words anew, so it pays to take long stretches of text at a time.
+# Each lookup goes over all frequent words, so it pays to take long stretches of text at a time.
 SLICE_BYTES = 2**22
 
 
@@ -53,4 +53,9 @@ def most_frequent(words: DataFrame, limit: int) -> pa.RecordBatch:
 
 def places_in(frequent: pa.RecordBatch, words: pa.Array) -> np.ndarray:
     """The row of each word among the ``frequent`` ones, or -1."""
-    return pc.index_in(words, frequent["word"]).fill_null(-1).to_numpy()
+    # A stretch of text has far fewer distinct words, so those are the ones to hash.
+    encoded = words.dictionary_encode()
+    found = pc.index_in(frequent["word"], encoded.dictionary)
+    places = np.full(len(encoded.dictionary), -1, np.int32)
+    places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+    return places[encoded.indices.to_numpy()]

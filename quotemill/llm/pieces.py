@@ -216,7 +216,7 @@ def _assembled(
     for batch, texts in _unpacked(batches):
         lists = split(texts)
         words = lists.flatten()
-        entry, long = lexicon.places_in(frequent.value, words).copy(), _too_long(words)
+        entry, long = lexicon.places_in(frequent.value, words), _too_long(words)
         merged = [model.merged(word.as_py().decode(), pair_ranks()) for word in words.filter(long)]
         entries = [frequent.value["ids"], batch["rare"].flatten(), pa.array(merged, id_lists)]
         entry[(entry < 0) & ~long] = len(entries[0]) + np.arange(len(entries[1]))

@@ -1,8 +1,8 @@
 """Reading the corpus, and carrying findings about its rows back to them."""
 
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,7 +13,10 @@ from quotemill.workspace import materialize
 
 KEY_TYPE = "struct<doc_id: bigint, content: bigint>"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -80,17 +83,16 @@ def with_stored_position(table: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
-    """`materialize`, and free the disk that the shuffles behind ``rows`` took."""
-    with session_setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+    """`materialize` in small Arrow batches, then free the disk that the job's shuffles took."""
+    with session_settings(rows.sparkSession, _FRUGAL_SETTINGS):
         return materialize(rows, label)
 
 
 @contextmanager
-def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a setting for the jobs that run inside a ``with`` block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change ``settings`` for the jobs that run inside a ``with`` block."""
+    with ExitStack() as undo:
+        for name, value in settings.items():
+            undo.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
         yield
-    finally:
-        spark.conf.set(name, before)

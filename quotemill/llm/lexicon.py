@@ -18,8 +18,6 @@ from quotemill.llm.batches import slices
 
 MAX_WORD_BYTES = 64
 FREQUENT_WORDS = 2**19
-
-# Each lookup goes over all frequent words, so it pays to take long stretches of text at a time.
 SLICE_BYTES = 2**22
 
 

@@ -24,7 +24,9 @@ from quotemill.llm.piece_model import LABEL, LENGTH_WEIGHT, PLACE_WEIGHT, PieceM
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _ENCODED = "ids array<int>, n_tokens bigint, round_trip boolean"
-_WORDS_PER_TASK = 20_000
+_WORDS_PER_PARTITION = 5000
+_PARTITIONS_PER_TASK = 8
+_SLICE_BYTES = 2**20
 _GROUPS_IN_MEMORY = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
 
 
@@ -89,11 +91,12 @@ def decode(ids: Column | str, model_path: str) -> Column:
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Store the distinct, non-empty ``word, count`` rows with the ``ids`` of their best paths."""
     spark, longest = words.sparkSession, max(map(len, model.ids))
-    tasks = max(words.count() // _WORDS_PER_TASK, spark.sparkContext.defaultParallelism)
+    partitions = words.count() // _WORDS_PER_PARTITION + 1
+    tasks = max(partitions // _PARTITIONS_PER_TASK, spark.sparkContext.defaultParallelism)
     spelling, ahead = F.col("word").cast("string"), F.lit(f"(?s)(?=(.{{2,{longest}}})).")
     starts = F.posexplode_outer(F.regexp_extract_all(spelling, ahead, 1)).alias("start", "ahead")
     substrings = (
-        words.repartition(tasks, "word")
+        words.repartition(partitions, "word")
         .select("*", starts)
         .withColumn("shift", F.col("start") * PLACE_WEIGHT)
         .withColumn("length", F.explode_outer(F.sequence(F.lit(2), F.length("ahead"))))
@@ -111,9 +114,9 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
 
     ids = let(_best_path(F.col("edges"), spelling), lambda labels: _ids(labels, spelling, model))
     segmented = lattices.select("word", "count", ids.alias("ids"))
-    # A task's lattices fit in memory, so it need not sort its edges to group them.
-    with corpus.session_setting(spark, _GROUPS_IN_MEMORY, str(4 * _WORDS_PER_TASK)):
-        return corpus.stored(segmented, "word-pieces")
+    # A partition's lattices take little memory, so it need not sort its edges to group them.
+    with corpus.session_settings(spark, {_GROUPS_IN_MEMORY: str(4 * _WORDS_PER_PARTITION)}):
+        return corpus.stored(segmented.coalesce(tasks), "word-pieces")
 
 
 def piece_encodings(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -176,7 +179,7 @@ def _rare_words(
 ) -> Iterator[pa.RecordBatch]:
     """The words that a document must fetch from the dictionary, numbered in its own order."""
     for batch in batches:
-        for rows in slices(batch["text"], lexicon.SLICE_BYTES):
+        for rows in slices(batch["text"], _SLICE_BYTES):
             lists = split(batch["text"][rows])
             words = lists.flatten()
             rare = (lexicon.places_in(frequent.value, words) < 0) & ~_too_long(words)
@@ -202,7 +205,7 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatc
         for end, packed in enumerate(batch["text"], 1):
             texts.append(decompress(packed.as_buffer()))
             size += len(texts[-1])
-            if size >= lexicon.SLICE_BYTES or end == len(batch):
+            if size >= _SLICE_BYTES or end == len(batch):
                 yield batch[end - len(texts) : end], pa.array(texts, pa.binary())
                 texts, size = [], 0
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm import corpus, gru, lexicon
 from quotemill.llm.batches import lists_of, slices
+from quotemill.workspace import materialize
 
 SMOOTHING = 0.1
 
@@ -89,7 +90,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     kernel = partial(_scored, network=model.network, frequent=model.frequent, mass=model.mass)
     rows = docs.select(F.col("doc_id").cast("long"), corpus.text_bytes().alias("text"))
     rows = rows.mapInArrow(kernel, f"doc_id bigint, {_SCORED}")
-    rows = corpus.stored(rows.withColumn("row", F.monotonically_increasing_id()), "scores")
+    # Scoring keeps the session's large Arrow batches, which fill more lanes.
+    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "scores")
 
     # Tasks have taken rare words for unknown. Those that do have a count gain the difference.
     difference = F.log10(1 + F.col("count") / SMOOTHING)

@@ -16,6 +16,7 @@ from typing import NamedTuple
 import numpy as np
 
 MAX_WINDOW = 2048
+_WINDOWS_AT_ONCE = 2**17
 
 # The multipliers of the SplitMix64 generator.
 _GOLDEN, _SCRAMBLE = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
@@ -43,6 +44,19 @@ class Symbols(NamedTuple):
 def window_anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """For the window at each of the named ``words``, its anchor's name and which occurrence it is.
 
+    An anchor depends on its window alone, so a very long text is taken in overlapping parts.
+    """
+    names, occurrences = np.empty(len(words), np.uint64), np.empty(len(words), np.int64)
+    for first in range(0, len(words), _WINDOWS_AT_ONCE):
+        part = slice(first, first + _WINDOWS_AT_ONCE + window - 1)
+        names[part], occurrences[part] = _anchors(words[part], window)
+        occurrences[part] += first << 32
+    return names, occurrences
+
+
+def _anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """`window_anchors` for one part.
+
     A symbol of over a sixth of the window, with its context, rarely occurs twice by chance.
     Of those, the one with the narrowest context is preferred, because it lies in the most windows.
     """

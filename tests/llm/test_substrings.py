@@ -49,6 +49,12 @@ def test_anchors_are_sparse_and_rarely_shared_by_chance():
     assert len(set(anchors)) > 0.99 * stretches
 
 
+def test_a_very_long_text_has_the_same_anchors_throughout():
+    passage = np.random.default_rng(0).integers(2**64, size=1000, dtype=np.uint64)
+    anchors = window_anchors(np.tile(passage, 300), 35)[0].reshape(300, 1000)
+    assert (anchors[:-1] == anchors[0]).all()
+
+
 def test_the_sample_corpus_agrees_with_its_statement(spark, tiny_dir):
     with duckdb.connect() as database:
         database.execute(f"CREATE VIEW documents AS FROM '{tiny_dir}/documents.parquet'")
@@ -97,5 +103,7 @@ def test_what_stays_keeps_its_spacing_and_its_columns(spark):
     ]
 
 
-def test_an_empty_table(spark):
-    assert tuples(remove_repeats(documents(spark, []))) == []
+@pytest.mark.parametrize("texts", [[], [None, "", " "]], ids=["no rows", "no words"])
+def test_an_empty_table(spark, texts):
+    table = documents(spark, numbered(texts))
+    assert tuples(remove_repeats(table)) == tuples(table)

@@ -63,7 +63,8 @@ def encode(
     )
     in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"]
     rare = rare.join(dictionary, "word").groupBy("key").agg(in_order.alias("rare"))
-    packed = texts.mapInArrow(_packed, texts.schema)
+    # Without rare words Spark would drop the join, and then run two Python workers for each task.
+    packed = texts.mapInArrow(_packed, texts.schema).repartition("key")
     encoded = corpus.with_findings(packed, corpus.stored(rare, "rare-words")).mapInArrow(
         partial(_assembled, split=split, frequent=frequent, model=model),
         f"{texts.select('kept').schema.toDDL()}, {_ENCODED}",

@@ -40,8 +40,8 @@ def row_key(*more: Column) -> Column:
 
     It is the same in every scan, and equal only for rows equal in id, text and ``more``.
     """
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64(text_bytes(), *more).alias("content")).alias("key")
+    # With exactly the type of a stored key, a join needs no cast and so keeps the partitioning.
+    return F.struct("doc_id", F.xxhash64(text_bytes(), *more)).cast(KEY_TYPE).alias("key")
 
 
 def keyed_rows(docs: DataFrame, *more: Column) -> DataFrame:

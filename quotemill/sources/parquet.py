@@ -72,7 +72,9 @@ class PartitionedTable:
         first_in_use = self._label().isin([label for label, slot in slots.items() if slot == 0])
         rows = rows.select(*self.schema.names, first_in_use.cast("int").alias("slot"))
         writer = rows.observe(written, F.collect_set(self._label()).alias("labels")).write
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # A table without any folder needs no staging, which would move every partition again.
+        is_new = not files.partition_values(self.spark, self.path, self.partition_by[0])
+        writer.mode("append" if is_new else "overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.partition_by, "slot").parquet(self.path)
 
         emptied = set(map(str, partitions))

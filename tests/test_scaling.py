@@ -1,8 +1,8 @@
 """Work follows the batch and not the stored table, and hot keys are shared among the tasks."""
 
-import math
+import json
 import re
-import uuid
+from collections import defaultdict
 from contextlib import contextmanager
 
 import numpy as np
@@ -25,25 +25,37 @@ from quotemill.streaming.traffic import SlidingBreadth
 from tests.support import at, frame, message, millis, pair, returns_frame, stored, tuples
 
 
-@contextmanager
-def recorded_stages(spark):
-    """Fills a list with the metrics of each stage's tasks for the jobs of a ``with`` block."""
-    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
-    context.setLocalProperty("spark.jobGroup.id", group)
-    try:
-        yield stages
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty(60_000)
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    for stage in {stage for job in jobs for stage in job.stageIds}:
-        tasks = store.taskList(stage, 0, 1000)
-        stages.append([tasks.apply(n).taskMetrics().get() for n in range(tasks.size())])
+@pytest.fixture
+def recorded_stages(spark, tmp_path_factory):
+    """A context that afterwards holds the metrics of each stage's tasks, from an event log."""
+
+    @contextmanager
+    def recording():
+        folder, jvm, context = tmp_path_factory.mktemp("events"), spark._jvm, spark._jsc.sc()
+        settings = context.getConf()
+        for name in ("compress", "rolling.enabled"):
+            settings.set(f"spark.eventLog.{name}", "false")
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+        )
+        log.start()
+        context.addSparkListener(log)
+        stages = defaultdict(list)
+        try:
+            yield stages.values()
+        finally:
+            context.listenerBus().waitUntilEmpty(60_000)
+            context.removeSparkListener(log)
+            log.stop()
+        for event in map(json.loads, (folder / "events").read_bytes().splitlines()):
+            if "Task Metrics" in event:
+                stages[event["Stage ID"]].append(event["Task Metrics"])
+
+    return recording
 
 
 def assert_even_shuffles(stages, rows):
-    reads = ([task.shuffleReadMetrics().recordsRead() for task in stage] for stage in stages)
+    reads = ([task["Shuffle Read Metrics"]["Total Records Read"] for task in own] for own in stages)
     large = [counts for counts in reads if sum(counts) >= rows]
     assert large and all(max(counts) <= 2 * sum(counts) / 8 for counts in large), large
 
@@ -56,7 +68,7 @@ def plain_shuffles(configure):
 @pytest.mark.parametrize(
     "kind", [FirstArrivals, PriceBoard, LiveCandles, SlidingBreadth, PriceAlerts, LiveConversion]
 )
-def test_one_message_reads_and_writes_little_of_a_large_state(spark, tmp_path, kind):
+def test_one_message_touches_little_of_a_large_state(spark, tmp_path, recorded_stages, kind):
     spark = spark.newSession()
     spark.conf.set(FAN_IN_SETTING, "8")
     spark.conf.set("parquet.page.row.count.limit", "100")
@@ -72,11 +84,11 @@ def test_one_message_reads_and_writes_little_of_a_large_state(spark, tmp_path, k
         job.process(job.prepare(frame(spark, "ticker_messages", rows)), Batch("stream", batch_id))
 
     process(0, range(20_000))
-    with recorded_stages(spark) as stages:
-        process(1, [7777])
+    with recorded_stages() as stages:
+        process(1, [20_000 if kind is FirstArrivals else 7777])
     tasks = sum(stages, [])
-    assert sum(task.inputMetrics().recordsRead() for task in tasks) < 1000
-    assert sum(task.outputMetrics().recordsWritten() for task in tasks) <= 3
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < 1000
+    assert 0 < sum(task["Output Metrics"]["Records Written"] for task in tasks) <= 3
 
 
 def test_compaction_keeps_every_row_once_in_few_runs(spark, tmp_path):
@@ -97,20 +109,20 @@ def test_the_database_is_read_back_in_even_shares(spark, small_dir):
     assert len(shares) == 16 and max(shares) <= 2 * sum(shares) / 16
 
 
-def test_the_root_of_a_giant_component_is_no_single_tasks_key(spark, plain_shuffles):
+def test_a_giant_components_root_is_no_single_tasks_key(spark, plain_shuffles, recorded_stages):
     edges = spark.range(1, 20_000).select(F.least(F.col("id") - 1, F.lit(3)).alias("a"), "id")
-    with recorded_stages(spark) as stages:
+    with recorded_stages() as stages:
         found = connected_components(edges.toDF("a", "b"))
         assert tuples(found.groupBy("component").count()) == [(0, 19_999)]
     assert_even_shuffles(stages, 10_000)
 
 
-def test_the_common_currency_is_no_single_tasks_key(spark, plain_shuffles):
+def test_the_common_currency_is_no_single_tasks_key(spark, plain_shuffles, recorded_stages):
     pairs = [pair(f"A{n}", "VELD" if n % 3 else "ORUX") for n in range(6000)]
     pairs.append(pair("ORUX", "VELD"))
     prices = (stored(row["symbol"], at(), last_price=2) for row in pairs)
     history = frame(spark, "ticker_history", prices)
-    with recorded_stages(spark) as stages:
+    with recorded_stages() as stages:
         routes = conversion_routes(history, frame(spark, "trading_pairs", pairs))
         assert tuples(routes.groupBy("common_value").count()) == [(1, 1), (4, 2000), (2, 4001)]
     assert_even_shuffles(stages, 3000)
@@ -127,7 +139,7 @@ def test_blocks_are_skipped_by_dates_and_by_distance_without_losing_a_pair(spark
                 series[f"{era}-{sector}-{member:02}"] = padded[:60]
     returns = returns_frame(spark, series)
     _, meetings = block_meetings(collect_series(returns, 30), 0.9, 30, block_size=10)
-    assert meetings.count() == 6 * math.ceil(40 / 10) ** 2
+    assert meetings.count() == 6 * 4 * 4
 
     exact = pd.DataFrame(series, dtype=float).corr(min_periods=30).stack()
     found = tuples(correlated_pairs(returns, block_size=10), "symbol_a", "symbol_b", "correlation")

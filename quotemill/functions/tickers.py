@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from quotemill.functions.jsontext import json_kind
 from quotemill.schema import COLUMN_OF_FIELD, DECIMAL_FIELDS, TICKER_COLUMNS, TICKER_FIELDS
 
+_LEADING = ("close_time", "last_id")
+_RANKING = (*_LEADING, *(name for name in TICKER_COLUMNS if name not in ("symbol", *_LEADING)))
+
 
 def is_rising(price_change: Column) -> Column:
     """True only for a change above zero: flat, falling and unknown prices all give false."""
@@ -23,9 +26,12 @@ def newest_ticker() -> Column:
     Rows rank by time, then last trade id, then the other columns in table order, so the choice
     never depends on the order of the input.
     """
-    leading = ("close_time", "last_id")
-    others = [name for name in TICKER_COLUMNS if name not in ("symbol", *leading)]
-    return F.max(F.struct(*leading, *others))
+    return F.max(F.struct(*_RANKING))
+
+
+def newest_first() -> list[Column]:
+    """The sort order that begins with the row of `newest_ticker`."""
+    return [F.desc_nulls_last(name) for name in _RANKING]
 
 
 def ticker_json() -> Column:

@@ -2,10 +2,10 @@
 
 from datetime import UTC, date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.tickers import newest_ticker
+from quotemill.functions.tickers import newest_first, newest_ticker
 from quotemill.functions.times import utc_date, utc_week
 from quotemill.operators.tickers import sorted_out, with_trend
 from quotemill.schema import ARRIVAL_ORDER, HISTORY_COLUMNS, TICKER_COLUMNS, history_schema
@@ -38,8 +38,10 @@ class KeyedHistory:
         """Start from append-only history; of the rows that share a key, the greatest stays."""
         dated = F.col("close_time").isNotNull()
         self.undated.append(history.where(~dated), "seed")
-        newest = history.where(dated).groupBy(_KEY).agg(newest_ticker().alias("row"))
-        rows = with_trend(newest.select("symbol", "row.*", F.lit("kept").alias("origin"), _day()))
+        # Like an aggregate, a rank of 1 is taken before the shuffle, but it decodes no decimals.
+        rank = F.row_number().over(Window.partitionBy(_KEY).orderBy(newest_first()))
+        newest = history.where(dated).withColumn("rank", rank).where("rank = 1")
+        rows = with_trend(newest.select(*TICKER_COLUMNS, F.lit("kept").alias("origin"), _day()))
         self._table.merge(rows, lambda stored, new: stored.join(new, _KEY, "anti").unionByName(new))
 
     def merge(self, messages: DataFrame, name: str) -> None:
@@ -102,7 +104,7 @@ def thin_out(history: DataFrame, cutoff: datetime) -> DataFrame:
 def history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the recorded messages into stored history, so that corrections replace their rows."""
     table = KeyedHistory(spark, scratch_folder(spark, "keyed-history"))
-    table.seed(HISTORY.spread(spark, data_dir))
+    table.seed(HISTORY.read(spark, data_dir))
     table.merge(MESSAGES.spread(spark, data_dir), "recorded")
     return table.read()
 

@@ -12,9 +12,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quotemill.session import session_settings
 from quotemill.sources import files
 from quotemill.workspace import cached
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def as_struct(schema: StructType | str) -> StructType:
     """A schema given as an object or as DDL text, with every column nullable as in Parquet."""
@@ -69,9 +72,10 @@ class PartitionedTable:
         Nothing else stays under those values of the first column that ``partitions`` names.
         """
         slots, written = self._slots.get(), Observation()
-        first_in_use = self._label().isin([label for label, slot in slots.items() if slot == 0])
+        own_label = self._label(F.struct(*self.partition_by))
+        first_in_use = own_label.isin([label for label, slot in slots.items() if slot == 0])
         rows = rows.select(*self.schema.names, first_in_use.cast("int").alias("slot"))
-        writer = rows.observe(written, F.collect_set(self._label()).alias("labels")).write
+        writer = rows.observe(written, self._labels().alias("labels")).write
         # A table without any folder needs no staging, which would move every partition again.
         is_new = not files.partition_values(self.spark, self.path, self.partition_by[0])
         writer.mode("append" if is_new else "overwrite").option("partitionOverwriteMode", "dynamic")
@@ -96,7 +100,7 @@ class PartitionedTable:
             self.replace(self._balanced(combine(no_rows(self.spark, self.schema), updates)))
             return
         with cached(updates) if cache else nullcontext():
-            if touched := updates.agg(F.collect_set(self._label())).first()[0]:
+            if touched := updates.agg(self._labels()).first()[0]:
                 stored = self._read({label: slots[label] for label in touched if label in slots})
                 self.replace(self._balanced(combine(stored, updates)))
 
@@ -105,18 +109,23 @@ class PartitionedTable:
             return no_rows(self.spark, self.schema)
         folders = (f"{self.path}/{label}/slot={slot}" for label, slot in sorted(slots.items()))
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).to(self.schema)
+        # Spark would start a task for each folder, which costs more than listing it.
+        cores = self.spark.sparkContext.defaultParallelism
+        with session_settings(self.spark, {_LISTING_TASKS: str(cores)}):
+            return reader.parquet(*folders).to(self.schema)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """``rows`` shuffled so that a small partition gets one file and a large one many tasks."""
         return rows.hint("rebalance", *self.partition_by)
 
-    def _label(self) -> Column:
+    def _labels(self) -> Column:
+        """Aggregate: the folders that the rows fall in, each spelled out once and not per row."""
+        return F.transform(F.collect_set(F.struct(*self.partition_by)), self._label)
+
+    def _label(self, row: Column) -> Column:
         """The folder of a row's partition, such as ``ds=2025-01-27/bucket=3``."""
-        return F.format_string(
-            "/".join(f"{name}=%s" for name in self.partition_by),
-            *(F.col(name).cast("string") for name in self.partition_by),
-        )
+        levels = (F.concat(F.lit(f"{by}="), row[by].cast("string")) for by in self.partition_by)
+        return F.concat_ws("/", *levels)
 
 
 def _first_value(label: str) -> str:

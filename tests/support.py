@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from quotemill import sqltext
@@ -97,6 +98,18 @@ def returns_frame(spark, series: dict[str, list]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
+def with_dying_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks of which every other one dies at the end of its first attempt."""
+
+    def pass_on(batches):
+        yield from batches
+        task = TaskContext.get()
+        if task.attemptNumber() == 0 and task.partitionId() % 2:
+            raise RuntimeError("made to die")
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
 def write_tables(folder: Path, **rows_by_table) -> str:
     """Write all five input tables, empty where no rows are given."""
     folder.mkdir(exist_ok=True)

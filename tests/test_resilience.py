@@ -6,7 +6,6 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark import TaskContext
 
 from quotemill.plans.maintenance import KeyedHistory
 from quotemill.sources import files
@@ -18,19 +17,7 @@ from quotemill.streaming.consumer import Consumer
 from quotemill.streaming.job import Batch
 from quotemill.streaming.quotes import LiveCandles
 from quotemill.workspace import materialize, scratch_folder, scratch_scope, shared_root
-from tests.support import assert_same_rows, fetch, frame, message, stated, tuples
-
-
-def with_dying_tasks(rows):
-    """The same rows, from tasks of which every other one dies at the end of its first attempt."""
-
-    def pass_on(batches):
-        yield from batches
-        task = TaskContext.get()
-        if task.attemptNumber() == 0 and task.partitionId() % 2:
-            raise RuntimeError("made to die")
-
-    return rows.mapInArrow(pass_on, rows.schema)
+from tests.support import assert_same_rows, fetch, frame, message, stated, tuples, with_dying_tasks
 
 
 @pytest.fixture(autouse=True)

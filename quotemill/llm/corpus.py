@@ -1,15 +1,14 @@
 """Reading the corpus, and carrying findings about its rows back to them."""
 
 import os
-from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quotemill.session import session_settings
 from quotemill.sources.tables import InputTable
-from quotemill.workspace import materialize
+from quotemill.workspace import scratch_folder
 
 KEY_TYPE = "struct<doc_id: bigint, content: bigint>"
 
@@ -83,16 +82,12 @@ def with_stored_position(table: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
-    """`materialize` in small Arrow batches, then free the disk that the job's shuffles took."""
-    with session_settings(rows.sparkSession, _FRUGAL_SETTINGS):
-        return materialize(rows, label)
+    """``rows`` as a scratch table in the shared folder, computed once and without lineage."""
+    return stored_at(rows, scratch_folder(rows.sparkSession, label))
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change ``settings`` for the jobs that run inside a ``with`` block."""
-    with ExitStack() as undo:
-        for name, value in settings.items():
-            undo.callback(spark.conf.set, name, spark.conf.get(name))
-            spark.conf.set(name, value)
-        yield
+def stored_at(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new table in small Arrow batches, then free the disk that the job's shuffles took."""
+    with session_settings(rows.sparkSession, _FRUGAL_SETTINGS):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -20,6 +20,7 @@ from quotemill.functions.lambdas import let
 from quotemill.llm import corpus, lexicon
 from quotemill.llm.batches import owners, python_values, slices
 from quotemill.llm.piece_model import LABEL, LENGTH_WEIGHT, PLACE_WEIGHT, PieceModel, split_words
+from quotemill.session import session_settings
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -116,7 +117,7 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     ids = let(_best_path(F.col("edges"), spelling), lambda labels: _ids(labels, spelling, model))
     segmented = lattices.select("word", "count", ids.alias("ids"))
     # A partition's lattices take little memory, so it need not sort its edges to group them.
-    with corpus.session_settings(spark, {_GROUPS_IN_MEMORY: str(4 * _WORDS_PER_PARTITION)}):
+    with session_settings(spark, {_GROUPS_IN_MEMORY: str(4 * _WORDS_PER_PARTITION)}):
         return corpus.stored(segmented.coalesce(tasks), "word-pieces")
 
 

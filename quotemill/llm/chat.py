@@ -15,6 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from quotemill.llm import corpus
+
+_CONVERSATION = ["conv_id", "record_id"]
+
 
 @dataclass(frozen=True)
 class Fields:
@@ -155,7 +159,7 @@ class Template:
 
 
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """One row ``conv_id, position, role, text, layout`` for each turn in ``records``.
+    """One row ``conv_id, position, role, text, layout, record_id`` for each turn in ``records``.
 
     A record takes the layout that has all it needs and explains most of its filled fields, the
     first of equals. Fields outside that layout are ignored, whatever they are called. A table that
@@ -163,7 +167,11 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
 
     Null roles and texts become empty, and long texts stay whole. A conversation's records are
     ordered by the layout's order field, nulls last, and ties by role and text. Repeated records
-    repeat their turns, and records without a ``conv_id`` form one conversation.
+    repeat their turns.
+
+    ``conv_id`` may be null or absent, as in most instruction data. If the layout has no order
+    field, such a record is a conversation by itself and gets an arbitrary, unique ``record_id``,
+    which is null elsewhere. Single turns without a ``conv_id`` form one conversation.
     """
     present = set(_field_paths(records.schema))
     fitting = [layout for layout in layouts if layout.needed <= present]
@@ -174,51 +182,55 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     known = sorted(present & {path for layout in fitting for path in layout.paths})
     filled = F.array_compact(F.array(*(F.when(_is_filled(record, path), path) for path in known)))
     shaped = records.select(F.struct("*").alias("record")).withColumn("filled", filled)
-    shaped = shaped.withColumn("fingerprint", F.xxhash64("filled"))
+    conv_id = record["conv_id"] if "conv_id" in records.columns else F.lit(None).cast("long")
+    shaped = shaped.withColumns({"fingerprint": F.xxhash64("filled"), "conv_id": conv_id})
 
     # The layouts' own fields bound the number of fingerprints, however many records there are.
-    selected = defaultdict(list)
-    for fingerprint, paths in shaped.select("fingerprint", "filled").distinct().collect():
+    shapes = shaped.groupBy("fingerprint", "filled").agg(F.bool_or(F.col("conv_id").isNull()))
+    selected, standing_alone = defaultdict(list), []
+    for fingerprint, paths, lacks_ids in shapes.collect():
         best = max(fitting, key=lambda own: (own.needed <= set(paths), len(own.paths & set(paths))))
         selected[best.name].append(fingerprint)
+        if lacks_ids and not best.order:
+            standing_alone.append(fingerprint)
     choices = [
         F.when(F.col("fingerprint").isin(selected[layout.name]), _mapped(record, layout, present))
         for layout in fitting
     ]
     chosen = F.inline(F.array(F.coalesce(*choices)))
-    mapped = shaped.select(record["conv_id"].alias("conv_id"), chosen)
-
-    whole_record = F.when(F.size("turns") > 1, F.xxhash64("turns")).alias("record")
-    turns = mapped.select("conv_id", "layout", "order", whole_record, F.posexplode("turns"))
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("order"), "record", "pos", "col")
-    position = F.row_number().over(order) - 1
-    return turns.select("conv_id", position.alias("position"), "col.role", "col.text", "layout")
+    if standing_alone:
+        alone = F.col("conv_id").isNull() & F.col("fingerprint").isin(standing_alone)
+        # The numbers must be stored, or a repeated task could give a record another one.
+        shaped = shaped.withColumn("record_id", F.when(alone, F.monotonically_increasing_id()))
+        return _in_order(corpus.stored(shaped.select(*_CONVERSATION, chosen), "chat-records"))
+    mapped = shaped.select("conv_id", F.lit(None).cast("long").alias("record_id"), chosen)
+    return _in_order(mapped.repartition("conv_id"))
 
 
 def format_chats(
     records: DataFrame, template: Template = Template(), layouts: Sequence[Layout] = LAYOUTS
 ) -> DataFrame:
-    """Per ``conv_id``, the ``formatted`` text of its `canonical_turns`, and the ``loss_spans``.
+    """Per conversation, the ``formatted`` text of its `canonical_turns`, and the ``loss_spans``.
 
     The spans cover just the assistant's texts, as ``start`` (from 0) and ``length`` in UTF-8 bytes.
     The turns are shuffled once. A conversation becomes one row and must fit into a task.
     """
     role, text = template.escape(F.col("role")), template.escape(F.col("text"))
     turns = canonical_turns(records, layouts).select(
-        "conv_id",
+        *_CONVERSATION,
         "position",
         (F.col("role") == "assistant").alias("trained"),
         F.concat(F.lit(template.opening), role, F.lit(template.separator)).alias("head"),
         text.alias("body"),
     )
     marked = F.concat("head", "body", F.lit(template.closing))
-    end = F.sum(F.octet_length(marked)).over(Window.partitionBy("conv_id").orderBy("position"))
+    end = F.sum(F.octet_length(marked)).over(Window.partitionBy(_CONVERSATION).orderBy("position"))
     length = F.octet_length("body")
     start = (end - len(template.closing.encode()) - length).cast("int")
     span = F.when(F.col("trained"), F.struct(start.alias("start"), length.alias("length")))
-    turns = turns.select("conv_id", "position", marked.alias("marked"), span.alias("span"))
+    turns = turns.select(*_CONVERSATION, "position", marked.alias("marked"), span.alias("span"))
     in_order = F.sort_array(F.collect_list(F.struct("position", "marked")))["marked"]
-    return turns.groupBy("conv_id").agg(
+    return turns.groupBy(_CONVERSATION).agg(
         F.array_join(in_order, "").alias("formatted"),
         F.sort_array(F.collect_list("span")).alias("loss_spans"),
     )
@@ -250,6 +262,15 @@ def audit_chats(chats: DataFrame, template: Template = Template()) -> DataFrame:
     )
 
 
+def _in_order(mapped: DataFrame) -> DataFrame:
+    """The turns of the mapped records, numbered within their conversation."""
+    whole_record = F.when(F.size("turns") > 1, F.xxhash64("turns")).alias("record")
+    turns = mapped.select(*_CONVERSATION, "layout", "order", whole_record, F.posexplode("turns"))
+    order = F.asc_nulls_last("order"), "record", "pos", "col"
+    position = F.row_number().over(Window.partitionBy(_CONVERSATION).orderBy(*order)) - 1
+    return turns.select("conv_id", position.alias("position"), "col.*", "layout", "record_id")
+
+
 def _field_paths(kind: DataType, path: str = "") -> Iterator[str]:
     """The paths of a schema's leaves, such as ``messages[].role``."""
     if isinstance(kind, StructType):

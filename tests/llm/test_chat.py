@@ -110,7 +110,21 @@ def test_each_record_of_a_mixed_table_takes_its_own_layout(spark, tmp_path):
 def test_content_in_parts_is_told_from_plain_content(spark, tmp_path):
     parts = [{"type": "text", "text": "look "}, {"type": "image"}, {"type": "text", "text": "here"}]
     table = json_lines(spark, tmp_path, [{"messages": [{"role": "user", "content": parts}]}])
-    assert tuples(canonical_turns(table)) == [(0, 0, "user", "look here", "message_parts")]
+    assert tuples(canonical_turns(table)) == [(0, 0, "user", "look here", "message_parts", None)]
+
+
+@pytest.mark.parametrize("absent", [[], ["conv_id"]])
+def test_whole_exchanges_without_an_id_stay_apart(spark, absent):
+    rows = [(None, "q", "a"), (None, "q", "a"), (None, "other", None)]
+    table = spark.createDataFrame(rows, "conv_id bigint, prompt string, completion string")
+    found = audit_chats(format_chats(table.drop(*absent)))
+    expected = [digests(None, [("user", asked), ("assistant", said)]) for _, asked, said in rows]
+    assert tuples(found, *DIGESTS) == sorted(expected)
+
+
+def test_the_turns_are_shuffled_once(spark, capsys):
+    format_chats(spark.createDataFrame([(1, 0, "user", "q")], ROWS)).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
 
 
 def test_an_empty_table(spark):

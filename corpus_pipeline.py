@@ -5,9 +5,13 @@ What happens to nulls, empty or long texts, ties and repeated rows is stated by
 an empty table passes through every stage as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.llm import corpus, mixing, pieces, quality, simhash, substrings
+from quotemill.llm import corpus, mixing, pieces, quality, simhash, stages, substrings
+from quotemill.session import build_session
+from quotemill.workspace import scratch_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +52,19 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``<sf_dir>/documents.parquet``, storing each result as Parquet."""
-    docs = corpus.read_table(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = corpus.stored(stage(spark, docs, sf_dir), name)
-    return docs
+    return stages.run_stages(spark, STAGES, sf_dir, scratch_folder(spark, "pipeline"))
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run or resume the pipeline in a lasting folder, and show what each stage kept."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--tables", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--folder", required=True, help="lasting folder for the stages' results")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    stages.run_stages(spark, STAGES, options.tables, options.folder)
+    stages.stage_report(spark, options.folder).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()

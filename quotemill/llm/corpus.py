@@ -64,7 +64,7 @@ def rewritten(rows: DataFrame, text: Column) -> DataFrame:
 
 
 def with_stored_position(table: DataFrame) -> DataFrame:
-    """Add each row's ``position`` in the files that ``table`` is read from, taken in name order.
+    """Add each row's ``position`` in the files that ``table`` is read from, taken by part number.
 
     That is the order in which a sorted table was written. Without files, the position is null.
     """
@@ -76,7 +76,10 @@ def with_stored_position(table: DataFrame) -> DataFrame:
     rows = rows.toDF("file", "index", "row")
     # These have one row per file, as has the listing that Spark already holds for the scan.
     sizes = rows.groupBy("file").agg((F.max("index") + 1).alias("size"))
-    starts = sizes.withColumn("start", F.sum("size").over(Window.orderBy("file")) - F.col("size"))
+    # Part numbers are padded to five digits only, so the names of a large table do not sort.
+    part = F.regexp_extract("file", r"/part-(\d+)[^/]*$", 1).try_cast("long")
+    end = F.sum("size").over(Window.orderBy(part, "file"))
+    starts = sizes.select("file", (end - F.col("size")).alias("start"))
     placed = F.col("row").withField("position", F.col("start") + F.col("index"))
     return rows.join(F.broadcast(starts), "file").select(placed.alias("row")).select("row.*")
 

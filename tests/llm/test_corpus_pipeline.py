@@ -1,9 +1,11 @@
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from quotemill.llm.corpus import stored, tokenizer_file
+from quotemill.llm.corpus import stored, tokenizer_file, with_stored_position
 from quotemill.llm.pieces import DEFAULT_MODEL
 from tests.llm.support import document, documents, numbered, odd_documents, prose, with_clashes
 from tests.support import records, tuples
@@ -50,6 +52,21 @@ def test_rows_that_are_not_stored_are_encoded_without_a_position(spark):
     assert tuples(encoded) == [(None, None, None, [], 0, True)]
 
 
+def test_positions_follow_part_numbers_of_any_length(spark, tmp_path):
+    parts = [7, 20_000, 99_999, 100_000]
+    for part in parts:
+        pq.write_table(pa.table({"doc_id": [part]}), tmp_path / f"part-{part:05}-c000.parquet")
+    placed = with_stored_position(spark.read.parquet(str(tmp_path)))
+    assert tuples(placed, "position", "doc_id") == list(enumerate(parts))
+
+
 def test_an_empty_table_passes_through(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_the_command_tells_where_the_result_is(spark, tiny_dir, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("all", lambda spark, docs, sf_dir: docs)])
+    corpus_pipeline.main(["--tables", tiny_dir, "--folder", str(tmp_path)])
+    [result] = tmp_path.glob("all-*")
+    assert str(result) in capsys.readouterr().out

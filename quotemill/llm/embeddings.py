@@ -2,6 +2,7 @@
 
 Pairs are verified inside a task and never emitted. A task reports only how many links each vector
 has and a spanning forest of them, and a pair counts only in the first leaf that both vectors share.
+The trees are searched one after another, so the executors' disks hold one tree at a time.
 
 No split can divide a group of copies, so three things keep such groups cheap. Equal vectors are one
 weighted vector. Vectors within half the critical angle of a crowded leaf's pivot form a ball, whose
@@ -10,7 +11,7 @@ remains of a crowded leaf is compared in tiles of bounded size.
 """
 
 import math
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +56,7 @@ def group_similar_vectors(
     distinct = _distinct_vectors(rows.where("usable"), forest)
     tile_rows = 4 * leaf_rows
     vectors = _with_balls(distinct, threshold, tile_rows)
-    found = corpus.stored(_compare(vectors, threshold, tile_rows), "links")
+    found = _compare(_tiles(vectors, tile_rows), forest, threshold)
 
     in_ball = vectors.where(F.col("ball") != _NO_BALL)
     edges = found.select("node", "root").union(in_ball.select("node", "ball")).toDF("a", "b")
@@ -128,8 +129,8 @@ def _members(vectors: DataFrame) -> DataFrame:
     return vectors.withColumns({"length": F.size("embedding"), "leaf": F.explode("leaves")})
 
 
-def _compare(vectors: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
-    """For each tile, its linked vectors as ``node, root, links``. An ordinary leaf is one tile."""
+def _tiles(vectors: DataFrame, tile_rows: int) -> DataFrame:
+    """Each vector once for every tile that it is compared in. An ordinary leaf is one tile."""
     members = _members(vectors)
     blocks = F.struct("ball", F.ceil(F.col("count") / tile_rows).alias("blocks"))
     layouts = members.groupBy(*_LEAF, "ball").count().groupBy(*_LEAF).agg(
@@ -153,18 +154,32 @@ def _compare(vectors: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
         F.when(F.col("layout").isNull(), whole_leaf).otherwise(own).alias("own"),
         F.explode(partners).alias("partner"),
     )
-    tiles = paired.select(
+    return paired.select(
         *_LEAF,
         F.least("own", "partner").alias("left_block"),
         F.greatest("own", "partner").alias("right_block"),
         (F.col("own") <= F.col("partner")).alias("left"),
         (F.col("own") >= F.col("partner")).alias("right"),
-        *("node", "copies", "ball", "leaves", "embedding"),
+        F.filter("leaves", lambda leaf: leaf < F.col("leaf")).alias("earlier"),
+        *("node", "copies", "ball", "embedding"),
     )
+
+
+def _compare(tiles: DataFrame, forest: ProjectionForest, threshold: float) -> DataFrame:
+    """For each tile, its linked vectors as ``node, root, links``.
+
+    Each tree's links are stored, and its shuffle is freed, before the next tree begins.
+    """
     link = partial(_link_tile, threshold=threshold)
-    return tiles.groupBy(*_LEAF, "left_block", "right_block").applyInArrow(
-        lambda tile: link(tile), "node bigint, root bigint, links bigint"
-    )
+
+    def links_of(tree: int) -> DataFrame:
+        own = tiles.where(F.shiftright("leaf", forest.depth) == tree)
+        links = own.groupBy(*_LEAF, "left_block", "right_block").applyInArrow(
+            lambda tile: link(tile), "node bigint, root bigint, links bigint"
+        )
+        return corpus.stored(links, "links")
+
+    return reduce(DataFrame.union, map(links_of, range(forest.trees)))
 
 
 def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
@@ -178,7 +193,7 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
         counted &= a < b
     a, b = a[counted], b[counted]
     if len(a):
-        here = ~_share_earlier_leaf(tile["leaves"].combine_chunks(), tile["leaf"][0].as_py(), a, b)
+        here = ~_share_a_leaf(tile["earlier"].combine_chunks(), a, b)
         a, b = a[here], b[here]
 
     roots, links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
@@ -189,15 +204,12 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"node": node[linked], "root": node[roots[linked]], "links": links[linked]})
 
 
-def _share_earlier_leaf(
-    leaves: pa.ListArray, leaf: int, a: np.ndarray, b: np.ndarray
-) -> np.ndarray:
+def _share_a_leaf(leaves: pa.ListArray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     involved = np.union1d(a, b)
     lists = leaves.take(involved)
-    numbers = lists.flatten().to_numpy()
-    earlier, columns = np.unique(numbers[numbers < leaf], return_inverse=True)
-    member = np.zeros((len(involved), len(earlier)), np.float32)
-    member[owners(lists)[numbers < leaf], columns] = 1
+    numbers, columns = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    member = np.zeros((len(involved), len(numbers)), np.float32)
+    member[owners(lists), columns] = 1
     return (member @ member.T)[np.searchsorted(involved, a), np.searchsorted(involved, b)] > 0
 
 

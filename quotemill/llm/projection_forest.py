@@ -44,7 +44,10 @@ class ProjectionForest:
         return cls(trees, depth, margin)
 
     def place(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For every arrival of a vector in a leaf, the vector's row and the leaf's number."""
+        """For every arrival of a vector in a leaf, the vector's row and the leaf's number.
+
+        A leaf's number is that of its tree, followed by one bit for each level.
+        """
         arrivals = []
         for tree in range(self.trees):
             random = np.random.default_rng([self.seed, tree])

@@ -4,30 +4,28 @@ Block ``j`` of a source with weight ``w`` is released at ``floor(j / w)`` and du
 ``ceil((j + 1) / w)``. Each slot takes the released block with the earliest deadline. In every
 prefix of the mix, each source is then less than one block away from its exact share.
 
-With whole-number weights the schedule repeats after as many slots as they add up to. Only that one
-period is worked out in sequence; each document computes its slot from its rank in its source.
+`pfair` works out the slots, and each document finds its own by its rank in its source.
 """
 
-import heapq
 import math
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
-from quotemill.llm import corpus
+from quotemill.llm import corpus, pfair
+from quotemill.operators.segments import with_row_numbers
 from quotemill.session import shuffle_partitions
 
-Weights = Mapping[str | None, float]
+Weights = Mapping[str | None, float] | DataFrame
 
 PERIOD = 20_000
 SCHEDULE_COLUMNS = ("weight", "epoch", "block", "release", "deadline", "slot", "position")
 
-_LEAST_SHARE = 0.001
-
 
 def mix_sources(
     docs: DataFrame,
@@ -42,15 +40,18 @@ def mix_sources(
     ``weights`` are by ``source``; the key None stands for all other sources together, null among
     them. Sources without weight or without rows take no part. Unless the weights are small whole
     numbers they are rounded to parts of `PERIOD`, and ``weight`` shows the share that results.
+    For any number of sources, ``weights`` can be a table of ``source`` and a whole ``weight``,
+    which is used exactly. There, null is a source like any other, and repeated sources add up.
 
     A source's rows are shuffled by ``seed`` and cut into blocks of ``block_size``, counted in rows
     or in ``size``, such as tokens; a row belongs to the block in which it begins. The mix is
     ``blocks`` long, and a source that runs out starts its next ``epoch``. By default the mix ends
     just before that happens, so no row is used twice.
 
-    Equal deadlines go to the source that sorts first. Null ids and null, empty or long texts make
-    no difference, a ``size`` counts as at least 1, and repeated rows are separate rows. Further
-    columns pass through, except those named like the schedule's. An empty table gives no rows.
+    Equal deadlines go to the source that sorts first; sources to which a table gives the same
+    weight all follow the first of them. Null ids and null, empty or long texts make no difference,
+    a ``size`` counts as at least 1, and repeated rows are separate rows. Further columns pass
+    through, except those named like the schedule's. An empty table gives no rows.
     """
     scheduled = _scheduled(docs, weights, blocks, block_size, size, seed)
     own = [name for name in docs.columns if name.lower() not in SCHEDULE_COLUMNS]
@@ -62,23 +63,16 @@ def mixed_documents(docs: DataFrame, weights: Weights, seed: int = 0) -> DataFra
     return _scheduled(docs, weights, None, 1, None, seed).orderBy("position").select("row.*")
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> dict[str | None, int]:
-    """Weights that hold back dominant sources and leave the others their natural size.
+def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
+    """A ``weight`` for each ``source`` that holds back the dominant and leaves others their size.
 
     A source with ``k`` times the mean number of rows counts as ``k ** exponent`` times the mean.
-    Sources below a thousandth of the rows are pooled under None, which bounds the result.
+    The mean is that of all sources, however small; rows without a source count as one source.
     """
-    counts = corpus.stored(docs.groupBy(_source().alias("name")).count(), "source-sizes")
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    large = counts.where(F.col("name").isNotNull() & (F.col("count") >= _LEAST_SHARE * total))
-    sizes = dict(sorted(large.collect()))
-    if rest := total - sum(sizes.values()):
-        # A pool too small for its weight to be stated would run out early and end the mix.
-        if rest < _LEAST_SHARE * total:
-            rest += sizes.pop(min(sizes, key=sizes.get))
-        sizes[None] = rest
-    mean = total / max(len(sizes), 1)
-    return {name: min(n, round(mean * (n / mean) ** exponent)) for name, n in sizes.items()}
+    counts = corpus.stored(docs.groupBy(_source().alias("source")).count(), "source-sizes")
+    mean = counts.agg(F.avg("count")).first()[0] or 1.0
+    tempered = F.bround(mean * (F.col("count") / mean) ** exponent)
+    return counts.select("source", F.least("count", tempered).cast("long").alias("weight"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,16 +83,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_slots(shares: Sequence[int]) -> list[list[int]]:
     """For each source, the slots that earliest-deadline-first gives its blocks in one period."""
-    period = sum(shares)
-    released = defaultdict(list)
-    for source, share in enumerate(shares):
-        for block in range(share):
-            released[block * period // share].append((-(-(block + 1) * period // share), source))
-    ready, slots = [], [[] for _ in shares]
-    for slot in range(period):
-        for block in released.pop(slot, ()):
-            heapq.heappush(ready, block)
-        slots[heapq.heappop(ready)[1]].append(slot)
+    teams, slots = [pfair.Team(share, 1) for share in shares], [[] for _ in shares]
+    for source, *_, slot in pfair.turns(teams, [0] * len(teams), 0, sum(shares)):
+        slots[source].append(slot)
     return slots
 
 
@@ -111,54 +98,91 @@ def _scheduled(
     seed: int,
 ) -> DataFrame:
     """The mix, with each document's own columns in the struct ``row``."""
-    if block_size < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError("blocks need a size, and weights must be finite and not negative")
-    names = sorted(weights, key=lambda name: (name is None, name))
-    ranked, totals = _ranked(docs, names, F.lit(1) if size is None else size, seed)
-    streams = [stream for stream in sorted(totals) if weights[names[stream]]]
-    shares = _whole_shares([weights[names[stream]] for stream in streams])
-    period, slots = sum(shares), dict(zip(streams, period_slots(shares)))
+    if block_size < 1 or not _are_valid(weights):
+        raise ValueError(
+            "blocks need a size, and weights must be finite, not negative and, in a table, whole"
+        )
+    stream, kinds = _streams(docs, weights)
+    rows, ranges = _ranked(docs, stream, F.lit(1) if size is None else size, seed)
+    totals = ranges.groupBy("stream").agg(F.sum("size").alias("total")).join(kinds, "stream")
+    sources = with_row_numbers(totals, ["kind"], ["stream"], "member")
+    sources = corpus.stored(sources.withColumn("member", F.col("member") - 1), "sources")
+
+    # Each kind is one team of the schedule, so these rows are few even where the sources are not.
+    summary = F.count("*").alias("size"), F.min("total").alias("least"), F.min("stream").alias("by")
+    found = sources.groupBy("kind").agg(*summary).orderBy("by").drop("by").collect()
+    shares = _shares(weights, [row.kind for row in found])
+    teams = [pfair.Team(share, row.size) for share, row in zip(shares, found)]
+    period = pfair.period_of(teams)
+    targets = [(row.kind, team, shares[team] / period) for team, row in enumerate(found)]
+    sources = sources.join(_constants(docs, "kind long, team long, weight double", targets), "kind")
+
+    start, total, wanted = map(F.col, ("start", "total", "wanted"))
+    ends = (pfair.deadline(row.least // block_size, own, period) for own, row in zip(shares, found))
+    length = min(ends, default=0) if blocks is None or not teams else blocks
+    slots = corpus.stored(pfair.schedule(docs.sparkSession, teams, length), "slots")
     if blocks is None:
-        missing = (divmod(totals[stream] // block_size, len(slots[stream])) for stream in streams)
-        ends = (laps * period + own[turn] for (laps, turn), own in zip(missing, slots.values()))
-        blocks = min(ends, default=0)
-
-    # Both tables have at most one row for each slot of a period.
-    sources = [(stream, len(own), totals[stream]) for stream, own in slots.items()]
-    turns = [(stream, *turn) for stream, own in slots.items() for turn in enumerate(own)]
-    start, block, share, total = map(F.col, ("start", "block", "share", "total"))
-    wanted = _divided_up(share * blocks, F.lit(period)) * block_size
+        missing = sources.withColumn("block", _divided(total, F.lit(block_size)))
+        blocks = slots.join(missing, ["team", "member", "block"]).agg(F.min("slot")).first()[0] or 0
+
+    needs = [(team, -(-own * blocks // period) * block_size) for team, own in enumerate(shares)]
+    sources = sources.join(_constants(docs, "team long, wanted long", needs), "team")
+    offsets = ranges.drop("size").join(sources, "stream")
     return (
-        ranked.join(_constant_table(docs, "stream share total", sources), "stream")
+        rows.join(offsets, ["stream", "range"])
+        .withColumn("start", F.col("offset") + start)
         .where(start < wanted)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), _divided(wanted - start - 1, total))))
         .withColumn("start", start + F.col("epoch") * total)
         .withColumn("block", _divided(start, F.lit(block_size)))
-        .withColumn("turn", block % share)
-        .join(_constant_table(docs, "stream turn place", turns), ["stream", "turn"])
-        .withColumn("slot", _divided(block, share) * period + F.col("place"))
+        .join(slots.hint("shuffle_hash"), ["team", "member", "block"])
         .where(F.col("slot") < blocks)
-        .withColumns(
-            {
-                "weight": share / period,
-                "release": _divided(block * period, share),
-                "deadline": _divided_up((block + 1) * period, share),
-                "position": F.col("slot") * block_size + start % block_size,
-            }
-        )
+        .withColumn("position", F.col("slot") * block_size + start % block_size)
     )
 
 
-def _ranked(
-    docs: DataFrame, names: Sequence[str | None], size: Column, seed: int
-) -> tuple[DataFrame, dict[int, int]]:
-    """Each row's ``stream`` and the ``start`` of the row within it, and each stream's total size.
+def _are_valid(weights: Weights) -> bool:
+    if isinstance(weights, DataFrame):
+        return weights.where("weight IS NULL OR weight < 0 OR weight % 1 != 0").isEmpty()
+    return all(0 <= weight < math.inf for weight in weights.values())
 
-    A stream is ranked in many ranges of its shuffle key, so a large source takes many tasks.
+
+def _streams(docs: DataFrame, weights: Weights) -> tuple[Column, DataFrame]:
+    """A row's ``stream``, which sorts like its source, and the ``kind`` of each stream with weight.
+
+    The kind is the weight in a table, or else the number of the source among the `_names`.
     """
+    if isinstance(weights, DataFrame):
+        # The prefixes give null a key that joins, and that sorts last.
+        stream = F.coalesce(F.concat(F.lit("0"), _source()), F.lit("1"))
+        kind = F.sum(F.col("weight").cast("long")).alias("kind")
+        return stream, weights.groupBy(stream.alias("stream")).agg(kind).where(F.col("kind") > 0)
+    names = _names(weights)
     numbered = [(name, number) for number, name in enumerate(names) if name is not None]
     by_name = F.create_map(*map(F.lit, chain(*numbered))).cast("map<string, bigint>")
     stream = F.coalesce(by_name[_source()], F.lit(names.index(None) if None in names else None))
+    kinds = [(number, number) for number, name in enumerate(names) if weights[name]]
+    return stream, _constants(docs, "stream long, kind long", kinds)
+
+
+def _shares(weights: Weights, kinds: list[int]) -> list[int]:
+    if isinstance(weights, DataFrame):
+        return kinds
+    names = _names(weights)
+    return _whole_shares([weights[names[kind]] for kind in kinds])
+
+
+def _names(weights: Mapping[str | None, float]) -> list[str | None]:
+    return sorted(weights, key=lambda name: (name is None, name))
+
+
+def _ranked(
+    docs: DataFrame, stream: Column, size: Column, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``start`` in a range of its stream, and each range's ``size`` and ``offset``.
+
+    A stream is ranked in many ranges of its shuffle key, so a large source takes many tasks.
+    """
     key = F.xxhash64(F.lit(seed), "doc_id", corpus.text_bytes())
     range_bits = (4 * shuffle_partitions(docs.sparkSession)).bit_length()
     rows = docs.select(
@@ -171,19 +195,14 @@ def _ranked(
 
     sizes = rows.groupBy("stream", "range").agg(F.sum("size").alias("size"))
     sizes = corpus.stored(sizes, "ranges")
-    totals = dict(sizes.groupBy("stream").sum("size").collect())
 
     def before(window: WindowSpec) -> Column:
         return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
-    offsets = sizes.select(
-        "stream", "range", before(Window.partitionBy("stream").orderBy("range")).alias("offset")
-    )
+    ranges = sizes.withColumn("offset", before(Window.partitionBy("stream").orderBy("range")))
     ties = F.col("row").dropFields("text").cast("string")
     in_range = Window.partitionBy("stream", "range").orderBy("key", ties)
-    rows = rows.withColumn("start", before(in_range))
-    rows = rows.join(offsets, ["stream", "range"])
-    return rows.select("stream", (F.col("offset") + F.col("start")).alias("start"), "row"), totals
+    return rows.select("stream", "range", before(in_range).alias("start"), "row"), ranges
 
 
 def _whole_shares(weights: Sequence[float]) -> list[int]:
@@ -194,10 +213,10 @@ def _whole_shares(weights: Sequence[float]) -> list[int]:
     return [int(weight) // common for weight in weights]
 
 
-def _constant_table(beside: DataFrame, columns: str, rows: Sequence[tuple]) -> DataFrame:
-    values = {name: [row[n] for row in rows] for n, name in enumerate(columns.split())}
-    table = pa.table(values, pa.schema(dict.fromkeys(values, pa.int64())))
-    return F.broadcast(beside.sparkSession.createDataFrame(table))
+def _constants(beside: DataFrame, columns: str, rows: Sequence[tuple]) -> DataFrame:
+    schema = to_arrow_schema(DataType.fromDDL(columns))
+    values = {name: [row[n] for row in rows] for n, name in enumerate(schema.names)}
+    return F.broadcast(beside.sparkSession.createDataFrame(pa.table(values, schema)))
 
 
 def _source() -> Column:
@@ -206,7 +225,3 @@ def _source() -> Column:
 
 def _divided(number: Column, divisor: Column) -> Column:
     return F.call_function("div", number, divisor)
-
-
-def _divided_up(number: Column, divisor: Column) -> Column:
-    return _divided(number + divisor - 1, divisor)

@@ -1,11 +1,13 @@
 from collections import Counter
 from fractions import Fraction
+from itertools import pairwise
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from quotemill.llm import pfair
 from quotemill.llm.mixing import (
     mix_sources,
     mixed_documents,
@@ -34,6 +36,16 @@ def assert_fair(order, weights):
             assert abs(seen[own] - Fraction(length * weight, sum(weights.values()))) < 1
 
 
+def assert_on_time(rows, weights):
+    period, used = sum(weights.values()), Counter()
+    for slot, row in enumerate(rows):
+        block, weight = used[row["source"]], weights[row["source"]]
+        release, deadline = block * period // weight, -(-(block + 1) * period // weight)
+        assert (row["position"], row["release"], row["deadline"]) == (slot, release, deadline)
+        assert release <= slot < deadline and row["weight"] == weight / period
+        used[row["source"]] += 1
+
+
 @given(st.lists(st.integers(1, 40), min_size=1, max_size=8))
 def test_no_source_is_ever_a_whole_block_off(shares):
     slots = period_slots(shares)
@@ -42,6 +54,25 @@ def test_no_source_is_ever_a_whole_block_off(shares):
     assert_fair([source for _, source in order], dict(enumerate(shares)))
 
 
+@given(
+    st.lists(st.builds(pfair.Team, st.integers(1, 30), st.integers(1, 4)), min_size=1, max_size=6),
+    st.sets(st.integers(1, 199), max_size=30),
+)
+def test_a_schedule_cut_anywhere_equals_earliest_deadline_first(teams, cuts):
+    shares = {(n, own): team.share for n, team in enumerate(teams) for own in range(team.size)}
+    period, used, expected = sum(shares.values()), Counter(), []
+    for slot in range(200):
+        released = [own for own in shares if used[own] * period // shares[own] <= slot]
+        source = min(released, key=lambda own: -(-(used[own] + 1) * period // shares[own]))
+        expected.append((*source, used[source]))
+        used[source] += 1
+    served, order = [0] * len(teams), []
+    for start, end in pairwise([0, *sorted(cuts), 200]):
+        order += [turn[:3] for turn in pfair.turns(teams, list(served), start, end)]
+        served = pfair.settled(teams, served, pfair.trial(teams, start, end), end)
+    assert order == expected
+
+
 def test_the_mix_equals_earliest_deadline_first_until_a_source_runs_out(spark):
     sizes, weights = {"a": 300, "b": 40, "c": 50}, {"a": 7, "b": 3, "c": 1}
     table = sources(spark, {**sizes, "unwanted": 9, "weightless": 9})
@@ -79,13 +110,38 @@ def test_blocks_can_be_measured_in_characters(spark):
     assert_fair([name for _, name in blocks], {"a": 3, "b": 1})
 
 
-def test_tempering_holds_back_a_dominant_source_and_pools_tiny_ones(spark):
+def test_tempering_holds_back_a_dominant_source_and_keeps_tiny_ones_apart(spark):
     table = sources(spark, {"hot": 2700, "b": 200, "c": 98, "tiny": 1, None: 1})
     weights = tempered_weights(table)
-    assert weights == {"hot": 1643, "b": 200, None: 100}
-    mixed = Counter(row["source"] for row in records(mix_sources(table, weights)))
-    # One whole period, and the six slots of the next that come before the turn of "b".
-    assert mixed == {"hot": 1643 + 6, "b": 200, "c": 98, "tiny": 1, None: 1}
+    quotas = {"hot": 1273, "b": 200, "c": 98, "tiny": 1, None: 1}
+    assert dict(weights.collect()) == quotas
+    rows = in_order(mix_sources(table, weights))
+    # One whole period, and the five slots of the next that come before the turn of "b".
+    assert Counter(row["source"] for row in rows) == {**quotas, "hot": 1273 + 5}
+    assert_on_time(rows, quotas)
+
+
+def test_a_long_tail_of_small_sources_stays_whole(spark):
+    tail = {f"small{n}": 10 for n in range(2000)}
+    table = sources(spark, {"hot": 10_000, **tail})
+    rows = in_order(mix_sources(table, tempered_weights(table)))
+    # The mean is 14.99 rows, and "hot" has the first slot of the next period.
+    assert Counter(row["source"] for row in rows) == {"hot": 387 + 1, **tail}
+    assert len({row["doc_id"] for row in rows}) == len(rows)
+    assert_on_time(rows, {"hot": 387, **tail})
+
+
+def test_a_table_of_weights_leaves_out_other_sources_and_refuses_impossible_weights(spark):
+    def weights(*rows):
+        return spark.createDataFrame(list(rows), "source string, weight double")
+
+    table = sources(spark, {"": 4, None: 2, "unwanted": 3, "weightless": 3})
+    listed = weights(("", 2.0), (None, 1.0), ("weightless", 0.0), ("absent", 5.0))
+    rows = in_order(mix_sources(table, listed, blocks=9))
+    assert [row["source"] for row in rows] == ["", "", None] * 3
+    for weight in (-1.0, 0.5, float("inf"), None):
+        with pytest.raises(ValueError, match="weights"):
+            mix_sources(table, weights(("", weight)))
 
 
 def test_odd_rows_come_in_the_order_of_the_mix_with_their_own_columns(spark):

@@ -9,6 +9,7 @@ prefix of the mix, each source is then less than one block away from its exact s
 
 import math
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 from itertools import chain
 
 import pyarrow as pa
@@ -23,7 +24,6 @@ from quotemill.session import shuffle_partitions
 
 Weights = Mapping[str | None, float] | DataFrame
 
-PERIOD = 20_000
 SCHEDULE_COLUMNS = ("weight", "epoch", "block", "release", "deadline", "slot", "position")
 
 
@@ -38,10 +38,10 @@ def mix_sources(
     """The rows of the mix, each with its ``position`` and the other `SCHEDULE_COLUMNS`.
 
     ``weights`` are by ``source``; the key None stands for all other sources together, null among
-    them. Sources without weight or without rows take no part. Unless the weights are small whole
-    numbers they are rounded to parts of `PERIOD`, and ``weight`` shows the share that results.
-    For any number of sources, ``weights`` can be a table of ``source`` and a whole ``weight``,
-    which is used exactly. There, null is a source like any other, and repeated sources add up.
+    them. For any number of sources, they can be a table of ``source`` and a whole ``weight``, in
+    which null is a source like any other and repeated sources add up. Sources without weight or
+    without rows take no part. Weights are used exactly, a float as the decimal that it prints as,
+    and ``weight`` shows each source's share of their sum.
 
     A source's rows are shuffled by ``seed`` and cut into blocks of ``block_size``, counted in rows
     or in ``size``, such as tokens; a row belongs to the block in which it begins. The mix is
@@ -206,11 +206,9 @@ def _ranked(
 
 
 def _whole_shares(weights: Sequence[float]) -> list[int]:
-    total = sum(weights)
-    if total > PERIOD or any(weight % 1 for weight in weights):
-        weights = [max(1, math.floor(PERIOD * weight / total + 1e-6)) for weight in weights]
-    common = math.gcd(*map(int, weights))
-    return [int(weight) // common for weight in weights]
+    exact = [Fraction(str(weight)) for weight in weights]
+    scale = math.lcm(*(weight.denominator for weight in exact))
+    return [int(weight * scale) for weight in exact]
 
 
 def _constants(beside: DataFrame, columns: str, rows: Sequence[tuple]) -> DataFrame:

@@ -144,6 +144,26 @@ def test_a_table_of_weights_leaves_out_other_sources_and_refuses_impossible_weig
             mix_sources(table, weights(("", weight)))
 
 
+@pytest.mark.parametrize("form", ["counts", "decimals", "table"])
+def test_large_and_fine_weights_are_not_rounded(spark, form):
+    sizes = {"a": 20_001, "b": 19_960, "c": 39}
+    weights = {
+        "counts": sizes,
+        "decimals": {name: size / 40_000 for name, size in sizes.items()},
+        "table": spark.createDataFrame(list(sizes.items()), "source string, weight long"),
+    }
+    rows = in_order(mix_sources(sources(spark, sizes), weights[form]))
+    assert Counter(row["source"] for row in rows) == sizes
+    assert_on_time(rows, sizes)
+
+
+def test_weights_may_be_too_far_apart_for_64_bits(spark):
+    table = sources(spark, {"a": 9, "b": 5, "c": 5})
+    rows = in_order(mix_sources(table, {"a": 2, "b": 1, "c": 1e-30}))
+    assert Counter(row["source"] for row in rows) == {"a": 9, "b": 4}
+    assert_on_time(rows, {"a": 2 * 10**30, "b": 10**30, "c": 1})
+
+
 def test_odd_rows_come_in_the_order_of_the_mix_with_their_own_columns(spark):
     table = with_clashes(documents(spark, odd_documents())).withColumnsRenamed({"ids": "position"})
     weights = tempered_weights(table)

@@ -1,16 +1,21 @@
-"""Each symbol's most similar price paths, by neighbour descent (Dong and others, 2011).
-
-Symbols are compared only within buckets of a fixed size, of three kinds: symbols that lie on the
-same sides of random planes, symbols that share a neighbour, and symbols drawn by lot. Each pass
-draws new buckets and keeps every symbol's best matches so far.
-
-Any two symbols are equally likely to meet by lot. So the share of the good matches found by lot
-that were known anyway estimates the recall, and the search goes on until that is high enough.
+"""Each symbol's most similar price paths.
+
+The search starts with passes that compare symbols only within buckets of a fixed size, of two
+kinds: symbols that lie on the same sides of random planes, and symbols drawn by lot. Any two
+symbols are equally likely to meet by lot. So the share of the good matches found by lot that were
+known anyway estimates the recall, and the search ends as soon as that is high enough.
+
+A pass shuffles every series, so passes go on only while they halve the share that is missed. Where
+neighbours are hardly closer than strangers they do not, and a sweep finishes the search exactly:
+the series are stored once in blocks, and each task compares two blocks at a time and keeps only the
+best matches. Its arithmetic and reading grow with the square of the symbols, but it shuffles no
+copies of a series.
 """
 
 import itertools
+import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +26,16 @@ from quotemill.operators.daily import daily_returns
 from quotemill.operators.segments import with_even_segments
 from quotemill.operators.vectors import ReturnSeries, collect_series, in_pieces, unit_vectors
 from quotemill.sources.tables import HISTORY
-from quotemill.workspace import materialize_measured
+from quotemill.workspace import materialize, materialize_measured
 
-_BY_LOT, _BY_SIDES, _BY_NEIGHBOUR = range(3)
-_KEPT_PER_PLACE = 4
+_BY_LOT, _BY_SIDES = range(2)
 _PLANES = 40
+_CHUNK = 128
+_BLOCK_VALUES = 2**19
+_LANE_BLOCKS = 32
+_MIN_LANES = 4
 _MATCHES = "symbol string, neighbour string, similarity double, by_lot boolean"
+_BLOCK = "block bigint, symbols array<string>, floors array<double>, units binary"
 
 
 def nearest_paths(
@@ -44,22 +53,28 @@ def nearest_paths(
         raise ValueError("buckets must exceed twice the count, and recall must lie between 0 and 1")
     series = collect_series(returns, min_returns)
     wanted = series.symbols * min(count, series.symbols - 1)
-    good = F.col("place") <= count
-    best = None
+    members, best = series.table.withColumn("floor", F.lit(-2.0)), None
     for seed in itertools.count():
-        matches = _matches(series, _buckets(series, best, bucket_size, seed), best, count)
+        matches = _matches(members, _buckets(series, bucket_size, seed), series.calendar, count)
         best, found = materialize_measured(
-            _best_of(matches, best, _KEPT_PER_PLACE * count),
+            _best_of(matches, best, count),
             "neighbours",
-            good=F.count_if(good),
-            drawn=F.count_if(good & F.col("by_lot")),
-            known=F.count_if(good & F.col("by_lot") & F.col("otherwise")),
+            good=F.count("*"),
+            drawn=F.count_if("by_lot"),
+            known=F.count_if(F.col("by_lot") & F.col("otherwise")),
         )
         if found["good"] == wanted and found["known"] >= recall * found["drawn"]:
-            return best.where(good).select("symbol", "neighbour", "place", "similarity")
+            break
+        floors = best.where(F.col("place") == count).selectExpr("symbol", "similarity AS floor")
+        members = series.table.join(floors, "symbol", "left").fillna({"floor": -2.0})
+        due = 1 - 0.5 ** (seed + 1)
+        if due >= recall or found["known"] < due * found["drawn"]:
+            best = materialize(_best_of(_sweep(members, series, count), None, count), "neighbours")
+            break
+    return best.select("symbol", "neighbour", "place", "similarity")
 
 
-def _buckets(series: ReturnSeries, best: DataFrame | None, size: int, seed: int) -> DataFrame:
+def _buckets(series: ReturnSeries, size: int, seed: int) -> DataFrame:
     """This pass's rows of ``symbol, kind, bucket``."""
     calendar, lot = series.calendar, F.xxhash64(F.lit(seed), "symbol")
 
@@ -73,40 +88,24 @@ def _buckets(series: ReturnSeries, best: DataFrame | None, size: int, seed: int)
         return rows.select("symbol", F.lit(kind).alias("kind"), bucket.alias("bucket"))
 
     codes = series.table.mapInArrow(sides, "symbol string, code bigint")
-    kinds = [
-        members(series.table, _BY_LOT, F.pmod(lot, series.symbols // size + 1)),
-        members(with_even_segments(codes, [], ["code", lot], size), _BY_SIDES, F.col("segment")),
-    ]
-    if best is not None:
-        # A symbol that very many point to takes only some of them in each pass.
-        turn = F.row_number().over(Window.partitionBy("neighbour").orderBy(lot))
-        pointing = best.withColumn("turn", turn).where(F.col("turn") <= size // 16)
-        pointed_at = best.select(F.col("neighbour").alias("symbol"), F.col("symbol").alias("hub"))
-        around = pointed_at.union(pointing.select("symbol", "neighbour")).distinct()
-        kinds.append(members(around, _BY_NEIGHBOUR, F.xxhash64("hub")))
-    return reduce(DataFrame.unionByName, kinds)
-
-
-def _matches(
-    series: ReturnSeries, buckets: DataFrame, best: DataFrame | None, count: int
-) -> DataFrame:
-    """The best matches within each bucket, without those too weak for their symbol's list."""
-    kept = _KEPT_PER_PLACE * count
-    members = series.table.withColumn("floor", F.lit(None).cast("double"))
-    if best is not None:
-        last = best.where(F.col("place") == kept).selectExpr("symbol", "similarity AS floor")
-        members = series.table.join(last, "symbol", "left")
+    by_sides = with_even_segments(codes, [], ["code", lot], size)
+    by_lot = members(series.table, _BY_LOT, F.pmod(lot, series.symbols // size + 1))
+    return by_lot.unionByName(members(by_sides, _BY_SIDES, F.col("segment")))
+
+
+def _matches(members: DataFrame, buckets: DataFrame, calendar: np.ndarray, count: int) -> DataFrame:
+    """The best matches within each bucket, without those below their symbol's ``floor``."""
     return (
         buckets.select("symbol", "kind", F.xxhash64("kind", "bucket").alias("bucket"))
-        .join(members.fillna({"floor": -2.0}), "symbol")
+        .join(members, "symbol")
         .repartition("bucket")
         .sortWithinPartitions("bucket", "symbol")
-        .mapInArrow(partial(_match_buckets, calendar=series.calendar, kept=kept), _MATCHES)
+        .mapInArrow(partial(_match_buckets, calendar=calendar, count=count), _MATCHES)
     )
 
 
 def _match_buckets(
-    batches: Iterator[pa.RecordBatch], calendar: np.ndarray, kept: int
+    batches: Iterator[pa.RecordBatch], calendar: np.ndarray, count: int
 ) -> Iterator[pa.RecordBatch]:
     """Match the rows of a task, which come sorted by bucket; a bucket may span several batches."""
     waiting = []
@@ -116,42 +115,130 @@ def _match_buckets(
         complete = np.searchsorted(buckets, buckets[-1])
         waiting = [rows[complete:]]
         if complete:
-            yield _match(rows[:complete], calendar, kept)
-    yield from (_match(rows, calendar, kept) for rows in waiting)
+            yield _match(rows[:complete], calendar, count)
+    yield from (_match(rows, calendar, count) for rows in waiting)
 
 
-def _match(rows: pa.RecordBatch, calendar: np.ndarray, kept: int) -> pa.RecordBatch:
-    units, floors = unit_vectors(rows, calendar), rows["floor"].to_numpy() - 1e-12
+def _match(rows: pa.RecordBatch, calendar: np.ndarray, count: int) -> pa.RecordBatch:
+    units, floors = unit_vectors(rows, calendar), rows["floor"].to_numpy()
     starts = np.unique(rows["bucket"].to_numpy(), return_index=True)[1]
     pairs = []
     for start, end in itertools.pairwise([*starts, len(rows)]):
-        cosines = units[start:end] @ units[start:end].T
-        np.fill_diagonal(cosines, -np.inf)
-        nearest = np.argsort(-cosines, axis=1, kind="stable")[:, :kept]
-        strong = np.take_along_axis(cosines, nearest, axis=1) >= floors[start:end, None]
-        one, other = start + strong.nonzero()[0], start + nearest[strong]
-        # Unlike a matrix product, this gives a pair the same value in every bucket.
-        pairs.append((one, other, (units[one] * units[other]).sum(axis=1)))
+        one, other, similarity = _closest(units[start:end], None, floors[start:end], count)
+        pairs.append((start + one, start + other, similarity))
     one, other, similarity = map(np.concatenate, zip(*pairs))
     by_lot = rows["kind"].to_numpy()[one] == _BY_LOT
     columns = [rows["symbol"].take(one), rows["symbol"].take(other), similarity, by_lot]
     return pa.record_batch(columns, names=["symbol", "neighbour", "similarity", "by_lot"])
 
 
-def _best_of(matches: DataFrame, earlier: DataFrame | None, kept: int) -> DataFrame:
+def _sweep(members: DataFrame, series: ReturnSeries, count: int) -> DataFrame:
+    """Each symbol's best matches in each of a few lanes, which together hold all the series."""
+    calendar = series.calendar
+    cores = members.sparkSession.sparkContext.defaultParallelism
+    number = max(cores, math.ceil(series.symbols * len(calendar) / _BLOCK_VALUES))
+
+    def packed(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("symbol")
+        units = unit_vectors(rows, calendar).tobytes()
+        values = rows["block"][0], rows["symbol"].to_pylist(), rows["floor"].to_numpy(), units
+        names = ["block", "symbols", "floors", "units"]
+        return pa.table([[value] for value in values], names=names)
+
+    dealt = members.withColumn("block", F.pmod(F.xxhash64("symbol"), number))
+    blocks = dealt.repartition(number, "block").groupBy("block").applyInArrow(packed, _BLOCK)
+    blocks = materialize(blocks, "path-blocks")
+    lanes = blocks.coalesce(max(_MIN_LANES, math.ceil(number / _LANE_BLOCKS)))
+    return (
+        blocks.select(F.struct("*").alias("own"))
+        # With this hint each task reads its blocks from storage: none is shuffled or broadcast.
+        .hint("shuffle_replicate_nl")
+        .crossJoin(lanes.select(F.struct("block", "symbols", "units").alias("visitor")))
+        .mapInArrow(partial(_match_blocks, days=len(calendar), count=count), _MATCHES)
+    )
+
+
+def _match_blocks(
+    batches: Iterator[pa.RecordBatch], days: int, count: int
+) -> Iterator[pa.RecordBatch]:
+    """The best matches of each ``own`` block among the visitors that it meets one after another."""
+
+    def units(block: pa.StructScalar) -> np.ndarray:
+        return np.frombuffer(block["units"].as_buffer()).reshape(-1, days)
+
+    meetings = (meeting for batch in batches for meeting in zip(batch["own"], batch["visitor"]))
+    for number, visits in itertools.groupby(meetings, lambda pair: pair[0]["block"].as_py()):
+        found = []
+        for own, visitor in visits:
+            if not found:
+                symbols, floors = own["symbols"].values, np.array(own["floors"].values)
+            others = None if visitor["block"].as_py() == number else units(visitor)
+            one, other, similarity = _closest(units(own), others, floors, count)
+            neighbour = visitor["symbols"].values.take(other)
+            found.append(pa.record_batch(dict(row=one, neighbour=neighbour, similarity=similarity)))
+            ranked, places = _ranked(pa.concat_batches(found))
+            last = ranked.filter(places == count)
+            floors[last["row"].to_numpy()] = last["similarity"].to_numpy()
+            found = [ranked.filter(places <= count)]
+        best = found[0].set_column(0, "symbol", symbols.take(found[0]["row"]))
+        yield best.append_column("by_lot", pa.repeat(False, len(best)))
+
+
+def _ranked(matches: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The matches sorted by ``row`` and then from best to worst, and their places from 1."""
+    order = [("row", "ascending"), ("similarity", "descending"), ("neighbour", "ascending")]
+    matches = matches.sort_by(order)
+    rows = matches["row"].to_numpy()
+    return matches, np.arange(len(rows)) - np.searchsorted(rows, rows) + 1
+
+
+def _closest(
+    units: np.ndarray, others: np.ndarray | None, floors: np.ndarray, count: int
+) -> tuple[np.ndarray, ...]:
+    """Row numbers and cosines of each unit's ``count`` closest others that reach its floor.
+
+    Without ``others``, the units are compared among themselves. Single precision, with a margin
+    that covers its rounding, first rules out the others that are too far from a whole chunk.
+    """
+    with_itself = others is None
+    others = units if with_itself else others
+    rough_units, rough_others = units.astype(np.float32), others.astype(np.float32)
+    margin = (units.shape[1] + 4) * np.finfo(np.float32).eps
+    rough_floors = (floors - margin).astype(np.float32)
+    pairs = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    for rows in np.split(np.arange(len(units)), range(_CHUNK, len(units), _CHUNK)):
+        reached = rough_units[rows] @ rough_others.T >= rough_floors[rows, None]
+        near = np.flatnonzero(reached.any(axis=0))
+        cosines = units[rows] @ others[near].T
+        if with_itself:
+            cosines[rows[:, None] == near] = -np.inf
+        for _ in range(min(count, len(near))):
+            best = np.arange(len(rows)), cosines.argmax(axis=1)
+            strong = cosines[best] >= floors[rows] - 1e-12
+            if not strong.any():
+                break
+            cosines[best] = -np.inf
+            one, other = rows[strong], near[best[1][strong]]
+            # Unlike a matrix product, this gives a pair the same value wherever it meets.
+            pairs.append((one, other, (units[one] * others[other]).sum(axis=1)))
+    return tuple(map(np.concatenate, zip(*pairs)))
+
+
+def _best_of(matches: DataFrame, earlier: DataFrame | None, count: int) -> DataFrame:
     """Each symbol's best, and whether this pass found them ``by_lot`` and ``otherwise`` too."""
     if earlier is not None:
         matches = matches.union(earlier.select("symbol", "neighbour", "similarity", F.lit(False)))
     ranking = Window.partitionBy("symbol").orderBy(F.desc("similarity"), "neighbour")
     return (
-        matches.groupBy("symbol", "neighbour")
+        matches.repartition("symbol")
+        .groupBy("symbol", "neighbour")
         .agg(
             F.max("similarity").alias("similarity"),
             F.bool_or("by_lot").alias("by_lot"),
             F.bool_or(~F.col("by_lot")).alias("otherwise"),
         )
         .withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= kept)
+        .where(F.col("place") <= count)
     )
 
 

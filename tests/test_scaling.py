@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quotemill.market.correlation import block_meetings, correlated_pairs
 from quotemill.market.routes import conversion_routes
+from quotemill.models.neighbours import nearest_paths
 from quotemill.operators.graphs import connected_components
 from quotemill.operators.vectors import collect_series
 from quotemill.plans.database import jdbc_append
@@ -144,3 +145,38 @@ def test_blocks_are_skipped_by_dates_and_by_distance_without_losing_a_pair(spark
     exact = pd.DataFrame(series, dtype=float).corr(min_periods=30).stack()
     found = tuples(correlated_pairs(returns, block_size=10), "symbol_a", "symbol_b", "correlation")
     assert found == [(a, b, pytest.approx(r)) for (a, b), r in exact[exact >= 0.9].items() if a < b]
+
+
+def numbered_returns(spark, matrix):
+    return returns_frame(spark, {f"{number:04}": row for number, row in enumerate(matrix)})
+
+
+def assert_exact_neighbours(found, matrix):
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    cosines = units @ units.T
+    np.fill_diagonal(cosines, -2)
+    rows = np.array(tuples(found, "symbol", "place", "neighbour", "similarity"), dtype=float)
+    symbols, places, neighbours = rows[:, :3].astype(int).T
+    assert places.tolist() == [1, 2, 3, 4, 5] * len(matrix)
+    assert len(set(zip(symbols, neighbours))) == len(rows)
+    assert abs(rows[:, 3] - cosines[symbols, neighbours]).max() < 1e-12
+    assert abs(rows[:, 3] - np.sort(cosines)[:, :-6:-1].ravel()).max() < 1e-12
+
+
+def test_unrelated_paths_are_shuffled_only_a_few_times(spark, recorded_stages):
+    matrix = np.random.default_rng(0).normal(size=(3000, 64))
+    with recorded_stages() as stages:
+        found = nearest_paths(numbered_returns(spark, matrix))
+        found.write.format("noop").mode("append").save()
+    tasks = sum(stages, [])
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+    written = sum(task["Output Metrics"]["Bytes Written"] for task in tasks)
+    assert shuffled + written < 15 * matrix.nbytes
+    assert_exact_neighbours(found, matrix)
+
+
+def test_copies_and_near_copies_among_unrelated_paths_get_their_exact_neighbours(spark):
+    matrix = np.random.default_rng(1).normal(size=(1200, 40))
+    matrix[:300] = matrix[0]
+    matrix[300:600] = matrix[300] + 1e-4 * matrix[300:600]
+    assert_exact_neighbours(nearest_paths(numbered_returns(spark, matrix)), matrix)

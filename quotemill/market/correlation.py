@@ -10,10 +10,13 @@ the series would therefore lose pairs. The search is pruned only in ways that ca
   lie too far apart.
 - Each task screens two blocks by matrix products in single precision, with a margin that covers all
   rounding, and computes exactly only the few pairs that pass.
+
+Tasks unpack their series a few at a time, so no intermediate result is as large as a block.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from itertools import combinations_with_replacement, product
 
 import numpy as np
@@ -27,7 +30,7 @@ from quotemill.operators.daily import daily_returns
 from quotemill.operators.graphs import connected_components, merge_trees
 from quotemill.operators.lookup import Lookup
 from quotemill.operators.segments import with_row_numbers
-from quotemill.operators.vectors import ReturnSeries, as_matrix, collect_series, in_pieces
+from quotemill.operators.vectors import ReturnSeries, as_matrix, collect_series
 from quotemill.sources.tables import HISTORY
 from quotemill.workspace import materialize, materialize_measured
 
@@ -35,10 +38,21 @@ _MAX_BLOCK_VALUES = 2**21
 _MIN_BLOCK_SYMBOLS = 1024
 _PLANES = 32
 _CHUNK = 128
+_EXACT_VALUES = 2**16
 
 _PAIRS = pa.schema(dict(a="string", b="string", shared_days="int64", correlation="double"))
 
 
+@dataclass(frozen=True)
+class _Chunk:
+    """A few series of one block, numbered within their tile from ``start``."""
+
+    start: int
+    symbols: pa.Array
+    returns: np.ndarray
+    powers: np.ndarray
+
+
 def correlated_pairs(
     returns: DataFrame, threshold: float = 0.9, min_days: int = 30, block_size: int | None = None
 ) -> DataFrame:
@@ -47,11 +61,10 @@ def correlated_pairs(
     calendar = series.calendar
 
     def pairs_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = pa.Table.from_batches(batches).combine_chunks().to_batches()[0]
-        matrix = as_matrix(tile, calendar, np.nan)
-        for one, other in _candidates(tile, matrix, threshold, min_days):
-            shared_days, correlation = _correlate(matrix[one], matrix[other])
-            symbols = (tile["symbol"].take(rows) for rows in (one, other))
+        blocks = _unpack(batches, calendar)
+        for left, one, right, other in _candidates(blocks, threshold, min_days):
+            shared_days, correlation = _correlate(left.returns[one], right.returns[other])
+            symbols = left.symbols.take(one), right.symbols.take(other)
             pairs = pa.record_batch([*symbols, shared_days, correlation], schema=_PAIRS)
             yield pairs.filter(correlation >= threshold)
 
@@ -79,15 +92,19 @@ def correlation_groups(
     series, copies = _distinct(everyone)
     calendar = series.calendar
 
-    def forest_in(tile: pa.Table) -> pa.Table:
-        matrix, roots = as_matrix(tile, calendar, np.nan), np.arange(tile.num_rows)
-        for one, other in _candidates(tile, matrix, threshold, min_days):
-            apart = roots[one] != roots[other]
+    def forest_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = _unpack(batches, calendar)
+        chunks = sorted(sum(blocks, []), key=lambda chunk: chunk.start)
+        symbols = pa.concat_arrays([chunk.symbols for chunk in chunks])
+        roots = np.arange(len(symbols))
+        for left, one, right, other in _candidates(blocks, threshold, min_days):
+            apart = roots[left.start + one] != roots[right.start + other]
             one, other = one[apart], other[apart]
-            strong = _correlate(matrix[one], matrix[other])[1] >= threshold
-            merge_trees(roots, one[strong], other[strong])
-        linked = np.flatnonzero(roots != np.arange(tile.num_rows))
-        return pa.table({"a": tile["symbol"].take(roots[linked]), "b": tile["symbol"].take(linked)})
+            if len(one):
+                strong = _correlate(left.returns[one], right.returns[other])[1] >= threshold
+                merge_trees(roots, left.start + one[strong], right.start + other[strong])
+        linked = np.flatnonzero(roots != np.arange(len(symbols)))
+        yield pa.record_batch({"a": symbols.take(roots[linked]), "b": symbols.take(linked)})
 
     tiles = _tiles(series, threshold, min_days, block_size)
     edges = tiles.applyInArrow(forest_in, "a string, b string")
@@ -110,19 +127,22 @@ def block_meetings(
 
     def with_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes = np.random.default_rng(0).standard_normal((len(calendar), _PLANES))
-        for batch in in_pieces(batches, calendar):
-            above = _standardised(as_matrix(batch, calendar, np.nan)) @ planes > 0
-            yield batch.append_column("sides", pa.array(above @ 2 ** np.arange(_PLANES)))
-
-    def outline(block: pa.Table) -> pa.Table:
-        matrix = as_matrix(block, calendar, np.nan)
-        present, units = ~np.isnan(matrix), _standardised(matrix)
-        centre = _standardised(units.mean(axis=0, keepdims=True))[0]
-        radius = np.arccos((units @ centre).clip(-1, 1)).max()
-        bounded = (present == present[0]).all() and np.isfinite(radius)
-        days = calendar[present.any(axis=0)]
-        values = block["block"][0], days, centre, radius if bounded else np.pi
-        return pa.table([[value] for value in values], names=["block", "days", "centre", "radius"])
+        for rows, matrix in _pieces(batches, calendar):
+            above = _standardised(matrix) @ planes > 0
+            yield rows.append_column("sides", pa.array(above @ 2 ** np.arange(_PLANES)))
+
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        present, units = np.zeros(len(calendar), int), []
+        for rows, matrix in _pieces(batches, calendar):
+            number = rows["block"][0]
+            present += (~np.isnan(matrix)).sum(axis=0)
+            units.append(_standardised(matrix))
+        centre = _standardised(sum(piece.sum(axis=0, keepdims=True) for piece in units))[0]
+        radius = np.arccos(np.concatenate([piece @ centre for piece in units]).clip(-1, 1)).max()
+        bounded = np.isin(present, [0, sum(map(len, units))]).all() and np.isfinite(radius)
+        values = number, calendar[present > 0], centre, radius if bounded else np.pi
+        names = ["block", "days", "centre", "radius"]
+        yield pa.record_batch([[value] for value in values], names=names)
 
     sided = series.table.mapInArrow(with_sides, f"{series.table.schema.toDDL()}, sides bigint")
     order = [F.array_min("days"), F.array_max("days"), F.xxhash64("days"), "sides", "symbol"]
@@ -202,29 +222,44 @@ def _tiles(
     )
 
 
+def _pieces(
+    batches: Iterable[pa.RecordBatch], calendar: np.ndarray
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The series in cache-sized pieces, each with its matrix, in which NaN marks a missing day."""
+    for batch in batches:
+        for start in range(0, len(batch), _CHUNK):
+            rows = batch.slice(start, _CHUNK)
+            yield rows, as_matrix(rows, calendar, np.nan)
+
+
+def _unpack(batches: Iterator[pa.RecordBatch], calendar: np.ndarray) -> list[list[_Chunk]]:
+    """The chunks of a tile's one or two blocks."""
+    blocks, start = {}, 0
+    for batch in batches:
+        for block in pc.unique(batch["block"]).to_pylist():
+            members = batch.filter(pc.equal(batch["block"], block))
+            for rows, matrix in _pieces([members], calendar):
+                scaled = _standardised(matrix)
+                powers = np.stack([~np.isnan(matrix), scaled, scaled**2], dtype=np.float32)
+                blocks.setdefault(block, []).append(_Chunk(start, rows["symbol"], matrix, powers))
+                start += len(rows)
+    return list(blocks.values())
+
+
 def _candidates(
-    tile: pa.Table | pa.RecordBatch, matrix: np.ndarray, threshold: float, min_days: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of the tile's pairs that may reach the threshold, in cache-sized chunks."""
-    side = pc.subtract(tile["block"], tile["partner"]).to_numpy()
-    scaled = _standardised(matrix)
-    powers = np.stack([~np.isnan(matrix), scaled, scaled**2], dtype=np.float32)
-
-    def chunks(members: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        numbers = np.flatnonzero(members)
-        pieces = np.split(numbers, range(_CHUNK, len(numbers), _CHUNK))
-        return [(piece, powers.take(piece, axis=1)) for piece in pieces]
-
-    with_itself = not side.any()
-    left, right = chunks(side <= 0), chunks(side >= 0)
-    meetings = combinations_with_replacement(left, 2) if with_itself else product(left, right)
-    for (rows, row_powers), (columns, column_powers) in meetings:
-        passed = np.flatnonzero(_may_correlate(row_powers, column_powers, threshold, min_days))
-        one, other = rows[passed // len(columns)], columns[passed % len(columns)]
-        if with_itself:
+    blocks: list[list[_Chunk]], threshold: float, min_days: int
+) -> Iterator[tuple[_Chunk, np.ndarray, _Chunk, np.ndarray]]:
+    """The tile's pairs that may reach the threshold, as two chunks, each with its row numbers."""
+    with_itself = len(blocks) == 1
+    meetings = combinations_with_replacement(blocks[0], 2) if with_itself else product(*blocks)
+    for left, right in meetings:
+        passed = np.flatnonzero(_may_correlate(left.powers, right.powers, threshold, min_days))
+        one, other = np.divmod(passed, len(right.symbols))
+        if left is right:
             one, other = one[one < other], other[one < other]
-        if len(one):
-            yield one, other
+        step = max(1, _EXACT_VALUES // left.returns.shape[1])
+        for start in range(0, len(one), step):
+            yield left, one[start : start + step], right, other[start : start + step]
 
 
 def _may_correlate(

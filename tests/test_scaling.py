@@ -2,12 +2,14 @@
 
 import json
 import re
+import tracemalloc
 from collections import defaultdict
 from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from quotemill.market.correlation import block_meetings, correlated_pairs
@@ -151,6 +153,29 @@ def numbered_returns(spark, matrix):
     return returns_frame(spark, {f"{number:04}": row for number, row in enumerate(matrix)})
 
 
+@pytest.mark.parametrize(("alike", "symbols", "days"), [(2, 4000, 90), (300, 300, 1200)])
+def test_a_tile_takes_few_times_the_memory_of_its_returns(spark, monkeypatch, alike, symbols, days):
+    matrix = np.random.default_rng(0).normal(size=(symbols, days))
+    matrix[:alike] = matrix[0] + 0.01 * matrix[:alike]
+    applied, apply = [], GroupedData.applyInArrow
+
+    def recorded(groups, function, schema):
+        applied.append((groups._df.toArrow().to_batches(), function))
+        return apply(groups, function, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", recorded)
+    correlated_pairs(numbered_returns(spark, matrix), block_size=symbols)
+    [(tile, search)] = applied
+    tracemalloc.start()
+    try:
+        pairs = sum(map(len, search(iter(tile))))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert pairs == alike * (alike - 1) // 2
+    assert peak < 5 * matrix.nbytes
+
+
 def assert_exact_neighbours(found, matrix):
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     cosines = units @ units.T

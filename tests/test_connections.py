@@ -117,3 +117,33 @@ def test_a_refresh_swaps_only_its_weeks_and_survives_an_interruption(spark, tmp_
             ("A", day(0), 2, 0, 2, 1.5, 2),
             ("A ", day(0), 1, 1, 0, None, 1),
         ]
+
+
+def test_a_large_refresh_does_not_rescan_a_table_for_each_row(spark, tmp_path, monkeypatch):
+    summary = WeeklySummary(spark, f"jdbc:derby:{tmp_path}/database;create=true", "weekly")
+    # Started without memory for hash joins, Derby treats these few rows as it does a large load.
+    spark._jvm.System.setProperty("derby.language.maxMemoryPerTable", "0")
+    try:
+        summary.create()
+    finally:
+        spark._jvm.System.clearProperty("derby.language.maxMemoryPerTable")
+    symbols = [f"S{number:03}" for number in range(200)]
+
+    def load(number, *days):
+        rows = [stored(symbol, at(days=offset)) for symbol in symbols for offset in days]
+        return frame(spark, "ticker_history", rows).withColumn("load", F.lit(number))
+
+    summary.refresh(load(1, 0, 7), 1)
+    execute = summary.execute
+    record = (
+        "CALL SYSCS_UTIL.SYSCS_SET_RUNTIMESTATISTICS(1)",
+        "CALL SYSCS_UTIL.SYSCS_SET_XPLAIN_SCHEMA('PLANS')",
+    )
+    monkeypatch.setattr(summary, "execute", lambda *sql: execute(*record, *sql))
+    summary.refresh(load(1, 0, 7).union(load(2, 7)), 2)
+
+    steps = summary.sibling("PLANS.SYSXPLAIN_RESULTSETS").scan()
+    assert set(tuples(steps.where("OP_IDENTIFIER = 'TABLESCAN'"), "NO_OPENS")) == {(1,)}
+    assert tuples(summary.read(), "symbol", "week_start", "tickers", "last_load") == [
+        (symbol, *week) for symbol in symbols for week in [(day(0), 1, 1), (day(7), 2, 2)]
+    ]

batch_error_isolation: parse each batch once for all policies

Symptom: The drill read, parsed and cached the same messages again for every error policy.
Evidence: On 263,974 messages, ten stages parsed the three micro-batches and took about four fifths of the executors' CPU time.
Fix: The consumers take turns and share one parse of the current batch. Each keeps its own stream, progress and outputs, and the restart still reads its failed batch itself.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 955 -> 646 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 3.98 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 3788 -> 2229 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 24.17 -> 23.93 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 941 -> 610 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 4.00 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -3,6 +3,7 @@
 import json
 import logging
 import uuid
+from contextlib import ExitStack, nullcontext
 from datetime import UTC, datetime
 from typing import Literal, get_args
 
@@ -50,12 +51,36 @@ class BatchAudit:
         return self.spark.read.schema(self._SCHEMA).json(self.path)
 
 
+class SharedParse:
+    """One parse of each micro-batch for several consumers, kept until `close`.
+
+    The consumers must run one at a time and get the same messages under the same batch id.
+    """
+
+    def __init__(self):
+        self._caches = ExitStack()
+        self._parsed: dict[int, tuple[DataFrame, DataFrame]] = {}
+
+    def of(self, rows: DataFrame, batch: Batch) -> tuple[DataFrame, DataFrame]:
+        """The batch's tickers and unfit messages, from the ``rows`` of the first to ask."""
+        if batch.batch_id not in self._parsed:
+            self._parsed[batch.batch_id] = self._caches.enter_context(sorted_out(rows))
+        return self._parsed[batch.batch_id]
+
+    def close(self) -> None:
+        """Release the parsed batches; one that comes again is parsed anew."""
+        self._parsed.clear()
+        self._caches.close()
+
+
 class Consumer(StreamJob):
     """Appends every ticker with a symbol to ``history``, repeats and latecomers included.
 
     Other messages go to the ``rejected`` table. ``on_error`` decides what a failed history write
     does: ``quarantine`` saves the batch's rows in ``failed_rows`` and carries on, ``skip`` loses
     them and carries on, and ``fail`` stops the job so that a restart tries the batch again.
+
+    Consumers of the same micro-batches can be given a ``shared`` parse.
     """
 
     def __init__(
@@ -64,6 +89,7 @@ class Consumer(StreamJob):
         folder: str,
         history: History | None = None,
         on_error: ErrorPolicy = "quarantine",
+        shared: SharedParse | None = None,
     ):
         if on_error not in get_args(ErrorPolicy):
             raise ValueError(f"on_error must be one of {get_args(ErrorPolicy)}, not {on_error!r}")
@@ -75,6 +101,7 @@ class Consumer(StreamJob):
             spark, f"{folder}/failed", envelope=["msg_offset", "feed_id", "published_at"]
         )
         self.audit = BatchAudit(spark, f"{folder}/audit")
+        self._shared = shared
 
     def consume(
         self,
@@ -101,7 +128,8 @@ class Consumer(StreamJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         """Quarantine the unfit messages, append the rest and record how that went."""
         self.audit.record(batch, "started")
-        with sorted_out(rows) as (tickers, unfit):
+        parse = nullcontext(self._shared.of(rows, batch)) if self._shared else sorted_out(rows)
+        with parse as (tickers, unfit):
             rejected = self.rejected.append(unfit, batch.name)
             try:
                 written = self.history.append(tickers, batch.name)

@@ -5,7 +5,7 @@ neither loses nor repeats a message.
 """
 
 from collections.abc import Sequence
-from contextlib import suppress
+from contextlib import closing, suppress
 from datetime import UTC, datetime, timedelta
 from functools import reduce
 
@@ -19,7 +19,7 @@ from quotemill.schema import HISTORY_COLUMNS
 from quotemill.sources import files
 from quotemill.sources.history import parquet_history
 from quotemill.sources.tables import MESSAGES
-from quotemill.streaming.consumer import Consumer, ErrorPolicy
+from quotemill.streaming.consumer import Consumer, ErrorPolicy, SharedParse
 from quotemill.streaming.replay import Replay, cut_at
 from quotemill.workspace import scratch_folder
 
@@ -89,18 +89,21 @@ def batch_error_isolation(
     """
     slices = cut_at(F.col("published_at"), [outage_from, outage_until])
     replay = Replay(MESSAGES.spread(spark, data_dir), slices)
-    consumers = [_drill_consumer(spark, policy) for policy in policies]
+    shared = SharedParse()
+    consumers = [_drill_consumer(spark, policy, shared) for policy in policies]
     for number in replay.arrivals():
         in_outage = number == 1
+        # No parse outlives its slice, so a restart has to find its batch from its own progress.
+        with closing(shared):
+            for consumer in consumers:
+                consumer.history.unreachable = in_outage
+                query = consumer.start(replay.stream, until_drained=True)
+                _finish(query, must_fail=in_outage and consumer.on_error == "fail")
+    with closing(shared):
         for consumer in consumers:
-            consumer.history.unreachable = in_outage
-        queries = [consumer.start(replay.stream, until_drained=True) for consumer in consumers]
-        for consumer, query in zip(consumers, queries):
-            _finish(query, must_fail=in_outage and consumer.on_error == "fail")
-    for consumer in consumers:
-        if consumer.history.unreachable:
-            consumer.history.unreachable = False
-            consumer.drain(replay.stream)
+            if consumer.history.unreachable:
+                consumer.history.unreachable = False
+                consumer.drain(replay.stream)
     return reduce(DataFrame.unionByName, map(_whereabouts, consumers))
 
 
@@ -149,9 +152,11 @@ def quarantine_retry(
     return rows.select("msg_offset", "batch_no", "retried", *HISTORY_COLUMNS)
 
 
-def _drill_consumer(spark: SparkSession, on_error: ErrorPolicy) -> Consumer:
+def _drill_consumer(
+    spark: SparkSession, on_error: ErrorPolicy, shared: SharedParse | None = None
+) -> Consumer:
     folder = scratch_folder(spark, "drill")
-    return Consumer(spark, folder, UnreliableHistory(spark, folder), on_error)
+    return Consumer(spark, folder, UnreliableHistory(spark, folder), on_error, shared)
 
 
 def _finish(query: StreamingQuery, must_fail: bool) -> None:

@@ -20,7 +20,7 @@ from quotemill.sources.topics import (
     to_kafka_records,
 )
 from quotemill.streaming.consumer import Consumer, ticker_etl
-from quotemill.streaming.drills import UnreliableHistory, batch_audit
+from quotemill.streaming.drills import UnreliableHistory, batch_audit, batch_error_isolation
 from quotemill.streaming.job import Batch
 from tests.support import (
     assert_same_rows,
@@ -32,6 +32,7 @@ from tests.support import (
     stated,
     stored,
     tuples,
+    write_tables,
 )
 
 
@@ -176,6 +177,19 @@ def test_the_audit_has_each_batch_start_and_outcome(spark, request, tables):
     assert all(bool(row["error_text"]) == (row["status"] == "failed") for row in records(audit))
 
 
+@pytest.mark.parametrize("weeks", [(0, 1), (1, 2), (0, 2)])
+def test_each_policy_gets_its_rows_whichever_period_is_empty(spark, tmp_path, weeks):
+    # Made up for the test: a repeated ticker, an empty symbol, none, broken text and no text.
+    values = [*[{"symbol": "A", "lastPrice": 1}] * 2, {"symbol": ""}, {}, b"{", None]
+    sent = [(value, at(weeks=week)) for week in weeks for value in values]
+    rows = [message(offset, *item) for offset, item in enumerate(sent)]
+    data_dir = write_tables(tmp_path, ticker_messages=[*rows, rows[0]])
+    cached_before = set(spark._jsc.getPersistentRDDs())
+    result = batch_error_isolation(spark, data_dir)
+    assert set(spark._jsc.getPersistentRDDs()) <= cached_before
+    assert_same_rows(result, stated("batch_error_isolation", data_dir))
+
+
 def test_unknown_settings_are_refused(spark, topic, folder):
     with pytest.raises(ValueError, match="on_error"):
         Consumer(spark, folder, on_error="ignore")

@@ -22,10 +22,21 @@ from quotemill.streaming.alerts import PriceAlerts
 from quotemill.streaming.conversion import LiveConversion
 from quotemill.streaming.dedup import FirstArrivals
 from quotemill.streaming.deltas import FAN_IN_SETTING, DeltaTable
+from quotemill.streaming.drills import batch_error_isolation
 from quotemill.streaming.job import Batch
 from quotemill.streaming.quotes import LiveCandles, PriceBoard
 from quotemill.streaming.traffic import SlidingBreadth
-from tests.support import at, frame, message, millis, pair, returns_frame, stored, tuples
+from tests.support import (
+    at,
+    frame,
+    message,
+    millis,
+    pair,
+    returns_frame,
+    stored,
+    tuples,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -57,6 +68,10 @@ def recorded_stages(spark, tmp_path_factory):
     return recording
 
 
+def rows_read(stages):
+    return sum(task["Input Metrics"]["Records Read"] for own in stages for task in own)
+
+
 def assert_even_shuffles(stages, rows):
     reads = ([task["Shuffle Read Metrics"]["Total Records Read"] for task in own] for own in stages)
     large = [counts for counts in reads if sum(counts) >= rows]
@@ -94,6 +109,16 @@ def test_one_message_touches_little_of_a_large_state(spark, tmp_path, recorded_s
     assert 0 < sum(task["Output Metrics"]["Records Written"] for task in tasks) <= 3
 
 
+def test_the_error_policies_share_one_reading_of_each_batch(spark, tmp_path, recorded_stages):
+    rows = (message(n, {"symbol": "A"}, at(weeks=n // 1000)) for n in range(3000))
+    data_dir = write_tables(tmp_path, ticker_messages=rows)
+    with recorded_stages() as stages:
+        result = batch_error_isolation(spark, data_dir)
+    # The table is cut, each batch is parsed, and the restart reads the failed batch for itself.
+    assert 7000 <= rows_read(stages) < 8000
+    assert result.count() == 8000
+
+
 def test_compaction_keeps_every_row_once_in_few_runs(spark, tmp_path):
     table = DeltaTable(spark, str(tmp_path), "id bigint", cluster=F.col("id"))
     for batch_id in [0, 1, 1, 2, 3, 3, 4, 5]:

@@ -19,6 +19,8 @@ _VALUES = [name for name in HISTORY_COLUMNS if name not in _KEY]
 
 # Stray close times beyond these dates share a partition with them instead of opening their own.
 _FIRST_DAY, _LAST_DAY = date(2000, 1, 1), date(2100, 1, 1)
+# The partition, outside those dates, through which rows without a close time reach their own table.
+_NO_DAY = date(1999, 12, 31)
 
 
 class KeyedHistory:
@@ -35,14 +37,20 @@ class KeyedHistory:
         self.rejected = message_quarantine(spark, f"{folder}/rejected")
 
     def seed(self, history: DataFrame) -> None:
-        """Start from append-only history; of the rows that share a key, the greatest stays."""
-        dated = F.col("close_time").isNotNull()
-        self.undated.append(history.where(~dated), "seed")
+        """Start from append-only history; of the rows that share a key, the greatest stays.
+
+        The same reading sets aside all rows without a close time. They are told apart by position,
+        so a repeated task must get ``history`` in the same order, as it does from files.
+        """
+        position = F.when(F.col("close_time").isNull(), F.monotonically_increasing_id())
+        numbered = history.select(position.alias("position"), *TICKER_COLUMNS)
         # Like an aggregate, a rank of 1 is taken before the shuffle, but it decodes no decimals.
-        rank = F.row_number().over(Window.partitionBy(_KEY).orderBy(newest_first()))
-        newest = history.where(dated).withColumn("rank", rank).where("rank = 1")
+        rank = F.row_number().over(Window.partitionBy(*_KEY, "position").orderBy(newest_first()))
+        newest = numbered.withColumn("rank", rank).where("rank = 1")
         rows = with_trend(newest.select(*TICKER_COLUMNS, F.lit("kept").alias("origin"), _day()))
+        self._table.drop(_NO_DAY)
         self._table.merge(rows, lambda stored, new: stored.join(new, _KEY, "anti").unionByName(new))
+        self.undated.append(self._table.read([_NO_DAY]), "seed")
 
     def merge(self, messages: DataFrame, name: str) -> None:
         """Let the last message of each key replace or add its row; ``name`` labels the rejects."""
@@ -52,7 +60,7 @@ class KeyedHistory:
 
     def read(self) -> DataFrame:
         """The history rows with their ``origin``."""
-        return self._table.read().drop("day")
+        return self._table.read().where(F.col("day") != _NO_DAY).drop("day")
 
     @staticmethod
     def _apply(stored: DataFrame, tickers: DataFrame) -> DataFrame:
@@ -72,8 +80,8 @@ class KeyedHistory:
 
 
 def _day() -> Column:
-    day = F.greatest(utc_date("close_time"), F.lit(_FIRST_DAY))
-    return F.least(day, F.lit(_LAST_DAY)).alias("day")
+    day = F.least(F.greatest(utc_date("close_time"), F.lit(_FIRST_DAY)), F.lit(_LAST_DAY))
+    return F.when(F.col("close_time").isNull(), _NO_DAY).otherwise(day).alias("day")
 
 
 def without_repeats(history: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs that change stored tables are repeatable and touch no more than they must."""
 
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -17,6 +19,7 @@ from tests.support import (
     stated,
     stored,
     tuples,
+    with_dying_tasks,
     write_tables,
 )
 
@@ -46,6 +49,37 @@ def test_a_merge_rewrites_only_its_days_and_quarantines_keyless_rows(spark, tmp_
     assert table.undated.read().count() == 1
 
 
+def test_seeding_keeps_one_row_per_key_and_sets_every_undated_row_aside(spark, tmp_path):
+    times = [datetime(year, 12, 31, tzinfo=UTC) for year in (1970, 1999, 2024, 2500)]
+    rows = [
+        stored(symbol, time, last_id=last_id)
+        for symbol in ("A", "", None)
+        for time in (*times, None)
+        for last_id in (None, 2, 2, 1)
+    ]
+    history = frame(spark, "ticker_history", rows)
+    table = KeyedHistory(spark, str(tmp_path))
+    table.seed(with_dying_tasks(history))
+    greatest = history.where("close_time IS NOT NULL AND last_id = 2").distinct()
+    assert_same_rows(table.read().select(history.columns), greatest)
+    assert_same_rows(table.undated.read(), history.where("close_time IS NULL"))
+
+
+def test_seeding_again_replaces_the_undated_rows_and_keeps_other_keys(spark, tmp_path):
+    table = KeyedHistory(spark, str(tmp_path))
+
+    def seed(symbol, *times):
+        table.seed(frame(spark, "ticker_history", (stored(symbol, time) for time in times)))
+        parts = (tuples(rows, "symbol") for rows in (table.read(), table.undated.read()))
+        return ["".join(symbol for (symbol,) in part) for part in parts]
+
+    assert seed("A", None, None) == ["", "AA"]
+    assert seed("B", at(), None) == ["B", "B"]
+    assert seed("B", at(), None) == ["B", "B"]
+    assert seed("C") == ["B", ""]
+    assert seed("D", at()) == ["BD", ""]
+
+
 def test_recovering_again_stores_each_lost_message_once(spark, odd_dir, tmp_path):
     messages, log = MESSAGES.read(spark, odd_dir), BATCH_LOG.read(spark, odd_dir)
     recovery = Recovery(spark, str(tmp_path))

@@ -18,6 +18,8 @@ from quotemill.models.neighbours import nearest_paths
 from quotemill.operators.graphs import connected_components
 from quotemill.operators.vectors import collect_series
 from quotemill.plans.database import jdbc_append
+from quotemill.plans.maintenance import KeyedHistory
+from quotemill.sources.tables import HISTORY
 from quotemill.streaming.alerts import PriceAlerts
 from quotemill.streaming.conversion import LiveConversion
 from quotemill.streaming.dedup import FirstArrivals
@@ -119,6 +121,27 @@ def test_the_error_policies_share_one_reading_of_each_batch(spark, tmp_path, rec
     assert result.count() == 8000
 
 
+def test_seeding_reads_history_once(spark, tmp_path, recorded_stages):
+    rows = (stored("A", at(minutes=n) if n % 100 else None) for n in range(1000))
+    history = HISTORY.read(spark, write_tables(tmp_path / "tables", ticker_history=rows))
+    table = KeyedHistory(spark, str(tmp_path / "keyed"))
+    with recorded_stages() as stages:
+        table.seed(history)
+    assert (table.read().count(), table.undated.read().count()) == (990, 10)
+    assert rows_read(stages) == 1000 + 10
+
+
+@pytest.mark.parametrize("close_time", [at(), None], ids=["dated", "undated"])
+def test_copies_of_one_row_are_no_single_tasks_to_rank(
+    spark, tmp_path, plain_shuffles, recorded_stages, close_time
+):
+    rows = [stored(f"S{n}", at()) if n % 3 else stored("HOT", close_time) for n in range(6000)]
+    history = frame(spark, "ticker_history", rows)
+    with recorded_stages() as stages:
+        KeyedHistory(spark, str(tmp_path)).seed(history)
+    assert_even_shuffles(stages, 4000)
+
+
 def test_compaction_keeps_every_row_once_in_few_runs(spark, tmp_path):
     table = DeltaTable(spark, str(tmp_path), "id bigint", cluster=F.col("id"))
     for batch_id in [0, 1, 1, 2, 3, 3, 4, 5]:
